@@ -1,8 +1,8 @@
 """Strict conversions from delivered text to typed values.
 
 Spark's own casts are too forgiving for an audit trail: they take `1.5d` for a number, `2022` for a
-date and `1e400` for infinity. Each conversion here first checks the text's shape and then its
-range. It gives null for a text that fails either check and never raises, whatever the ANSI mode.
+date and `1e400` for infinity. Each conversion here checks the text's shape and its range. It gives
+null for a text that fails either check and never raises, whatever the ANSI mode.
 """
 
 from collections.abc import Callable
@@ -26,13 +26,18 @@ NUMBER_OUT_OF_RANGE = "22003"
 MALFORMED_DATETIME = "22007"
 DATETIME_OUT_OF_RANGE = "22008"
 
-_SECONDS_PER_DAY = 86_400
+_ZERO_OR_NOT_FINITE = r"\A\s*+[+-]?(?:(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?|(?i:nan|infinity|inf))\s*+\z"
+_TIME_IN_RANGE = (
+    r"\A\s*+(?:(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
+    r"|(?:0?\d|1[0-2]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?\s*+(?i:[ap]m)"
+    r"|24:00(?::00(?:\.(?:0++|0{6}[0-4]\d*+))?)?)\s*+\z"
+)
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
 def cut_text(text: Column, length: int, trim: bool = False) -> Column:
     """The first `length` code points; with `trim`, less their trailing spaces."""
-    cut = F.substring(text, 1, length)
+    cut = F.when(F.octet_length(text) > length, F.substring(text, 1, length)).otherwise(text)
     return F.rtrim(cut) if trim else cut
 
 
@@ -43,17 +48,15 @@ def to_integer(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A decimal number that neither overflows nor underflows to zero, or NaN or an infinity."""
-    # Texts as short and plain as nearly all real ones cannot leave a double's range.
-    is_plain = text.rlike(r"\A-?\d{1,30}+(?:\.\d{1,30}+)?+\z")
-    value = text.try_cast("double")
-    overflows = (F.abs(value) == float("inf")) & text.rlike(r"\d")
-    underflows = (value == 0) & text.rlike(r"\A[^eE1-9]*+[1-9]")
-    return (
-        F.when(is_plain, value)
-        .when(~text.rlike(DOUBLE_SHAPE), None)
-        .when(text.rlike("(?i)nan"), float("nan"))
-        .when(~(overflows | underflows), value)
-    )
+    # A failing cast costs an exception, and a till that writes decimal commas does so in every row.
+    value = F.when(~text.contains(","), text.try_cast("double"))
+    in_range = (value != 0) & (F.abs(value) < float("inf"))
+    # Besides decimals, the cast takes only hexadecimals, type suffixes and control characters at
+    # either end. Ruling those out by comparison spares nearly every text the much slower pattern.
+    is_bare = (text >= "+") & F.substring(text, -1, 1).between("0", "9")
+    is_decimal = (is_bare & ~text.contains("x") & ~text.contains("X")) | text.rlike(DOUBLE_SHAPE)
+    is_accepted = (in_range & is_decimal) | text.rlike(_ZERO_OR_NOT_FINITE)
+    return F.when(is_accepted, F.coalesce(value, F.lit(float("nan"))))
 
 
 def to_date(text: Column) -> Column:
@@ -62,7 +65,7 @@ def to_date(text: Column) -> Column:
     month_day = F.replace(F.substring_index(bare, "/", 2), F.lit("/"), F.lit("-"))
     iso = F.when(text.contains("/"), F.concat_ws("-", F.substring_index(bare, "/", -1), month_day))
     has_shape = text.rlike(DATE_SHAPE) & ~text.contains("0000")
-    return F.when(has_shape, iso.otherwise(bare).try_cast("date"))
+    return F.when(has_shape, iso.otherwise(text).try_cast("date"))
 
 
 def to_time(text: Column) -> Column:
@@ -71,20 +74,17 @@ def to_time(text: Column) -> Column:
     The result is an interval, because 24:00, the end of the day, is a valid time of sale.
     """
     hour = F.substring_index(text, ":", 1).try_cast("int")
-    colon = F.instr(text, ":")
-    minute = F.substring(text, colon + 1, 2).try_cast("int")
-    has_seconds = F.substring(text, colon + 3, 1) == ":"
-    seconds = F.regexp_extract(text, r":\d\d:([\d.]+)", 1).try_cast("decimal(9,6)")
-    is_twelve_hour = text.contains("M") | text.contains("m")
-    is_afternoon = text.contains("P") | text.contains("p")
-    full_hour = F.when(is_twelve_hour, hour % 12 + F.when(is_afternoon, 12).otherwise(0)).otherwise(hour)
-    in_range = text.rlike(
-        r"\A\s*+(?:(?:0?\d|1[0-2]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?\s*+(?i:[ap]m)"
-        r"|(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
-        r"|24:00(?::00(?:\.(?:0++|0{6}[0-4]\d*+))?)?)\s*+\z"
+    minute = F.substring(text, F.instr(text, ":") + 1, 2).try_cast("int")
+    has_seconds = F.substring_index(text, ":", 2) != text
+    seconds = F.rtrim(F.substring_index(text, ":", -1), F.lit(f"{_WHITE_SPACE}AaPpMm"))
+    full_hour = (
+        F.when(text.contains("P") | text.contains("p"), hour % 12 + 12)
+        .when(text.contains("A") | text.contains("a"), hour % 12)
+        .otherwise(hour)
     )
-    elapsed = F.make_dt_interval(F.lit(0), full_hour, minute, F.when(has_seconds, seconds).otherwise(0))
-    return F.when(in_range, elapsed.cast(TIME_OF_DAY))
+    exact_seconds = F.when(has_seconds, seconds.try_cast("decimal(9,6)")).otherwise(0)
+    elapsed = F.make_dt_interval(F.lit(0), full_hour, minute, exact_seconds)
+    return F.when(text.rlike(_TIME_IN_RANGE), elapsed.cast(TIME_OF_DAY))
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ def text_type(length: int, trim: bool = False) -> FieldType:
 
 
 INTEGER = FieldType(
-    "integer",
+    "whole number",
     to_integer,
     INTEGER_SHAPE,
     MALFORMED_NUMBER,
