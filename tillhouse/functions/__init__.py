@@ -1 +1 @@
-"""Column expressions: text conversions, time arithmetic, the calendar and money."""
+"""Column expressions: CSV text, strict conversions, time arithmetic, the calendar and money."""

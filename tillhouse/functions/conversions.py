@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import is_finite
 from tillhouse.schemas import TIME_OF_DAY
 
 # The accepted shapes. In Java's patterns \s and \d match ASCII only.
@@ -26,6 +27,7 @@ NUMBER_OUT_OF_RANGE = "22003"
 MALFORMED_DATETIME = "22007"
 DATETIME_OUT_OF_RANGE = "22008"
 
+_EVERYDAY_DECIMAL = r"\A-?\d{1,30}+(?:\.\d{1,30}+)?+\z"
 _ZERO_OR_NOT_FINITE = r"\A\s*+[+-]?(?:(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?|(?i:nan|infinity|inf))\s*+\z"
 _TIME_IN_RANGE = (
     r"\A\s*+(?:(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
@@ -48,15 +50,12 @@ def to_integer(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A decimal number that neither overflows nor underflows to zero, or NaN or an infinity."""
-    # A failing cast costs an exception, and a till that writes decimal commas does so in every row.
-    value = F.when(~text.contains(","), text.try_cast("double"))
-    in_range = (value != 0) & (F.abs(value) < float("inf"))
-    # Besides decimals, the cast takes only hexadecimals, type suffixes and control characters at
-    # either end. Ruling those out by comparison spares nearly every text the much slower pattern.
-    is_bare = (text >= "+") & F.substring(text, -1, 1).between("0", "9")
-    is_decimal = (is_bare & ~text.contains("x") & ~text.contains("X")) | text.rlike(DOUBLE_SHAPE)
-    is_accepted = (in_range & is_decimal) | text.rlike(_ZERO_OR_NOT_FINITE)
-    return F.when(is_accepted, F.coalesce(value, F.lit(float("nan"))))
+    value = text.try_cast("double")
+    return (
+        F.when(text.rlike(_EVERYDAY_DECIMAL), value)
+        .when(text.rlike(_ZERO_OR_NOT_FINITE), F.coalesce(value, F.lit(float("nan"))))
+        .when(text.rlike(DOUBLE_SHAPE) & (value != 0) & is_finite(value), value)
+    )
 
 
 def to_date(text: Column) -> Column:

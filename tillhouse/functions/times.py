@@ -42,5 +42,5 @@ def format_time(time_of_day: Column) -> Column:
     hours = time_of_day.cast("interval hour").cast("int")
     minutes = F.extract(F.lit("MINUTE"), time_of_day)
     seconds = F.extract(F.lit("SECOND"), time_of_day)
-    parts = (F.lpad(part.cast("string"), width, "0") for part, width in ((hours, 2), (minutes, 2), (seconds, 9)))
-    return F.concat_ws(":", *parts)
+    widths = ((hours, 2), (minutes, 2), (seconds, 9))
+    return F.concat_ws(":", *(F.lpad(part.cast("string"), width, "0") for part, width in widths))

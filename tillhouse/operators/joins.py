@@ -1,47 +1,38 @@
-"""Joins that pick their strategy from a checked size."""
+"""Joins between a batch and tables that may be far smaller or far larger than it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+from tillhouse.operators.sizing import broadcast_if_small, fits_broadcast
+from tillhouse.sources.scratch import pin
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of `frame`, based on its files, is within the broadcast limit.
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, str], fetch: Mapping[str, str], how: str = "inner"
+) -> DataFrame:
+    """Add columns of `table` to the rows that match it.
 
-    The estimate of a join is the product of its sides, so pin a joined frame before asking.
+    `on` maps columns of `rows`, and `fetch` the names of the new columns, to columns of `table`.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    matches = {f"_match_{name}": source for name, source in on.items()}
+    side = table.selectExpr(*(f"`{source}` AS `{name}`" for name, source in {**matches, **fetch}.items()))
+    condition = F.expr(" AND ".join(f"`{name}` = `_match_{name}`" for name in on))
+    return rows.join(broadcast_if_small(side), condition, how).drop(*matches)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark `frame` for broadcast if it is small enough.
+def keys_to_skip(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """A table with at least those keys of `history` that `batch` repeats, ready for an anti join.
 
-    Otherwise the join shuffles both sides, and adaptive execution splits any hot key.
+    A large history is narrowed on the key column alone. Few keys are usually left, so the batch's
+    other columns need no shuffle; and against a small batch, the history is only scanned.
     """
-    return F.broadcast(frame) if is_small(frame) else frame
-
-
-def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is not in `known`, which may be far larger and may repeat keys.
-
-    For a small batch, `known` is first narrowed to the batch's keys by a broadcast, so that the
-    stored history is only scanned and never shuffled.
-    """
-    batch_keys, known_keys = rows.select(key), known.select(key)
-    if not is_small(known_keys):
-        if is_small(batch_keys):
-            known_keys = known_keys.join(F.broadcast(batch_keys), key, "left_semi")
-        known_keys = known_keys.distinct()
-    return rows.join(broadcast_if_small(known_keys), key, "left_anti")
-
-
-def without_rows(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose `columns` equal those of no row in `known`; null equals null."""
-    known = known.select(*columns).toDF(*(f"known_{name}" for name in columns))
-    same = [F.expr(f"`{name}` <=> `known_{name}`") for name in columns]
-    return rows.join(broadcast_if_small(known), same, "left_anti")
+    batch_keys, known_keys = batch.select(key), history.select(key)
+    if fits_broadcast(known_keys):
+        return F.broadcast(known_keys)
+    if fits_broadcast(batch_keys):
+        repeated = known_keys.join(F.broadcast(batch_keys), key, "left_semi").distinct()
+    else:
+        repeated = known_keys.distinct().join(batch_keys.distinct(), key, "left_semi")
+    return broadcast_if_small(pin(repeated))

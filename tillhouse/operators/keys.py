@@ -1,12 +1,22 @@
-"""Choosing first rows and giving new values their serial keys."""
+"""Choosing first rows and giving new values their serial keys.
+
+Both are aggregates, so each task reduces a hot key to one row before anything is shuffled.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import without_rows
 from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny
+
+
+def first_rows(rows: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+    """The row that arrived first, for each value of `key`."""
+    others = [name for name in rows.columns if name not in (*key, *arrival)]
+    firsts = rows.groupBy(*key).agg(F.min(F.struct(*arrival, *others)).alias("_first"))
+    return firsts.select(*key, "_first.*")
 
 
 def first_appearances(rows: DataFrame, columns: Sequence[str], arrival: Sequence[str]) -> DataFrame:
@@ -16,24 +26,21 @@ def first_appearances(rows: DataFrame, columns: Sequence[str], arrival: Sequence
     few rows for the slower minimum over the whole order.
     """
     *coarse, fine = arrival
-    reduced = rows.groupBy(*columns, *coarse).agg(F.min(fine).alias(fine))
-    if not coarse:
-        return reduced
-    return reduced.groupBy(*columns).agg(F.min(F.struct(*arrival)).alias("first")).select(*columns, "first.*")
-
-
-def new_keys(
-    offers: DataFrame,
-    stored: DataFrame,
-    columns: Sequence[str],
-    arrival: Sequence[str],
-    within: Sequence[str] = (),
+    return first_rows(rows.groupBy(*columns, *coarse).agg(F.min(fine).alias(fine)), columns, arrival)
+
+
+def get_or_create(
+    offers: DataFrame, stored: DataFrame, columns: Sequence[str], order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """The offered combinations of `columns` that `stored` lacks, each with its next `id`.
+    """Give each of the distinct `offers` of `columns` an `id`, and tell whether it `is_new`.
 
-    Ids continue from the largest stored one in order of first appearance, as if the offers had been
-    inserted one at a time. Several tables can be stacked and told apart by the `within` columns.
+    An offer that `stored` holds gets the smallest id it has there. The others continue from the
+    largest stored id in the given `order`, as if they had been inserted one at a time. Several
+    tables can be stacked and told apart by the `within` columns.
     """
     identity = [*within, *columns]
-    unseen = without_rows(first_appearances(offers, identity, arrival), stored, identity)
-    return number_rows(unseen, arrival, "id", within, stored)
+    known = one_task_if_tiny(stored).groupBy(*identity).agg(F.min("id").alias("id"))
+    found = known.join(broadcast_if_small(offers.select(*identity)), identity, "left_semi")
+    unseen = offers.join(broadcast_if_small(known), identity, "left_anti")
+    created = number_rows(unseen, order, "id", within, stored).select(*identity, "id")
+    return found.withColumn("is_new", F.lit(False)).unionByName(created.withColumn("is_new", F.lit(True)))

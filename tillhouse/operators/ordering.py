@@ -1,95 +1,92 @@
-"""Serial numbers, running totals and neighbours over a whole table.
+"""Serial numbers, running totals and neighbours over groups of any size.
 
 A window without partitions, or partitioned by a hot key, pulls all of its rows through one task.
-Here the rows are sorted into slices of even size instead, and only one summary per slice is
-combined centrally.
+Here the rows are sorted into slices of even size instead. Each slice is windowed on its own, after
+being told in a single row what the slices before it add up to.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tillhouse.session import concurrently
+from tillhouse.operators.sizing import broadcast_if_small, fits_one_task, one_task_if_tiny
 from tillhouse.sources.scratch import pin
-from tillhouse.sources.tables import literal_table
 
-BLOCK_ROWS = 1 << 20
 
+class Running(NamedTuple):
+    """An aggregate of `value` that can be applied again to its own results: sum, min or max."""
 
-def number_rows(
-    rows: DataFrame,
-    order: Sequence[str | Column],
-    name: str = "id",
-    within: Sequence[str] = (),
-    stored: DataFrame | None = None,
+    combine: Callable[[str], Column]
+    value: Column
+
+
+def over_earlier_rows(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str | Column], aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    """Add the column `name`, which numbers the rows by `order` from 1 without gaps.
+    """Add a column per aggregate, taken over the rows before each row in its `within` group.
 
-    Each group of the `within` columns, of which there must be only a handful, is numbered on its
-    own. With `stored`, the numbers continue from the largest `name` in that table's group.
+    The columns are null in a group's first row. The maximum of a struct that starts with the order
+    columns gives the previous row.
     """
 
-    def largest_stored() -> Counter:
-        groups = [] if stored is None else stored.groupBy(*within).agg(F.max(name)).collect()
-        return Counter({tuple(group): largest or 0 for *group, largest in groups})
-
-    sliced, last = concurrently(rows.sparkSession, lambda: _sort_into_slices(rows, [*within, *order]), largest_stored)
-    runs = sliced.groupBy("_slice", *within).agg(F.min("_position"), F.count("*")).collect()
-    shifts = []
-    for slice_no, *group, first_position, size in sorted(runs, key=lambda run: run[0]):
-        shifts.append((slice_no, *group, last[tuple(group)] + 1 - first_position))
-        last[tuple(group)] += size
-    shifted = _with_shifts(sliced, within, shifts)
-    return shifted.select(*rows.columns, F.expr("_position + _shift").alias(name))
+    def accumulate(frame: DataFrame, groups: Sequence[str], by: Sequence[str | Column]) -> DataFrame:
+        earlier = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return frame.withColumns({name: each.combine(name).over(earlier) for name, each in aggregates.items()})
 
+    valued = rows.withColumns({name: each.value for name, each in aggregates.items()})
+    slice_no = F.spark_partition_id()
+    if fits_one_task(rows):
+        return accumulate(valued.coalesce(1).withColumn("_slice", slice_no), ["_slice", *within], order).drop("_slice")
 
-def running_total(rows: DataFrame, order: Sequence[str | Column], weight: str, name: str) -> DataFrame:
-    """Add the column `name`: the sum of the whole number `weight` over all earlier rows."""
-    sliced = _sort_into_slices(rows, order)
-    shifts, total = [], 0
-    for slice_no, slice_weight in sorted(sliced.groupBy("_slice").agg(F.sum(weight)).collect()):
-        shifts.append((slice_no, total))
-        total += slice_weight
-    so_far = F.sum(weight).over(Window.partitionBy("_slice").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0))
-    return _with_shifts(sliced, (), shifts).select(*rows.columns, (so_far - F.col(weight) + F.col("_shift")).alias(name))
+    # Slice borders come from a random sample. Pinning them keeps a retried task from moving rows.
+    sliced = pin(valued.repartitionByRange(*within, *order).withColumn("_slice", slice_no))
+    summaries = sliced.groupBy("_slice", *within).agg(
+        *(each.combine(name).alias(name) for name, each in aggregates.items())
+    )
+    carried = accumulate(summaries, within, ["_slice"]).dropna("all", subset=list(aggregates))
+    primed = sliced.withColumn("_is_row", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    return accumulate(primed, ["_slice", *within], ["_is_row", *order]).where("_is_row").drop("_slice", "_is_row")
 
 
-def with_neighbour(
+def number_rows(
     rows: DataFrame,
-    key: Sequence[str],
-    serial: str,
-    columns: Sequence[str],
-    name: str,
-    following: bool,
-    block_rows: int = BLOCK_ROWS,
+    order: Sequence[str | Column],
+    name: str = "id",
+    within: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `name`, a struct of `columns` from the previous or `following` row with the same key.
+    """Add the column `name`, which numbers each `within` group by `order` from 1 without gaps.
 
-    `serial` orders the rows and must come from `number_rows`. A key's rows are paired up inside
-    blocks of consecutive numbers; only the two edge rows of each block then meet in one task.
+    With `stored`, the numbers continue from the largest `name` in that table's group.
     """
-    block = F.expr(f"`{serial}` div {block_rows}")
-    payload, step = F.struct(*columns), 1 if following else -1
-    inside = Window.partitionBy(*key, block).orderBy(serial)
-    paired = rows.withColumns(
-        {name: F.lead(payload, step).over(inside), "_far_edge": F.lead(serial, -step).over(inside).isNull()}
-    )
-    is_edge = F.col(name).isNull() | F.col("_far_edge")
-    across = Window.partitionBy(*key, F.when(~is_edge, block)).orderBy(serial)
-    return paired.withColumn(name, F.coalesce(name, F.lead(payload, step).over(across))).drop("_far_edge")
+    counted = over_earlier_rows(rows, within, order, {"_earlier": Running(F.sum, F.lit(1))})
+    number = F.expr("coalesce(_earlier, 0) + 1")
+    if stored is None:
+        return counted.select(*rows.columns, number.alias(name))
+    largest = one_task_if_tiny(stored).groupBy(*within).agg(F.max(name).alias("_largest"))
+    if within:
+        counted = counted.join(broadcast_if_small(largest), list(within), "left")
+    start = F.col("_largest") if within else largest.scalar()
+    return counted.select(*rows.columns, (F.coalesce(start, F.lit(0)) + number).alias(name))
 
 
-def _sort_into_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Sort the rows and pin where each one ended up, so that no retry can move it."""
-    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return pin(rows.orderBy(*order).withColumns(places))
+def rank_rows(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the column `name`: 1 plus the number of rows with a greater `value`, or null without one."""
+    counts = rows.dropna(subset=[value]).groupBy(value).count()
+    ranks = over_earlier_rows(counts, [], [F.desc(value)], {name: Running(F.sum, F.col("count"))})
+    ranks = ranks.select(value, (F.coalesce(name, F.lit(0)) + 1).alias(name))
+    return rows.join(broadcast_if_small(ranks), value, "left")
 
 
-def _with_shifts(sliced: DataFrame, within: Sequence[str], shifts: list[tuple]) -> DataFrame:
-    """Attach `_shift` to every row. There is one shift per slice and group, however many rows."""
-    keys = ["_slice", *within]
-    schema = StructType([*(sliced.schema[name] for name in keys), StructField("_shift", LongType())])
-    return sliced.join(F.broadcast(literal_table(sliced.sparkSession, shifts, schema)), keys)
+def medians(counts: DataFrame, sizes: DataFrame, within: Sequence[str], value: str) -> DataFrame:
+    """The exact `median` of each group, from the `count` of each distinct `value` and of each group.
+
+    Unlike Spark's `median`, this never gathers a group's values in one place.
+    """
+    placed = over_earlier_rows(counts, within, [value], {"_below": Running(F.sum, F.col("count"))})
+    sized = placed.join(broadcast_if_small(sizes.withColumnRenamed("count", "_size")), list(within))
+    below = F.coalesce("_below", F.lit(0))
+    in_the_middle = sized.where(F.col("_size").between(2 * below, 2 * (below + F.col("count"))))
+    return in_the_middle.groupBy(*within).agg(((F.min(value) + F.max(value)).cast("double") / 2).alias("median"))

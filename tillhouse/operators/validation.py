@@ -5,22 +5,28 @@ complete row with its key. Every other row has one fault, the first of these: a
 in column order, a null in column order, or a key that is already taken.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversions import FieldType
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import keys_to_skip
+from tillhouse.operators.keys import first_rows
+from tillhouse.operators.sizing import broadcast_if_small, spread
+from tillhouse.session import built_once
 
 # SQLSTATE codes of violated constraints.
 MISSING_FIELD = "23502"
 REPEATED_KEY = "23505"
 
+# What is recorded about a rejected row, besides its place in the order of arrival.
+FAULT_COLUMNS = ("raw_key", "sql_state", "column_name", "faulty_text")
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class RowRules:
     """The fields of a table in column order, its unique key, and the order in which rows arrive.
 
@@ -31,93 +37,133 @@ class RowRules:
     key: str
     arrival: Sequence[str]
 
-    @cached_property
-    def conversions(self) -> list[Column]:
-        """Each field converted under its own name, and untouched under `raw_<name>`."""
-        texts = {name: F.col(name) for name in self.fields}
-        typed = [kind.convert(texts[name]).alias(name) for name, kind in self.fields.items()]
-        return [*typed, *(text.alias(f"raw_{name}") for name, text in texts.items())]
-
-    @cached_property
-    def is_complete(self) -> Column:
-        return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in self.fields))
-
-    @cached_property
-    def first_fault(self) -> Column:
-        """The sql_state, column_name and offending text of an incomplete row, as a struct."""
+    @property
+    def row_id(self) -> str:
+        return self.arrival[-1]
 
-        def fault(state: Column, name: str) -> Column:
-            text = F.col(f"raw_{name}").alias("text")
-            return F.struct(state.alias("sql_state"), F.lit(name).alias("column_name"), text)
+    @property
+    def fallible_types(self) -> dict[FieldType, list[str]]:
+        """The types whose conversion can fail, each with its fields."""
+        names = defaultdict(list)
+        for name, kind in self.fields.items():
+            if kind.shape:
+                names[kind].append(name)
+        return names
 
-        failed_conversions = (
-            F.when(F.expr(f"`{name}` IS NULL AND `raw_{name}` IS NOT NULL"), fault(kind.failure_state(F.col(f"raw_{name}")), name))
-            for name, kind in self.fields.items()
-            if kind.shape
-        )
-        nulls = (F.when(F.isnull(f"raw_{name}"), fault(F.lit(MISSING_FIELD), name)) for name in self.fields)
-        return F.coalesce(*failed_conversions, *nulls)
+    def converted(self, name: str) -> Column:
+        return self.fields[name].convert(F.col(name))
 
 
 def convert_rows(raw: DataFrame, rules: RowRules) -> DataFrame:
-    """Every row with its typed and raw fields, `is_complete`, and its `fault` if it is not."""
-    converted = raw.select(*rules.arrival, *rules.conversions).withColumn("is_complete", rules.is_complete)
-    return converted.withColumn("fault", F.when(~F.col("is_complete"), rules.first_fault))
-
-
-def valid_rows(raw: DataFrame, rules: RowRules, fields: Sequence[str] | None = None) -> DataFrame:
-    """The valid rows, typed. All fields are checked, but only `fields` are carried and returned.
-
-    The first row is found by an aggregate, which reduces a hot key before the shuffle.
-    """
-    carried = [name for name in (rules.fields if fields is None else fields) if name != rules.key]
-    candidate = F.when(F.col("is_complete"), F.struct(*rules.arrival, *carried))
-    firsts = convert_rows(raw, rules).groupBy(rules.key).agg(F.min(candidate).alias("first"))
-    return firsts.where("first IS NOT NULL").select(rules.key, "first.*")
-
-
-def rejected_rows(raw: DataFrame, accepted: DataFrame, rules: RowRules) -> DataFrame:
-    """The raw rows that are not among the `accepted` ones, each with its fault explained.
-
-    They are matched by row id rather than by key, so no key is hot, and only they are converted.
+    """Every row with its typed fields and `is_complete`; FAULT_COLUMNS are null in complete rows."""
+    rows = spread(raw, rules.row_id)
+    for projection in _conversion_steps(rules):
+        rows = rows.select(*projection)
+    return rows
+
+
+def valid_rows(
+    raw: DataFrame, rules: RowRules, fields: Sequence[str], taken: DataFrame | None = None
+) -> DataFrame:
+    """The valid rows whose key is not in `taken`. All fields are checked, only `fields` are kept."""
+    complete = convert_rows(raw, rules).where("is_complete").select(rules.key, *rules.arrival, *fields)
+    valid = first_rows(complete, [rules.key], rules.arrival)
+    return valid if taken is None else valid.join(_taken_keys(raw, rules, taken), rules.key, "left_anti")
+
+
+def screen_rows(
+    raw: DataFrame, rules: RowRules, fields: Sequence[str], taken: DataFrame | None = None
+) -> DataFrame:
+    """Like `valid_rows`, but with the incomplete rows too, so that one pass converts for both."""
+    own_group = F.when(~F.col("is_complete"), F.col(rules.row_id)).alias("_own_group")
+    rows = convert_rows(raw, rules).select(rules.key, own_group, *rules.arrival, *fields, *FAULT_COLUMNS)
+    screened = first_rows(rows, [rules.key, "_own_group"], rules.arrival).drop("_own_group")
+    if taken is None:
+        return screened
+    is_taken = F.expr(f"sql_state IS NULL AND `{rules.key}` = _taken")
+    return screened.join(_taken_keys(raw, rules, taken).toDF("_taken"), is_taken, "left_anti")
+
+
+def rejected_rows(raw: DataFrame, valid: DataFrame, incomplete: DataFrame, rules: RowRules) -> DataFrame:
+    """All rows of `raw` but the valid ones, with FAULT_COLUMNS, given the two parts of `screen_rows`.
+
+    Rows in neither part repeat a key. They are found by row id, which unlike the key is never hot.
     """
-    row_id = rules.arrival[-1]
-    rejected = raw.join(broadcast_if_small(accepted.select(row_id)), row_id, "left_anti")
-    repeated = F.struct(
-        F.lit(REPEATED_KEY).alias("sql_state"), F.lit(rules.key).alias("column_name"), F.col(rules.key).alias("text")
-    )
-    faults = convert_rows(rejected, rules).select(
-        *rules.arrival, F.col(f"raw_{rules.key}").alias(rules.key), F.coalesce("fault", repeated).alias("fault")
-    )
-    return faults.select(*rules.arrival, rules.key, "fault.*")
+    screened_ids = valid.select(rules.row_id).union(incomplete.select(rules.row_id))
+    repeats = raw.select(*rules.arrival, rules.key).join(broadcast_if_small(screened_ids), rules.row_id, "left_anti")
+    key = F.col(rules.key)
+    faults = repeats.select(*rules.arrival, key, F.lit(REPEATED_KEY), F.lit(rules.key), key)
+    return incomplete.select(*rules.arrival, *FAULT_COLUMNS).union(faults)
 
 
 def explain_faults(rejected: DataFrame, rules: RowRules) -> DataFrame:
     """Add message, detail, hint and context to rejected rows, for whoever has to correct them."""
+    return rejected.withColumns(_explanations(rules))
+
+
+def _taken_keys(raw: DataFrame, rules: RowRules, taken: DataFrame) -> DataFrame:
+    return keys_to_skip(raw.select(rules.converted(rules.key).alias(rules.key)), taken, rules.key)
+
+
+@built_once
+def _conversion_steps(rules: RowRules) -> list[list[Column]]:
+    """The projections that lead from raw texts to typed fields and their first fault."""
+    converted, typed = [], {name: f"`{name}`" for name in rules.fields}
+    # Fields of one type share a lambda. Written out for each field, the conversions compile into a
+    # method too long for the JVM to optimise, which runs four times slower.
+    for number, (kind, names) in enumerate(rules.fallible_types.items()):
+        if len(names) > 1:
+            converted.append(F.transform(F.array(*names), kind.convert).alias(f"_type_{number}"))
+            typed.update({name: f"_type_{number}[{index}]" for index, name in enumerate(names)})
+    converted += [rules.converted(name).alias(name) for name in rules.fields if typed[name] == f"`{name}`"]
+
+    fallible = [name for name, kind in rules.fields.items() if kind.shape]
+    failures = {name: f"{typed[name]} IS NULL AND `_raw_{name}` IS NOT NULL" for name in fallible}
+    faults = [*failures.items(), *((name, f"`_raw_{name}` IS NULL") for name in rules.fields)]
+    first_column = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in faults)
+    first_text = " ".join(f"WHEN {fault} THEN `_raw_{name}`" for name, fault in failures.items())
+
+    column, text = F.col("column_name"), F.col("faulty_text")
+    state = F.when(column.isNull(), None).when(text.isNull(), MISSING_FIELD)
+    for kind, names in rules.fallible_types.items():
+        state = state.when(column.isin(names), kind.failure_state(text))
+
+    arrival = [F.col(name) for name in rules.arrival]
+    return [
+        [*arrival, *converted, *(F.col(name).alias(f"_raw_{name}") for name in rules.fields)],
+        [
+            *arrival,
+            *(F.expr(f"{source} AS `{name}`") for name, source in typed.items()),
+            F.expr(f"`_raw_{rules.key}` AS raw_key"),
+            F.expr(f"CASE {first_column} END AS column_name"),
+            F.expr(f"CASE WHEN false THEN '' {first_text} END AS faulty_text"),
+        ],
+        [
+            *arrival,
+            *(F.col(name) for name in rules.fields),
+            # Spark can't push a filter below a generator. If it could, it would convert twice.
+            F.explode(F.array(column.isNull())).alias("is_complete"),
+            F.when(column.isNotNull(), F.col("raw_key")).alias("raw_key"),
+            state.alias("sql_state"),
+            column,
+            text,
+        ],
+    ]
+
+
+@built_once
+def _explanations(rules: RowRules) -> dict[str, Column]:
     state, column = F.col("sql_state"), F.col("column_name")
-    typed = {name: kind for name, kind in rules.fields.items() if kind.shape}
-
-    def of_column(values: Mapping[str, str]) -> Column:
-        return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), column)
-
-    type_name = of_column({name: kind.name for name, kind in typed.items()})
-    message = (
-        F.when(state == MISSING_FIELD, F.concat(column, F.lit(" is missing")))
-        .when(state == REPEATED_KEY, F.concat(column, F.lit(" is already taken")))
-        .when(state.isin(*{kind.out_of_range_state for kind in typed.values()}), F.concat(column, F.lit(" is out of range")))
-        .otherwise(F.concat(column, F.lit(" is not a "), type_name))
-    )
-    hint = (
-        F.when(state == MISSING_FIELD, "Every field is required.")
-        .when(state == REPEATED_KEY, "The first valid row with a key is kept.")
-        .otherwise(of_column({name: kind.hint for name, kind in typed.items()}))
-    )
+    is_missing, is_repeated = state == MISSING_FIELD, state == REPEATED_KEY
+    problem = F.when(is_missing, "is missing").when(is_repeated, "is already taken")
+    hint = F.when(is_missing, "Every field is required.").when(is_repeated, "The first valid row with a key is kept.")
+    for kind, names in rules.fallible_types.items():
+        wording = F.when(state == kind.malformed_state, f"is not a {kind.name}").otherwise("is out of range")
+        problem, hint = problem.when(column.isin(names), wording), hint.when(column.isin(names), kind.hint)
     place = (F.concat(F.lit(f"{name} "), F.col(name).cast("string")) for name in rules.arrival)
-    return rejected.withColumns(
-        {
-            "message": message,
-            "detail": F.concat(F.lit('The value is "'), "text", F.lit('".')),
-            "hint": hint,
-            "context": F.concat_ws(", ", *place),
-        }
-    )
+    return {
+        "message": F.concat_ws(" ", column, problem),
+        "detail": F.concat(F.lit('The value is "'), "faulty_text", F.lit('".')),
+        "hint": hint,
+        "context": F.concat_ws(", ", *place),
+    }

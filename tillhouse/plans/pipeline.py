@@ -1,0 +1,134 @@
+"""Whole loads: a full refresh from CSV files that can be resumed, and repeatable batches."""
+
+import logging
+from collections.abc import Callable
+from contextlib import suppress
+from datetime import date
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.calendar import calendar
+from tillhouse.plans.dimensions import unknown_member
+from tillhouse.plans.landing import land_files
+from tillhouse.plans.mart import MART, update_mart
+from tillhouse.plans.normalised import update_normalised
+from tillhouse.plans.staging import validate_batch
+from tillhouse.plans.star import DEFAULT_LOAD_DATE, update_star
+from tillhouse.schemas import DIMENSION_TABLES, LOOKUP_KINDS, NORMALISED_TABLES, SALE_TEXTS, STAR_TABLES
+from tillhouse.session import concurrently
+from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
+
+log = logging.getLogger(__name__)
+
+# The mark that lists the finished steps of a full refresh, for as long as some are unfinished.
+_FINISHED_STEPS = "finished refresh steps"
+
+
+class RunStopped(RuntimeError):
+    """A full refresh was asked to stop. It can be resumed."""
+
+
+def initialise(warehouse: Warehouse) -> None:
+    """Create the calendar and the dimensions, each with its unknown member, where they are missing."""
+    spark = warehouse.spark
+
+    def create(table: str) -> None:
+        warehouse.replace(table, calendar(spark) if table == "dim_calendar" else unknown_member(spark, table))
+
+    missing = [table for table in ("dim_calendar", *DIMENSION_TABLES) if not warehouse.has(table)]
+    concurrently(spark, *(partial(create, table) for table in missing))
+
+
+def full_refresh(
+    warehouse: Warehouse,
+    land: Callable[[Warehouse], DataFrame],
+    load_date: date,
+    resume: bool = False,
+    should_stop: Callable[[str], bool] = lambda step: False,
+) -> None:
+    """Drop all tables and rebuild every layer from the records that `land` puts into raw_sales.
+
+    Each step commits together with the note that it has finished. With `resume`, an interrupted
+    refresh goes on at its unfinished step. `should_stop` is asked before each step commits; if it
+    says so, the step's work is abandoned and RunStopped is raised.
+    """
+
+    def recreate() -> None:
+        warehouse.drop_all()
+        initialise(warehouse)
+
+    steps = {
+        "recreate": recreate,
+        "land": lambda: land(warehouse),
+        "validate": lambda: validate_batch(warehouse, warehouse.read("raw_sales")),
+        "normalise": lambda: update_normalised(warehouse),
+        "load_facts": lambda: update_star(warehouse, load_date),
+        "load_mart": lambda: update_mart(warehouse),
+    }
+    finished = warehouse.marks.get(_FINISHED_STEPS, []) if resume else []
+    for name, step in steps.items():
+        if name in finished:
+            continue
+        log.info("Full refresh of %s: %s", warehouse.root, name)
+        with warehouse.transaction():
+            step()
+            if should_stop(name):
+                raise RunStopped(f"The refresh of {warehouse.root} was stopped during {name}.")
+            finished = [*finished, name]
+            warehouse.marks[_FINISHED_STEPS] = finished if len(finished) < len(steps) else []
+
+
+def apply_batch(warehouse: Warehouse, raw: DataFrame, load_date: date) -> None:
+    """Carry raw rows through all layers, inside the caller's transaction."""
+    initialise(warehouse)
+    validate_batch(warehouse, raw)
+    update_normalised(warehouse)
+    update_star(warehouse, load_date)
+    update_mart(warehouse)
+
+
+def load_batch(warehouse: Warehouse, raw: DataFrame, load_date: date) -> None:
+    """Load raw rows into all layers in one commit. Loading them again only adds errors."""
+    with warehouse.transaction():
+        apply_batch(warehouse, raw, load_date)
+
+
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """The `row_count` of each table that a full refresh builds, each kind of lookup on its own."""
+    plain = ("raw_sales", "valid_sales", "errors", "nds_branch", "nds_sales", "dim_calendar", *STAR_TABLES, MART)
+    rows = [warehouse.read(table).selectExpr(f"'{table}' AS table_name", "1 AS weight") for table in plain]
+    rows.append(warehouse.read("nds_lookup").selectExpr("'nds_' || kind", "1"))
+    names = F.lit([*plain, *(f"nds_{kind}" for kind in LOOKUP_KINDS)])
+    rows.append(warehouse.spark.tvf.explode(names).withColumn("weight", F.lit(0)))
+    return reduce(DataFrame.union, rows).groupBy("table_name").agg(F.sum("weight").alias("row_count"))
+
+
+def etl_full_refresh(spark: SparkSession, folder: str, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+    """Build a whole warehouse from the folder's sales_files and return its mart."""
+    warehouse = working_copy(spark)
+    full_refresh(warehouse, partial(land_files, files=read_table(spark, folder, "sales_files")), load_date)
+    return warehouse.read(MART)
+
+
+def etl_restart_after_stop(spark: SparkSession, folder: str, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+    """A recovery drill: stop a full refresh during the fact load, resume it, and count every table."""
+    warehouse = working_copy(spark)
+    land = partial(land_files, files=read_table(spark, folder, "sales_files"))
+    with suppress(RunStopped):
+        full_refresh(warehouse, land, load_date, should_stop=lambda step: step == "load_facts")
+    reopened = Warehouse(spark, warehouse.root)
+    full_refresh(reopened, land, load_date, resume=True)
+    return table_sizes(reopened)
+
+
+def etl_incremental_load(spark: SparkSession, folder: str, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+    """Load the folder's raw_sales twice into a copy of its warehouse; return the sales that added."""
+    warehouse = working_copy(spark, folder, [*NORMALISED_TABLES, *STAR_TABLES])
+    last_stored_id = F.coalesce(warehouse.read("fact_sales").agg(F.max("id")).scalar(), F.lit(0))
+    for _ in range(2):
+        load_batch(warehouse, read_table(spark, folder, "raw_sales"), load_date)
+    figures = ("unit_price", "quantity", "total", "gross_income", "rating")
+    added = warehouse.read(MART).where(F.col("id") > last_stored_id)
+    return added.select("id", "invoice_id", "date", "datetime", *SALE_TEXTS, *figures)

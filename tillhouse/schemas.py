@@ -4,6 +4,7 @@ Tables are always read with these schemas; nothing is inferred.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 # The fields of a delivered sales record, in file order.
 SALE_FIELDS = (
@@ -46,6 +47,9 @@ DIMENSION_TABLES = tuple(f"dim_{name}" for name in DIMENSIONS)
 NORMALISED_TABLES = ("nds_lookup", "nds_branch", "nds_sales")
 STAR_TABLES = (*DIMENSION_TABLES, "fact_sales")
 
+# The end_ts of a dimension version that is still in force.
+OPEN_END = date(2999, 1, 1)
+
 TIME_OF_DAY = "interval hour to second"
 
 CALENDAR_ATTRIBUTES = {

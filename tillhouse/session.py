@@ -1,13 +1,16 @@
-"""The Spark session that the jobs are tuned for, and a way to run its jobs side by side."""
+"""The Spark session that the jobs are tuned for, and helpers that keep their fixed costs low."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any
+from functools import lru_cache, wraps
+from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Built = TypeVar("Built")
+
 # Results do not depend on any of these; they only make the jobs faster.
 SETTINGS = {
     # A join side too large to broadcast is shuffled; these split its hot keys over many tasks.
@@ -36,8 +39,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. A failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the column expressions that `build` returns, for as long as Spark keeps running.
+
+    Every operation on a column is a call into the JVM, and a wide table takes hundreds of them.
+    """
+    remembered = lru_cache(maxsize=16)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

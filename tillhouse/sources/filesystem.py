@@ -17,6 +17,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def glob(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

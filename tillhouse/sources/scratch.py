@@ -12,7 +12,7 @@ from tillhouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_temporary: ContextVar[list[str] | None] = ContextVar("temporary_pins", default=None)
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,16 +39,21 @@ def pin(frame: DataFrame) -> DataFrame:
     from a plain scan, and the table's size is known exactly.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "pin")
-    if (made := _temporary.get()) is not None:
-        made.append(path)
+    path = mark_temporary(new_folder(spark, "pin"))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def mark_temporary(own_folder: str) -> str:
+    """Have the enclosing `temporary_tables` block, if any, remove a folder that this run has made."""
+    if (made := _temporary.get()) is not None:
+        made.append(own_folder)
+    return own_folder
+
+
 @contextmanager
-def temporary_pins(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `pin` makes inside the block when the block ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are written inside the block when the block ends."""
     made: list[str] = []
     token = _temporary.set(made)
     try:

@@ -1,13 +1,9 @@
 """Reading tables by name."""
 
-from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TABLES, ddl
 from tillhouse.sources.filesystem import FileSystem
@@ -20,6 +16,8 @@ class Tables(Protocol):
 
     def has(self, table: str) -> bool: ...
 
+    def paths(self, table: str) -> list[str]: ...
+
     def read(self, table: str) -> DataFrame: ...
 
 
@@ -30,32 +28,19 @@ class TableFolder:
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
-
     def has(self, table: str) -> bool:
-        return FileSystem(self.spark, self.folder).exists(self.path(table))
-
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[table])).parquet(self.path(table))
-
+        return FileSystem(self.spark, self.folder).exists(self._path(table))
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table of a TableFolder."""
-    return TableFolder(spark, folder).read(table)
+    def paths(self, table: str) -> list[str]:
+        return [FileSystem(self.spark, self.folder).qualify(self._path(table))]
 
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(ddl(TABLES[table])).parquet(self._path(table))
 
-def literal_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | Mapping[str, str]
-) -> DataFrame:
-    """A few rows as part of the plan, so Spark knows their size and needs no job to read them."""
-    if not isinstance(schema, StructType):
-        schema = StructType.fromDDL(ddl(schema))
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    def _path(self, table: str) -> str:
+        return f"{self.folder.rstrip('/')}/{table}.parquet"
 
 
-def empty_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table without rows, in a form that Spark folds out of joins and unions."""
-    nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in TABLES[table].items())
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, in a form that Spark folds out of joins and unions."""
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS nothing) WHERE false")

@@ -1,10 +1,10 @@
-"""A warehouse of Parquet tables that change together or not at all.
+"""A folder of Parquet tables that change together or not at all.
 
-Written files are never changed or removed. Each write makes a new folder, a *part*, and a small
-commit file lists the parts of every table. Until that file is there nobody sees the new parts, so
-a job can stop at any moment and simply be run again.
+A load writes several tables and may be stopped at any moment. So written files are never changed:
+each write makes a new folder, a *part*, and a small commit file lists the parts of every table.
+Until that file is there nobody sees the new parts, and the load can simply be run again.
 
-    <root>/<table>/part=<id>/*.parquet
+    <root>/<table>/part=<id>/...
     <root>/_commits/<number>.json
 """
 
@@ -16,23 +16,24 @@ from functools import reduce
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schemas import PARTITIONED_BY, TABLES, ddl
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.scratch import new_folder, temporary_pins
-from tillhouse.sources.tables import TableFolder, empty_table
+from tillhouse.sources.scratch import mark_temporary, new_folder, temporary_tables
+from tillhouse.sources.tables import TableFolder, Tables, no_rows
 
 
 class ConcurrentLoadError(RuntimeError):
     """Another job committed to the warehouse after this one had opened it."""
 
 
-class NewRows(NamedTuple):
-    """What a consumer hasn't taken from a table yet; the whole table if `from_start`."""
+class Unread(NamedTuple):
+    """The rows of a table that a consumer hasn't had yet, which may be the whole table."""
 
     rows: DataFrame
-    from_start: bool
+    is_whole_table: bool
 
 
 class Warehouse:
@@ -46,94 +47,107 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
-        self._commits = self._count_commits()
-        state = json.loads(self._files.read_text(self._commit_path(self._commits))) if self._commits else {}
+        self.commits = self._count_commits()
+        state = json.loads(self._files.read_text(self._commit_path(self.commits))) if self.commits else {}
         self._parts: dict[str, list[str]] = state.get("parts", {})
         self.marks: dict[str, Any] = state.get("marks", {})
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
-
-    @classmethod
-    def copy_of(cls, spark: SparkSession, folder: str, tables: Iterable[str]) -> "Warehouse":
-        """A scratch warehouse that starts with the given tables of a TableFolder."""
-        warehouse = cls.scratch(spark)
-        with warehouse.transaction():
-            warehouse.adopt(TableFolder(spark, folder), tables)
-        return warehouse
-
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit everything done inside the block at once, or nothing if the block fails."""
         before = deepcopy((self._parts, self.marks))
-        try:
-            with temporary_pins(self.spark):
+        with temporary_tables(self.spark):
+            try:
                 yield
                 self._commit()
-        except BaseException:
-            self._parts, self.marks = before
-            raise
+            except BaseException:
+                self._parts, self.marks = before
+                raise
 
     def has(self, table: str) -> bool:
         return table in self._parts
 
+    def paths(self, table: str) -> list[str]:
+        return list(self._parts.get(table, []))
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later writes don't affect the returned frame."""
-        return self._read_parts(table, self._parts.get(table, []))
+        return self._read_parts(table, self.paths(table))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
         part = self._write_part(table, rows)
-        self._parts.setdefault(table, []).append(part)
+        self._parts[table] = [*self.paths(table), part]
         return self._read_parts(table, [part])
 
+    def append_where(self, table: str, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+        """Add the rows that meet `condition`, and return them and the others, computing both once.
+
+        The others keep all columns of `rows`, and can be read until the transaction ends.
+        """
+        part = self._new_part(table)
+        rows.withColumn("kept", F.coalesce(condition, F.lit(False))).write.partitionBy("kept").parquet(part)
+        kept, others = (list(filter(self._files.exists, [f"{part}/kept={side}"])) for side in ("true", "false"))
+        self._parts[table] = [*self.paths(table), *kept]
+        schema = ddl(dict(rows.dtypes))
+        if not others:
+            return self._read_parts(table, kept), no_rows(self.spark, schema)
+        return self._read_parts(table, kept), self.spark.read.schema(schema).parquet(mark_temporary(others[0]))
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from the table itself, its whole content."""
         self._parts[table] = [self._write_part(table, rows)]
         return self.read(table)
 
-    def adopt(self, source: TableFolder, tables: Iterable[str]) -> None:
+    def adopt(self, source: Tables, tables: Iterable[str]) -> None:
         """Start tables from existing files, which are neither copied nor ever changed."""
-        files = FileSystem(self.spark, source.folder)
-        self._parts.update({table: [files.qualify(source.path(table))] for table in tables})
+        self._parts.update({table: source.paths(table) for table in tables})
 
     def drop_all(self) -> None:
-        """Forget all tables and marks. Running readers keep the files they have opened."""
+        """Forget all tables and marks. The files stay, so running readers are not disturbed."""
         self._parts, self.marks = {}, {}
 
-    def take_new(self, table: str, consumer: str) -> NewRows | None:
-        """The rows appended since `consumer` last asked, or None if there are no new parts.
+    def unread(self, table: str, consumer: str) -> Unread | None:
+        """The rows appended since `mark_read`, or None if there are no new parts.
 
         This lets a load cost as much as its batch rather than the table's history. After the table
         was replaced, the consumer starts over.
         """
-        mark, parts = f"{consumer} read {table}", self._parts.get(table, [])
-        taken = self.marks.get(mark)
-        if taken == parts:
-            return None
-        self.marks[mark] = list(parts)
-        if taken is None or parts[: len(taken)] != taken:
-            return NewRows(self._read_parts(table, parts), from_start=True)
-        return NewRows(self._read_parts(table, parts[len(taken) :]), from_start=False)
+        parts, last_read = self.paths(table), self.marks.get(f"{consumer} read {table}")
+        start = parts.index(last_read) + 1 if last_read in parts else 0
+        return Unread(self._read_parts(table, parts[start:]), start == 0) if parts[start:] else None
+
+    def mark_read(self, table: str, consumer: str) -> None:
+        if parts := self.paths(table):
+            self.marks[f"{consumer} read {table}"] = parts[-1]
+
+    def unused_parts(self) -> list[str]:
+        """Parts that were replaced or never committed, for an operator to clear when no job runs."""
+        used = {part.removesuffix("/kept=true") for parts in self._parts.values() for part in parts}
+        return sorted(set(self._files.glob(f"{self.root}/*/part=*")) - used)
+
+    def _new_part(self, table: str) -> str:
+        return f"{self.root}/{table}/part={uuid4().hex}"
 
     def _write_part(self, table: str, rows: DataFrame) -> str:
-        part = f"{self.root}/{table}/part={uuid4().hex}"
-        writer = rows.select(*TABLES[table]).write
-        if table in PARTITIONED_BY:
-            writer = writer.partitionBy(PARTITIONED_BY[table])
-        writer.parquet(part)
+        part = self._new_part(table)
+        columns = rows.selectExpr(*(f"`{name}`" for name in TABLES[table]))
+        columns.write.parquet(part, partitionBy=PARTITIONED_BY.get(table))
         return part
 
     def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
         columns, folder = TABLES[table], f"{self.root}/{table}"
-        written = [part for part in parts if part.startswith(f"{folder}/")]
-        frames = [self.spark.read.schema(ddl(columns)).parquet(part) for part in parts if part not in written]
-        if written:
+        if not parts:
+            return no_rows(self.spark, ddl(columns))
+        if table not in PARTITIONED_BY:
+            return self.spark.read.schema(ddl(columns)).parquet(*parts)
+        # One scan can span partitioned folders only if they share a base; adopted ones don't.
+        own = [part for part in parts if part.startswith(f"{folder}/")]
+        frames = [self.spark.read.schema(ddl(columns)).parquet(part) for part in parts if part not in own]
+        if own:
             reader = self.spark.read.schema(ddl({**columns, "part": "string"})).option("basePath", folder)
-            frames.append(reader.parquet(*written).select(*columns))
-        return reduce(DataFrame.unionByName, frames) if frames else empty_table(self.spark, table)
+            frames.append(reader.parquet(*own).drop("part"))
+        return reduce(DataFrame.unionByName, frames).selectExpr(*(f"`{name}`" for name in columns))
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"
@@ -151,6 +165,27 @@ class Warehouse:
     def _commit(self) -> None:
         draft = f"{self.root}/_commits/draft-{uuid4().hex}"
         self._files.write_text(draft, json.dumps({"parts": self._parts, "marks": self.marks}, indent=1))
-        if not self._files.rename(draft, self._commit_path(self._commits + 1)):
+        if not self._files.rename(draft, self._commit_path(self.commits + 1)):
             raise ConcurrentLoadError(f"{self.root} has changed since it was opened; open it again.")
-        self._commits += 1
+        self.commits += 1
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in `folder`, which is either a warehouse or a plain TableFolder."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.commits else TableFolder(spark, folder)
+
+
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return open_tables(spark, folder).read(table)
+
+
+def working_copy(spark: SparkSession, folder: str | None = None, tables: Iterable[str] = ()) -> Warehouse:
+    """A new warehouse in the cluster's shared folder that starts with the given tables of `folder`.
+
+    Loads can be tried on it while the tables in `folder` stay as they are.
+    """
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    if folder is not None:
+        warehouse.adopt(open_tables(spark, folder), tables)
+    return warehouse
