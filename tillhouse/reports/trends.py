@@ -106,6 +106,7 @@ def daily_sales_anomalies(spark: SparkSession, folder: str, threshold: float = 4
     middle = (f"coalesce(get(largest_first, {index}), 0)" for index in ((BASELINE_WEEKS - 1) // 2, BASELINE_WEEKS // 2))
     return (
         received.selectExpr("city", "date", "purchases", f"({' + '.join(middle)}) / 2 AS baseline")
+        .where("purchases > 0 OR baseline > 0")
         .selectExpr("*", "(purchases - baseline) / sqrt(baseline + 1) AS score")
         .withColumn("is_anomaly", F.abs("score") >= threshold)
     )
