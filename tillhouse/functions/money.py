@@ -1,10 +1,7 @@
 """A sale's amounts, derived from price and quantity, and their rounding to decimals."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 TAX_PERCENT = 5
 
@@ -34,19 +31,9 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def to_decimal(value: Column, precision: int, scale: int) -> Column:
-    """Round a double's shortest decimal form half away from zero; null if it doesn't fit.
-
-    A cast does just that, but prints every value to find the form. A number of up to 15 digits is
-    the shortest form of its nearest double, so comparing with the halfway point decides the same.
-    """
-    digits, factor = min(precision, 14), 10.0**scale
-    size = F.abs(value)
-    below = F.floor(size * factor)
-    units = (below + (size >= (below + 0.5) / factor).cast("int")) * F.signum(value).cast("int")
-    quick = units.cast(DecimalType(digits)) * F.lit(Decimal(1).scaleb(-scale))
-    target = DecimalType(precision, scale)
-    return F.when(size < (10**digits - 1) / factor, quick.cast(target)).otherwise(value.try_cast(target))
+def to_decimal(value: Column, decimal_type: str) -> Column:
+    """Round a double's shortest decimal form half away from zero; null if it isn't finite or doesn't fit."""
+    return value.try_cast(decimal_type)
 
 
 def money_sum(amount: Column | str) -> Column:

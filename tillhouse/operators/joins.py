@@ -34,5 +34,5 @@ def keys_to_skip(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(batch_keys):
         repeated = known_keys.join(F.broadcast(batch_keys), key, "left_semi").distinct()
     else:
-        repeated = known_keys.distinct().join(batch_keys.distinct(), key, "left_semi")
+        repeated = known_keys.distinct().join(batch_keys.distinct().hint("merge"), key, "left_semi")
     return broadcast_if_small(pin(repeated))

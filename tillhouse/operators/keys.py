@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny
+from tillhouse.operators.sizing import one_task_if_tiny
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
@@ -39,8 +39,12 @@ def get_or_create(
     tables can be stacked and told apart by the `within` columns.
     """
     identity = [*within, *columns]
-    known = one_task_if_tiny(stored).groupBy(*identity).agg(F.min("id").alias("id"))
-    found = known.join(broadcast_if_small(offers.select(*identity)), identity, "left_semi")
-    unseen = offers.join(broadcast_if_small(known), identity, "left_anti")
-    created = number_rows(unseen, order, "id", within, stored).select(*identity, "id")
-    return found.withColumn("is_new", F.lit(False)).unionByName(created.withColumn("is_new", F.lit(True)))
+    turns = offers.select(*identity, F.struct(*order).alias("_turn"))
+    both = one_task_if_tiny(turns.unionByName(stored.select(*identity, "id"), allowMissingColumns=True))
+    offered = (
+        both.groupBy(*identity)
+        .agg(F.expr("min(_turn) AS _turn"), F.expr("min(id) IS NULL AS is_new"), F.expr("min(id) AS id"))
+        .where("_turn IS NOT NULL")
+    )
+    created = number_rows(offered.where("is_new").drop("id"), ["_turn"], "id", within, stored)
+    return offered.where("NOT is_new").unionByName(created).drop("_turn")

@@ -47,7 +47,9 @@ def over_earlier_rows(
     )
     carried = accumulate(summaries, within, ["_slice"]).dropna("all", subset=list(aggregates))
     primed = sliced.withColumn("_is_row", F.lit(True)).unionByName(carried, allowMissingColumns=True)
-    return accumulate(primed, ["_slice", *within], ["_is_row", *order]).where("_is_row").drop("_slice", "_is_row")
+    # One task per slice; hashing the slice numbers would give some tasks several and others none.
+    placed = primed.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    return accumulate(placed, ["_slice", *within], ["_is_row", *order]).where("_is_row").drop("_slice", "_is_row")
 
 
 def number_rows(

@@ -15,20 +15,22 @@ _DEFAULT_LIMITS = {BROADCAST_LIMIT: 8 << 20, SINGLE_TASK_LIMIT: 1 << 20}
 _SMALLEST_SPLIT = 4 << 20
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's size estimate, which starts from the sizes of the files and needs no job.
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all files that `frame` is computed from, known without running a job.
 
-    The estimate of a join is the product of its sides, so pin a joined frame before asking.
+    Filters and aggregates are not credited, so this bounds any frame that doesn't multiply rows.
+    Pin a frame to have its own size checked instead.
     """
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) <= _limit(frame, BROADCAST_LIMIT)
+    return input_bytes(frame) <= _limit(frame, BROADCAST_LIMIT)
 
 
 def fits_one_task(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) <= _limit(frame, SINGLE_TASK_LIMIT)
+    return input_bytes(frame) <= _limit(frame, SINGLE_TASK_LIMIT)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def one_task_if_tiny(frame: DataFrame) -> DataFrame:
 def spread(frame: DataFrame, unique_column: str) -> DataFrame:
     """Deal the rows out to all cores before costly work, if their files would occupy only a few."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_lumped = _limit(frame, SINGLE_TASK_LIMIT) < estimated_bytes(frame) < cores * _SMALLEST_SPLIT // 2
+    is_lumped = _limit(frame, SINGLE_TASK_LIMIT) < input_bytes(frame) < cores * _SMALLEST_SPLIT // 2
     return frame.repartition(cores, unique_column) if is_lumped else frame
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conversions import FieldType
 from tillhouse.operators.joins import keys_to_skip
 from tillhouse.operators.keys import first_rows
-from tillhouse.operators.sizing import broadcast_if_small, spread
+from tillhouse.operators.sizing import spread
 from tillhouse.session import built_once
 
 # SQLSTATE codes of violated constraints.
@@ -90,7 +90,7 @@ def rejected_rows(raw: DataFrame, valid: DataFrame, incomplete: DataFrame, rules
     Rows in neither part repeat a key. They are found by row id, which unlike the key is never hot.
     """
     screened_ids = valid.select(rules.row_id).union(incomplete.select(rules.row_id))
-    repeats = raw.select(*rules.arrival, rules.key).join(broadcast_if_small(screened_ids), rules.row_id, "left_anti")
+    repeats = raw.select(*rules.arrival, rules.key).join(screened_ids.hint("merge"), rules.row_id, "left_anti")
     key = F.col(rules.key)
     faults = repeats.select(*rules.arrival, key, F.lit(REPEATED_KEY), F.lit(rules.key), key)
     return incomplete.select(*rules.arrival, *FAULT_COLUMNS).union(faults)
@@ -102,7 +102,7 @@ def explain_faults(rejected: DataFrame, rules: RowRules) -> DataFrame:
 
 
 def _taken_keys(raw: DataFrame, rules: RowRules, taken: DataFrame) -> DataFrame:
-    return keys_to_skip(raw.select(rules.converted(rules.key).alias(rules.key)), taken, rules.key)
+    return keys_to_skip(raw.withColumn(rules.key, rules.converted(rules.key)), taken, rules.key)
 
 
 @built_once

@@ -1,24 +1,30 @@
 """Delivered CSV files into the all-text landing table.
 
 A file loads completely or not at all: a wrong field count means that its columns can't be trusted.
-Files come as rows of `file_id`, `load_date` and `content`.
+Files come either as rows of `file_id`, `load_date` and `content`, or as files of any size on disk.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.sizing import spread
+from tillhouse.operators.sizing import broadcast_if_small, spread
 from tillhouse.schemas import SALE_FIELDS
 from tillhouse.session import built_once
+from tillhouse.sources.csv_files import read_records
+from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
 
 # Each file gets a range of row ids, so that records are numbered without being counted first.
 # A text value holds at most 2 GB and a record at least 17 bytes, so no file can exceed its range.
 _ROW_IDS_PER_FILE = 1 << 27
 
+_FILE_ORDER = ("load_date", "file_id")
+
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's `status`, where it breaks, its `records`, and how many of them load."""
@@ -32,7 +38,7 @@ def land_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     Row ids rise with load_date, file_id and the position in the file. Returns the new raw rows.
     """
     stored = warehouse.read("raw_sales").selectExpr(f"row_id div {_ROW_IDS_PER_FILE} AS file_no")
-    numbers = number_rows(files.select("load_date", "file_id"), ["load_date", "file_id"], "file_no", stored=stored)
+    numbers = number_rows(pin(files.select(*_FILE_ORDER)), _FILE_ORDER, "file_no", stored=stored)
     inspected = look_up(inspect_files(files), numbers, {"file_id": "file_id"}, {"file_no": "file_no"})
     # A file without records stays as one row, which carries its verdict.
     records = inspected.selectExpr(
@@ -46,15 +52,37 @@ def land_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     ).withColumns(
         {"record_no": F.expr("position + 1L"), "row_id": F.expr(f"file_no * {_ROW_IDS_PER_FILE} + position + 1")}
     )
-    landed, verdicts = warehouse.append_where("raw_sales", with_sale_fields(records), F.isnotnull("record_no"))
+    landed, verdicts = warehouse.append_where("raw_sales", _with_sale_fields(records), F.isnotnull("record_no"))
     warehouse.append("refused_files", verdicts.where("status != 'empty'"))
     return landed
 
 
-def with_sale_fields(records: DataFrame) -> DataFrame:
-    """Replace the column `record` by its 17 text fields."""
-    fields = (f"fields[{index}] AS `{name}`" for index, name in enumerate(SALE_FIELDS))
-    return records.withColumn("fields", _fields()).selectExpr("* EXCEPT (record, fields)", *fields)
+def land_folder(warehouse: Warehouse, path: str, load_date: date) -> DataFrame:
+    """Like `land_files` for the CSV files at `path`, which are read in parallel however large they are.
+
+    The files are taken in the order of their paths. delivered_files tells which id each one got.
+    """
+    found, records = read_records(warehouse.spark, path)
+    numbered = number_rows(found, ["path"], "file_id", stored=warehouse.read("delivered_files"))
+    files = pin(numbered.withColumn("load_date", F.lit(load_date)))
+    warehouse.append("delivered_files", files)
+
+    record = F.col("record")
+    first_faults = (
+        records.where((F.col("record_no") > 0) & ~csv_text.is_sound_record(record, len(SALE_FIELDS)))
+        .groupBy("path")
+        .agg(
+            F.min("record_no").alias("bad_record_no"),
+            F.min_by(csv_text.count_fields(record), "record_no").alias("bad_field_count"),
+        )
+    )
+    status = "CASE WHEN ends_inside_quotes THEN 'unclosed_quote' WHEN bad_record_no > 0 THEN 'field_count' END"
+    verdicts = pin(files.join(first_faults, "path", "left").withColumn("status", F.expr(status)))
+    warehouse.append("refused_files", verdicts.where("status IS NOT NULL"))
+
+    sound = records.where("record_no > 0").join(broadcast_if_small(verdicts.where("status IS NULL")), "path")
+    last_row_id = F.coalesce(warehouse.read("raw_sales").agg(F.max("row_id")).scalar(), F.lit(0))
+    return warehouse.append("raw_sales", _with_sale_fields(sound.withColumn("row_id", last_row_id + F.col("serial"))))
 
 
 def landed_records(warehouse: Warehouse) -> DataFrame:
@@ -70,6 +98,12 @@ def load_csv(spark: SparkSession, folder: str) -> DataFrame:
     return landed_records(warehouse)
 
 
+def _with_sale_fields(records: DataFrame) -> DataFrame:
+    """Replace the column `record` by its 17 text fields."""
+    fields = (f"fields[{index}] AS `{name}`" for index, name in enumerate(SALE_FIELDS))
+    return records.withColumn("fields", _fields()).selectExpr("* EXCEPT (record, fields)", *fields)
+
+
 @built_once
 def _inspection() -> tuple[Column, dict[str, Column], dict[str, Column]]:
     last, count, status = F.element_at("records", -1), F.expr("size(records) - 1L"), F.col("status")

@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tillhouse.functions.calendar import calendar
 from tillhouse.functions.money import amounts, money_sum, to_decimal
@@ -28,8 +27,7 @@ MART_COLUMNS = TABLES[MART]
 
 def as_stored(name: str, amount: Column) -> Column:
     """A double rounded to the type of the mart column `name`."""
-    stored = DataType.fromDDL(MART_COLUMNS[name])
-    return to_decimal(amount, stored.precision, stored.scale)
+    return to_decimal(amount, MART_COLUMNS[name])
 
 
 def calendar_of(tables: Tables) -> DataFrame:

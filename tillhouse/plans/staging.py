@@ -80,12 +80,11 @@ def validation_errors(spark: SparkSession, folder: str) -> DataFrame:
     return errors.drop("load_date")
 
 
-def _known_invoices(warehouse: Warehouse) -> DataFrame | None:
+def _known_invoices(warehouse: Warehouse) -> DataFrame:
     """The invoices in the normalised layer, and the valid ones still on their way there."""
     normalised = warehouse.read("nds_sales").select("invoice_id")
-    if waiting := warehouse.unread("valid_sales", "nds_sales"):
-        return normalised.union(waiting.rows.select("invoice_id"))
-    return normalised if warehouse.has("nds_sales") else None
+    waiting = warehouse.unread("valid_sales", "nds_sales")
+    return normalised.union(waiting.rows.select("invoice_id")) if waiting else normalised
 
 
 def _append_errors(warehouse: Warehouse, rejected: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.functions.calendar import in_calendar
 from tillhouse.functions.times import date_key
 from tillhouse.operators.joins import keys_to_skip, look_up
 from tillhouse.operators.keys import get_or_create
-from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny
+from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.plans.dimensions import NO_CITY, STACKED, all_versions, stacked_dimensions, write_versions
 from tillhouse.plans.normalised import MEASURES, with_city
 from tillhouse.schemas import (
@@ -98,7 +98,7 @@ def _current_members(tables: Tables) -> DataFrame:
     lookup = tables.read("nds_lookup")
     branches = with_city(tables.read("nds_branch"), lookup).selectExpr("'branch'", "id", "branch", "city")
     values = lookup.where(F.col("kind").isin(*VALUE_DIMENSIONS)).selectExpr("kind", "id", "value", NO_CITY)
-    return one_task_if_tiny(pin(branches.union(values).toDF(*STACKED.content).dropna()))
+    return branches.union(values).toDF(*STACKED.content).dropna()
 
 
 def _version_keys(tables: Tables) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import MONEY_SUM, growth
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.sizing import one_task_if_tiny
-from tillhouse.plans.mart import mart_sales
+from tillhouse.plans.mart import calendar_of, mart_sales, star_sales
 from tillhouse.reports.dashboard import chart, measure
 from tillhouse.sources.scratch import pin
+from tillhouse.sources.warehouse import open_tables
 
 # The levels of each hierarchy from the top down, with the column that each one adds.
 TIME_LEVELS = {"year": "year_actual", "quarter": "quarter_actual", "month": "month_actual"}
@@ -22,6 +23,17 @@ PLACE_LEVELS = {"city": "city", "branch": "branch"}
 BASELINE_WEEKS = 8
 
 
+def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day of the calendar dimension with its purchases and the number of stores that reported.
+
+    A day on which few or no stores reported points to a load that is missing.
+    """
+    stores = star_sales(spark, folder).groupBy("date", "nds_branch_id").agg(measure("purchases"))
+    days = stores.groupBy("date").agg(F.expr("sum(purchases) AS purchases"), F.expr("count(nds_branch_id) AS stores"))
+    calendar = calendar_of(open_tables(spark, folder))
+    return calendar.join(days, "date", "left").select(*calendar.columns, "purchases", "stores").fillna(0)
+
+
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales at every combination of a calendar level and a store level, for drill-down."""
     times, places = list(TIME_LEVELS.values()), list(PLACE_LEVELS.values())

@@ -109,6 +109,7 @@ TABLES: dict[str, dict[str, str]] = {
         "file_id": "bigint",
         "record_no": "bigint",
     },
+    "delivered_files": {"file_id": "bigint", "load_date": "date", "path": "string"},
     "refused_files": {
         "file_id": "bigint",
         "load_date": "date",
