@@ -2,22 +2,35 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.sizing import BROADCAST_LIMIT, SINGLE_TASK_LIMIT
 from tillhouse.schemas import TABLES, ddl
+from tillhouse.sources.warehouse import read_table
 from tillhouse.statements import statement
 
 DAY = date(2022, 7, 2)
 
+# Settings under which small tables take the routes meant for large ones.
+DISTRIBUTED = {
+    BROADCAST_LIMIT: "-1",
+    SINGLE_TASK_LIMIT: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 # A made-up sale without any fault.
 CLEAN_SALE = {
     "invoice_id": "AC-00000001",
@@ -44,6 +57,21 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def raw_row(row_id: int, load_date: date = DAY, **changes: str | None) -> dict:
     """A clean raw row with an invoice of its own, but for `changes`."""
     return {"row_id": row_id, "load_date": load_date, **CLEAN_SALE, "invoice_id": f"AC-{row_id:08d}", **changes}
@@ -59,6 +87,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def table_of(folder: Path, name: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    """Rows as the table `name`, written to a new place inside `folder`."""
+    return read_table(SparkSession.active(), write_tables(folder / uuid4().hex, **{name: rows}), name)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in `folder`."""
     connection = duckdb.connect()

@@ -1,0 +1,148 @@
+"""What the loads promise about the tables they leave behind."""
+
+from datetime import date, datetime
+from functools import partial
+
+import pytest
+
+from tests.support import DAY, raw_row, rows_of, table_of
+from tillhouse.plans.fact_repairs import remove_reloaded_facts
+from tillhouse.plans.landing import land_files
+from tillhouse.plans.mart import MART, update_mart
+from tillhouse.plans.pipeline import RunStopped, full_refresh, load_batch, table_sizes
+from tillhouse.plans.star import update_star
+from tillhouse.reports.integrity import fact_foreign_key_check, nds_foreign_key_check, unique_key_check
+from tillhouse.schemas import DIMENSION_TEXTS, NATURAL_IDS, NORMALISED_TABLES, OPEN_END, STAR_TABLES, TABLES
+from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
+
+
+@pytest.fixture
+def load(warehouse, tmp_path):
+    return lambda *rows, on=DAY: load_batch(warehouse, table_of(tmp_path, "raw_sales", rows), on)
+
+
+@pytest.fixture
+def land(spark, odd_folder):
+    return partial(land_files, files=read_table(spark, odd_folder, "sales_files"))
+
+
+def test_each_rejected_row_has_its_first_fault(warehouse, load):
+    load(
+        raw_row(1, invoice_id="A-1", quantity="7.0", city=None),
+        raw_row(2, invoice_id="A-1"),
+        raw_row(3, invoice_id="A-1  "),
+        raw_row(4, branch=None, rating=None),
+        raw_row(5, city=""),
+    )
+    load(raw_row(6, invoice_id="A-1"), raw_row(7, invoice_id="A-1", date="2019-13-01", rating="x"))
+    assert rows_of(warehouse.read("valid_sales"), "row_id") == [(2,), (5,)]
+    assert rows_of(warehouse.read("errors"), "id", "row_id", "invoice_id", "sql_state", "message") == [
+        (1, 1, "A-1", "22P02", "quantity is not a whole number"),
+        (2, 3, "A-1  ", "23505", "invoice_id is already taken"),
+        (3, 4, "AC-00000004", "23502", "branch is missing"),
+        (4, 6, "A-1", "23505", "invoice_id is already taken"),
+        (5, 7, "A-1", "22008", "date is out of range"),
+    ]
+
+
+def test_a_repeated_batch_adds_only_errors(spark, warehouse, odd_folder):
+    raw = read_table(spark, odd_folder, "raw_sales")
+    load_batch(warehouse, raw, DAY)
+    before, errors = {table: warehouse.paths(table) for table in TABLES}, warehouse.read("errors").count()
+    load_batch(warehouse, raw, DAY)
+    assert [table for table in TABLES if warehouse.paths(table) != before[table]] == ["errors"]
+    assert warehouse.read("errors").count() == errors + raw.count()
+
+
+def test_a_refresh_accounts_for_every_record_and_replaces_earlier_runs(spark, warehouse, load, land):
+    load(raw_row(1, invoice_id="earlier"))
+    full_refresh(warehouse, land, DAY)
+    size = {table: warehouse.read(table).count() for table in ("raw_sales", "errors", "quarantined_sales", MART)}
+    assert all(size.values())
+    assert size["raw_sales"] == size["errors"] + size["quarantined_sales"] + size[MART]
+    assert warehouse.read(MART).where("invoice_id = 'earlier'").isEmpty()
+    assert warehouse.read(MART).select("id").distinct().count() == size[MART]
+    for check in (nds_foreign_key_check, fact_foreign_key_check, unique_key_check):
+        assert check(spark, warehouse.root).isEmpty()
+
+
+def test_a_refresh_that_is_stopped_in_every_step_ends_like_an_undisturbed_one(spark, warehouse, land):
+    steps, attempts = ["recreate", "land", "validate", "normalise", "load_facts", "load_mart"], []
+
+    def stop_first_attempt(step):
+        attempts.append(step)
+        return attempts.count(step) == 1
+
+    for _ in steps:
+        with pytest.raises(RunStopped):
+            full_refresh(Warehouse(spark, warehouse.root), land, DAY, resume=True, should_stop=stop_first_attempt)
+    resumed, undisturbed = Warehouse(spark, warehouse.root), working_copy(spark)
+    full_refresh(resumed, land, DAY, resume=True, should_stop=stop_first_attempt)
+    full_refresh(undisturbed, land, DAY)
+
+    assert attempts == [step for step in steps for _ in range(2)]
+    assert rows_of(table_sizes(resumed)) == rows_of(table_sizes(undisturbed))
+    assert rows_of(resumed.read(MART).drop("id")) == rows_of(undisturbed.read(MART).drop("id"))
+
+
+def test_new_facts_get_new_ids_and_the_smallest_matching_version(spark, odd_folder, either_route):
+    warehouse = working_copy(spark, odd_folder, [*NORMALISED_TABLES, *STAR_TABLES])
+    last_id = rows_of(warehouse.read("fact_sales"), "id")[-1][0]
+    with warehouse.transaction():
+        facts = update_star(warehouse, DAY).collect()
+    assert facts and len({fact.id for fact in facts if fact.id > last_id}) == len(facts)
+    sales = {sale.invoice_id: sale for sale in warehouse.read("nds_sales").collect()}
+    for name, texts in DIMENSION_TEXTS.items():
+        versions = rows_of(warehouse.read(f"dim_{name}"), "id", f"{name}_id", *texts)
+        contents = {number: content for number, *content in versions}
+        assert len(contents) == len(versions)
+        for fact in facts:
+            content = contents[fact[f"{name}_id"]]
+            assert content[0] == sales[fact.invoice_id][NATURAL_IDS[name]]
+            assert fact[f"{name}_id"] == min(number for number in contents if contents[number] == content)
+
+
+def test_an_edited_lookup_value_becomes_a_version_and_old_facts_keep_theirs(warehouse, load):
+    load(raw_row(1))
+    with warehouse.transaction():
+        warehouse.replace("nds_lookup", warehouse.read("nds_lookup").replace("Cash", "Coins"))
+    load(raw_row(2, payment="Coins"), on=date(2022, 8, 1))
+    assert rows_of(warehouse.read("dim_payment")) == [
+        (0, None, None, None, None, None),
+        (1, 1, "Cash", DAY, date(2022, 8, 1), False),
+        (2, 1, "Coins", date(2022, 8, 1), OPEN_END, True),
+    ]
+    assert rows_of(warehouse.read(MART), "payment") == [("Cash",), ("Coins",)]
+
+
+def test_a_quarantined_sale_loads_once_its_key_resolves(warehouse, load, tmp_path):
+    early = ("early", 1, 1, 1, 1, 2, datetime(2022, 1, 1), 1.0, 1, 5.0)
+    with warehouse.transaction():
+        warehouse.append("nds_sales", table_of(tmp_path, "nds_sales", [early]))
+    load(raw_row(1), raw_row(2, date="12/31/2068", time="24:00"))
+    waiting = [("AC-00000002", "outside_calendar"), ("early", "unresolved_payment")]
+    assert rows_of(warehouse.read("quarantined_sales"), "invoice_id", "reason") == waiting
+    load(raw_row(3, payment="Card"))
+    assert rows_of(warehouse.read("quarantined_sales"), "invoice_id", "reason") == waiting[:1]
+    assert ("early", "Card") in rows_of(warehouse.read(MART), "invoice_id", "payment")
+
+
+def test_a_late_sale_touches_only_its_year_of_the_mart(warehouse, load):
+    load(raw_row(1, date="1/1/2020"), raw_row(2, date="1/1/2022"))
+    before = set(warehouse.read(MART).inputFiles())
+    load(raw_row(3, date="5/5/2020"))
+    after = set(warehouse.read(MART).inputFiles())
+    assert before < after and all("/year_actual=2020/" in path for path in after - before)
+
+
+def test_the_mart_follows_a_repaired_fact_table(warehouse, load):
+    load(raw_row(1))
+    facts = warehouse.read("fact_sales")
+    with warehouse.transaction():
+        warehouse.append("fact_sales", facts.withColumn("id", facts.id + 1))
+        update_mart(warehouse)
+    assert warehouse.read(MART).count() == 2
+    with warehouse.transaction():
+        remove_reloaded_facts(warehouse)
+        update_mart(warehouse)
+    assert rows_of(warehouse.read(MART), "id") == rows_of(facts, "id")

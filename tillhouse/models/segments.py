@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.sizing import one_task_if_tiny
+from tillhouse.operators.sizing import one_task_if_tiny, pin_if_large
 from tillhouse.plans.mart import star_sales
 from tillhouse.sources.scratch import pin
 
@@ -20,7 +20,7 @@ def store_profiles(sales: DataFrame) -> DataFrame:
     pairs = sales.selectExpr("nds_branch_id AS branch_id", "nds_product_line_id AS line").dropna()
     cells = one_task_if_tiny(pin(pairs.groupBy("branch_id", "line").count()))
     lines = cells.select("line").distinct()
-    placed = look_up(cells, number_rows(lines, ["line"], "place"), {"line": "line"}, {"place": "place"})
+    placed = look_up(cells, pin_if_large(number_rows(lines, ["line"])), {"line": "line"}, {"place": "id"})
     stores = placed.groupBy("branch_id").agg(
         F.expr("sum(count) AS purchases"), F.expr("map_from_entries(collect_list(struct(place, count))) AS counts")
     )
@@ -41,7 +41,8 @@ def store_segments(spark: SparkSession, folder: str, segments: int = 4) -> DataF
         return own.selectExpr("branch_id", "purchases", "int(segment) AS segment", "0D AS distance")
 
     # The starting centres are drawn by position, so the layout must depend on the data alone.
-    laid_out = profiles.repartition(distinct_profiles // _PROFILES_PER_TASK + 1, "profile").sortWithinPartitions("profile")
+    tasks = distinct_profiles // _PROFILES_PER_TASK + 1
+    laid_out = profiles.repartition(tasks, "profile").sortWithinPartitions("profile")
     features = array_to_vector(F.col("profile"))
     model = _fit(laid_out.select(features.alias("features"), "stores"), segments)
     centre = F.get(F.lit([centre.tolist() for centre in model.clusterCenters()]), "prediction")

@@ -1,11 +1,11 @@
 """Grouping the misspellings of a text, each of which would get a lookup key of its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.sizing import one_task_if_tiny
+from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny, pin_if_large
 from tillhouse.plans.staging import SALE_RULES
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import read_table
@@ -23,9 +23,8 @@ def one_edit_links(words: DataFrame) -> DataFrame:
         .selectExpr("word", "width", "explode(sequence(0, length(word) - width)) AS place")
         .selectExpr("word", "place", "overlay(word, '', place + 1, width) AS rest")
     )
-    shared = holes.groupBy("place", "rest").agg(F.expr("min(word) AS first"), F.expr("count(*) AS words"))
-    links = look_up(holes, shared.where("words > 1"), {"place": "place", "rest": "rest"}, {"first": "first"})
-    return links.select("word", "first")
+    # A pattern has at most one word per code point, and one with nothing in the hole.
+    return holes.select("word", F.min("word").over(Window.partitionBy("place", "rest")).alias("first"))
 
 
 def city_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,4 +48,4 @@ def city_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("count(*) AS cluster_size"),
         F.expr("sum(row_count) AS cluster_rows"),
     )
-    return members.join(clusters, "root").drop("root", "word")
+    return members.join(broadcast_if_small(pin_if_large(clusters)), "root").drop("root", "word")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.sizing import one_task_if_tiny
+from tillhouse.operators.sizing import one_task_if_tiny, pin_if_large
 from tillhouse.sources.scratch import pin
 
 
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = one_task_if_tiny(pin(edges.where("node != root").distinct()))
     while not _are_stars(edges):
-        edges = one_task_if_tiny(pin(_small_star(_large_star(edges))))
+        edges = one_task_if_tiny(pin(_small_star(pin_if_large(_large_star(edges)))))
     return edges
 
 
@@ -37,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("root").alias("root"))
-    return look_up(edges, lowest, {end: "node"}, {"lowest": "root"}, "left")
+    return look_up(edges, pin_if_large(lowest), {end: "node"}, {"lowest": "root"}, "left")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import broadcast_if_small, fits_one_task, one_task_if_tiny
+from tillhouse.operators.sizing import broadcast_if_small, fits_one_task, one_task_if_tiny, pin_if_large
 from tillhouse.sources.scratch import pin
 
 
@@ -69,7 +69,7 @@ def number_rows(
         return counted.select(*rows.columns, number.alias(name))
     largest = one_task_if_tiny(stored).groupBy(*within).agg(F.max(name).alias("_largest"))
     if within:
-        counted = counted.join(broadcast_if_small(largest), list(within), "left")
+        counted = counted.join(broadcast_if_small(pin_if_large(largest)), list(within), "left")
     start = F.col("_largest") if within else largest.scalar()
     return counted.select(*rows.columns, (F.coalesce(start, F.lit(0)) + number).alias(name))
 

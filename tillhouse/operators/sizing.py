@@ -7,6 +7,8 @@ broadcast or given to one task only after a check here, and takes a distributed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import pin
+
 BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
 SINGLE_TASK_LIMIT = "spark.tillhouse.singleTaskLimitBytes"
 _DEFAULT_LIMITS = {BROADCAST_LIMIT: 8 << 20, SINGLE_TASK_LIMIT: 1 << 20}
@@ -41,6 +43,15 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def pin_if_large(frame: DataFrame) -> DataFrame:
+    """Ready an aggregate for being looked up by rows with hot keys.
+
+    Written out, it may prove small enough to broadcast after all. If not, it is at least a plain
+    scan: adaptive execution can't split a hot key when the join's other side ends in an aggregate.
+    """
+    return frame if fits_broadcast(frame) else pin(frame)
+
+
 def one_task_if_tiny(frame: DataFrame) -> DataFrame:
     """Put a tiny frame into one partition, where aggregates and windows need no shuffle."""
     return frame.coalesce(1) if fits_one_task(frame) else frame

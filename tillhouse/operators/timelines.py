@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny
+from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny, pin_if_large
 from tillhouse.operators.versions import Versioning, is_open
 
 # Aligned blocks of 2^level days, up to this level, can tile any range of dates.
@@ -69,14 +69,15 @@ def version_on_day(rows: DataFrame, index: DataFrame, on: Mapping[str, str], day
     at most 64 periods, however long its key's history.
     """
     ends = one_task_if_tiny(index).select(*on.values(), "last_page").distinct()
-    paged = look_up(rows, ends, on, {"_last_page": "last_page"}, "left")
+    paged = look_up(rows, pin_if_large(ends), on, {"_last_page": "last_page"}, "left")
     day_no = f"unix_date(fact.`{day}`)"
     in_force = [
         *(f"fact.`{own}` = period.`{key}`" for own, key in on.items()),
         f"least(shiftright({day_no}, {_PAGE_LEVEL}), fact._last_page) = period.page",
         f"period.from_day <= {day_no} AND {day_no} < period.until_day",
     ]
-    matched = paged.alias("fact").join(broadcast_if_small(index).alias("period"), F.expr(" AND ".join(in_force)), "left")
+    periods = broadcast_if_small(index).alias("period")
+    matched = paged.alias("fact").join(periods, F.expr(" AND ".join(in_force)), "left")
     return matched.selectExpr("fact.* EXCEPT (_last_page)", f"period.id AS `{name}`")
 
 
@@ -90,7 +91,8 @@ def audit_histories(versions: DataFrame, layout: Versioning) -> DataFrame:
         "bad_dates": F.expr("(start_ts <= end_ts) IS NOT TRUE"),
         "empty_versions": F.expr("start_ts = end_ts"),
     }
-    by_content = versions.groupBy(*layout.content).agg(*(F.count_if(holds).alias(name) for name, holds in checks.items()))
+    tallies = (F.count_if(holds).alias(name) for name, holds in checks.items())
+    by_content = versions.groupBy(*layout.content).agg(*tallies)
     findings = by_content.withColumn("repeated_versions", F.col("versions") - 1).unionByName(
         _overlaps_and_gaps(versions, key), allowMissingColumns=True
     )

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import first_appearances
 from tillhouse.operators.ordering import Running, number_rows, over_earlier_rows
-from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny
+from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny, pin_if_large
 from tillhouse.schemas import OPEN_END
-from tillhouse.sources.scratch import pin
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ def add_versions(stored: DataFrame, added: DataFrame, layout: Versioning) -> Dat
     """The whole dimension, in which the first `added` version of a key has closed its open ones."""
     first_changes = one_task_if_tiny(added).groupBy(*layout.key).agg(F.min("start_ts").alias("_changed_on"))
     closes = is_open() & F.col("_changed_on").isNotNull()
-    updated = stored.join(broadcast_if_small(first_changes), layout.key, "left").withColumns(
+    updated = stored.join(broadcast_if_small(pin_if_large(first_changes)), layout.key, "left").withColumns(
         {
             "end_ts": F.when(closes, F.col("_changed_on")).otherwise(F.col("end_ts")),
             "is_current": F.when(closes, False).otherwise(F.col("is_current")),
@@ -95,7 +94,8 @@ def log_actions(stored: DataFrame, added: DataFrame, offers: DataFrame, layout:
     histories = versions.groupBy(*layout.key).agg(
         F.min("_added_by").alias("_first_change"), F.bool_or(F.isnull("_added_by")).alias("_was_known")
     )
-    resolved = offers.join(broadcast_if_small(versions), layout.content).join(broadcast_if_small(histories), layout.key)
+    resolved = offers.join(broadcast_if_small(versions), layout.content)
+    resolved = resolved.join(broadcast_if_small(pin_if_large(histories)), layout.key)
     closed_by = F.when(F.isnull("_added_by"), F.col("_first_change")).otherwise(F.col("closed_by"))
     action = (
         F.when((arrival == F.col("_first_change")) & ~F.col("_was_known"), "new_key")
@@ -119,10 +119,15 @@ def _departures(stored: DataFrame, offers: DataFrame, layout: Versioning) -> Dat
     A damaged key may start with several open versions. After the first offer that matches none of
     them, the only open version is always that of the previous offer.
     """
-    open_versions = one_task_if_tiny(stored).where(is_open()).select(*layout.content).distinct()
-    marked = offers.join(broadcast_if_small(open_versions.withColumn("_is_stored", F.lit(True))), layout.content, "left")
+    open_versions = one_task_if_tiny(stored).where(is_open()).selectExpr(*layout.content, "true AS _is_stored")
+    messages = offers.select(*layout.content, *layout.arrival).distinct()
+    marked = messages.join(broadcast_if_small(pin_if_large(open_versions.distinct())), layout.content, "left")
     departs = F.isnull("_is_stored")
-    past = {"_previous": Running(F.max, F.struct(*layout.arrival, *layout.values)), "_departed": Running(F.max, departs)}
+    past = {
+        "_previous": Running(F.max, F.struct(*layout.arrival, *layout.values)),
+        "_departed": Running(F.max, departs),
+    }
     differs = F.expr(" OR ".join(f"`{name}` != _previous.`{name}`" for name in layout.values))
-    compared = over_earlier_rows(pin(marked), layout.key, layout.arrival, past)
-    return compared.where(F.when(F.col("_departed"), differs).otherwise(departs)).select(*layout.content, *layout.arrival)
+    is_change = F.when(F.col("_departed"), differs).otherwise(departs)
+    compared = over_earlier_rows(marked, layout.key, layout.arrival, past)
+    return compared.where(is_change).select(*layout.content, *layout.arrival)

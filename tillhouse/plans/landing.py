@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import csv_text
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.sizing import broadcast_if_small, spread
+from tillhouse.operators.sizing import broadcast_if_small, input_bytes, spread
 from tillhouse.schemas import SALE_FIELDS
 from tillhouse.session import built_once
 from tillhouse.sources.csv_files import read_records
@@ -23,6 +23,10 @@ from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
 # A text value holds at most 2 GB and a record at least 17 bytes, so no file can exceed its range.
 _ROW_IDS_PER_FILE = 1 << 27
 
+# About what such a text takes when compressed. In a batch of less than that per core, one file may
+# outweigh all the others, so the records are dealt out evenly. Larger batches need no shuffle.
+_LARGEST_STORED_FILE = 1 << 29
+
 _FILE_ORDER = ("load_date", "file_id")
 
 
@@ -52,6 +56,9 @@ def land_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     ).withColumns(
         {"record_no": F.expr("position + 1L"), "row_id": F.expr(f"file_no * {_ROW_IDS_PER_FILE} + position + 1")}
     )
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    if input_bytes(files) < cores * _LARGEST_STORED_FILE:
+        records = records.repartition(cores, "file_id", "position")
     landed, verdicts = warehouse.append_where("raw_sales", _with_sale_fields(records), F.isnotnull("record_no"))
     warehouse.append("refused_files", verdicts.where("status != 'empty'"))
     return landed

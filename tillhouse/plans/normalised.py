@@ -7,7 +7,7 @@ and new values are numbered in order of their first appearance.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import keys_to_skip, look_up
 from tillhouse.operators.keys import first_appearances, get_or_create
 from tillhouse.operators.sizing import one_task_if_tiny
 from tillhouse.plans.staging import moment_of_sale, valid_sales, validate_batch
@@ -49,11 +49,16 @@ def normalise(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     return appended
 
 
-def update_normalised(warehouse: Warehouse) -> None:
-    """Normalise the valid sales that were added since the last call."""
-    if waiting := warehouse.unread("valid_sales", "nds_sales"):
-        normalise(warehouse, waiting.rows)
-        warehouse.mark_read("valid_sales", "nds_sales")
+def update_normalised(warehouse: Warehouse) -> DataFrame:
+    """Normalise the valid sales that nds_sales lacks, and return their new rows."""
+    stored, unread = warehouse.read("nds_sales"), warehouse.unread("valid_sales", "nds_sales")
+    if unread is None:
+        return stored.where("false")
+    sales = unread.rows
+    if unread.is_whole_table:
+        sales = sales.join(keys_to_skip(sales, stored, "invoice_id"), "invoice_id", "left_anti")
+    warehouse.mark_read("valid_sales", "nds_sales")
+    return normalise(warehouse, sales)
 
 
 def load_nds(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +73,8 @@ def load_nds_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Load the folder's raw_sales into a copy of its normalised layer; return the added sales."""
     warehouse = working_copy(spark, folder, NORMALISED_TABLES)
     with warehouse.transaction():
-        valid = validate_batch(warehouse, read_table(spark, folder, "raw_sales"))
-        warehouse.mark_read("valid_sales", "nds_sales")
-        return normalise(warehouse, valid)
+        validate_batch(warehouse, read_table(spark, folder, "raw_sales"))
+        return update_normalised(warehouse)
 
 
 def nds_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- uses: wide_rows
-SELECT * EXCLUDE (store, line) FROM wide_rows
+-- uses: wide_rows AS mart_rows, load_mart
+SELECT * FROM load_mart

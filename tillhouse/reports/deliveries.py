@@ -14,7 +14,7 @@ from tillhouse.functions.conversions import (
 )
 from tillhouse.functions.money import amounts, is_finite
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.sizing import one_task_if_tiny, spread
+from tillhouse.operators.sizing import one_task_if_tiny, pin_if_large, spread
 from tillhouse.operators.validation import MISSING_FIELD, convert_rows
 from tillhouse.plans.landing import inspect_files
 from tillhouse.plans.mart import as_stored
@@ -54,10 +54,13 @@ def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
     Files are compared by their SHA-256 digests, so their texts are read once and never shuffled.
     """
     findings = ("status", "bad_record_no", "bad_field_count", "loaded_records")
-    inspected = inspect_files(read_table(spark, folder, "sales_files"))
-    files = one_task_if_tiny(pin(inspected.selectExpr("file_id", "load_date", *findings, "sha2(content, 256) AS digest")))
-    originals = files.groupBy("digest").agg(F.min(F.struct("load_date", "file_id"))["file_id"].alias("file_id"))
-    matched = look_up(files, originals, {"digest": "digest"}, {"original": "file_id"})
+    inspected = inspect_files(read_table(spark, folder, "sales_files")).withColumn("digest", F.sha2("content", 256))
+    files = one_task_if_tiny(pin(inspected.select("file_id", "load_date", "digest", *findings)))
+    originals = files.groupBy("digest").agg(
+        F.expr("min(struct(load_date, file_id)).file_id AS original"), F.expr("count(*) AS deliveries")
+    )
+    copied = pin_if_large(originals.where("deliveries > 1"))
+    matched = look_up(files, copied, {"digest": "digest"}, {"original": "original"}, "left")
     return matched.selectExpr("file_id", *findings, "nullif(original, file_id) AS copy_of")
 
 
@@ -70,8 +73,11 @@ def validation_summary_by_load(spark: SparkSession, folder: str) -> DataFrame:
     rows = convert_rows(read_table(spark, folder, "raw_sales"), SALE_RULES).selectExpr(
         "invoice_id", "load_date", "sql_state", "if(is_complete, load_date, NULL) AS complete_on"
     )
-    tallies = rows.groupingSets([["invoice_id"], ["load_date", "sql_state"]], "invoice_id", "load_date", "sql_state").agg(
-        F.expr("grouping(load_date) = 1 AS is_invoice"), F.expr("min(complete_on) AS valid_on"), F.expr("count(*) AS size")
+    by_invoice, by_day = ["invoice_id"], ["load_date", "sql_state"]
+    tallies = rows.groupingSets([by_invoice, by_day], *by_invoice, *by_day).agg(
+        F.expr("grouping(load_date) = 1 AS is_invoice"),
+        F.expr("min(complete_on) AS valid_on"),
+        F.expr("count(*) AS size"),
     )
     is_fault = {name: F.col("sql_state").isin(*states) for name, states in FAULT_KINDS.items()}
     days = (

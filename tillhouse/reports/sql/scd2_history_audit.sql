@@ -25,7 +25,8 @@ WITH dated AS (
     WHERE natural_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT counts.*, coalesce(pairs.found, 0) AS overlapping_pairs, coalesce(gaps.found, 0) AS gap_days,
+SELECT counts.* EXCLUDE (repeated_versions), coalesce(pairs.found, 0) AS overlapping_pairs,
+       coalesce(gaps.found, 0) AS gap_days, repeated_versions,
        current_versions = 1 AND flag_mismatches = 0 AND bad_dates = 0 AND overlapping_pairs = 0 AND gap_days = 0
            AND repeated_versions = 0 AS is_sound
 FROM counts LEFT JOIN pairs USING (dimension, natural_id) LEFT JOIN gaps USING (dimension, natural_id)

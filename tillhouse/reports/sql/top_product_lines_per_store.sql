@@ -5,7 +5,9 @@ WITH lines AS (
     WHERE gross_income IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY branch, city, year_actual, quarter_actual
-                              ORDER BY gross_income DESC, product_line NULLS LAST))::INT AS position
+SELECT branch, city, year_actual, quarter_actual,
+       (row_number() OVER (PARTITION BY branch, city, year_actual, quarter_actual
+                           ORDER BY gross_income DESC, product_line NULLS LAST))::INT AS position,
+       product_line, gross_income
 FROM lines
 QUALIFY position <= 3

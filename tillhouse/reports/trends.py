@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY_SUM, growth
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.sizing import one_task_if_tiny
+from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny
 from tillhouse.plans.mart import calendar_of, mart_sales, star_sales
 from tillhouse.reports.dashboard import chart, measure
 from tillhouse.sources.scratch import pin
@@ -127,18 +128,16 @@ def daily_sales_anomalies(spark: SparkSession, folder: str, threshold: float = 4
 def payment_product_line_association(spark: SparkSession, folder: str) -> DataFrame:
     """The heat map's purchases against what independence of payment and product line would give.
 
-    The result is the complete table of both, with the cells that no sale falls into: each product
-    line is laid out along the list of the ways of payment in use.
+    The result is the complete table of both, with the cells that no sale falls into: the ways of
+    payment are numbered as its columns, and each product line gets one cell per column.
     """
     sales = mart_sales(spark, folder).dropna(subset=["payment", "product_line"])
     cells = one_task_if_tiny(pin(sales.groupBy("payment", "product_line").agg(measure("purchases"))))
-    payments = cells.groupBy("payment").agg(F.sum("purchases").alias("of_payment"))
-    header = payments.agg(F.expr("struct(collect_list(struct(*)) AS payments, sum(of_payment) AS purchases)"))
-    table = (
-        cells.groupBy("product_line")
-        .agg(F.sum("purchases").alias("of_line"))
-        .withColumn("header", header.scalar())
-        .selectExpr("product_line", "of_line", "header.purchases AS of_all", "inline(header.payments)")
+    width, of_all = cells.agg(F.count_distinct("payment"), F.expr("coalesce(sum(purchases), 0)")).first()
+    payments = number_rows(cells.groupBy("payment").agg(F.expr("sum(purchases) AS of_payment")), ["payment"], "column")
+    lines = cells.groupBy("product_line").agg(F.expr("sum(purchases) AS of_line"))
+    table = lines.selectExpr("*", f"{of_all}L AS of_all", f"explode(sequence(1, {width})) AS column").join(
+        broadcast_if_small(payments), "column"
     )
     cell = {"payment": "payment", "product_line": "product_line"}
     return (

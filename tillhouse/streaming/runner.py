@@ -26,9 +26,12 @@ def exactly_once(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again if the checkpoint is lost; the query then has a new id too.
         position = [warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
-        if warehouse.marks.get(f"stream {name}") != position:
-            with warehouse.transaction():
-                load(warehouse, batch)
-                warehouse.marks[f"stream {name}"] = position
+        if warehouse.marks.get(f"stream {name}") == position:
+            # A stateful stream saves its state only while its batch is being computed.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        with warehouse.transaction():
+            load(warehouse, batch)
+            warehouse.marks[f"stream {name}"] = position
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
