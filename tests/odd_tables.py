@@ -18,7 +18,8 @@ TEXTS = {
     "product_line": ["Bakery", 'Screens to 32"', "Tea, coffee", "～", "😀", "x" * 255 + "a", "x" * 255 + "b"],
     "payment": ["Cash", "Debit card", "Credit card", "cash", "NULL"],
 }
-NUMBERS = ["12.", ".5", "-0", "0", "+2.5E1", " 7\t", "nan", "-Inf", "1e300", "1e400", "1e-400", "1,5", "1.5d", "", "50.01"]
+NUMBERS = ["12.", ".5", "-0", "0", "+2.5E1", " 7\t", "nan", "-Inf", "1e300"]
+NUMBERS += ["1e400", "1e-400", "1,5", "1.5d", "", "50.01"]
 QUANTITIES = ["-3", "+004", "0", " 2\n", "2147483647", "2147483648", "7.0", "３", ""]
 DATES = ["2022-3-13", "11/06/2022", "12/31/2068", "2018-12-31", "1/1/1970", "2/29/2023", "13/1/2022", "2022", ""]
 TIMES = ["2:30", "24:00", "12:00 am", "12:30PM", "23:59:59.9999996", "1:30:00.5", "24:00:01", "13:08 PM", "noon", ""]
@@ -35,7 +36,8 @@ def odd_tables(seed: int) -> dict[str, list]:
     ]
     return {
         "raw_sales": [
-            {"row_id": row_id, "load_date": _day(random, 2022, 40), **_raw_texts(random)} for row_id in _ids(random, 900)
+            {"row_id": row_id, "load_date": _day(random, 2022, 40), **_raw_texts(random)}
+            for row_id in _ids(random, 900)
         ],
         "sales_files": [(file_id, _day(random, 2022, 5), _file(random)) for file_id in _ids(random, 40)],
         "nds_lookup": lookups,
@@ -46,7 +48,9 @@ def odd_tables(seed: int) -> dict[str, list]:
         ],
         **{f"dim_{name}": _dimension(random, texts) for name, texts in DIMENSION_TEXTS.items()},
         "fact_sales": [_fact(random, fact_id) for fact_id in _ids(random, 1200)],
-        "dim_feed": [row for feed_id in _ids(random, 300) for row in [_offer(random, feed_id)] * random.choice([1, 1, 2])],
+        "dim_feed": [
+            row for feed_id in _ids(random, 300) for row in [_offer(random, feed_id)] * random.choice([1, 1, 2])
+        ],
     }
 
 
@@ -92,7 +96,8 @@ def _file(random: Random) -> str:
 
 
 def _measures(random: Random) -> tuple:
-    moment = datetime(2020, 12, 1) + timedelta(random.randrange(400), random.randrange(86400), random.choice([0, 500000]))
+    elapsed = timedelta(random.randrange(400), random.randrange(86400), random.choice([0, 500000]))
+    moment = datetime(2020, 12, 1) + elapsed
     rare = [datetime(1969, 12, 31, 23, 59, 58, 500000), datetime(2021, 3, 14, 2, 30), datetime(2069, 1, 1), None]
     return (
         random.choice([moment] * 20 + rare),
@@ -107,7 +112,8 @@ def _fact(random: Random, fact_id: int) -> tuple:
     day = int(f"{_day(random, 2020, 500):%Y%m%d}")
     keys = [random.choice([*range(12)] * 3 + [99, None]) for _ in DIMENSIONS]
     keys[0] = random.choice([keys[0], keys[0], 1])
-    return (fact_id, random.choice([day] * 30 + [20210230, 20181231, 0, None]), moment, _invoice(random), *keys, *figures)
+    day = random.choice([day] * 30 + [20210230, 20181231, 0, None])
+    return (fact_id, day, moment, _invoice(random), *keys, *figures)
 
 
 def _dimension(random: Random, texts: tuple[str, ...]) -> list[tuple]:
@@ -130,4 +136,5 @@ def _offer(random: Random, feed_id: int) -> tuple:
     dimension = random.choice(["branch"] * 5 + [*DIMENSIONS, "city"])
     natural_id = random.choice([1, 1, 1, 2, 3, random.randrange(4, 12)])
     texts = (random.choice(TEXTS[dimension][:3]), random.choice(TEXTS["city"][:2]))
-    return (feed_id, _day(random, 2022, 6), dimension, *(_sometimes_null(random, value) for value in (natural_id, *texts)))
+    content = (_sometimes_null(random, value) for value in (natural_id, *texts))
+    return (feed_id, _day(random, 2022, 6), dimension, *content)

@@ -22,7 +22,7 @@ CASES = {
         ["2147483648", "99999999999999999999"],
     ),
     DOUBLE: (
-        {"12": 12.0, "12.": 12.0, ".5": 0.5, " 2.5E1\n": 25.0, "0e999": 0.0, "-nAn": nan, " +INF": inf, "5e-324": 5e-324},
+        {"12": 12, "12.": 12, ".5": 0.5, " 2.5E1\n": 25, "0e999": 0, "-nAn": nan, " +INF": inf, "5e-324": 5e-324},
         ["", ".", "1.5d", "1.5f", "0x1p3", "1,5", "1 299.00", "1e", "infinite", "¤7"],
         ["1e400", "-1e400", "1e-400", "0." + "0" * 400 + "1", "9" * 400],
     ),

@@ -34,14 +34,17 @@ def read_slowly(text):
 
 def random_files(count):
     random = Random(5)
-    fields = ["", "a", "é😀", " b ", '""', '""""', '"a,b"', '"x\r\n\ny"', 'a"b,c"d', '"a"b"c""d"', "\\", "NULL", "a\rb"]
+    quoted = ['""', '""""', '"a,b"', '"x\r\n\ny"', 'a"b,c"d', '"a"b"c""d"']
+    fields = ["", "a", "é😀", " b ", *quoted, "\\", "NULL", "a\rb"]
 
     def record():
         return ",".join(random.choices(fields, k=random.choice([17] * 40 + [1, 16, 18])))
 
     def file():
-        lines = [random.choice(["﻿h", '"two\nlines",h', "", RECORD]), *(record() for _ in range(random.randrange(9)))]
-        ends = [*random.choices(["\n", "\r\n"], k=len(lines) - 1), random.choice(["", "\n", "\r\n"] * 4 + ['"', "\n\n"])]
+        header = random.choice(["\N{BYTE ORDER MARK}h", '"two\nlines",h', "", RECORD])
+        lines = [header, *(record() for _ in range(random.randrange(9)))]
+        ends = random.choices(["\n", "\r\n"], k=len(lines) - 1)
+        ends.append(random.choice(["", "\n", "\r\n"] * 4 + ['"', "\n\n"]))
         return "".join(line + end for line, end in zip(lines, ends))
 
     return [text for text in (file() for _ in range(count)) if text]

@@ -58,7 +58,7 @@ def test_spelling_clusters_equal_comparing_all_pairs(spark, tmp_path, either_rou
             merged = clusters[one] | clusters[other]
             clusters.update(dict.fromkeys(merged, merged))
     expected = [
-        (city, counts[city], min(group, key=lambda text: (-counts[text], text)), len(group), sum(map(counts.get, group)))
+        (city, counts[city], max(sorted(group), key=counts.get), len(group), sum(map(counts.get, group)))
         for city, group in clusters.items()
     ]
     folder = write_tables(tmp_path, raw_sales=[raw_row(number, city=city) for number, city in enumerate(cities)])
@@ -96,7 +96,8 @@ def test_every_store_is_nearest_to_its_own_segment(spark, folder):
     profiles, segment = counts.div(counts.sum(axis=1), axis=0).to_numpy(), result.segment.to_numpy()
     assert list(zip(result.branch_id, result.purchases)) == list(counts.sum(axis=1).items())
     assert set(segment) == {1, 2, 3, 4}
-    distances = np.array([np.linalg.norm(profiles - profiles[segment == no].mean(axis=0), axis=1) for no in (1, 2, 3, 4)])
+    centres = [profiles[segment == number].mean(axis=0) for number in (1, 2, 3, 4)]
+    distances = np.array([np.linalg.norm(profiles - centre, axis=1) for centre in centres])
     np.testing.assert_allclose(result.distance, distances[segment - 1, np.arange(len(segment))], atol=1e-9)
     np.testing.assert_allclose(result.distance, distances.min(axis=0), atol=1e-9)
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
@@ -122,7 +123,8 @@ def test_the_forecast_covers_every_line_and_week(spark, folder):
     assert Counter(result.product_line_id) == dict.fromkeys(lines, 25)
     assert (result.first_day_of_week.min(), result.first_day_of_week.max()) == (date(2021, 7, 5), date(2021, 12, 20))
     sold = sales.quantity.astype("Int64").groupby([sales.line, sales.first_day_of_week.dt.date]).sum().to_dict()
-    assert list(result.actual_quantity) == [sold.get(key, 0) for key in zip(result.product_line_id, result.first_day_of_week)]
+    keys = zip(result.product_line_id, result.first_day_of_week)
+    assert list(result.actual_quantity) == [sold.get(key, 0) for key in keys]
     assert result.forecast_quantity.between(0, 1e300).all()
 
 
@@ -183,7 +185,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_totals_within_half_a_percent_of_their_rank(spark, folder):
-    groups = f"SELECT product_line, year_actual, list(total) FROM ({statement('mart_rows')}) WHERE total NOTNULL GROUP BY ALL"
+    groups = f"""SELECT product_line, year_actual, list(total) FROM ({statement("mart_rows")})
+                 WHERE total IS NOT NULL GROUP BY ALL"""
     totals = {(line, year): values for line, year, values in connect(folder).sql(groups).fetchall()}
     result = rows_of(approx_total_quantiles(spark, folder))
     assert len(result) == 3 * len(totals)

@@ -35,7 +35,7 @@ def test_running_aggregates(table, rows, either_route):
     aggregates = {"total": Running(F.sum, F.col("value")), "previous": Running(F.max, F.struct("turn", "value"))}
     result = over_earlier_rows(table(rows, "key string, turn int, value int"), ["key"], ["turn"], aggregates)
     earlier = [[value for other, _, value in rows[:turn] if other == key] for key, turn, _ in rows]
-    expected = [(turn, sum(values), values[-1]) if values else (turn, None, None) for turn, values in enumerate(earlier)]
+    expected = [(turn, sum(past), past[-1]) if past else (turn, None, None) for turn, past in enumerate(earlier)]
     assert rows_of(result, "turn", "total", "previous.value") == expected
 
 
@@ -108,7 +108,8 @@ def test_version_in_force_among_overlapping_ones(table, either_route):
 
 
 def test_validation_rules_work_for_any_table(table):
-    raw = table([(1, "ab", "x"), (2, "ab ", "5"), (3, "abc", "6"), (4, None, "7")], "line long, code string, size string")
+    lines = [(1, "ab", "x"), (2, "ab ", "5"), (3, "abc", "6"), (4, None, "7")]
+    raw = table(lines, "line long, code string, size string")
     rules = RowRules({"code": text_type(2), "size": INTEGER}, key="code", arrival=["line"])
     assert rows_of(valid_rows(raw, rules, ["size"])) == [("ab", 2, 5)]
     faults = rows_of(convert_rows(raw, rules).where("NOT is_complete"), "line", "sql_state", "column_name")

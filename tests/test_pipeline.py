@@ -9,7 +9,7 @@ from tests.support import DAY, raw_row, rows_of, table_of
 from tillhouse.plans.fact_repairs import remove_reloaded_facts
 from tillhouse.plans.landing import land_files
 from tillhouse.plans.mart import MART, update_mart
-from tillhouse.plans.pipeline import RunStopped, full_refresh, load_batch, table_sizes
+from tillhouse.plans.pipeline import RunStopped, compact, full_refresh, load_batch, table_sizes
 from tillhouse.plans.star import update_star
 from tillhouse.reports.integrity import fact_foreign_key_check, nds_foreign_key_check, unique_key_check
 from tillhouse.schemas import DIMENSION_TEXTS, NATURAL_IDS, NORMALISED_TABLES, OPEN_END, STAR_TABLES, TABLES
@@ -146,3 +146,15 @@ def test_the_mart_follows_a_repaired_fact_table(warehouse, load):
         remove_reloaded_facts(warehouse)
         update_mart(warehouse)
     assert rows_of(warehouse.read(MART), "id") == rows_of(facts, "id")
+
+
+def test_loads_go_on_after_compaction_without_repeating_a_sale(warehouse, load):
+    layers = ("valid_sales", "nds_sales", "fact_sales", MART)
+    load(raw_row(1))
+    load(raw_row(2))
+    for table in (*layers, "nds_lookup"):
+        compact(warehouse, table)
+        assert len(warehouse.paths(table)) == 1
+    load(raw_row(3), raw_row(4, invoice_id="AC-00000001"))
+    for table in layers:
+        assert rows_of(warehouse.read(table), "invoice_id") == [(f"AC-0000000{number}",) for number in (1, 2, 3)]

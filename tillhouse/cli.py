@@ -16,7 +16,7 @@ from tillhouse.plans.dimensions import merge_feed
 from tillhouse.plans.fact_repairs import fact_point_in_time_keys, remove_reloaded_facts
 from tillhouse.plans.landing import land_files, land_folder
 from tillhouse.plans.mart import current_mart, pull_mart, update_mart
-from tillhouse.plans.pipeline import apply_batch, full_refresh, initialise
+from tillhouse.plans.pipeline import apply_batch, compact, full_refresh, initialise
 from tillhouse.reports import dashboard, deliveries, estimates, integrity, stores, trends
 from tillhouse.schemas import NORMALISED_TABLES, STAR_TABLES, TABLES, ddl
 from tillhouse.session import build_session
@@ -127,6 +127,13 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(options.query), options)
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite a table that many small loads have left in many small files."""
+    if not warehouse.has(options.table):
+        raise SystemExit(f"{warehouse.root} has no table {options.table}.")
+    compact(warehouse, options.table)
+
+
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the folders that no table uses any more."""
     for part in warehouse.unused_parts():
@@ -190,5 +197,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command("dashboard", _dashboard)
     command("repair-facts", _repair_facts)
+    command("compact", _compact).add_argument("table")
     command("unused", _unused)
     return parser

@@ -60,7 +60,8 @@ def loyalty_propensity(
     """For each sale to a `loyal` or `casual` customer from `cutoff` on, the probability of the former."""
     sales = star_sales(spark, folder).where(F.col("customer_type").isin(loyal, casual))
     features = {**_PURCHASE_FEATURES, "rating_band": "floor(rating)"}
-    training, recent = _split(sales.withColumn("is_loyalty", F.col("customer_type") == loyal), "is_loyalty", features, cutoff)
+    labelled = sales.withColumn("is_loyalty", F.col("customer_type") == loyal)
+    training, recent = _split(labelled, "is_loyalty", features, cutoff)
     size, loyal_sales = training.agg(F.count("*"), F.count_if("is_loyalty")).first()
     if loyal_sales in (0, size):
         return recent.select("id", "is_loyalty", F.lit((loyal_sales + 1) / (size + 2)).alias("score"))

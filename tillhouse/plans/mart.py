@@ -62,6 +62,11 @@ def current_mart(tables: Tables) -> DataFrame:
     return tables.read(MART) if tables.has(MART) else flatten(tables.read("fact_sales"), tables)
 
 
+def in_stored_order(rows: DataFrame) -> DataFrame:
+    """The mart's columns, sorted so that each task writes one file per year in order of date."""
+    return rows.selectExpr(*(f"`{name}`" for name in MART_COLUMNS)).sortWithinPartitions("year_actual", "date")
+
+
 def update_mart(warehouse: Warehouse) -> DataFrame:
     """Add the facts that the mart lacks and return their rows. Only their years are written to.
 
@@ -75,7 +80,7 @@ def update_mart(warehouse: Warehouse) -> DataFrame:
     rows = flatten(waiting.rows.repartitionByRange("date", "id"), warehouse)
     write = warehouse.replace if waiting.is_whole_table else warehouse.append
     warehouse.mark_read("fact_sales", MART)
-    return write(MART, _in_stored_order(rows))
+    return write(MART, in_stored_order(rows))
 
 
 def pull_mart(warehouse: Warehouse, database: Database, view: str = "dwh.fact_sales_w") -> DataFrame:
@@ -88,7 +93,7 @@ def pull_mart(warehouse: Warehouse, database: Database, view: str = "dwh.fact_sa
     # Pinned, because sampling for the date ranges would otherwise query the database a second time.
     wide = pin(database.read(warehouse.spark, view, "id").selectExpr(*columns)).repartitionByRange("date", "id")
     rows = wide.withColumns({"datetime": from_epoch_seconds(F.col("epoch")), **_rounded_columns()})
-    return warehouse.replace(MART, _in_stored_order(rows))
+    return warehouse.replace(MART, in_stored_order(rows))
 
 
 def read_period(mart: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -153,10 +158,6 @@ def mart_refresh_changed_years(spark: SparkSession, folder: str, load_date: date
     )
 
 
-def _in_stored_order(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"`{name}`" for name in MART_COLUMNS)).sortWithinPartitions("year_actual", "date")
-
-
 @built_once
 def _derived_columns() -> dict[str, Column]:
     epoch = epoch_seconds(F.col("datetime"))

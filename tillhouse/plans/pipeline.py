@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import calendar
 from tillhouse.plans.dimensions import unknown_member
 from tillhouse.plans.landing import land_files
-from tillhouse.plans.mart import MART, update_mart
+from tillhouse.plans.mart import MART, in_stored_order, update_mart
 from tillhouse.plans.normalised import update_normalised
 from tillhouse.plans.staging import validate_batch
 from tillhouse.plans.star import DEFAULT_LOAD_DATE, update_star
@@ -95,6 +95,19 @@ def load_batch(warehouse: Warehouse, raw: DataFrame, load_date: date) -> None:
         apply_batch(warehouse, raw, load_date)
 
 
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that many small loads have left in many small files.
+
+    The next load then reads the whole table once, and skips the sales that it knows.
+    """
+    with warehouse.transaction():
+        rows = warehouse.read(table)
+        if table == MART:
+            warehouse.replace(table, in_stored_order(rows.repartitionByRange("date", "id")))
+        else:
+            warehouse.replace(table, rows.hint("rebalance"))
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The `row_count` of each table that a full refresh builds, each kind of lookup on its own."""
     plain = ("raw_sales", "valid_sales", "errors", "nds_branch", "nds_sales", "dim_calendar", *STAR_TABLES, MART)

@@ -16,7 +16,8 @@ WITH rules (position, column_name, kind, width) AS (
            regexp_replace(bare, '^(\d\d?)/(\d\d?)/(\d{4})$', '\3-\1-\2') AS iso,
            regexp_extract(bare, '^(\d\d?):(\d\d)(?::(\d\d)(\.\d+)?)?[\t-\r ]*([AaPp][Mm])?$',
                           ['h', 'm', 's', 'fraction', 'half']) AS clock,
-           try_cast(clock['h'] AS INT) AS h, try_cast(clock['m'] AS INT) AS m, coalesce(try_cast(clock['s'] AS INT), 0) AS s,
+           try_cast(clock['h'] AS INT) AS h, try_cast(clock['m'] AS INT) AS m,
+           coalesce(try_cast(clock['s'] AS INT), 0) AS s,
            CASE upper(clock['half']) WHEN 'AM' THEN h % 12 WHEN 'PM' THEN h % 12 + 12 ELSE h END AS full_hour,
            ((full_hour * 3600 + m * 60 + s + ('0' || clock['fraction'])::DECIMAL(18, 6))::DECIMAL(38, 6)
                * 1000000)::BIGINT AS elapsed,

@@ -76,7 +76,8 @@ def fact_foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
         facts.where(" OR ".join(f"found_{column} IS NULL" for column in targets))
         .selectExpr("id", "invoice_id", f"stack({len(targets)}, {keys}) AS (column_name, key_value, is_faulty)")
         .where("is_faulty")
-        .selectExpr("id", "column_name", "invoice_id", "if(key_value IS NULL, 'null', 'orphan') AS problem", "key_value")
+        .withColumn("problem", F.expr("if(key_value IS NULL, 'null', 'orphan')"))
+        .select("id", "column_name", "invoice_id", "problem", "key_value")
     )
 
 

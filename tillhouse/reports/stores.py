@@ -29,7 +29,9 @@ def sales_by_current_store(spark: SparkSession, folder: str) -> DataFrame:
     sales = star_sales(spark, folder).selectExpr(
         "nds_branch_id AS branch_id", "year_actual", "branch AS own_branch", "city AS own_city", "total"
     )
-    sums = sales.groupBy("branch_id", "year_actual", "own_branch", "own_city").agg(measure("purchases"), measure("total"))
+    sums = sales.groupBy("branch_id", "year_actual", "own_branch", "own_city").agg(
+        measure("purchases"), measure("total")
+    )
     return (
         look_up(sums, current, {"branch_id": "branch_id"}, {"branch": "branch", "city": "city"}, "left")
         .groupBy("branch_id", "year_actual", "branch", "city")

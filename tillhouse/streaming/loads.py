@@ -52,8 +52,8 @@ def stream_validate_sales(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = working_copy(spark)
     backfill(validation_stream, warehouse, folder, "raw_sales")
     valid = warehouse.read("valid_sales").selectExpr("row_id", "true AS is_valid", "invoice_id")
-    errors = warehouse.read("errors").selectExpr("row_id", "false AS is_valid", "invoice_id", "sql_state", "column_name")
-    return valid.unionByName(errors, allowMissingColumns=True)
+    errors = warehouse.read("errors").select("row_id", "invoice_id", "sql_state", "column_name")
+    return valid.unionByName(errors.withColumn("is_valid", F.lit(False)), allowMissingColumns=True)
 
 
 def stream_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
