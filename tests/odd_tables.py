@@ -12,7 +12,7 @@ from tillhouse.schemas import DIMENSION_TEXTS, DIMENSIONS, LOOKUP_KINDS, OPEN_EN
 
 TEXTS = {
     "branch": ["A", "B", "a", "AB", " ", "", "𝔸x"],
-    "city": ["Harwick", "harwick ", "Harwik", "Ölmstad", "Ölmstad", "", "Greater Harwick by the Sea", "a,b\n"],
+    "city": ["Harwick", "harwick ", "Harwik", "Ölmstad", "O\u0308lmstad", "", "Greater Harwick by the Sea", "a,b\n"],
     "customer_type": ["Loyalty", "Walk-in", "Loyalty gold", "Loyalty gone"],
     "gender": ["Female", "Male", ""],
     "product_line": ["Bakery", 'Screens to 32"', "Tea, coffee", "～", "😀", "x" * 255 + "a", "x" * 255 + "b"],

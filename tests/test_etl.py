@@ -6,10 +6,10 @@ from functools import partial
 import pytest
 
 from tests.support import DAY, raw_row, rows_of, table_of
+from tillhouse.plans.etl import RunStopped, compact, full_refresh, load_batch, table_sizes
 from tillhouse.plans.fact_repairs import remove_reloaded_facts
 from tillhouse.plans.landing import land_files
 from tillhouse.plans.mart import MART, update_mart
-from tillhouse.plans.pipeline import RunStopped, compact, full_refresh, load_batch, table_sizes
 from tillhouse.plans.star import update_star
 from tillhouse.reports.integrity import fact_foreign_key_check, nds_foreign_key_check, unique_key_check
 from tillhouse.schemas import DIMENSION_TEXTS, NATURAL_IDS, NORMALISED_TABLES, OPEN_END, STAR_TABLES, TABLES

@@ -14,11 +14,11 @@ from tillhouse.functions.conversions import DATE, DOUBLE, INTEGER, TIME, cut_tex
 from tillhouse.functions.money import amounts, to_decimal
 from tillhouse.functions.times import epoch_seconds, format_time, from_epoch_seconds, start_of_hour
 
-# For each type: accepted texts with their values, malformed texts, and texts out of range.
+# Made-up texts for each type: accepted ones with their values, malformed ones, and ones out of range.
 CASES = {
     INTEGER: (
         {"7": 7, " +007\t": 7, "-2147483648": -(2**31), "0" * 30 + "1": 1, "\v3\f": 3},
-        ["", " ", "7.0", "1e1", "abc", "３", "1 2", " 7", "7\x00", "--1"],
+        ["", " ", "7.0", "1e1", "abc", "３", "1 2", "\u00a07", "7\x00", "--1"],
         ["2147483648", "99999999999999999999"],
     ),
     DOUBLE: (

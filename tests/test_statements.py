@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import DISTRIBUTED, assert_matches_statement, data_folder, rows_of, settings
-from tillhouse.plans import dimensions, fact_repairs, landing, mart, normalised, pipeline, staging, star
+from tillhouse.plans import dimensions, etl, fact_repairs, landing, mart, normalised, staging, star
 from tillhouse.reports import dashboard, deliveries, estimates, integrity, stores, trends
 from tillhouse.schemas import SALE_FIELDS
 from tillhouse.streaming import charts, loads
@@ -30,9 +30,9 @@ JOBS = [
     mart.load_mart,
     mart.mart_period_read,
     mart.mart_refresh_changed_years,
-    pipeline.etl_full_refresh,
-    pipeline.etl_restart_after_stop,
-    pipeline.etl_incremental_load,
+    etl.etl_full_refresh,
+    etl.etl_restart_after_stop,
+    etl.etl_incremental_load,
     dashboard.dashboard_refresh,
     *(getattr(dashboard, name) for name in dashboard.CHARTS),
     dashboard.payment_product_line_matrix,

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import forecast, like_for_like, scoring, segments, spellings
 from tillhouse.plans.dimensions import merge_feed
+from tillhouse.plans.etl import apply_batch, compact, full_refresh, initialise
 from tillhouse.plans.fact_repairs import fact_point_in_time_keys, remove_reloaded_facts
 from tillhouse.plans.landing import land_files, land_folder
 from tillhouse.plans.mart import current_mart, pull_mart, update_mart
-from tillhouse.plans.pipeline import apply_batch, compact, full_refresh, initialise
 from tillhouse.reports import dashboard, deliveries, estimates, integrity, stores, trends
 from tillhouse.schemas import NORMALISED_TABLES, STAR_TABLES, TABLES, ddl
 from tillhouse.session import build_session

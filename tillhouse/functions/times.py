@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_SECOND = "INTERVAL '1' SECOND"
 
 
 def at_time(day: Column, time_of_day: Column) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.dimensions import all_versions, merge_feed
+from tillhouse.plans.etl import apply_batch
 from tillhouse.plans.landing import land_files, landed_records
 from tillhouse.plans.mart import flatten
-from tillhouse.plans.pipeline import apply_batch
 from tillhouse.plans.staging import validate_batch
 from tillhouse.schemas import DIMENSION_TABLES, SALE_TEXTS
 from tillhouse.sources.warehouse import Warehouse, working_copy
