@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import CLEAN_SALE, assert_matches_statement, data_folder, raw_row, rows_of, write_tables
+from tests.support import CLEAN_SALE, DAY, assert_matches_statement, data_folder, raw_row, rows_of, write_tables
 from tillhouse.cli import main
 from tillhouse.sources.warehouse import Warehouse
 
@@ -30,6 +30,27 @@ def test_refresh_load_stream_and_query(spark, tmp_path, capsys):
     assert "10.0000" in capsys.readouterr().out
 
 
+def test_csv_files_are_loaded_as_they_appear(spark, tmp_path):
+    root, inbox = str(tmp_path / "warehouse"), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, invoices in (("first [1] 100%.csv", "12"), ("second.csv", "23")):
+        write_csv(inbox / name, *invoices)
+        main(["stream", root, "csv", str(inbox)])
+    assert rows_of(Warehouse(spark, root).read("fact_sales_mart"), "invoice_id") == [("1",), ("2",), ("3",)]
+    assert Warehouse(spark, root).read("errors").count() == 1
+
+
+def test_landed_files_are_caught_up_and_their_rejects_mended(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    record = {**CLEAN_SALE, "unit_price": '"12,50"', "quantity": "4.0", "date": "27/8/2022", "tax": ""}
+    inbox = write_tables(tmp_path / "inbox", sales_files=[(1, DAY, "header\n" + ",".join(record.values()))])
+    main(["stream", root, "landing", inbox])
+    for _ in range(2):
+        main(["load", root, "--load-date", "2022-09-01", "--mend-rejects", "--retry-quarantined"])
+    assert rows_of(Warehouse(spark, root).read("fact_sales_mart"), "mmddyyyy", "total") == [("08272022", 52.5)]
+    assert Warehouse(spark, root).read("errors").count() == 1
+
+
 def test_adopt_existing_tables_and_maintain_them(spark, tmp_path, capsys):
     root, folder = str(tmp_path / "warehouse"), data_folder("sf0.001")
     main(["adopt", root, folder])
@@ -41,6 +62,6 @@ def test_adopt_existing_tables_and_maintain_them(spark, tmp_path, capsys):
     assert_matches_statement(Warehouse(spark, root).read("dim_branch"), "scd2_branch_merge", folder)
 
     first_mart = Warehouse(spark, root).paths("fact_sales_mart")
-    main(["repair-facts", root])
+    main(["repair", root, "reloaded-facts"])
     main(["unused", root])
     assert capsys.readouterr().out.split() == first_mart

@@ -10,7 +10,7 @@ from tillhouse.plans.etl import RunStopped, compact, full_refresh, load_batch, t
 from tillhouse.plans.fact_repairs import remove_reloaded_facts
 from tillhouse.plans.landing import land_files
 from tillhouse.plans.mart import MART, update_mart
-from tillhouse.plans.star import update_star
+from tillhouse.plans.star import retry_quarantined, update_star
 from tillhouse.reports.integrity import fact_foreign_key_check, nds_foreign_key_check, unique_key_check
 from tillhouse.schemas import DIMENSION_TEXTS, NATURAL_IDS, NORMALISED_TABLES, OPEN_END, STAR_TABLES, TABLES
 from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
@@ -123,6 +123,10 @@ def test_a_quarantined_sale_loads_once_its_key_resolves(warehouse, load, tmp_pat
     waiting = [("AC-00000002", "outside_calendar"), ("early", "unresolved_payment")]
     assert rows_of(warehouse.read("quarantined_sales"), "invoice_id", "reason") == waiting
     load(raw_row(3, payment="Card"))
+    assert rows_of(warehouse.read("quarantined_sales"), "invoice_id", "reason") == waiting
+    with warehouse.transaction():
+        retry_quarantined(warehouse, DAY)
+        update_mart(warehouse)
     assert rows_of(warehouse.read("quarantined_sales"), "invoice_id", "reason") == waiting[:1]
     assert ("early", "Card") in rows_of(warehouse.read(MART), "invoice_id", "payment")
 

@@ -21,11 +21,13 @@ JOBS = [
     dimensions.scd2_merge_reopening,
     dimensions.scd2_value_dimensions_merge,
     dimensions.scd2_key_lookup,
+    dimensions.scd2_history_repair,
     star.load_dwh,
     star.load_dwh_dimensions,
     star.star_load_quarantine,
     fact_repairs.fact_remove_reloaded_rows,
     fact_repairs.fact_point_in_time_keys,
+    fact_repairs.fact_apply_edits,
     mart.fact_sales_wide,
     mart.load_mart,
     mart.mart_period_read,

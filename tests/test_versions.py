@@ -4,7 +4,8 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, rows_of, write_tables
-from tillhouse.plans.dimensions import all_versions, merge_feed, scd2_key_lookup
+from tillhouse.plans.dimensions import all_versions, merge_feed, repair_histories, scd2_key_lookup
+from tillhouse.reports.integrity import scd2_history_audit
 from tillhouse.schemas import DIMENSION_TABLES, DIMENSIONS, OPEN_END
 from tillhouse.sources.warehouse import read_table, working_copy
 
@@ -58,3 +59,14 @@ def test_a_repeated_feed_rewrites_nothing(spark, odd_folder):
             merge_feed(warehouse, read_table(spark, odd_folder, "dim_feed"))
         states.append([warehouse.paths(table) for table in DIMENSION_TABLES])
     assert states[0] == states[1]
+
+
+def test_repaired_histories_pass_the_audit_of_dates_and_flags(spark, odd_folder):
+    def faults(folder):
+        audit = scd2_history_audit(spark, folder)
+        return audit.groupBy().sum("flag_mismatches", "bad_dates", "overlapping_pairs", "gap_days").first()
+
+    warehouse = working_copy(spark, odd_folder, DIMENSION_TABLES)
+    with warehouse.transaction():
+        repair_histories(warehouse)
+    assert all(faults(odd_folder)) and not any(faults(warehouse.root))

@@ -33,13 +33,16 @@ def test_a_failed_transaction_changes_nothing(spark, warehouse, branches):
     assert len(warehouse.unused_parts()) == 1 and warehouse.unused_parts() != warehouse.paths("nds_branch")
 
 
-def test_the_second_of_two_writers_is_refused(spark, warehouse, branches):
+def test_the_second_of_two_simultaneous_writers_has_to_try_again(spark, warehouse, branches):
     other = Warehouse(spark, warehouse.root)
-    with warehouse.transaction():
-        warehouse.append("nds_branch", branches(1))
     with pytest.raises(ConcurrentLoadError), other.transaction():
         other.append("nds_branch", branches(2))
+        with warehouse.transaction():
+            warehouse.append("nds_branch", branches(1))
     assert ids(Warehouse(spark, warehouse.root).read("nds_branch")) == [1]
+    with other.transaction():
+        other.append("nds_branch", branches(2))
+    assert ids(Warehouse(spark, warehouse.root).read("nds_branch")) == [1, 2]
 
 
 def test_the_latest_commit_is_found(spark, warehouse):

@@ -12,11 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import forecast, like_for_like, scoring, segments, spellings
-from tillhouse.plans.dimensions import merge_feed
-from tillhouse.plans.etl import apply_batch, compact, full_refresh, initialise
-from tillhouse.plans.fact_repairs import fact_point_in_time_keys, remove_reloaded_facts
+from tillhouse.plans import fact_repairs
+from tillhouse.plans.dimensions import merge_feed, repair_histories
+from tillhouse.plans.etl import catch_up, compact, full_refresh, initialise
 from tillhouse.plans.landing import land_files, land_folder
 from tillhouse.plans.mart import current_mart, pull_mart, update_mart
+from tillhouse.plans.mending import mended_rejects, recoverable_rejects
+from tillhouse.plans.star import retry_quarantined
 from tillhouse.reports import dashboard, deliveries, estimates, integrity, stores, trends
 from tillhouse.schemas import NORMALISED_TABLES, STAR_TABLES, TABLES, ddl
 from tillhouse.session import build_session
@@ -24,26 +26,33 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import temporary_tables
 from tillhouse.sources.warehouse import Warehouse, open_tables
 from tillhouse.streaming import charts, loads
-from tillhouse.streaming.runner import read_inbox
+from tillhouse.streaming.runner import read_inbox, watch_folder
 from tillhouse.views import register_views
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-# Each streaming job with the table whose rows it reads.
+# Each streaming job with the way it reads its inbox.
 STREAMS = {
-    "landing": (loads.landing_stream, "sales_files"),
-    "validation": (loads.validation_stream, "raw_sales"),
-    "warehouse": (loads.warehouse_stream, "raw_sales"),
-    "dimensions": (loads.dimension_stream, "dim_feed"),
-    "weekly-income": (charts.weekly_income_stream, "fact_sales"),
-    "hourly-activity": (charts.hourly_activity_stream, "raw_sales"),
+    "csv": (loads.csv_stream, watch_folder),
+    "landing": (loads.landing_stream, partial(read_inbox, table="sales_files")),
+    "validation": (loads.validation_stream, partial(read_inbox, table="raw_sales")),
+    "warehouse": (loads.warehouse_stream, partial(read_inbox, table="raw_sales")),
+    "dimensions": (loads.dimension_stream, partial(read_inbox, table="dim_feed")),
+    "weekly-income": (charts.weekly_income_stream, partial(read_inbox, table="fact_sales")),
+    "hourly-activity": (charts.hourly_activity_stream, partial(read_inbox, table="raw_sales")),
+}
+
+REPAIRS = {
+    "reloaded-facts": fact_repairs.remove_reloaded_facts,
+    "edited-facts": fact_repairs.apply_edits,
+    "histories": repair_histories,
 }
 
 
 def reports() -> dict[str, Report]:
     """The read-only jobs by name: every function of a session and a folder in the report modules."""
     analyses = (dashboard, deliveries, estimates, integrity, stores, trends)
-    found = {fact_point_in_time_keys.__name__: fact_point_in_time_keys}
+    found = {job.__name__: job for job in (fact_repairs.fact_point_in_time_keys, recoverable_rejects)}
     for module in (*analyses, forecast, like_for_like, scoring, segments, spellings):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
@@ -67,9 +76,13 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Add CSV files to every layer; sales that are there already go to the error table."""
+    """Carry CSV files, and whatever else is waiting, into the mart; known sales become errors."""
     with warehouse.transaction():
-        apply_batch(warehouse, _landing(warehouse.spark, options)(warehouse), options.load_date)
+        if options.csv or options.archive:
+            _landing(warehouse.spark, options)(warehouse)
+        if options.retry_quarantined:
+            retry_quarantined(warehouse, options.load_date)
+        catch_up(warehouse, options.load_date, mended_rejects(warehouse) if options.mend_rejects else None)
 
 
 def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -90,10 +103,10 @@ def _merge_feed(warehouse: Warehouse, options: argparse.Namespace) -> None:
         merge_feed(warehouse, feed, reopen=options.reopen)
 
 
-def _repair_facts(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Remove facts that were loaded twice, and rebuild the mart."""
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Remove facts that were loaded twice, pass on edited sales, or straighten version histories."""
     with warehouse.transaction():
-        remove_reloaded_facts(warehouse)
+        REPAIRS[options.what](warehouse)
         update_mart(warehouse)
 
 
@@ -110,10 +123,10 @@ def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Apply the Parquet files that arrive in a folder, each exactly once."""
-    job, table = STREAMS[options.job]
+    """Apply the files that arrive in a folder, each exactly once: CSV for the job csv, else Parquet."""
+    job, read = STREAMS[options.job]
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job(read_inbox(warehouse.spark, options.inbox, table), warehouse).trigger(**trigger).start().awaitTermination()
+    job(read(warehouse.spark, options.inbox), warehouse).trigger(**trigger).start().awaitTermination()
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -165,8 +178,11 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("--resume", action="store_true", help="go on with an interrupted refresh")
-    for sub in (refresh, command("load", _load)):
-        source = sub.add_mutually_exclusive_group(required=True)
+    load = command("load", _load)
+    load.add_argument("--retry-quarantined", action="store_true", help="also load sales whose keys resolve by now")
+    load.add_argument("--mend-rejects", action="store_true", help="also load the rows of recoverable_rejects")
+    for sub in (refresh, load):
+        source = sub.add_mutually_exclusive_group(required=sub is refresh)
         source.add_argument("--csv", help="a CSV file, a folder of them or a glob pattern")
         source.add_argument("--archive", help="a Parquet table of file_id, load_date and content")
         sub.add_argument("--load-date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
@@ -196,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=50, help="otherwise print so many rows")
 
     command("dashboard", _dashboard)
-    command("repair-facts", _repair_facts)
+    command("repair", _repair).add_argument("what", choices=REPAIRS)
     command("compact", _compact).add_argument("table")
     command("unused", _unused)
     return parser

@@ -7,6 +7,7 @@ many changes a key has, but no step looks at all rows of a key in one task.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,6 +107,22 @@ def log_actions(stored: DataFrame, added: DataFrame, offers: DataFrame, layout:
     return resolved.select(*offers.columns, action.alias("action"), "version_id")
 
 
+def rechain(versions: DataFrame, layout: Versioning, earliest: date) -> DataFrame:
+    """Let each version end where the next one of its key starts, so that none overlap or leave a gap.
+
+    A missing start becomes `earliest`. A key's last version keeps its end if that is a possible one,
+    and is opened otherwise. Only an open last version is current. Rows without a key are not changed.
+    """
+    has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in layout.key))
+    dated = versions.where(has_key).withColumn("start_ts", F.coalesce("start_ts", F.lit(earliest)))
+    latest_first = [F.desc("start_ts"), F.desc("id")]
+    chained = over_earlier_rows(dated, layout.key, latest_first, {"_next_start": Running(F.min, F.col("start_ts"))})
+    own_end = F.when(F.col("end_ts") >= F.col("start_ts"), F.col("end_ts"))
+    ended = chained.withColumn("end_ts", F.coalesce("_next_start", own_end, F.lit(OPEN_END)))
+    flagged = ended.withColumn("is_current", F.isnull("_next_start") & is_open())
+    return flagged.drop("_next_start").unionByName(versions.where(~has_key))
+
+
 def _unseen(stored: DataFrame, offers: DataFrame, layout: Versioning) -> DataFrame:
     """The first offer of any values that no stored version of the key has."""
     known = one_task_if_tiny(stored).select(*layout.content).distinct()

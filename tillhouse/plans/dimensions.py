@@ -10,9 +10,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import FIRST_DAY
 from tillhouse.operators.sizing import one_task_if_tiny
-from tillhouse.operators.versions import Versioning, add_versions, log_actions, new_versions
-from tillhouse.schemas import DIMENSIONS, FEED_ARRIVAL, TABLES, VALUE_DIMENSIONS
+from tillhouse.operators.versions import Versioning, add_versions, log_actions, new_versions, rechain
+from tillhouse.schemas import DIMENSION_TABLES, DIMENSIONS, FEED_ARRIVAL, TABLES, VALUE_DIMENSIONS
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.tables import Tables
@@ -66,8 +67,7 @@ def write_versions(warehouse: Warehouse, added: DataFrame) -> None:
 
     def rewrite(name: str) -> None:
         stored = stack_dimension(warehouse.read(f"dim_{name}"), name)
-        merged = add_versions(stored, added.where(f"dimension = '{name}'"), STACKED)
-        warehouse.replace(f"dim_{name}", merged.withColumnsRenamed({"natural_id": f"{name}_id", "value": name}))
+        _store(warehouse, name, add_versions(stored, added.where(f"dimension = '{name}'"), STACKED))
 
     changed = added.select("dimension").distinct().collect()
     concurrently(warehouse.spark, *(partial(rewrite, row.dimension) for row in changed))
@@ -79,6 +79,15 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame, names: Sequence[str] = DIM
     write_versions(warehouse, new_versions(stacked_dimensions(warehouse, names), offers, STACKED, reopen))
 
 
+def repair_histories(warehouse: Warehouse) -> None:
+    """Correct the dates and flags of all versions as `rechain` does. Ids stay, so facts are unaffected."""
+
+    def repair(name: str) -> None:
+        _store(warehouse, name, rechain(stack_dimension(warehouse.read(f"dim_{name}"), name), STACKED, FIRST_DAY))
+
+    concurrently(warehouse.spark, *(partial(repair, name) for name in DIMENSIONS))
+
+
 def scd2_branch_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the folder's dim_feed into a copy of dim_branch; values seen before change nothing."""
     return _merged_copy(spark, folder, ["branch"]).read("dim_branch")
@@ -104,6 +113,18 @@ def scd2_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return logged.select("feed_id", "dimension", "action", "version_id").union(ignored)
 
 
+def scd2_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Rid copies of the folder's dimensions of overlaps, gaps and wrong flags; return all versions."""
+    warehouse = working_copy(spark, folder, DIMENSION_TABLES)
+    with warehouse.transaction():
+        repair_histories(warehouse)
+    return all_versions(warehouse)
+
+
+def _store(warehouse: Warehouse, name: str, stacked: DataFrame) -> None:
+    warehouse.replace(f"dim_{name}", stacked.withColumnsRenamed({"natural_id": f"{name}_id", "value": name}))
+
+
 def _merged_copy(spark: SparkSession, folder: str, names: Sequence[str], reopen: bool = False) -> Warehouse:
     warehouse = working_copy(spark, folder, [f"dim_{name}" for name in names])
     with warehouse.transaction():

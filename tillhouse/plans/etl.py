@@ -14,7 +14,7 @@ from tillhouse.plans.dimensions import unknown_member
 from tillhouse.plans.landing import land_files
 from tillhouse.plans.mart import MART, in_stored_order, update_mart
 from tillhouse.plans.normalised import update_normalised
-from tillhouse.plans.staging import validate_batch
+from tillhouse.plans.staging import update_staging, validate_batch
 from tillhouse.plans.star import DEFAULT_LOAD_DATE, update_star
 from tillhouse.schemas import DIMENSION_TABLES, LOOKUP_KINDS, NORMALISED_TABLES, SALE_TEXTS, STAR_TABLES
 from tillhouse.session import concurrently
@@ -27,7 +27,7 @@ _FINISHED_STEPS = "finished refresh steps"
 
 
 class RunStopped(RuntimeError):
-    """A full refresh was asked to stop. It can be resumed."""
+    """A full refresh has stopped before its end. It can be resumed."""
 
 
 def initialise(warehouse: Warehouse) -> None:
@@ -62,7 +62,7 @@ def full_refresh(
     steps = {
         "recreate": recreate,
         "land": lambda: land(warehouse),
-        "validate": lambda: validate_batch(warehouse, warehouse.read("raw_sales")),
+        "validate": lambda: update_staging(warehouse),
         "normalise": lambda: update_normalised(warehouse),
         "load_facts": lambda: update_star(warehouse, load_date),
         "load_mart": lambda: update_mart(warehouse),
@@ -80,10 +80,14 @@ def full_refresh(
             warehouse.marks[_FINISHED_STEPS] = finished if len(finished) < len(steps) else []
 
 
-def apply_batch(warehouse: Warehouse, raw: DataFrame, load_date: date) -> None:
-    """Carry raw rows through all layers, inside the caller's transaction."""
+def catch_up(warehouse: Warehouse, load_date: date, raw: DataFrame | None = None) -> None:
+    """Carry whatever waits in any layer, and then the rows `raw`, into the mart. Needs a transaction."""
+    if warehouse.marks.get(_FINISHED_STEPS):
+        raise RunStopped(f"Resume the interrupted refresh of {warehouse.root} before loading more.")
     initialise(warehouse)
-    validate_batch(warehouse, raw)
+    update_staging(warehouse)
+    if raw is not None:
+        validate_batch(warehouse, raw)
     update_normalised(warehouse)
     update_star(warehouse, load_date)
     update_mart(warehouse)
@@ -92,20 +96,15 @@ def apply_batch(warehouse: Warehouse, raw: DataFrame, load_date: date) -> None:
 def load_batch(warehouse: Warehouse, raw: DataFrame, load_date: date) -> None:
     """Load raw rows into all layers in one commit. Loading them again only adds errors."""
     with warehouse.transaction():
-        apply_batch(warehouse, raw, load_date)
+        catch_up(warehouse, load_date, raw)
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many small loads have left in many small files.
-
-    The next load then reads the whole table once, and skips the sales that it knows.
-    """
+    """Rewrite a table that many small loads have left in many small files."""
     with warehouse.transaction():
         rows = warehouse.read(table)
-        if table == MART:
-            warehouse.replace(table, in_stored_order(rows.repartitionByRange("date", "id")))
-        else:
-            warehouse.replace(table, rows.hint("rebalance"))
+        evenly = in_stored_order(rows.repartitionByRange("date", "id")) if table == MART else rows.hint("rebalance")
+        warehouse.rewrite(table, evenly)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

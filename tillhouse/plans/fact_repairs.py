@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import in_calendar
+from tillhouse.functions.times import date_key
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.sizing import one_task_if_tiny
+from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny
 from tillhouse.operators.timelines import index_periods, periods_in_force, version_on_day
 from tillhouse.plans.dimensions import STACKED, UNKNOWN_MEMBER, stacked_dimensions
+from tillhouse.plans.normalised import MEASURES
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import Warehouse, open_tables, working_copy
@@ -27,6 +30,31 @@ def remove_reloaded_facts(warehouse: Warehouse) -> DataFrame:
     return repairs
 
 
+def apply_edits(warehouse: Warehouse) -> DataFrame:
+    """Give facts the time, price, quantity and rating that their sale has in nds_sales by now.
+
+    Loads skip invoices that are facts already, so later edits never arrive by themselves. An edit
+    that would move a sale out of the calendar is not applied. Returns the rows added to fact_edits.
+    """
+    facts, edited = warehouse.read("fact_sales"), ("datetime", *MEASURES)
+    sales = warehouse.read("nds_sales").where(F.coalesce(in_calendar(F.col("datetime")), F.lit(True)))
+    sources = sales.select("invoice_id", F.struct(*edited).alias("sale"))
+    paired = look_up(facts, sources, {"invoice_id": "invoice_id"}, {"sale": "sale"})
+    differing = paired.where(" OR ".join(f"{name} IS DISTINCT FROM sale.{name}" for name in edited))
+    changes = {"date": date_key(F.col("sale.datetime")), **{name: F.col(f"sale.{name}") for name in edited}}
+    corrected = warehouse.append("fact_edits", differing.withColumns(changes))
+    others = facts.join(broadcast_if_small(corrected.select("id")), "id", "left_anti")
+    warehouse.replace("fact_sales", others.unionByName(corrected))
+    return corrected
+
+
+def fact_apply_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass edits of the folder's nds_sales on to a copy of its fact_sales; return the corrected facts."""
+    warehouse = working_copy(spark, folder, ["nds_sales", "fact_sales"])
+    with warehouse.transaction():
+        return apply_edits(warehouse)
+
+
 def fact_remove_reloaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Repair a copy of the folder's fact_sales after a load ran twice; return it with `removed_rows`."""
     warehouse = working_copy(spark, folder, ["fact_sales"])

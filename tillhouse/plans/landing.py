@@ -64,7 +64,7 @@ def land_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return landed
 
 
-def land_folder(warehouse: Warehouse, path: str, load_date: date) -> DataFrame:
+def land_folder(warehouse: Warehouse, path: str | list[str], load_date: date) -> DataFrame:
     """Like `land_files` for the CSV files at `path`, which are read in parallel however large they are.
 
     The files are taken in the order of their paths. delivered_files tells which id each one got.

@@ -62,6 +62,13 @@ def validate_batch(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return valid
 
 
+def update_staging(warehouse: Warehouse) -> None:
+    """Validate the rows that have landed in raw_sales since the last call."""
+    if landed := warehouse.unread("raw_sales", "valid_sales"):
+        validate_batch(warehouse, landed.rows)
+        warehouse.mark_read("raw_sales", "valid_sales")
+
+
 def validate_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the folder's raw_sales into an empty warehouse and return the valid rows."""
     warehouse = working_copy(spark)

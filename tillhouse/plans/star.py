@@ -42,29 +42,22 @@ def with_dimensions(facts: DataFrame, tables: Tables) -> DataFrame:
 
 
 def update_star(warehouse: Warehouse, load_date: date) -> DataFrame:
-    """Append a fact for each normalised sale that has none yet, and return the new facts.
+    """Append a fact for each new normalised sale that has none yet, and return the new facts.
 
     Values that a new fact uses get a version from `load_date` on. Sales with an unresolved key or a
-    date outside the calendar wait in quarantined_sales, and are tried again with the next new sales.
+    date outside the calendar go to quarantined_sales.
     """
-    stored_facts, unread = warehouse.read("fact_sales"), warehouse.unread("nds_sales", "fact_sales")
+    unread = warehouse.unread("nds_sales", "fact_sales")
     if unread is None:
-        return stored_facts.where("false")
-    sales = unread.rows
-    if not unread.is_whole_table:
-        sales = sales.unionByName(warehouse.read("quarantined_sales").drop("reason"))
-    loaded, keys = concurrently(
-        warehouse.spark, lambda: keys_to_skip(sales, stored_facts, "invoice_id"), lambda: _version_keys(warehouse)
-    )
-    keyed = _as_facts(sales.join(loaded, "invoice_id", "left_anti"), keys, stored_facts)
-    facts, refused = warehouse.append_where("fact_sales", keyed, F.isnull("reason"))
-    concurrently(
-        warehouse.spark,
-        lambda: write_versions(warehouse, _used_versions(keys.where("is_new"), facts, load_date)),
-        lambda: warehouse.replace("quarantined_sales", refused.select("refused_sale.*", "reason")),
-    )
+        return warehouse.read("fact_sales").where("false")
     warehouse.mark_read("nds_sales", "fact_sales")
-    return facts
+    return _load_facts(warehouse, unread.rows, load_date, replace_quarantine=unread.is_whole_table)
+
+
+def retry_quarantined(warehouse: Warehouse, load_date: date) -> DataFrame:
+    """Load the quarantined sales whose keys resolve by now, and return their facts."""
+    sales = warehouse.read("quarantined_sales").drop("reason")
+    return _load_facts(warehouse, sales, load_date, replace_quarantine=True)
 
 
 def load_dwh(spark: SparkSession, folder: str, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
@@ -93,6 +86,22 @@ def _loaded_copy(spark: SparkSession, folder: str, load_date: date) -> tuple[War
         return warehouse, update_star(warehouse, load_date)
 
 
+def _load_facts(warehouse: Warehouse, sales: DataFrame, load_date: date, replace_quarantine: bool) -> DataFrame:
+    stored_facts = warehouse.read("fact_sales")
+    loaded, keys = concurrently(
+        warehouse.spark, lambda: keys_to_skip(sales, stored_facts, "invoice_id"), lambda: _version_keys(warehouse)
+    )
+    keyed = _as_facts(sales.join(loaded, "invoice_id", "left_anti"), keys, stored_facts)
+    facts, refused = warehouse.append_where("fact_sales", keyed, F.isnull("reason"))
+    quarantine = warehouse.replace if replace_quarantine else warehouse.append
+    concurrently(
+        warehouse.spark,
+        lambda: write_versions(warehouse, _used_versions(keys.where("is_new"), facts, load_date)),
+        lambda: quarantine("quarantined_sales", refused.select("refused_sale.*", "reason")),
+    )
+    return facts
+
+
 def _current_members(tables: Tables) -> DataFrame:
     """What the normalised layer says of each natural id now, stacked; incomplete rows are left out."""
     lookup = tables.read("nds_lookup")

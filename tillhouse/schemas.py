@@ -197,6 +197,7 @@ TABLES: dict[str, dict[str, str]] = {
         {"city": "string", "hour_start": "timestamp_ntz", "purchases": "bigint", "quantity": "bigint"},
     ),
 }
+TABLES["fact_edits"] = TABLES["fact_sales"]
 TABLES["late_sales"] = TABLES["valid_sales"]
 
 # Tables that are stored as one folder per value of a column.

@@ -27,8 +27,8 @@ class CsvRecords(NamedTuple):
     records: DataFrame
 
 
-def read_records(spark: SparkSession, path: str) -> CsvRecords:
-    """The records of the UTF-8 files at `path`: a file, a folder or a glob pattern."""
+def read_records(spark: SparkSession, path: str | list[str]) -> CsvRecords:
+    """The records of the UTF-8 files at `path`: files, folders or glob patterns."""
     lines = _counted_lines(spark, path)
     blocks = _placed_blocks(lines)
     files = blocks.groupBy("path").agg(F.expr("sum(flips) % 2 = 1 AS ends_inside_quotes"))
@@ -48,7 +48,7 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     return CsvRecords(files, whole.union(numbered.where("NOT is_whole").groupBy(*record).agg(joined)))
 
 
-def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+def _counted_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line with what can be known from its block alone.
 
     A line `is_flip` if it has an odd number of quotes, and `is_flipped` after an odd number of flips.

@@ -26,7 +26,7 @@ from tillhouse.sources.tables import TableFolder, Tables, no_rows
 
 
 class ConcurrentLoadError(RuntimeError):
-    """Another job committed to the warehouse after this one had opened it."""
+    """Another job committed to the warehouse during this one's transaction."""
 
 
 class Unread(NamedTuple):
@@ -47,14 +47,15 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
-        self.commits = self._count_commits()
-        state = json.loads(self._files.read_text(self._commit_path(self.commits))) if self.commits else {}
-        self._parts: dict[str, list[str]] = state.get("parts", {})
-        self.marks: dict[str, Any] = state.get("marks", {})
+        self.commits = 0
+        self._parts: dict[str, list[str]] = {}
+        self.marks: dict[str, Any] = {}
+        self._read_latest_commit()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Commit everything done inside the block at once, or nothing if the block fails."""
+        """Start from the latest commit, and commit all that the block does, or nothing if it fails."""
+        self._read_latest_commit()
         before = deepcopy((self._parts, self.marks))
         with temporary_tables(self.spark):
             try:
@@ -99,6 +100,12 @@ class Warehouse:
         self._parts[table] = [self._write_part(table, rows)]
         return self.read(table)
 
+    def rewrite(self, table: str, same_rows: DataFrame) -> None:
+        """Store a table's rows in new files. Consumers that had read them all don't start over."""
+        last_part = self.paths(table)[-1:]
+        self.replace(table, same_rows)
+        self.marks.update({mark: self.paths(table)[-1] for mark, part in self.marks.items() if [part] == last_part})
+
     def adopt(self, source: Tables, tables: Iterable[str]) -> None:
         """Start tables from existing files, which are neither copied nor ever changed."""
         self._parts.update({table: source.paths(table) for table in tables})
@@ -152,21 +159,21 @@ class Warehouse:
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"
 
-    def _count_commits(self) -> int:
-        """Commits are numbered without gaps, so the latest is found by bisection, not by listing."""
-        present, absent = 0, 1
-        while self._files.exists(self._commit_path(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._files.exists(self._commit_path(middle)) else (present, middle)
-        return present
+    def _read_latest_commit(self) -> None:
+        """Commits are numbered without gaps, so the latest is found by leaps instead of a listing."""
+        latest, leap = self.commits, 1
+        while leap:
+            is_there = self._files.exists(self._commit_path(latest + leap))
+            latest, leap = (latest + leap, leap * 2) if is_there else (latest, leap // 2)
+        if latest > self.commits:
+            state = json.loads(self._files.read_text(self._commit_path(latest)))
+            self.commits, self._parts, self.marks = latest, state["parts"], state["marks"]
 
     def _commit(self) -> None:
         draft = f"{self.root}/_commits/draft-{uuid4().hex}"
         self._files.write_text(draft, json.dumps({"parts": self._parts, "marks": self.marks}, indent=1))
         if not self._files.rename(draft, self._commit_path(self.commits + 1)):
-            raise ConcurrentLoadError(f"{self.root} has changed since it was opened; open it again.")
+            raise ConcurrentLoadError(f"Another job has changed {self.root} meanwhile; run this one again.")
         self.commits += 1
 
 

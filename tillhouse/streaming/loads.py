@@ -5,23 +5,34 @@ so far, is the warehouse itself, so it never expires and is shared with batch lo
 feed rows must be delivered in their order of arrival; where the batches are cut makes no difference.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.dimensions import all_versions, merge_feed
-from tillhouse.plans.etl import apply_batch
-from tillhouse.plans.landing import land_files, landed_records
-from tillhouse.plans.mart import flatten
+from tillhouse.plans.etl import catch_up
+from tillhouse.plans.landing import land_files, land_folder, landed_records
+from tillhouse.plans.mart import MART
 from tillhouse.plans.staging import validate_batch
+from tillhouse.plans.star import with_dimensions
 from tillhouse.schemas import DIMENSION_TABLES, SALE_TEXTS
 from tillhouse.sources.warehouse import Warehouse, working_copy
 from tillhouse.streaming.backfill import backfill
 from tillhouse.streaming.runner import exactly_once
 
+# Spark takes these for wildcards in a path unless they are escaped.
+_GLOB_SIGNS = re.compile(r"[][{}*?\\]")
+
+
+def csv_stream(listing: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Carry the CSV files that `watch_folder` finds into the mart, dated by the latest of a batch."""
+    return exactly_once(listing, warehouse, "csv", _load_listed_files)
+
 
 def landing_stream(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Land arriving CSV files; a broken one is listed in refused_files and stops nothing."""
+    """Land arriving rows of sales_files; a broken file is listed in refused_files and stops nothing."""
     return exactly_once(files, warehouse, "landing", land_files)
 
 
@@ -57,12 +68,14 @@ def stream_validate_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's raw_sales into an empty warehouse and return its sales with two natural ids."""
+    """Stream the folder's raw_sales into an empty warehouse and return its mart with two natural ids."""
     warehouse = working_copy(spark)
     backfill(warehouse_stream, warehouse, folder, "raw_sales")
     figures = ("quantity", "total", "gross_income")
-    sales = flatten(warehouse.read("fact_sales"), warehouse)
-    return sales.select("invoice_id", "date", "datetime", "nds_branch_id", "nds_product_line_id", *SALE_TEXTS, *figures)
+    natural_ids = ("nds_branch_id", "nds_product_line_id")
+    facts = with_dimensions(warehouse.read("fact_sales"), warehouse).select("id", *natural_ids)
+    sales = warehouse.read(MART).join(facts.hint("merge"), "id")
+    return sales.select("invoice_id", "date", "datetime", *natural_ids, *SALE_TEXTS, *figures)
 
 
 def stream_scd2_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +85,13 @@ def stream_scd2_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return all_versions(warehouse)
 
 
+def _load_listed_files(warehouse: Warehouse, listing: DataFrame) -> None:
+    if files := listing.collect():
+        load_date = max(file.load_date for file in files)
+        land_folder(warehouse, [_GLOB_SIGNS.sub(r"\\\g<0>", file.path) for file in files], load_date)
+        catch_up(warehouse, load_date)
+
+
 def _load_all_layers(warehouse: Warehouse, raw: DataFrame) -> None:
     if load_date := raw.agg(F.max("load_date")).first()[0]:
-        apply_batch(warehouse, raw, load_date)
+        catch_up(warehouse, load_date, raw)

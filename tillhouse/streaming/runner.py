@@ -14,6 +14,13 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(ddl(TABLES[table])).parquet(inbox)
 
 
+def watch_folder(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The `path` and the `load_date`, in UTC, of each file that appears in `inbox`, oldest first."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(inbox, "binaryFile", schema, maxFilesPerTrigger=files_per_batch)
+    return files.selectExpr("path", "date_from_unix_date(int(unix_seconds(modificationTime) div 86400)) AS load_date")
+
+
 def exactly_once(
     stream: DataFrame, warehouse: Warehouse, name: str, load: Callable[[Warehouse, DataFrame], object]
 ) -> DataStreamWriter:
