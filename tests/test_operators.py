@@ -8,13 +8,13 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 from tillhouse.functions.conversions import INTEGER, text_type
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import keys_to_skip
+from tillhouse.operators.joins import keys_to_skip, possibly_among
 from tillhouse.operators.keys import get_or_create
 from tillhouse.operators.ordering import Running, medians, number_rows, over_earlier_rows, rank_rows
-from tillhouse.operators.sizing import BROADCAST_LIMIT, fits_broadcast, fits_one_task, input_bytes
+from tillhouse.operators.sizing import fits_broadcast, fits_one_task
 from tillhouse.operators.timelines import index_periods, periods_in_force, version_on_day
 from tillhouse.operators.validation import RowRules, convert_rows, valid_rows
 from tillhouse.sources.scratch import pin
@@ -67,13 +67,18 @@ def test_get_or_create_takes_the_smallest_id_or_the_next(table, either_route):
     assert keys == [(2, "x", False), (10, "", True), (11, "y", True), (12, "X", True)]
 
 
-def test_keys_to_skip_by_every_route(spark, table):
+@pytest.mark.parametrize("history_size", [50, 100_000])
+def test_keys_to_skip(spark, table, history_size, either_route):
     batch = table([(1,), (1,), (-1,), (None,)], "key long")
-    history = table([(key % 5000,) for key in range(9000)] + [(None,)], "key long")
-    assert input_bytes(batch) < input_bytes(history)
-    for limit in (0, input_bytes(batch), input_bytes(history)):
-        with settings(spark, {BROADCAST_LIMIT: str(limit)}):
-            assert rows_of(batch.join(keys_to_skip(batch, history, "key"), "key", "left_anti")) == [(None,), (-1,)]
+    history = pin(spark.range(2 * history_size).selectExpr(f"nullif(id % {history_size}, 0) AS key"))
+    assert rows_of(batch.join(keys_to_skip(batch, history, "key"), "key", "left_anti")) == [(None,), (-1,)]
+
+
+def test_sifting_keeps_every_match_and_little_else(spark):
+    rows, others = (spark.range(0, 1_000_000, step).selectExpr("string(id) AS key") for step in (1, 5))
+    kept = possibly_among(rows, others, "key")
+    assert others.join(kept, "key", "left_anti").isEmpty()
+    assert kept.count() < 201_000
 
 
 def test_a_frame_of_unknown_size_counts_as_large(spark):

@@ -19,6 +19,9 @@ WEEKS_PER_YEAR = 365.25 / 7
 # A line's wave is damped as if it had so many more purchases, spread evenly over the year.
 _PRIOR_PURCHASES = 50.0
 
+# A promotion or a repeated load bends the fit no more than a week of so many times the median.
+_SPIKE = 2.5
+
 
 def forecast_weekly_quantity(
     spark: SparkSession, folder: str, first_week: date = date(2021, 7, 5), weeks: int = 25
@@ -29,8 +32,10 @@ def forecast_weekly_quantity(
     """
     if first_week.isoweekday() != 1:
         raise ValueError(f"Weeks start on Mondays, which {first_week} is not.")
-    series = _weekly_series(star_sales(spark, folder), first_week, weeks)
     line = Window.partitionBy("product_line_id")
+    ceiling = _SPIKE * (F.median(F.expr("if(week < 0, purchases, NULL)")).over(line) + 1)
+    series = _weekly_series(star_sales(spark, folder), first_week, weeks)
+    series = series.withColumn("purchases", F.least("purchases", ceiling))
     trend = F.pow(_yearly_growth(series), F.col("week") / WEEKS_PER_YEAR)
     shaped = _with_season(series.withColumn("trend", trend)).withColumn("shape", F.col("trend") * F.col("season"))
     items = F.expr("if(week < 0, quantity / shape, NULL)")

@@ -5,9 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import broadcast_if_small, fits_broadcast
+from tillhouse.operators.sizing import broadcast_if_small, fits_broadcast, input_bytes
 from tillhouse.sources.scratch import pin
 
+# A history is sifted before its shuffle if it is so many times larger than the batch.
+_WORTH_SIFTING = 16
+_FILTER_ADDRESS_BITS = 21
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, on: Mapping[str, str], fetch: Mapping[str, str], how: str = "inner"
@@ -26,13 +30,24 @@ def keys_to_skip(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """A table with at least those keys of `history` that `batch` repeats, ready for an anti join.
 
     A large history is narrowed on the key column alone. Few keys are usually left, so the batch's
-    other columns need no shuffle; and against a small batch, the history is only scanned.
+    other columns need no shuffle. A history that dwarfs the batch is sifted while it is scanned.
     """
     batch_keys, known_keys = batch.select(key), history.select(key)
     if fits_broadcast(known_keys):
         return F.broadcast(known_keys)
-    if fits_broadcast(batch_keys):
-        repeated = known_keys.join(F.broadcast(batch_keys), key, "left_semi").distinct()
-    else:
-        repeated = known_keys.distinct().join(batch_keys.distinct().hint("merge"), key, "left_semi")
-    return broadcast_if_small(pin(repeated))
+    if input_bytes(history) > _WORTH_SIFTING * input_bytes(batch):
+        known_keys = possibly_among(known_keys, batch_keys, key)
+    return broadcast_if_small(pin(known_keys.distinct().join(batch_keys.distinct().hint("merge"), key, "left_semi")))
+
+
+def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is in `others`, and a few more, without shuffling `rows`.
+
+    The keys of `others` are broadcast as a Bloom filter: a table of at most 2^21 words, however many
+    keys there are. Each key sets four bits of one word; 16 million keys let 3% of the rest through.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = f"shiftrightunsigned({hashed}, {64 - _FILTER_ADDRESS_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * place}) & 63))" for place in range(4))
+    words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")

@@ -44,7 +44,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def pin_if_large(frame: DataFrame) -> DataFrame:
-    """Ready an aggregate for being looked up by rows with hot keys.
+    """Ready a filtered or aggregated table for being looked up by rows with hot keys.
 
     Written out, it may prove small enough to broadcast after all. If not, it is at least a plain
     scan: adaptive execution can't split a hot key when the join's other side ends in an aggregate.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import in_calendar
 from tillhouse.functions.times import date_key
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny
+from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny, pin_if_large
 from tillhouse.operators.timelines import index_periods, periods_in_force, version_on_day
 from tillhouse.plans.dimensions import STACKED, UNKNOWN_MEMBER, stacked_dimensions
 from tillhouse.plans.normalised import MEASURES
@@ -77,7 +77,8 @@ def fact_point_in_time_keys(spark: SparkSession, folder: str) -> DataFrame:
     for name in DIMENSIONS:
         member = f"{name}_member"
         facts = look_up(facts, tables.read(f"dim_{name}"), {f"{name}_id": "id"}, {member: f"{name}_id"}, "left")
-        facts = version_on_day(facts, index.where(f"dimension = '{name}'"), {member: "natural_id"}, "day", name)
+        periods = pin_if_large(index.where(f"dimension = '{name}'"))
+        facts = version_on_day(facts, periods, {member: "natural_id"}, "day", name)
     keys = {f"{name}_id": f"coalesce({name}, {UNKNOWN_MEMBER})" for name in DIMENSIONS}
     changes = " + ".join(f"int({key} IS DISTINCT FROM {stored})" for stored, key in keys.items())
     return facts.selectExpr("id", *(f"{key} AS {stored}" for stored, key in keys.items()), f"{changes} AS changed_keys")

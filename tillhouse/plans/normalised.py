@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import keys_to_skip, look_up
 from tillhouse.operators.keys import first_appearances, get_or_create
-from tillhouse.operators.sizing import one_task_if_tiny
+from tillhouse.operators.sizing import one_task_if_tiny, pin_if_large
 from tillhouse.plans.staging import moment_of_sale, valid_sales, validate_batch
 from tillhouse.schemas import NORMALISED_TABLES, RAW_ARRIVAL, SALE_TEXTS, VALUE_DIMENSIONS
 from tillhouse.session import concurrently
@@ -38,7 +38,7 @@ def normalise(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     value_keys, branch_keys = _assign_keys(warehouse, _offered_texts(sales))
     keyed = look_up(sales, branch_keys, {"branch": "branch", "city": "city"}, {"branch_id": "id"})
     for kind in VALUE_DIMENSIONS:
-        keyed = look_up(keyed, of_kind(value_keys, kind), {kind: "value"}, {f"{kind}_id": "id"})
+        keyed = look_up(keyed, pin_if_large(of_kind(value_keys, kind)), {kind: "value"}, {f"{kind}_id": "id"})
     rows = keyed.withColumns({"datetime": moment_of_sale(), **{kind: F.col(f"{kind}_id") for kind in VALUE_DIMENSIONS}})
     appended, *_ = concurrently(
         warehouse.spark,
@@ -111,7 +111,7 @@ def nds_denormalized(spark: SparkSession, folder: str) -> DataFrame:
     sales = look_up(sales, tables.read("nds_branch"), {"branch_id": "id"}, {"branch": "branch", "city_id": "city_id"})
     sales = with_city(sales, lookup, "inner")
     for kind in VALUE_DIMENSIONS:
-        sales = look_up(sales, of_kind(lookup, kind), {f"{kind}_id": "id"}, {kind: "value"})
+        sales = look_up(sales, pin_if_large(of_kind(lookup, kind)), {f"{kind}_id": "id"}, {kind: "value"})
     return sales.select("invoice_id", "datetime", *SALE_TEXTS, *MEASURES)
 
 

@@ -9,7 +9,7 @@ from tillhouse.functions.calendar import in_calendar
 from tillhouse.functions.times import date_key
 from tillhouse.operators.joins import keys_to_skip, look_up
 from tillhouse.operators.keys import get_or_create
-from tillhouse.operators.sizing import broadcast_if_small
+from tillhouse.operators.sizing import broadcast_if_small, pin_if_large
 from tillhouse.plans.dimensions import NO_CITY, STACKED, all_versions, stacked_dimensions, write_versions
 from tillhouse.plans.normalised import MEASURES, with_city
 from tillhouse.schemas import (
@@ -124,7 +124,7 @@ def _as_facts(sales: DataFrame, keys: DataFrame, stored_facts: DataFrame) -> Dat
     """Each sale as a fact; one that can't load also has a `reason` and itself as `refused_sale`."""
     keyed = sales
     for name, natural_id in NATURAL_IDS.items():
-        of_dimension = keys.where(f"dimension = '{name}'")
+        of_dimension = pin_if_large(keys.where(f"dimension = '{name}'").select("natural_id", "id"))
         keyed = look_up(keyed, of_dimension, {natural_id: "natural_id"}, {f"{name}_key": "id"}, "left")
     unresolved = " ".join(f"WHEN {name}_key IS NULL THEN 'unresolved_{name}'" for name in DIMENSIONS)
     reason = F.coalesce(F.expr(f"CASE {unresolved} END"), F.when(~in_calendar(F.col("datetime")), "outside_calendar"))

@@ -14,7 +14,7 @@ from tillhouse.functions.conversions import (
 )
 from tillhouse.functions.money import amounts, is_finite
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.sizing import one_task_if_tiny, pin_if_large, spread
+from tillhouse.operators.sizing import broadcast_if_small, one_task_if_tiny, pin_if_large, spread
 from tillhouse.operators.validation import MISSING_FIELD, convert_rows
 from tillhouse.plans.landing import inspect_files
 from tillhouse.plans.mart import as_stored
@@ -115,7 +115,8 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     }
     # An empty table still gets a row for each column.
     every_column = spark.tvf.explode(F.lit(list(SALE_FIELDS))).selectExpr("col", "NULL", "0")
-    counts = _count_texts(read_table(spark, folder, "raw_sales"), SALE_FIELDS).union(every_column)
+    texts = stack_texts(spread(read_table(spark, folder, "raw_sales"), "row_id"), SALE_FIELDS)
+    counts = texts.groupBy(column, text).agg(F.expr("count(*) AS row_count")).union(every_column)
     return counts.groupBy(column).agg(
         *(F.sum(F.when(holds, F.col("row_count")).otherwise(0)).alias(name) for name, holds in faults.items()),
         F.count(text).alias("distinct_values"),
@@ -124,14 +125,21 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def truncation_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Different raw texts that become one value when cut to length, merging invoices or lookup rows."""
-    column, text = F.col("column_name"), F.col("text")
-    cut_value = F.coalesce(*(F.when(column == name, kind.convert(text)) for name, kind in _TEXT_FIELDS.items()))
+    """Different raw texts that become one value when cut to length, merging invoices or lookup rows.
+
+    Every collision involves a text that cutting changes. Those are rare and are found first, so the
+    mass of sound invoice numbers needs no shuffle.
+    """
+    raw, key = read_table(spark, folder, "raw_sales"), ["column_name", "cut_value"]
+    cuts = [part for name in _TEXT_FIELDS for part in (F.lit(name), SALE_RULES.converted(name), F.col(name))]
+    texts = raw.select(F.stack(F.lit(len(_TEXT_FIELDS)), *cuts)).toDF(*key, "text")
+    counts = texts.groupBy(*texts.columns).agg(F.expr("count(*) AS row_count"))
+    changed = pin(counts.where("text != cut_value"))
+    # Spark moves this join below the count if it is a broadcast. Otherwise hot texts are counted first.
+    intact = counts.where("text = cut_value").join(broadcast_if_small(changed.select(*key)), key, "left_semi")
     return (
-        _count_texts(read_table(spark, folder, "raw_sales"), _TEXT_FIELDS)
-        .where(text.isNotNull())
-        .withColumn("cut_value", cut_value)
-        .groupBy(column, "cut_value")
+        changed.unionByName(intact)
+        .groupBy(*key)
         .agg(
             F.expr("count(*) AS raw_variants"),
             F.expr("sum(row_count) AS row_count"),
@@ -223,8 +231,3 @@ def raw_to_weekly_income(spark: SparkSession, folder: str) -> DataFrame:
     day, income = moment_of_sale().cast("date"), amounts(F.col("unit_price"), F.col("quantity"))["gross_income"]
     columns = {"first_day_of_week": F.trunc(day, "week"), "gross_income": as_stored("gross_income", income)}
     return weekly_income(sales.where(in_calendar(day)).withColumns(columns))
-
-
-def _count_texts(raw: DataFrame, names: Iterable[str]) -> DataFrame:
-    texts = stack_texts(spread(raw, "row_id"), names)
-    return texts.groupBy("column_name", "text").agg(F.count("*").alias("row_count"))
