@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import DAY, assert_same_rows, rows_of, settings, table_of
 from tillhouse.plans.landing import land_files, land_folder, landed_records
+from tillhouse.sources import csv_files
 
 RECORD = ",".join("abcdefghijklmnopq")
 
@@ -72,7 +73,8 @@ def test_files_in_a_table(warehouse, tmp_path, either_route):
     assert_landed(warehouse, texts)
 
 
-def test_files_on_disk_that_are_cut_inside_quotes(spark, warehouse, tmp_path, either_route):
+def test_files_on_disk_that_are_cut_inside_quotes(spark, warehouse, tmp_path, monkeypatch, either_route):
+    monkeypatch.setattr(csv_files, "BLOCK_LINES", 3)
     texts = random_files(40)
     for name, delivery in (("first", texts[:30]), ("second", texts[30:])):
         (tmp_path / name).mkdir()

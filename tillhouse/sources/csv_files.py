@@ -15,6 +15,9 @@ from tillhouse.operators.ordering import Running, over_earlier_rows
 from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.sources.scratch import pin
 
+# A block is at most so many consecutive lines, even of a compressed file that Spark can't split.
+BLOCK_LINES = 100_000
+
 
 class CsvRecords(NamedTuple):
     """`files` has each non-empty file's `path` and whether it `ends_inside_quotes`.
@@ -55,15 +58,17 @@ def _counted_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.concat("value", F.lit("\n")).alias("line"),
         ends_inside_quotes(F.col("value")).alias("is_flip"),
     )
+    lines = lines.withColumn("block", F.expr(f"struct(split, position div {BLOCK_LINES} AS part)"))
     in_block = Window.partitionBy("path", "block").orderBy("position")
     is_flipped = (F.count_if("is_flip").over(in_block) % 2 == 1) != F.col("is_flip")
     counted = lines.withColumns({"line_no": F.row_number().over(in_block), "is_flipped": is_flipped})
-    return pin(counted.withColumn("begun_if_outside", F.count_if(~F.col("is_flipped")).over(in_block)).drop("position"))
+    begun_if_outside = F.count_if(~F.col("is_flipped")).over(in_block)
+    return pin(counted.withColumn("begun_if_outside", begun_if_outside).drop("split", "position"))
 
 
 def _placed_blocks(lines: DataFrame) -> DataFrame:
