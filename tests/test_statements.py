@@ -1,5 +1,7 @@
 """Every job with a fixed result against the SQL statement of the same name."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import DISTRIBUTED, assert_matches_statement, data_folder, rows_of, settings
@@ -88,27 +90,25 @@ WITHOUT_ROWS = {
     "mart_narrow_type_check": [(name, 0, 0, None, None) for name in integrity.NARROW_TYPES],
 }
 
-every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-
-
-def check(spark, job, folder):
-    assert_matches_statement(job(spark, folder), job.__name__, folder, OPEN_COLUMNS.get(job.__name__, ()))
 
-
-@every_job
-def test_typical_tables(spark, job):
-    check(spark, job, data_folder("sf0.01"))
+def check(spark, job, folder, is_empty=False):
+    name, result = job.__name__, job(spark, folder)
+    if is_empty and name in WITHOUT_ROWS:
+        assert rows_of(result) == sorted(WITHOUT_ROWS[name])
+    else:
+        assert_matches_statement(result, name, folder, OPEN_COLUMNS.get(name, ()))
 
 
-@every_job
-def test_odd_tables_by_the_distributed_routes(spark, job, odd_folder):
-    with settings(spark, DISTRIBUTED):
-        check(spark, job, odd_folder)
+@pytest.fixture(scope="module", params=["typical", "odd", "empty"])
+def checks(request, spark, odd_folder, empty_folder):
+    """The running checks of the selected jobs, several at a time. Odd tables take the distributed routes."""
+    folder = {"typical": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}[request.param]
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    with settings(spark, DISTRIBUTED if folder == odd_folder else {}), ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(check, spark, job, folder, folder == empty_folder) for job in JOBS if job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_empty_tables(spark, job, empty_folder):
-    if job.__name__ in WITHOUT_ROWS:
-        assert rows_of(job(spark, empty_folder)) == sorted(WITHOUT_ROWS[job.__name__])
-    else:
-        check(spark, job, empty_folder)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(checks, job):
+    checks[job].result()
