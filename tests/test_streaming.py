@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.support import DAY, assert_matches_statement, raw_row, rows_of, table_of
+from tests.support import DAY, assert_matches_statement, raw_row, rows_of, table_of, write_tables
 from tillhouse.plans.dimensions import all_versions
 from tillhouse.plans.landing import landed_records
 from tillhouse.schemas import DIMENSION_TABLES
 from tillhouse.sources.warehouse import Warehouse, open_tables
 from tillhouse.streaming.charts import hourly_activity, hourly_activity_stream, weekly_income_stream
-from tillhouse.streaming.loads import dimension_stream, landing_stream, warehouse_stream
+from tillhouse.streaming.loads import dimension_stream, landing_stream, validation_stream, warehouse_stream
 from tillhouse.streaming.runner import read_inbox
 
 ODD = odd_tables(seed=1)
@@ -67,6 +67,23 @@ def test_files_land_once(deliver, odd_folder):
     assert_matches_statement(landed_records(warehouse), "load_csv", odd_folder)
 
 
+def test_a_new_checkpoint_does_not_pass_for_a_replay(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for number in (1, 2):
+        table_of(tmp_path, "raw_sales", [raw_row(number)]).write.mode("append").parquet(inbox)
+        writer = validation_stream(read_inbox(spark, inbox, "raw_sales"), warehouse).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / f"checkpoint-{number}")).awaitTermination()
+    assert rows_of(warehouse.read("valid_sales"), "row_id") == [(1,), (2,)]
+
+
+def test_two_streams_can_take_turns_on_the_same_rows(spark, warehouse, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", raw_sales=[raw_row(1)])
+    for job in (validation_stream, hourly_activity_stream):
+        job(read_inbox(spark, inbox, "raw_sales"), warehouse).trigger(availableNow=True).start().awaitTermination()
+    assert rows_of(hourly_activity(warehouse), "purchases") == [(1,)]
+    assert warehouse.read("errors").isEmpty()
+
+
 def test_keys_and_errors_equal_those_of_one_batch(deliver, odd_folder):
     warehouse = deliver(warehouse_stream, "raw_sales", *thirds(RAW_IN_ORDER))
     assert_matches_statement(warehouse.read("nds_sales"), "load_nds", odd_folder)

@@ -51,7 +51,7 @@ def stack_texts(raw: DataFrame, names: Iterable[str]) -> DataFrame:
 def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """For every delivered file: whether it loads, where it breaks, and the earlier file it is a copy of.
 
-    Files are compared by their SHA-256 digests, so their texts are read once and never shuffled.
+    Files are compared by their SHA-256 digests, so their texts are read only once.
     """
     findings = ("status", "bad_record_no", "bad_field_count", "loaded_records")
     inspected = inspect_files(read_table(spark, folder, "sales_files")).withColumn("digest", F.sha2("content", 256))

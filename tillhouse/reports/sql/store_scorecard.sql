@@ -1,7 +1,8 @@
 -- uses: mart_rows
 WITH stores AS (
     SELECT branch, city, count(*) AS purchases, count(DISTINCT date) AS selling_days,
-           sum(total)::DECIMAL(28, 4) AS total, median(total::DOUBLE) AS median_total, avg(rating) AS mean_rating
+           sum(total)::DECIMAL(28, 4) AS total, median(total::DECIMAL(28, 5))::DOUBLE AS median_total,
+           sum(rating)::DOUBLE / count(rating) AS mean_rating
     FROM mart_rows
     GROUP BY ALL
 )

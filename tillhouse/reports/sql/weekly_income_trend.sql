@@ -11,7 +11,7 @@ WITH weeks AS (
 )
 SELECT product_line, monday AS first_day_of_week, income AS gross_income,
        (income - lag(income) OVER line) / nullif(abs(lag(income) OVER line), 0) AS growth,
-       avg(income) OVER (line ROWS 3 PRECEDING) AS average_4_weeks,
+       (sum(income) OVER (line ROWS 3 PRECEDING))::DOUBLE / count(*) OVER (line ROWS 3 PRECEDING) AS average_4_weeks,
        (sum(income) OVER line)::DECIMAL(28, 4) AS running_income
 FROM series
 WINDOW line AS (PARTITION BY product_line ORDER BY monday)

@@ -198,7 +198,7 @@ TABLES: dict[str, dict[str, str]] = {
     ),
 }
 TABLES["fact_edits"] = TABLES["fact_sales"]
-TABLES["late_sales"] = TABLES["valid_sales"]
+TABLES["counted_sales"] = TABLES["late_sales"] = TABLES["valid_sales"]
 
 # Tables that are stored as one folder per value of a column.
 PARTITIONED_BY = {"nds_lookup": "kind", "fact_sales_mart": "year_actual"}

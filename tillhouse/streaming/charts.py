@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import start_of_hour
 from tillhouse.plans.mart import flatten
-from tillhouse.plans.staging import moment_of_sale, validate_batch
+from tillhouse.plans.staging import moment_of_sale, valid_sales
 from tillhouse.reports.dashboard import weekly_income
 from tillhouse.schemas import DIMENSION_TABLES
 from tillhouse.sources.warehouse import Warehouse, working_copy
@@ -23,7 +23,8 @@ def weekly_income_stream(facts: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Keep the table weekly_income current from arriving facts.
 
     There is no watermark, so no fact is too late. The state is the chart itself, which the calendar
-    limits to 2,610 weeks per product line.
+    limits to 2,610 weeks per product line. The dimensions are those at the start of the stream, so
+    restart it before facts arrive that use newer versions.
     """
     chart = weekly_income(flatten(facts, warehouse))
     return exactly_once(chart, warehouse, "weekly_income", _publish_weekly_income).outputMode("complete")
@@ -62,13 +63,15 @@ def _publish_weekly_income(warehouse: Warehouse, chart: DataFrame) -> None:
 
 
 def _count_hours(warehouse: Warehouse, raw: DataFrame) -> None:
-    sales = validate_batch(warehouse, raw)
-    today = sales.agg(F.max("load_date")).first()[0]
+    # The job keeps its own record of invoices, so the loads can take the same rows independently.
+    sales = valid_sales(raw, taken=warehouse.read("counted_sales").union(warehouse.read("late_sales")))
+    is_in_time = F.datediff("load_date", moment_of_sale().cast("date")) <= DAYS_OPEN
+    counted, late = warehouse.append_where("counted_sales", sales, is_in_time)
+    warehouse.append("late_sales", late)
+    today = counted.unionByName(late).agg(F.max("load_date")).first()[0]
     if today is None:
         return
-    is_late = F.datediff("load_date", moment_of_sale().cast("date")) > DAYS_OPEN
-    warehouse.append("late_sales", sales.where(is_late))
-    arrivals = sales.where(~is_late).select("city", start_of_hour(moment_of_sale()), F.lit(1), "quantity")
+    arrivals = counted.select("city", start_of_hour(moment_of_sale()), F.lit(1), "quantity")
     hours = _sum_hours(warehouse.read("open_hours").union(arrivals))
     is_closed = F.col("hour_start").cast("date") < today - timedelta(DAYS_OPEN)
     _, still_open = warehouse.append_where("closed_hours", hours, is_closed)

@@ -86,6 +86,7 @@ def stream_scd2_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_listed_files(warehouse: Warehouse, listing: DataFrame) -> None:
+    # Only paths are collected, and `watch_folder` puts a fixed number of them into a batch.
     if files := listing.collect():
         load_date = max(file.load_date for file in files)
         land_folder(warehouse, [_GLOB_SIGNS.sub(r"\\\g<0>", file.path) for file in files], load_date)
