@@ -1,5 +1,6 @@
 """Commits, progress marks and intermediate tables."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -52,6 +53,15 @@ def test_the_latest_commit_is_found(spark, warehouse):
         assert Warehouse(spark, warehouse.root).marks == {"number": number}
 
 
+def test_a_copied_warehouse_uses_its_own_files(spark, warehouse, branches, tmp_path):
+    with warehouse.transaction():
+        warehouse.append("nds_branch", branches(1))
+        warehouse.mark_read("nds_branch", "report")
+    copy = Warehouse(spark, str(shutil.copytree(urlparse(warehouse.root).path, tmp_path / "copy")))
+    assert all("/copy/" in path for path in copy.read("nds_branch").inputFiles())
+    assert (ids(copy.read("nds_branch")), copy.unused_parts(), copy.unread("nds_branch", "report")) == ([1], [], None)
+
+
 def test_consumers_get_new_rows_and_start_over_after_a_replacement(warehouse, branches):
     def take():
         unread = warehouse.unread("nds_branch", "report")

@@ -1,4 +1,4 @@
--- The normalised sales whose six references all find a row, with natural ids and texts.
+-- The normalised sales whose six keys all find a row, with natural ids and texts.
 -- uses: lookup_rows, branch_rows
 SELECT s.invoice_id, s.datetime, b.branch, c.value AS city, t.value AS customer_type, g.value AS gender,
        l.value AS product_line, p.value AS payment, s.unit_price, s.quantity, s.rating,

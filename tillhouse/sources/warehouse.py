@@ -6,6 +6,8 @@ Until that file is there nobody sees the new parts, and the load can simply be r
 
     <root>/<table>/part=<id>/...
     <root>/_commits/<number>.json
+
+Parts are named relative to the root, so a warehouse can be moved or copied.
 """
 
 import json
@@ -69,16 +71,16 @@ class Warehouse:
         return table in self._parts
 
     def paths(self, table: str) -> list[str]:
-        return list(self._parts.get(table, []))
+        return [self._locate(part) for part in self._parts_of(table)]
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later writes don't affect the returned frame."""
-        return self._read_parts(table, self.paths(table))
+        return self._read_parts(table, self._parts_of(table))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
         part = self._write_part(table, rows)
-        self._parts[table] = [*self.paths(table), part]
+        self._parts[table] = [*self._parts_of(table), part]
         return self._read_parts(table, [part])
 
     def append_where(self, table: str, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
@@ -86,14 +88,16 @@ class Warehouse:
 
         The others keep all columns of `rows`, and can be read until the transaction ends.
         """
-        part = self._new_part(table)
-        rows.withColumn("kept", F.coalesce(condition, F.lit(False))).write.partitionBy("kept").parquet(part)
-        kept, others = (list(filter(self._files.exists, [f"{part}/kept={side}"])) for side in ("true", "false"))
-        self._parts[table] = [*self.paths(table), *kept]
-        schema = ddl(dict(rows.dtypes))
-        if not others:
+        part = _new_part(table)
+        sorted_out = rows.withColumn("kept", F.coalesce(condition, F.lit(False)))
+        sorted_out.write.partitionBy("kept").parquet(self._locate(part))
+        # A side without rows gets no folder.
+        kept = [f"{part}/kept=true"] if self._files.exists(self._locate(f"{part}/kept=true")) else []
+        self._parts[table] = [*self._parts_of(table), *kept]
+        others, schema = self._locate(f"{part}/kept=false"), ddl(dict(rows.dtypes))
+        if not self._files.exists(others):
             return self._read_parts(table, kept), no_rows(self.spark, schema)
-        return self._read_parts(table, kept), self.spark.read.schema(schema).parquet(mark_temporary(others[0]))
+        return self._read_parts(table, kept), self.spark.read.schema(schema).parquet(mark_temporary(others))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from the table itself, its whole content."""
@@ -102,9 +106,9 @@ class Warehouse:
 
     def rewrite(self, table: str, same_rows: DataFrame) -> None:
         """Store a table's rows in new files. Consumers that had read them all don't start over."""
-        last_part = self.paths(table)[-1:]
+        last_part = self._parts_of(table)[-1:]
         self.replace(table, same_rows)
-        self.marks.update({mark: self.paths(table)[-1] for mark, part in self.marks.items() if [part] == last_part})
+        self.marks.update({mark: self._parts[table][0] for mark, part in self.marks.items() if [part] == last_part})
 
     def adopt(self, source: Tables, tables: Iterable[str]) -> None:
         """Start tables from existing files, which are neither copied nor ever changed."""
@@ -120,39 +124,41 @@ class Warehouse:
         This lets a load cost as much as its batch rather than the table's history. After the table
         was replaced, the consumer starts over.
         """
-        parts, last_read = self.paths(table), self.marks.get(f"{consumer} read {table}")
+        parts, last_read = self._parts_of(table), self.marks.get(f"{consumer} read {table}")
         start = parts.index(last_read) + 1 if last_read in parts else 0
         return Unread(self._read_parts(table, parts[start:]), start == 0) if parts[start:] else None
 
     def mark_read(self, table: str, consumer: str) -> None:
-        if parts := self.paths(table):
+        if parts := self._parts_of(table):
             self.marks[f"{consumer} read {table}"] = parts[-1]
 
     def unused_parts(self) -> list[str]:
         """Parts that were replaced or never committed, for an operator to clear when no job runs."""
-        used = {part.removesuffix("/kept=true") for parts in self._parts.values() for part in parts}
+        used = {path.removesuffix("/kept=true") for table in self._parts for path in self.paths(table)}
         return sorted(set(self._files.glob(f"{self.root}/*/part=*")) - used)
 
-    def _new_part(self, table: str) -> str:
-        return f"{self.root}/{table}/part={uuid4().hex}"
+    def _parts_of(self, table: str) -> list[str]:
+        return self._parts.get(table, [])
+
+    def _locate(self, part: str) -> str:
+        return part if _is_adopted(part) else f"{self.root}/{part}"
 
     def _write_part(self, table: str, rows: DataFrame) -> str:
-        part = self._new_part(table)
+        part = _new_part(table)
         columns = rows.selectExpr(*(f"`{name}`" for name in TABLES[table]))
-        columns.write.parquet(part, partitionBy=PARTITIONED_BY.get(table))
+        columns.write.parquet(self._locate(part), partitionBy=PARTITIONED_BY.get(table))
         return part
 
     def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
-        columns, folder = TABLES[table], f"{self.root}/{table}"
+        columns = TABLES[table]
         if not parts:
             return no_rows(self.spark, ddl(columns))
         if table not in PARTITIONED_BY:
-            return self.spark.read.schema(ddl(columns)).parquet(*parts)
+            return self.spark.read.schema(ddl(columns)).parquet(*map(self._locate, parts))
         # One scan can span partitioned folders only if they share a base; adopted ones don't.
-        own = [part for part in parts if part.startswith(f"{folder}/")]
-        frames = [self.spark.read.schema(ddl(columns)).parquet(part) for part in parts if part not in own]
-        if own:
-            reader = self.spark.read.schema(ddl({**columns, "part": "string"})).option("basePath", folder)
+        frames = [self.spark.read.schema(ddl(columns)).parquet(part) for part in parts if _is_adopted(part)]
+        if own := [self._locate(part) for part in parts if not _is_adopted(part)]:
+            reader = self.spark.read.schema(ddl({**columns, "part": "string"})).option("basePath", self._locate(table))
             frames.append(reader.parquet(*own).drop("part"))
         return reduce(DataFrame.unionByName, frames).selectExpr(*(f"`{name}`" for name in columns))
 
@@ -196,3 +202,12 @@ def working_copy(spark: SparkSession, folder: str | None = None, tables: Iterabl
     if folder is not None:
         warehouse.adopt(open_tables(spark, folder), tables)
     return warehouse
+
+
+def _new_part(table: str) -> str:
+    return f"{table}/part={uuid4().hex}"
+
+
+def _is_adopted(part: str) -> bool:
+    """Adopted parts lie elsewhere and are named by their full URI."""
+    return ":" in part
