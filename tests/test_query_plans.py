@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import DISTRIBUTED, data_folder, rows_of, settings
 from tillhouse.cli import reports
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.sizing import BROADCAST_LIMIT
+from tillhouse.operators.sizing import BROADCAST_LIMIT, pin_if_large
 from tillhouse.plans.mart import load_mart, mart_sales, read_period
 from tillhouse.plans.staging import valid_sales
 from tillhouse.reports.dashboard import all_charts, quantity_by_product_line
@@ -84,6 +85,20 @@ def test_one_huge_group_is_numbered_by_all_tasks_evenly(spark):
     assert max(last for _, _, last in tasks) == 100_000
 
 
+def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spark, capsys):
+    rows = pin(spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"))
+    tiny_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, {**DISTRIBUTED, **tiny_tasks}):
+        joined = look_up(rows, pin_if_large(rows.groupBy("key").count()), {"key": "key"}, {"copies": "count"})
+        assert joined.toArrow().num_rows == 90_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_numbers_continue_from_a_large_table_without_a_shuffle_by_group(spark, plan):
     stored = pin(spark.range(100_000).selectExpr("'hot' AS key", "id"))
     with settings(spark, {**DISTRIBUTED, BROADCAST_LIMIT: "50000"}):

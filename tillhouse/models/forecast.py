@@ -84,7 +84,11 @@ def _yearly_growth(series: DataFrame) -> Column:
 
 
 def _with_season(series: DataFrame) -> DataFrame:
-    """Add `season`, 1 + a cos + b sin, fitted by ridge regression to each line's detrended purchases."""
+    """Add `season`, 1 + a cos + b sin, fitted by ridge regression to each line's detrended purchases.
+
+    c, s and y are the centred cosine, sine and relative purchases, and cy is the mean of c * y.
+    With two unknowns, Cramer's rule solves the normal equations in one expression.
+    """
     line = Window.partitionBy("product_line_id")
 
     def past_mean(expression: str) -> Column:

@@ -52,7 +52,7 @@ def _fit_month_factors(cells: DataFrame, actual: np.ndarray) -> np.ndarray:
     groups = pin(stores.groupBy("months").agg(F.expr("sum(purchases) AS purchases"), F.expr(is_open)))
 
     def co_occurrence(factors: np.ndarray) -> np.ndarray:
-        """The sum over all groups of purchases * shares * shares', where shares split a group's year."""
+        """For each two months, the sum over groups of purchases times the shares expected in both."""
         weights = f"zip_with(is_open, {_array(factors)}, (open, factor) -> if(open, factor, 0D))"
         scaled = groups.selectExpr(f"{weights} AS weights", "sqrt(purchases) AS size").selectExpr(
             "weights", "size / aggregate(weights, 0D, (total, weight) -> total + weight) AS scale"

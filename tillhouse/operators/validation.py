@@ -107,50 +107,56 @@ def _taken_keys(raw: DataFrame, rules: RowRules, taken: DataFrame) -> DataFrame:
 
 @built_once
 def _conversion_steps(rules: RowRules) -> list[list[Column]]:
-    """The projections that lead from raw texts to typed fields and their first fault."""
-    converted, typed = [], {name: f"`{name}`" for name in rules.fields}
-    # Fields of one type share a lambda. Written out for each field, the conversions compile into a
-    # method too long for the JVM to optimise, which runs four times slower.
-    for number, (kind, names) in enumerate(rules.fallible_types.items()):
-        if len(names) > 1:
-            converted.append(F.transform(F.array(*names), kind.convert).alias(f"_type_{number}"))
-            typed.update({name: f"_type_{number}[{index}]" for index, name in enumerate(names)})
-    converted += [rules.converted(name).alias(name) for name in rules.fields if typed[name] == f"`{name}`"]
-
-    fallible = [name for name, kind in rules.fields.items() if kind.shape]
-    failures = {name: f"{typed[name]} IS NULL AND `_raw_{name}` IS NOT NULL" for name in fallible}
-    faults = [*failures.items(), *((name, f"`_raw_{name}` IS NULL") for name in rules.fields)]
-    first_column = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in faults)
-    first_text = " ".join(f"WHEN {fault} THEN `_raw_{name}`" for name, fault in failures.items())
-
+    """The projections that lead from raw texts to typed fields, their first fault and its code."""
+    arrival, fields = [F.col(name) for name in rules.arrival], [F.col(name) for name in rules.fields]
+    conversions, typed = _conversions(rules)
     column, text = F.col("column_name"), F.col("faulty_text")
     state = F.when(column.isNull(), None).when(text.isNull(), MISSING_FIELD)
     for kind, names in rules.fallible_types.items():
         state = state.when(column.isin(names), kind.failure_state(text))
-
-    arrival = [F.col(name) for name in rules.arrival]
+    # Spark can't push a filter below a generator. If it could, it would convert every row twice.
+    is_complete = F.explode(F.array(column.isNull())).alias("is_complete")
+    raw_key = F.col(f"_raw_{rules.key}")
+    fault = [F.when(column.isNotNull(), raw_key).alias("raw_key"), state.alias("sql_state"), column, text]
     return [
-        [*arrival, *converted, *(F.col(name).alias(f"_raw_{name}") for name in rules.fields)],
-        [
-            *arrival,
-            *(F.expr(f"{source} AS `{name}`") for name, source in typed.items()),
-            F.expr(f"`_raw_{rules.key}` AS raw_key"),
-            F.expr(f"CASE {first_column} END AS column_name"),
-            F.expr(f"CASE WHEN false THEN '' {first_text} END AS faulty_text"),
-        ],
-        [
-            *arrival,
-            *(F.col(name) for name in rules.fields),
-            # Spark can't push a filter below a generator. If it could, it would convert twice.
-            F.explode(F.array(column.isNull())).alias("is_complete"),
-            F.when(column.isNotNull(), F.col("raw_key")).alias("raw_key"),
-            state.alias("sql_state"),
-            column,
-            text,
-        ],
+        [*arrival, *conversions, *(F.col(name).alias(f"_raw_{name}") for name in rules.fields)],
+        [*arrival, *(typed[name].alias(name) for name in rules.fields), raw_key, *_first_fault(rules, typed)],
+        [*arrival, *fields, is_complete, *fault],
     ]
 
 
+def _conversions(rules: RowRules) -> tuple[list[Column], dict[str, Column]]:
+    """The columns that convert all fields, and where each field's value is found among them.
+
+    Fields of one type share a lambda. Written out for each field, the conversions compile into a
+    method too long for the JVM to optimise, which runs four times slower.
+    """
+    conversions, typed = [], {}
+    for kind, names in rules.fallible_types.items():
+        if len(names) > 1:
+            values = f"_like_{names[0]}"
+            conversions.append(F.transform(F.array(*names), kind.convert).alias(values))
+            typed.update({name: F.col(values)[index] for index, name in enumerate(names)})
+    for name in rules.fields:
+        if name not in typed:
+            conversions.append(rules.converted(name).alias(name))
+            typed[name] = F.col(name)
+    return conversions, typed
+
+
+def _first_fault(rules: RowRules, typed: Mapping[str, Column]) -> list[Column]:
+    """The `column_name` of a row's first fault and, unless that is a null, the `faulty_text`."""
+    texts = {name: F.col(f"_raw_{name}") for name in rules.fields}
+    column = text = F.when(F.lit(False), "")
+    for name, kind in rules.fields.items():
+        if kind.shape:
+            has_failed = typed[name].isNull() & texts[name].isNotNull()
+            column, text = column.when(has_failed, name), text.when(has_failed, texts[name])
+    for name in rules.fields:
+        column = column.when(texts[name].isNull(), name)
+    return [column.alias("column_name"), text.alias("faulty_text")]
+
+
 @built_once
 def _explanations(rules: RowRules) -> dict[str, Column]:
     state, column = F.col("sql_state"), F.col("column_name")

@@ -4,6 +4,7 @@ Each function takes a folder that holds a mart or a star. Texts group exactly as
 group of its own, and returns count with their negative amounts.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from tillhouse.sources.warehouse import Warehouse, working_copy
 
 
 class Chart(NamedTuple):
+    """Where a chart is shown, the mart columns that it groups by, and what it adds up."""
+
     tab: str
     keys: tuple[str, ...]
     measure: str
@@ -61,20 +64,22 @@ def all_charts(sales: DataFrame) -> DataFrame:
     Each measure is first summed by the keys of all its charts together. The charts are rolled up
     from these few rows, so a sale is aggregated four times rather than ten.
     """
-    keys_of: dict[str, dict[str, None]] = {}
+    keys_of = defaultdict(set)
     for spec in CHARTS.values():
-        keys_of.setdefault(spec.measure, {}).update(dict.fromkeys(spec.keys))
-    all_keys = sorted({key for keys in keys_of.values() for key in keys})
-    sums = sales.groupingSets([list(keys) for keys in keys_of.values()], *all_keys).agg(
-        F.grouping_id().alias("grouping_id"), *map(measure, keys_of)
-    )
+        keys_of[spec.measure].update(spec.keys)
+    all_keys = sorted(set().union(*keys_of.values()))
+
+    def is_sum_for(name: str) -> Column:
+        grouped_so = (f"grouping({key}) = {0 if key in keys_of[name] else 1}" for key in all_keys)
+        return F.expr(" AND ".join(grouped_so)).alias(f"is_for_{name}")
 
     def point(name: str, spec: Chart) -> str:
-        left_out = int("".join("0" if key in keys_of[spec.measure] else "1" for key in all_keys), 2)
         label, series, *_ = (*spec.keys, "NULL", "NULL")
         amount = f"CAST({spec.measure} AS {MONEY_SUM})"
-        return f"grouping_id = {left_out}, '{spec.tab}', '{name}', string({label}), string({series}), {amount}"
+        return f"is_for_{spec.measure}, '{spec.tab}', '{name}', string({label}), string({series}), {amount}"
 
+    grouped = sales.groupingSets([sorted(keys) for keys in keys_of.values()], *all_keys)
+    sums = grouped.agg(*map(is_sum_for, keys_of), *map(measure, keys_of))
     stacked = ", ".join(point(name, spec) for name, spec in CHARTS.items())
     points = sums.selectExpr(f"stack({len(CHARTS)}, {stacked}) AS (applies, tab, chart, label, series, amount)")
     # The charts of a single figure have their row even without sales.
