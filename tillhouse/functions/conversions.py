@@ -75,7 +75,7 @@ def to_time(text: Column) -> Column:
     hour = F.substring_index(text, ":", 1).try_cast("int")
     minute = F.substring(text, F.instr(text, ":") + 1, 2).try_cast("int")
     has_seconds = F.substring_index(text, ":", 2) != text
-    seconds = F.rtrim(F.substring_index(text, ":", -1), F.lit(f"{_WHITE_SPACE}AaPpMm"))
+    seconds = F.btrim(F.substring_index(text, ":", -1), F.lit(f"{_WHITE_SPACE}AaPpMm"))
     full_hour = (
         F.when(text.contains("P") | text.contains("p"), hour % 12 + 12)
         .when(text.contains("A") | text.contains("a"), hour % 12)

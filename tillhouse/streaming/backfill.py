@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import mark_temporary, new_folder, temporary_tables
 from tillhouse.sources.warehouse import Warehouse, read_table
 from tillhouse.streaming.runner import read_inbox
 
@@ -26,13 +26,17 @@ _ARRIVAL = {
 def backfill(job: StreamingJob, warehouse: Warehouse, folder: str, table: str, instalments: int = 2) -> None:
     """Deliver all rows of the folder's `table` to `job`, in order and in about equal instalments.
 
-    The stream stops after each instalment and resumes from its checkpoint for the next.
+    The stream stops after each instalment and resumes from its checkpoint for the next. That
+    checkpoint is its own, so the live stream can start afresh on another inbox afterwards.
     """
     spark = warehouse.spark
     history = read_table(spark, folder, table).withColumn("_arrival", F.expr(f"double({_ARRIVAL[table]})"))
     cuts = history.approxQuantile("_arrival", [part / instalments for part in range(1, instalments)], 0.01)
-    inbox = new_folder(spark, "inbox")
-    for after, until in pairwise([-inf, *cuts, inf]):
-        instalment = history.where((F.col("_arrival") > after) & (F.col("_arrival") <= until))
-        instalment.drop("_arrival").write.mode("append").parquet(inbox)
-        job(read_inbox(spark, inbox, table), warehouse).trigger(availableNow=True).start().awaitTermination()
+    checkpoint = new_folder(spark, "backfill")
+    with temporary_tables(spark):
+        inbox = mark_temporary(new_folder(spark, "inbox"))
+        for after, until in pairwise([-inf, *cuts, inf]):
+            instalment = history.where((F.col("_arrival") > after) & (F.col("_arrival") <= until))
+            instalment.drop("_arrival").write.mode("append").parquet(inbox)
+            writer = job(read_inbox(spark, inbox, table), warehouse)
+            writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
