@@ -110,11 +110,15 @@ def log_actions(stored: DataFrame, added: DataFrame, offers: DataFrame, layout:
 def rechain(versions: DataFrame, layout: Versioning, earliest: date) -> DataFrame:
     """Let each version end where the next one of its key starts, so that none overlap or leave a gap.
 
-    A missing start becomes `earliest`. A key's last version keeps its end if that is a possible one,
-    and is opened otherwise. Only an open last version is current. Rows without a key are not changed.
+    A missing start becomes the latest day on which an older version of the key, by id, started or was
+    closed, or else `earliest`. A key's last version keeps its end if that is a possible one, and is
+    opened otherwise. Only an open last version is current. Rows without a key are not changed.
     """
     has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in layout.key))
-    dated = versions.where(has_key).withColumn("start_ts", F.coalesce("start_ts", F.lit(earliest)))
+    closed_on = F.when(F.col("end_ts") < OPEN_END, F.col("end_ts"))
+    reached = {"_reached": Running(F.max, F.greatest("start_ts", closed_on))}
+    dated = over_earlier_rows(versions.where(has_key), layout.key, ["id"], reached)
+    dated = dated.withColumn("start_ts", F.coalesce("start_ts", "_reached", F.lit(earliest))).drop("_reached")
     latest_first = [F.desc("start_ts"), F.desc("id")]
     chained = over_earlier_rows(dated, layout.key, latest_first, {"_next_start": Running(F.min, F.col("start_ts"))})
     own_end = F.when(F.col("end_ts") >= F.col("start_ts"), F.col("end_ts"))

@@ -1,8 +1,11 @@
 -- uses: stored_versions
 WITH dated AS (
-    SELECT * REPLACE (coalesce(start_ts, DATE '2019-01-01') AS start_ts)
+    SELECT * REPLACE (coalesce(start_ts,
+                               max(greatest(start_ts, if(end_ts < DATE '2999-01-01', end_ts, NULL))) OVER older,
+                               DATE '2019-01-01') AS start_ts)
     FROM stored_versions
     WHERE natural_id IS NOT NULL
+    WINDOW older AS (PARTITION BY dimension, natural_id ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), chained AS (
     SELECT *, lead(start_ts) OVER (PARTITION BY dimension, natural_id ORDER BY start_ts, id) AS next_start,
            coalesce(next_start, if(end_ts >= start_ts, end_ts, DATE '2999-01-01')) AS new_end
