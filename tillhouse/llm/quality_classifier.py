@@ -12,20 +12,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import mix, offsets_of, runs
-from tillhouse.llm.frames import utf8, working_space
-from tillhouse.llm.tasks import Columns, map_batches, text_slices, with_computed
+from tillhouse.llm.frames import parts_for, utf8
+from tillhouse.llm.tasks import Columns, map_batches, map_groups, text_slices, with_computed
 from tillhouse.llm.weak_labels import LABELLERS, Evidence, LabelModel, cast_votes, fit_label_model, logistic
-from tillhouse.sources.scratch import pin
 
 _FEATURES = 1 << 16
 _PLACE_VALUES = 3 ** np.arange(len(LABELLERS))
+_ROWS_PER_BAG = 1250
+_GRADIENT_STEPS = 200
+
+# A few words say little, so the corpus's odds of a good text count as much as this many words.
+_PRIOR_WORDS = 10
 
 
 class QualityModel(NamedTuple):
@@ -52,28 +53,24 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the label model to all documents, and the scorer to a random sample of about `training_rows`.
 
-    The sample is drawn by a hash of id and text, and a repeated row is in it once. `penalty` is the
-    scorer's L2 regularisation. Texts without words are left out of both fits.
+    The sample is drawn by a hash of id and text, and a repeated row is in it once. It is dealt into bags,
+    each task fits a bag with the L2 `penalty`, and their weights are averaged. Texts without words are
+    left out of both fits.
     """
-    with working_space(documents.sparkSession):
-        tallies = map_batches(documents.select(utf8().alias("text")), _count_patterns, "pattern long, count long")
-        patterns = tallies.groupBy("pattern").agg(F.sum("count").alias("count")).toArrow().sort_by("pattern")
-        counts = patterns["count"].to_numpy()
-        labels = fit_label_model(patterns["pattern"].to_numpy()[:, None] // _PLACE_VALUES % 3, counts)
-
-        drawn = documents.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), utf8().alias("text"))
-        sample = drawn.where(F.pmod("draw", F.lit(max(int(counts.sum()), 1))) < training_rows).distinct()
-        schema = StructType().add("good", "double").add("features", VectorUDT())
-        examples = pin(map_batches(sample.select("text"), partial(_examples, labels=labels), schema))
-        if examples.isEmpty():
-            return QualityModel(labels, np.zeros(_FEATURES), 0.0)
-        # A soft label is a good and a bad example, weighted by their probabilities.
-        both = examples.selectExpr("features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
-        regression = LogisticRegression(
-            family="binomial", weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
-        )
-        scorer = regression.fit(both.where("weight > 0.001"))
-    return QualityModel(labels, scorer.coefficients.toArray(), scorer.intercept)
+    tallies = map_batches(documents.select(utf8().alias("text")), _count_patterns, "pattern long, count long")
+    patterns = tallies.groupBy("pattern").agg(F.sum("count").alias("count")).toArrow().sort_by("pattern")
+    counts = patterns["count"].to_numpy()
+    labels = fit_label_model(patterns["pattern"].to_numpy()[:, None] // _PLACE_VALUES % 3, counts)
+
+    total = max(int(counts.sum()), 1)
+    drawn = documents.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), utf8().alias("text"))
+    sample = drawn.where(F.pmod("draw", F.lit(total)) < training_rows).distinct()
+    schema = "draw long, good double, features array<int>, shares array<float>"
+    examples = map_batches(sample, partial(_examples, labels=labels), schema)
+    bags = examples.selectExpr("*", f"pmod(hash(draw), {parts_for(min(total, training_rows), _ROWS_PER_BAG)}) AS bag")
+    fitted = map_groups(bags, ["bag"], partial(_fit_bag, penalty=penalty), "weights array<double>").toArrow()
+    weights = np.stack(fitted["weights"].to_numpy()).mean(axis=0) if len(fitted) else np.zeros(_FEATURES + 1)
+    return QualityModel(labels, weights[:-1], float(weights[-1]))
 
 
 def _hashed_features(evidence: Evidence) -> list[np.ndarray]:
@@ -95,21 +92,39 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _examples(batches: Iterator[pa.RecordBatch], labels: LabelModel) -> Iterator[Columns]:
-    """Each text's posterior label, and a sparse vector with the occurrences of each feature per word."""
+    """Each text's posterior label, its distinct features, and their occurrences per word."""
     for batch in text_slices(batches):
         evidence = Evidence(batch["text"].to_pylist())
-        words, texts = evidence.words, len(batch)
+        words, has_words = evidence.words, evidence.words.counts > 0
         cells = np.sort(np.concatenate([words.owners * _FEATURES + feature for feature in _hashed_features(evidence)]))
         first, occurrences = runs(cells)
-        owners, indices = np.divmod(cells[first], _FEATURES)
-        offsets = offsets_of(np.bincount(owners, minlength=texts))
-        lists = (pa.ListArray.from_arrays(offsets, values) for values in (indices, occurrences / words.counts[owners]))
-        parts = [np.zeros(texts, np.int8), np.full(texts, _FEATURES), *lists]
-        vectors, has_words = pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names), words.counts > 0
-        yield labels.posterior(cast_votes(evidence))[has_words], vectors.filter(has_words)
+        owners, features = np.divmod(cells[first], _FEATURES)
+        offsets = offsets_of(runs(owners)[1])
+        lists = (pa.ListArray.from_arrays(offsets, each) for each in (features, occurrences / words.counts[owners]))
+        yield batch["draw"].filter(has_words), labels.posterior(cast_votes(evidence))[has_words], *lists
+
+
+def _fit_bag(examples: pa.Table, penalty: float) -> Columns:
+    """Logistic regression on soft labels by accelerated gradient descent. The last weight is the intercept.
+
+    A text's shares add up to 3, which keeps the loss so flat that a step size of 1 is safe.
+    """
+    (bag,) = examples.sort_by("draw").combine_chunks().to_batches()
+    features, shares = bag["features"].flatten().to_numpy().astype(np.intp), bag["shares"].flatten().to_numpy()
+    good, sizes = bag["good"].to_numpy(), bag["features"].value_lengths().to_numpy()
+    starts = offsets_of(sizes)[:-1]
+    weights = ahead = np.zeros(_FEATURES + 1)
+    for step in range(_GRADIENT_STEPS):
+        errors = (logistic(np.add.reduceat(ahead.take(features) * shares, starts) + ahead[-1]) - good) / len(good)
+        slopes = np.bincount(features, np.repeat(errors, sizes) * shares, _FEATURES) + penalty * ahead[:-1]
+        before, weights = weights, ahead - np.append(slopes, errors.sum())
+        ahead = weights + step / (step + 3) * (weights - before)
+    return ([weights],)
 
 
 def _score(texts: list[bytes], model: Broadcast) -> Columns:
     evidence, scorer = Evidence(texts), model.value
     margins = evidence.share_of_words(sum(scorer.weights[feature] for feature in _hashed_features(evidence)))
-    return (np.where(evidence.words.counts > 0, logistic(margins + scorer.intercept), 0.0),)
+    words, prior = evidence.words.counts, np.log(scorer.labels.prior / (1 - scorer.labels.prior))
+    blended = (words * (margins + scorer.intercept) + _PRIOR_WORDS * prior) / (words + _PRIOR_WORDS)
+    return (np.where(words > 0, logistic(blended), 0.0),)

@@ -1,7 +1,8 @@
 """Heuristic labellers, and a model that learns from their agreement how far each can be trusted.
 
 The model is that of Dawid and Skene, "Maximum Likelihood Estimation of Observer Error-Rates Using the
-EM Algorithm" (1979), with abstaining as a third answer. It needs no hand-made labels.
+EM Algorithm" (1979), and needs no hand-made labels. Abstaining counts as no evidence: short texts make
+many labellers abstain at once, and would otherwise be taken for a class of their own.
 """
 
 import re
@@ -34,11 +35,11 @@ _KIND_OF = np.array(
 
 
 class Evidence:
-    """What labellers and scorers see of some texts."""
+    """What labellers and scorers see of some texts. A repeated line is seen once, since it can simply be removed."""
 
     def __init__(self, texts: Sequence[bytes]):
-        self._texts = texts
-        self.words = words = Words(texts, AS_WRITTEN)
+        self._texts = [b"\n".join(dict.fromkeys(text.split(b"\n"))) for text in texts]
+        self.words = words = Words(self._texts, AS_WRITTEN)
         data = np.frombuffer(words.data, np.uint8)
         places = words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1
         self.first_kind, self.second_last_kind, self.last_kind = (_KIND_OF.take(data[place]) for place in places)
@@ -96,20 +97,17 @@ LABELLERS = {
 
 
 class LabelModel(NamedTuple):
-    """The share of good documents, and `confusion[labeller, vote, is_good]`, the chance of each vote."""
+    """The share of good documents, and `accuracies[labeller, is_good]`: how often a vote on such a one is right."""
 
     prior: float
-    confusion: np.ndarray
+    accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document is good, for each row of votes."""
-        evidence = np.log(self.confusion[..., 1] / self.confusion[..., 0])[np.arange(votes.shape[1]), votes]
-        return logistic(np.log(self.prior / (1 - self.prior)) + evidence.sum(axis=1))
-
-    def accuracies(self) -> np.ndarray:
-        """How often each labeller is right when it does not abstain."""
-        joint = self.confusion * [1 - self.prior, self.prior]
-        return (joint[:, BAD, 0] + joint[:, GOOD, 1]) / joint[:, [BAD, GOOD]].sum(axis=(1, 2))
+        on_junk, on_good = self.accuracies.T
+        in_favour = (votes == GOOD) @ np.log(on_good / (1 - on_junk))
+        against = (votes == BAD) @ np.log(on_junk / (1 - on_good))
+        return logistic(np.log(self.prior / (1 - self.prior)) + in_favour - against)
 
 
 def cast_votes(evidence: Evidence) -> np.ndarray:
@@ -120,14 +118,16 @@ def cast_votes(evidence: Evidence) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, steps: int = 200) -> LabelModel:
     """Expectation-maximisation over the distinct rows of votes, each of which `counts` documents got.
 
-    It starts from the guess that each BAD vote makes junk much likelier, which also fixes which class is which.
+    It starts from the guess that two BAD votes mean junk, which also fixes which class is which. Every labeller
+    is credited with two right votes and a wrong one beforehand, so that no accuracy is 0 or 1.
     """
-    is_vote = votes[..., None] == [BAD, ABSTAIN, GOOD]
-    good = logistic(3 - 3 * (votes == BAD).sum(axis=1))
+    says_bad, says_good = (votes == BAD).T, (votes == GOOD).T
+    good = logistic(9 - 5 * says_bad.sum(axis=0))
     for _ in range(steps):
         weights = counts[:, None] * np.stack([1 - good, good], axis=1)
-        seen = np.einsum("plv,pc->lvc", is_vote, weights) + 0.5
-        model = LabelModel((weights[:, 1].sum() + 1) / (counts.sum() + 2), seen / seen.sum(axis=1, keepdims=True))
+        right = np.stack([says_bad @ weights[:, 0], says_good @ weights[:, 1]], axis=1)
+        cast = (says_bad | says_good) @ weights
+        model = LabelModel((weights[:, 1].sum() + 2) / (counts.sum() + 3), (right + 2) / (cast + 3))
         before, good = good, model.posterior(votes)
         if np.allclose(before, good, atol=1e-7):
             break
