@@ -101,7 +101,7 @@ def _parse_headers(lines: Iterator[bytes]) -> dict[str, str]:
         if not (text := line.strip().decode(errors="replace")):
             break
         if name and line[0] in b" \t":
-            headers[name] += f" {text}"
+            headers[name] = f"{headers[name]} {text}".lstrip(" ")
         else:
             name, _, value = text.partition(":")
             name = name.lower()
