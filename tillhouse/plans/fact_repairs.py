@@ -34,14 +34,17 @@ def apply_edits(warehouse: Warehouse) -> DataFrame:
     """Give facts the time, price, quantity and rating that their sale has in nds_sales by now.
 
     Loads skip invoices that are facts already, so later edits never arrive by themselves. An edit
-    that would move a sale out of the calendar is not applied. Returns the rows added to fact_edits.
+    that would move a sale out of the calendar is not applied, and a fact keeps its date unless the
+    edit brings a different time, so no fact leaves the mart. Returns the rows added to fact_edits.
     """
     facts, edited = warehouse.read("fact_sales"), ("datetime", *MEASURES)
     sales = warehouse.read("nds_sales").where(F.coalesce(in_calendar(F.col("datetime")), F.lit(True)))
     sources = sales.select("invoice_id", F.struct(*edited).alias("sale"))
     paired = look_up(facts, sources, {"invoice_id": "invoice_id"}, {"sale": "sale"})
     differing = paired.where(" OR ".join(f"{name} IS DISTINCT FROM sale.{name}" for name in edited))
-    changes = {"date": date_key(F.col("sale.datetime")), **{name: F.col(f"sale.{name}") for name in edited}}
+    has_new_time = F.expr("sale.datetime IS NOT NULL AND sale.datetime IS DISTINCT FROM datetime")
+    day = F.when(has_new_time, date_key(F.col("sale.datetime"))).otherwise(F.col("date"))
+    changes = {"date": day, **{name: F.col(f"sale.{name}") for name in edited}}
     corrected = warehouse.append("fact_edits", differing.withColumns(changes))
     others = facts.join(broadcast_if_small(corrected.select("id")), "id", "left_anti")
     warehouse.replace("fact_sales", others.unionByName(corrected))
