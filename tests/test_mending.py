@@ -18,12 +18,17 @@ def test_only_faults_with_one_reading_are_mended(spark, tmp_path, either_route):
         *(raw_row(number, invoice_id="resent", quantity=text) for number, text in ((8, "4.0"), (9, "4"))),
         *(raw_row(number, invoice_id="retried ", quantity=text) for number, text in enumerate(["", "4.0", "5.0"], 10)),
         raw_row(13, invoice_id="stored", quantity="4.0"),
+        raw_row(14, rating="9,2"),
+        raw_row(15, rating=" 7,5\t", unit_price="  12,5 ", quantity=" 4.0 ", date=" 13/7/2022 "),
+        raw_row(16, rating="9, 2"),
     ]
     folder = write_tables(tmp_path, raw_sales=raw, nds_sales=[("stored",)])
     expected = [
         raw_row(1, total="52.5000", cogs="50.0000"),
         raw_row(2, date="7/13/2022"),
         raw_row(11, invoice_id="retried "),
+        raw_row(14, rating="9.2"),
+        raw_row(15, date="7/13/2022"),
     ]
     assert rows_of(recoverable_rejects(spark, folder)) == [tuple(row.values()) for row in expected]
 

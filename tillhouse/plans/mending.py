@@ -15,11 +15,11 @@ from tillhouse.sources.warehouse import open_tables
 # For each field, a pattern that only unconvertible texts match, and its replacement.
 REWRITES = {
     # A decimal comma. With three digits after it, it might separate thousands.
-    "unit_price": (r"\A(-?\d+),(\d\d?)\z", "$1.$2"),
+    **dict.fromkeys(("unit_price", "rating"), (r"\A\s*([+-]?\d+),(\d\d?)\s*\z", "$1.$2")),
     # A whole number with a zero fraction.
-    "quantity": (r"\A(-?\d+)\.0+\z", "$1"),
+    "quantity": (r"\A\s*([+-]?\d+)\.0+\s*\z", "$1"),
     # A date that begins with its day, since there is no such month.
-    "date": (r"\A(1[3-9]|2\d|3[01])/(\d\d?)/(\d{4})\z", "$2/$1/$3"),
+    "date": (r"\A\s*(1[3-9]|2\d|3[01])/(\d\d?)/(\d{4})\s*\z", "$2/$1/$3"),
 }
 
 
