@@ -109,12 +109,14 @@ def test_few_distinct_profiles_are_a_segment_each(spark, tmp_path):
     assert rows_of(store_segments(spark, folder)) == [(1, 1, 2, 0.0), (2, 2, 2, 0.0), (3, 1, 1, 0.0)]
 
 
-def test_the_forecast_beats_the_recent_average(spark):
-    folder = data_folder("sf0.1")
+@pytest.mark.parametrize(("scale", "training_sales", "bound"), [("sf0.1", 50_000, 0.85), ("sf0.01", 5_000, 1.25)])
+def test_the_forecast_measures_up_to_the_recent_average(spark, scale, training_sales, bound):
+    folder = data_folder(scale)
     result, sales = forecast_weekly_quantity(spark, folder).toPandas(), sales_of(folder)
     recent = sales[sales.date.between("2021-05-10", "2021-07-04")].groupby("line").quantity.sum() / 8
     error = (result.forecast_quantity - result.actual_quantity).abs().sum()
-    assert error < 0.85 * (result.product_line_id.map(recent) - result.actual_quantity).abs().sum()
+    assert (sales.date < "2021-07-05").sum() >= training_sales
+    assert error < bound * (result.product_line_id.map(recent) - result.actual_quantity).abs().sum()
 
 
 def test_the_forecast_covers_every_line_and_week(spark, folder):

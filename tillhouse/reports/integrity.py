@@ -11,17 +11,19 @@ from tillhouse.operators.sizing import one_task_if_tiny
 from tillhouse.operators.timelines import audit_histories
 from tillhouse.plans.dimensions import STACKED, stacked_dimensions
 from tillhouse.plans.mart import calendar_of, mart_sales
-from tillhouse.schemas import DIMENSIONS, LOOKUP_KINDS, NATURAL_IDS, OPEN_END
+from tillhouse.schemas import DIMENSIONS, LOOKUP_KINDS, NATURAL_IDS, OPEN_END, STAR_TABLES
 from tillhouse.sources.warehouse import open_tables
 
-# What identifies a row of each table, and the rows to which that applies.
-UNIQUE_KEYS = {
-    "nds_lookup": (("kind", "value"), "true"),
-    "nds_branch": (("branch", "city_id"), "true"),
-    "nds_sales": (("invoice_id",), "true"),
-    "fact_sales": (("invoice_id",), "true"),
-    **{f"dim_{name}": ((f"{name}_id",), f"end_ts = DATE '{OPEN_END}'") for name in DIMENSIONS},
-}
+# The tables, what identifies a row of them, and the rows to which that applies.
+UNIQUE_KEYS = [
+    ("nds_lookup", ("kind", "id"), "true"),
+    ("nds_lookup", ("kind", "value"), "true"),
+    ("nds_branch", ("branch", "city_id"), "true"),
+    ("nds_sales", ("invoice_id",), "true"),
+    ("fact_sales", ("invoice_id",), "true"),
+    *((table, ("id",), "true") for table in ("nds_branch", *STAR_TABLES)),
+    *((f"dim_{name}", (f"{name}_id",), f"end_ts = DATE '{OPEN_END}'") for name in DIMENSIONS),
+]
 
 # The values that fit the compact column types of a downstream mart, as conditions.
 NARROW_TYPES = {
@@ -44,7 +46,7 @@ def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
             "row_count",
         )
 
-    return reduce(DataFrame.union, (violations(table, *rule) for table, rule in UNIQUE_KEYS.items()))
+    return reduce(DataFrame.union, (violations(*rule) for rule in UNIQUE_KEYS))
 
 
 def nds_foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,14 @@ WITH keys (table_name, key_value, has_null) AS (
     UNION ALL
     SELECT 'fact_sales', json_object('invoice_id', invoice_id), invoice_id IS NULL FROM fact_sales
     UNION ALL
+    SELECT 'nds_lookup', json_object('kind', kind, 'id', id), id IS NULL FROM nds_lookup
+    UNION ALL
+    SELECT 'nds_branch', json_object('id', id), id IS NULL FROM nds_branch
+    UNION ALL
+    SELECT 'fact_sales', json_object('id', id), id IS NULL FROM fact_sales
+    UNION ALL
+    SELECT 'dim_' || dimension, json_object('id', id), id IS NULL FROM stored_versions
+    UNION ALL
     SELECT 'dim_' || dimension, json_object(dimension || '_id', natural_id), natural_id IS NULL
     FROM stored_versions
     WHERE end_ts = DATE '2999-01-01'
