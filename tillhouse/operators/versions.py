@@ -110,21 +110,19 @@ def log_actions(stored: DataFrame, added: DataFrame, offers: DataFrame, layout:
 def rechain(versions: DataFrame, layout: Versioning, earliest: date) -> DataFrame:
     """Let each version end where the next one of its key starts, so that none overlap or leave a gap.
 
-    A missing start becomes the latest day on which an older version of the key, by id, started or was
-    closed, or else `earliest`. A key's last version keeps its end if that is a possible one, and is
-    opened otherwise. Only an open last version is current. Rows without a key are not changed.
+    A start that is null or not before the open end becomes the latest such day on which an older version of
+    the key, by id, started or ended, or else `earliest`. Equal starts are ordered by their stored ends and
+    ids. A key's last version is open and current. Rows without a key are not changed.
     """
     has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in layout.key))
-    closed_on = F.when(F.col("end_ts") < OPEN_END, F.col("end_ts"))
-    reached = {"_reached": Running(F.max, F.greatest("start_ts", closed_on))}
+    start, end = (F.when(F.col(name) < OPEN_END, F.col(name)) for name in ("start_ts", "end_ts"))
+    reached = {"_reached": Running(F.max, F.greatest(start, end))}
     dated = over_earlier_rows(versions.where(has_key), layout.key, ["id"], reached)
-    dated = dated.withColumn("start_ts", F.coalesce("start_ts", "_reached", F.lit(earliest))).drop("_reached")
-    latest_first = [F.desc("start_ts"), F.desc("id")]
+    dated = dated.withColumn("start_ts", F.coalesce(start, "_reached", F.lit(earliest))).drop("_reached")
+    latest_first = [F.desc("start_ts"), F.desc_nulls_first("end_ts"), F.desc("id")]
     chained = over_earlier_rows(dated, layout.key, latest_first, {"_next_start": Running(F.min, F.col("start_ts"))})
-    own_end = F.when(F.col("end_ts") >= F.col("start_ts"), F.col("end_ts"))
-    ended = chained.withColumn("end_ts", F.coalesce("_next_start", own_end, F.lit(OPEN_END)))
-    flagged = ended.withColumn("is_current", F.isnull("_next_start") & is_open())
-    return flagged.drop("_next_start").unionByName(versions.where(~has_key))
+    validity = {"end_ts": F.coalesce("_next_start", F.lit(OPEN_END)), "is_current": F.isnull("_next_start")}
+    return chained.withColumns(validity).drop("_next_start").unionByName(versions.where(~has_key))
 
 
 def _unseen(stored: DataFrame, offers: DataFrame, layout: Versioning) -> DataFrame:

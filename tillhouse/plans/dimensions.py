@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import FIRST_DAY
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.sizing import one_task_if_tiny
 from tillhouse.operators.versions import Versioning, add_versions, log_actions, new_versions, rechain
 from tillhouse.schemas import DIMENSION_TABLES, DIMENSIONS, FEED_ARRIVAL, TABLES, VALUE_DIMENSIONS
@@ -114,11 +115,17 @@ def scd2_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_history_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Rid copies of the folder's dimensions of overlaps, gaps and wrong flags; return all versions."""
+    """Rid copies of the folder's dimensions of overlaps, gaps and wrong flags; return all versions.
+
+    A version `is_changed` if it got another start, end or flag.
+    """
     warehouse = working_copy(spark, folder, DIMENSION_TABLES)
     with warehouse.transaction():
         repair_histories(warehouse)
-    return all_versions(warehouse)
+    validity = F.struct("start_ts", "end_ts", "is_current")
+    stored = stacked_dimensions(open_tables(spark, folder)).withColumn("validity", validity)
+    paired = look_up(all_versions(warehouse), stored, {"dimension": "dimension", "id": "id"}, {"stored": "validity"})
+    return paired.withColumn("is_changed", validity != F.col("stored")).drop("stored")
 
 
 def _store(warehouse: Warehouse, name: str, stacked: DataFrame) -> None:
