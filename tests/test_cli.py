@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import CLEAN_SALE, DAY, assert_matches_statement, data_folder, raw_row, rows_of, write_tables
 from tillhouse.cli import main
+from tillhouse.plans.etl import STEPS
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -65,3 +66,20 @@ def test_adopt_existing_tables_and_maintain_them(spark, tmp_path, capsys):
     main(["repair", root, "reloaded-facts"])
     main(["unused", root])
     assert capsys.readouterr().out.split() == first_mart
+
+
+def test_each_step_fills_only_its_own_table_and_a_load_can_be_withdrawn(spark, tmp_path):
+    root, day = str(tmp_path / "warehouse"), ["--load-date", "2022-07-02"]
+
+    def sizes():
+        return [Warehouse(spark, root).read(table).count() for table, _ in STEPS.values()]
+
+    with pytest.raises(SystemExit):
+        main(["step", root, "load_csv", *day])
+    main(["step", root, "load_csv", "--csv", write_csv(tmp_path / "first.csv", "1", "2"), *day])
+    for done, step in enumerate(list(STEPS)[1:], 2):
+        for _ in range(2):
+            main(["step", root, step, *day])
+        assert sizes() == [2] * done + [0] * (len(STEPS) - done)
+    main(["withdraw", root, "2022-07-02", "2022-07-02", *day])
+    assert not any(sizes())

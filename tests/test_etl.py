@@ -2,18 +2,22 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import DAY, raw_row, rows_of, table_of
-from tillhouse.plans.etl import RunStopped, compact, full_refresh, load_batch, table_sizes
+from tillhouse.plans.compaction import compact
+from tillhouse.plans.etl import catch_up, full_refresh, load_batch, table_sizes
 from tillhouse.plans.fact_repairs import remove_reloaded_facts
 from tillhouse.plans.landing import land_files
 from tillhouse.plans.mart import MART, update_mart
 from tillhouse.plans.star import retry_quarantined, update_star
+from tillhouse.reports.dashboard import total_gross_income
 from tillhouse.reports.integrity import fact_foreign_key_check, nds_foreign_key_check, unique_key_check
 from tillhouse.schemas import DIMENSION_TEXTS, NATURAL_IDS, NORMALISED_TABLES, OPEN_END, STAR_TABLES, TABLES
-from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
+from tillhouse.sources.warehouse import RunStopped, Warehouse, read_table, working_copy
 
 
 @pytest.fixture
@@ -85,6 +89,32 @@ def test_a_refresh_that_is_stopped_in_every_step_ends_like_an_undisturbed_one(sp
     assert rows_of(resumed.read(MART).drop("id")) == rows_of(undisturbed.read(MART).drop("id"))
 
 
+def test_reports_and_loads_refuse_a_warehouse_whose_refresh_has_stopped(spark, warehouse, load, land):
+    load(raw_row(1))
+    with pytest.raises(RunStopped):
+        full_refresh(warehouse, land, DAY, should_stop=lambda step: step == "land")
+    with pytest.raises(RunStopped):
+        total_gross_income(spark, warehouse.root)
+    with pytest.raises(RunStopped):
+        load(raw_row(2))
+
+
+def test_a_later_batch_reads_no_stored_facts_errors_or_raw_rows(warehouse, land, tmp_path):
+    ids = []
+    for number in (1, 2):
+        with warehouse.transaction():
+            land(warehouse)
+            catch_up(warehouse, DAY, table_of(tmp_path, "raw_sales", [raw_row(-number)]))
+            for table, column in (("raw_sales", "row_id"), ("errors", "id"), ("fact_sales", "id")):
+                new = warehouse.unread(table, "test").rows
+                ids.append(rows_of(new, column))
+                warehouse.mark_read(table, "test")
+                # The files are damaged on purpose, so that reading them again would fail.
+                for path in new.inputFiles():
+                    Path(urlparse(path).path).write_bytes(b"unreadable")
+    assert all(max(earlier) < min(later) for earlier, later in zip(ids, ids[3:]))
+
+
 def test_new_facts_get_new_ids_and_the_smallest_matching_version(spark, odd_folder, either_route):
     warehouse = working_copy(spark, odd_folder, [*NORMALISED_TABLES, *STAR_TABLES])
     last_id = rows_of(warehouse.read("fact_sales"), "id")[-1][0]

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from tests.support import DAY, assert_same_rows, rows_of, settings, table_of
+from tillhouse.plans import landing
 from tillhouse.plans.landing import land_files, land_folder, landed_records
 from tillhouse.sources import csv_files
 
@@ -73,6 +74,17 @@ def test_files_in_a_table(warehouse, tmp_path, either_route):
     assert_landed(warehouse, texts)
 
 
+def test_only_the_records_of_oversized_files_are_dealt_out(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "OVERSIZED_FILE", 300)
+    texts = random_files(100)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), warehouse.transaction():
+        land_files(warehouse, table_of(tmp_path, "sales_files", [(no, DAY, text) for no, text in enumerate(texts, 1)]))
+    assert_landed(warehouse, texts)
+    places = warehouse.read("raw_sales").select("file_id", "_metadata.file_path").distinct()
+    spread_files = rows_of(places.groupBy("file_id").count().where("count > 1"), "file_id")
+    assert spread_files and all(len(texts[file_id - 1].encode()) > 300 for (file_id,) in spread_files)
+
+
 def test_files_on_disk_that_are_cut_inside_quotes(spark, warehouse, tmp_path, monkeypatch, either_route):
     monkeypatch.setattr(csv_files, "BLOCK_LINES", 3)
     texts = random_files(40)

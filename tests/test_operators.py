@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from tillhouse.functions.conversions import INTEGER, text_type
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import keys_to_skip, possibly_among
+from tillhouse.operators.joins import join_unskewed, keys_to_skip
 from tillhouse.operators.keys import get_or_create
 from tillhouse.operators.ordering import Running, medians, number_rows, over_earlier_rows, rank_rows
 from tillhouse.operators.sizing import fits_broadcast, fits_one_task
@@ -74,11 +74,12 @@ def test_keys_to_skip(spark, table, history_size, either_route):
     assert rows_of(batch.join(keys_to_skip(batch, history, "key"), "key", "left_anti")) == [(None,), (-1,)]
 
 
-def test_sifting_keeps_every_match_and_little_else(spark):
-    rows, others = (spark.range(0, 1_000_000, step).selectExpr("string(id) AS key") for step in (1, 5))
-    kept = possibly_among(rows, others, "key")
-    assert others.join(kept, "key", "left_anti").isEmpty()
-    assert kept.count() < 201_000
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_with_a_hot_key_gives_the_rows_of_a_plain_join(spark, how, either_route):
+    rows = pin(spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) AS key"))
+    counts = pin(rows.where("key % 5 = 0").groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("first")))
+    joined = join_unskewed(rows, counts, ["key"], "uses", how)
+    assert rows_of(joined) == rows_of(rows.join(counts.drop("uses"), "key", how))
 
 
 def test_a_frame_of_unknown_size_counts_as_large(spark):

@@ -13,11 +13,13 @@ from tillhouse.cli import reports
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sizing import BROADCAST_LIMIT, pin_if_large
+from tillhouse.operators.validation import rejected_rows, screen_rows
 from tillhouse.plans.mart import load_mart, mart_sales, read_period
-from tillhouse.plans.staging import valid_sales
+from tillhouse.plans.staging import SALE_RULES, valid_sales
 from tillhouse.reports.dashboard import all_charts, quantity_by_product_line
 from tillhouse.sources.scratch import pin
-from tillhouse.sources.warehouse import read_table
+from tillhouse.sources.warehouse import open_tables, read_table
+from tillhouse.streaming.charts import summed_sales
 
 # The JVM does not compile longer methods to machine code.
 LONGEST_COMPILED_METHOD = 8000
@@ -60,6 +62,21 @@ def test_validation_converts_once_and_reduces_before_its_only_shuffle(spark, fol
     assert text.count("transform(") == 1 and text.count("FileScan") == 1
 
 
+def test_few_repeats_are_found_without_shuffling_the_raw_rows(spark, folder, plan):
+    raw = read_table(spark, folder, "raw_sales")
+    screened = pin(screen_rows(raw, SALE_RULES, ()))
+    parts = screened.where("sql_state IS NULL"), screened.where("sql_state IS NOT NULL")
+    assert not re.search(r"SortMergeJoin|hashpartitioning\(row_id", plan(rejected_rows(raw, *parts, SALE_RULES)))
+
+
+def test_streamed_facts_are_summed_before_any_shuffle_by_store(spark, folder, plan):
+    tables = open_tables(spark, folder)
+    with settings(spark, DISTRIBUTED):
+        text = plan(summed_sales(tables.read("fact_sales"), tables))
+    _, before_shuffle = re.split(r"Exchange hashpartitioning\(branch_id#\w+, \d+\)", text)
+    assert "partial_sum" in before_shuffle.partition("fact_sales.parquet")[0] != before_shuffle
+
+
 def test_generated_methods_stay_short_enough_to_be_compiled(spark, folder, plan):
     for frame in (valid_sales(read_table(spark, folder, "raw_sales")), mart_sales(spark, folder)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(frame, "codegen"))

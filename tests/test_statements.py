@@ -5,7 +5,19 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import DISTRIBUTED, assert_matches_statement, data_folder, rows_of, settings
-from tillhouse.plans import dimensions, etl, fact_repairs, landing, mart, normalised, staging, star
+from tillhouse.plans import (
+    compaction,
+    dimensions,
+    etl,
+    fact_repairs,
+    landing,
+    mart,
+    merging,
+    normalised,
+    staging,
+    star,
+    withdrawal,
+)
 from tillhouse.reports import dashboard, deliveries, estimates, integrity, stores, trends
 from tillhouse.schemas import SALE_FIELDS
 from tillhouse.streaming import charts, loads
@@ -37,6 +49,10 @@ JOBS = [
     etl.etl_full_refresh,
     etl.etl_restart_after_stop,
     etl.etl_incremental_load,
+    etl.etl_single_steps,
+    withdrawal.etl_withdraw_load,
+    compaction.warehouse_compaction,
+    merging.nds_merge_duplicate_references,
     dashboard.dashboard_refresh,
     *(getattr(dashboard, name) for name in dashboard.CHARTS),
     dashboard.payment_product_line_matrix,
@@ -74,7 +90,7 @@ JOBS = [
     charts.stream_hourly_activity,
 ]
 
-# Generated ids and free wording, which other tests look at.
+# Generated ids, free wording and numbers of files, which other tests look at.
 OPEN_COLUMNS = {
     "validation_errors": ["message", "detail", "hint", "context"],
     "load_dwh": ["id", "branch_id", "customer_type_id", "gender_id", "product_line_id", "payment_id"],
@@ -82,6 +98,7 @@ OPEN_COLUMNS = {
     "star_load_quarantine": ["reason"],
     "etl_full_refresh": ["id"],
     "etl_incremental_load": ["id"],
+    "warehouse_compaction": ["files_before", "files_after"],
 }
 
 # Reports that list every column even of an empty table.

@@ -6,14 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.support import DAY, assert_matches_statement, raw_row, rows_of, table_of, write_tables
+from tests.support import DAY, assert_matches_statement, raw_row, rows_of, settings, table_of, write_tables
+from tillhouse.operators.sizing import input_bytes
 from tillhouse.plans.dimensions import all_versions
 from tillhouse.plans.landing import landed_records
-from tillhouse.schemas import DIMENSION_TABLES
-from tillhouse.sources.warehouse import Warehouse, open_tables
+from tillhouse.schemas import DIMENSION_TABLES, RAW_ARRIVAL
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.scratch import shared_folder
+from tillhouse.sources.warehouse import Warehouse, open_tables, read_table
+from tillhouse.streaming.backfill import backfill
 from tillhouse.streaming.charts import hourly_activity, hourly_activity_stream, weekly_income_stream
 from tillhouse.streaming.loads import dimension_stream, landing_stream, validation_stream, warehouse_stream
-from tillhouse.streaming.runner import read_inbox
+from tillhouse.streaming.runner import BATCH_LIMIT, read_inbox
 
 ODD = odd_tables(seed=1)
 RAW_IN_ORDER = sorted(ODD["raw_sales"], key=lambda row: (row["load_date"], row["row_id"]))
@@ -119,3 +123,59 @@ def test_a_day_closes_after_a_week_whatever_the_till_clocks_say(deliver):
     assert rows_of(warehouse.read("closed_hours")) == [("Harwick", datetime(2022, 7, 1, 13), 2, 8)]
     assert rows_of(warehouse.read("open_hours")) == [("Harwick", datetime(2069, 1, 1, 13), 1, 4)]
     assert rows_of(warehouse.read("late_sales"), "row_id") == [(4,)]
+
+
+def test_the_same_handle_skips_a_batch_whose_commit_succeeded_but_raised(spark, warehouse, tmp_path, monkeypatch):
+    inbox, rename = write_tables(tmp_path / "inbox", raw_sales=[raw_row(1), raw_row(2)]), FileSystem.rename
+
+    def rename_and_raise(files, source, target):
+        rename(files, source, target)
+        raise OSError("timed out")
+
+    def run():
+        stream = read_inbox(spark, inbox, "raw_sales")
+        validation_stream(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FileSystem, "rename", rename_and_raise)
+        run()
+    run()
+    assert (warehouse.read("valid_sales").count(), warehouse.read("errors").count()) == (2, 0)
+
+
+def test_a_backfill_in_any_order_reads_the_files_in_place(spark, warehouse, odd_folder, tmp_path, with_dimensions):
+    folder, sources = tmp_path / "history", set()
+    read_table(spark, odd_folder, "fact_sales").repartition(4).write.parquet(str(folder / "fact_sales.parquet"))
+
+    def note_sources(facts, _):
+        names = facts.select("_metadata.file_path")
+        return names.writeStream.foreachBatch(lambda batch, _: sources.update(rows_of(batch.distinct())))
+
+    backfill(note_sources, warehouse, str(folder), "fact_sales")
+    assert len(sources) == 4 and all(str(folder) in path for (path,) in sources)
+    with settings(spark, {BATCH_LIMIT: "1"}):
+        backfill(weekly_income_stream, warehouse, str(folder), "fact_sales")
+    assert warehouse.commits == 1 + 4
+    assert_matches_statement(warehouse.read("weekly_income"), "stream_weekly_income", odd_folder)
+
+
+def test_an_ordered_backfill_has_bounded_batches_and_leaves_nothing_behind(spark, warehouse, odd_folder):
+    def leftovers():
+        return FileSystem(spark, shared_folder(spark)).glob(f"{shared_folder(spark)}/tillhouse/backfill-*")
+
+    before = leftovers()
+    with settings(spark, {BATCH_LIMIT: str(input_bytes(read_table(spark, odd_folder, "raw_sales")) // 3)}):
+        backfill(hourly_activity_stream, warehouse, odd_folder, "raw_sales", RAW_ARRIVAL)
+    assert warehouse.commits == 4 and leftovers() == before
+    assert_matches_statement(hourly_activity(warehouse), "stream_hourly_activity", odd_folder)
+
+
+def test_a_running_chart_sees_versions_that_are_newer_than_its_start(spark, warehouse, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", fact_sales=[(1, 20210105, None, "A", 1, 1, 1, 1, 1, 20.0, 1, 5.0)])
+    writer = weekly_income_stream(read_inbox(spark, inbox, "fact_sales"), warehouse)
+    other = Warehouse(spark, warehouse.root)
+    with other.transaction():
+        versions = write_tables(tmp_path / "star", **dict.fromkeys(DIMENSION_TABLES, [(1, 1, "New")]))
+        other.adopt(open_tables(spark, versions), DIMENSION_TABLES)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert rows_of(warehouse.read("weekly_income"), "product_line", "purchases", "gross_income") == [("New", 1, 1)]

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import forecast, like_for_like, scoring, segments, spellings
 from tillhouse.plans import fact_repairs
+from tillhouse.plans.compaction import compact
 from tillhouse.plans.dimensions import merge_feed, repair_histories
-from tillhouse.plans.etl import catch_up, compact, full_refresh, initialise
+from tillhouse.plans.etl import STEPS, Landing, catch_up, full_refresh, initialise, run_step
 from tillhouse.plans.landing import land_files, land_folder
 from tillhouse.plans.mart import current_mart, pull_mart, update_mart
 from tillhouse.plans.mending import mended_rejects, recoverable_rejects
+from tillhouse.plans.merging import merge_duplicate_references
 from tillhouse.plans.star import retry_quarantined
+from tillhouse.plans.withdrawal import withdraw_loads
 from tillhouse.reports import dashboard, deliveries, estimates, integrity, stores, trends
 from tillhouse.schemas import NORMALISED_TABLES, STAR_TABLES, TABLES, ddl
 from tillhouse.session import build_session
@@ -46,6 +49,7 @@ REPAIRS = {
     "reloaded-facts": fact_repairs.remove_reloaded_facts,
     "edited-facts": fact_repairs.apply_edits,
     "histories": repair_histories,
+    "duplicate-references": merge_duplicate_references,
 }
 
 
@@ -85,6 +89,20 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         catch_up(warehouse, options.load_date, mended_rejects(warehouse) if options.mend_rejects else None)
 
 
+def _step(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run one step of a load on whatever waits for it. Only load_csv takes files."""
+    if (options.step == "load_csv") != bool(options.csv or options.archive):
+        raise SystemExit("Give --csv or --archive to the step load_csv, and to no other.")
+    land = _landing(warehouse.spark, options) if options.step == "load_csv" else None
+    run_step(warehouse, options.step, options.load_date, land)
+
+
+def _withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take the loads of some days out of every layer, and let in the rows that they had blocked."""
+    with warehouse.transaction():
+        withdraw_loads(warehouse, options.first_day, options.last_day, options.load_date)
+
+
 def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Start a new warehouse from the normalised layer and star in a folder of <table>.parquet."""
     if warehouse.commits:
@@ -104,7 +122,7 @@ def _merge_feed(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Remove facts that were loaded twice, pass on edited sales, or straighten version histories."""
+    """Remove facts that were loaded twice, pass on edits, straighten histories, or merge duplicate references."""
     with warehouse.transaction():
         REPAIRS[options.what](warehouse)
         update_mart(warehouse)
@@ -119,6 +137,7 @@ def _pull_mart(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Recompute all charts into the table dashboard."""
+    warehouse.require_complete()
     dashboard.publish_dashboard(warehouse, current_mart(warehouse))
 
 
@@ -153,7 +172,7 @@ def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
         print(part)
 
 
-def _landing(spark: SparkSession, options: argparse.Namespace) -> Callable[[Warehouse], DataFrame]:
+def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
     if options.csv:
         return partial(land_folder, path=options.csv, load_date=options.load_date)
     return partial(land_files, files=spark.read.schema(ddl(TABLES["sales_files"])).parquet(options.archive))
@@ -181,10 +200,15 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("--retry-quarantined", action="store_true", help="also load sales whose keys resolve by now")
     load.add_argument("--mend-rejects", action="store_true", help="also load the rows of recoverable_rejects")
-    for sub in (refresh, load):
+    step, withdraw = command("step", _step), command("withdraw", _withdraw)
+    step.add_argument("step", choices=STEPS)
+    for name in ("first_day", "last_day"):
+        withdraw.add_argument(name, type=date.fromisoformat)
+    for sub in (refresh, load, step):
         source = sub.add_mutually_exclusive_group(required=sub is refresh)
         source.add_argument("--csv", help="a CSV file, a folder of them or a glob pattern")
         source.add_argument("--archive", help="a Parquet table of file_id, load_date and content")
+    for sub in (refresh, load, step, withdraw):
         sub.add_argument("--load-date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
 
     command("adopt", _adopt).add_argument("folder")

@@ -1,16 +1,14 @@
 """Joins between a batch and tables that may be far smaller or far larger than it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import broadcast_if_small, fits_broadcast, input_bytes
+from tillhouse.operators.sizing import broadcast_if_small, fits_broadcast, pin_if_large
 from tillhouse.sources.scratch import pin
 
-# A history is sifted before its shuffle if it is so many times larger than the batch.
-_WORTH_SIFTING = 16
-_FILTER_ADDRESS_BITS = 21
+_MOST_HOT_KEYS = 10_000
 
 
 def look_up(
@@ -26,28 +24,33 @@ def look_up(
     return rows.join(broadcast_if_small(side), condition, how).drop(*matches)
 
 
-def keys_to_skip(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """A table with at least those keys of `history` that `batch` repeats, ready for an anti join.
+def join_unskewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, how: str = "inner") -> DataFrame:
+    """Join `rows` with a written table of narrow rows, whose column `uses` tells how many rows have a key.
 
-    A large history is narrowed on the key column alone. Few keys are usually left, so the batch's
-    other columns need no shuffle. A history that dwarfs the batch is sifted while it is scanned.
+    Keys with over a ten-thousandth of all uses, of which there can't be ten thousand, are broadcast.
+    Only the rows of the other keys are shuffled, so no task gets a large share of them.
     """
-    batch_keys, known_keys = batch.select(key), history.select(key)
-    if fits_broadcast(known_keys):
-        return F.broadcast(known_keys)
-    if input_bytes(history) > _WORTH_SIFTING * input_bytes(batch):
-        known_keys = possibly_among(known_keys, batch_keys, key)
-    return broadcast_if_small(pin(known_keys.distinct().join(batch_keys.distinct().hint("merge"), key, "left_semi")))
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how).drop(uses)
+    is_hot = F.col(uses) > (table.agg(F.sum(uses)).first()[0] or 0) // _MOST_HOT_KEYS
+    hot = F.broadcast(table.where(is_hot))
+    others = rows.join(hot, keys, "left_anti").join(table.where(~is_hot), keys, how)
+    return rows.join(hot, keys).unionByName(others).drop(uses)
 
 
-def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """All rows whose `key` is in `others`, and a few more, without shuffling `rows`.
+def keys_to_skip(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """A table with at least those keys of `history` that `batch` repeats, ready for an anti join.
 
-    The keys of `others` are broadcast as a Bloom filter: a table of at most 2^21 words, however many
-    keys there are. Each key sets four bits of one word; 16 million keys let 3% of the rest through.
+    A large history is narrowed on the key column alone, without a shuffle if the batch's keys are few
+    enough to broadcast. Few keys are usually left, so the batch's other columns need no shuffle.
     """
-    hashed = f"xxhash64(`{key}`)"
-    word = f"shiftrightunsigned({hashed}, {64 - _FILTER_ADDRESS_BITS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * place}) & 63))" for place in range(4))
-    words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+    known_keys = history.select(key)
+    if fits_broadcast(known_keys):
+        return F.broadcast(known_keys)
+    batch_keys = pin_if_large(batch.select(key).distinct())
+    if fits_broadcast(batch_keys):
+        repeated = known_keys.join(F.broadcast(batch_keys), key, "left_semi").distinct()
+    else:
+        repeated = known_keys.distinct().join(batch_keys.hint("merge"), key, "left_semi")
+    return broadcast_if_small(pin(repeated))

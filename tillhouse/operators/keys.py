@@ -5,18 +5,19 @@ Both are aggregates, so each task reduces a hot key to one row before anything i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sizing import one_task_if_tiny
 
 
-def first_rows(rows: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
-    """The row that arrived first, for each value of `key`."""
+def first_rows(rows: DataFrame, key: Sequence[str], arrival: Sequence[str], **totals: Column) -> DataFrame:
+    """The row that arrived first for each value of `key`, with the aggregates `totals` over all of its rows."""
     others = [name for name in rows.columns if name not in (*key, *arrival)]
-    firsts = rows.groupBy(*key).agg(F.min(F.struct(*arrival, *others)).alias("_first"))
-    return firsts.select(*key, "_first.*")
+    aggregates = {"_first": F.min(F.struct(*arrival, *others)), **totals}
+    firsts = rows.groupBy(*key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return firsts.select(*key, "_first.*", *totals)
 
 
 def first_appearances(rows: DataFrame, columns: Sequence[str], arrival: Sequence[str]) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversions import FieldType
-from tillhouse.operators.joins import keys_to_skip
+from tillhouse.operators.joins import join_unskewed, keys_to_skip
 from tillhouse.operators.keys import first_rows
-from tillhouse.operators.sizing import spread
+from tillhouse.operators.sizing import broadcast_if_small, pin_if_large, spread
 from tillhouse.session import built_once
 
 # SQLSTATE codes of violated constraints.
@@ -74,23 +74,33 @@ def valid_rows(
 def screen_rows(
     raw: DataFrame, rules: RowRules, fields: Sequence[str], taken: DataFrame | None = None
 ) -> DataFrame:
-    """Like `valid_rows`, but with the incomplete rows too, so that one pass converts for both."""
+    """The first complete row of each key, with the number of its `copies`, and all incomplete rows.
+
+    One pass converts for both. The valid rows are those without an `sql_state`.
+    """
     own_group = F.when(~F.col("is_complete"), F.col(rules.row_id)).alias("_own_group")
     rows = convert_rows(raw, rules).select(rules.key, own_group, *rules.arrival, *fields, *FAULT_COLUMNS)
-    screened = first_rows(rows, [rules.key, "_own_group"], rules.arrival).drop("_own_group")
+    screened = first_rows(rows, [rules.key, "_own_group"], rules.arrival, copies=F.count("*")).drop("_own_group")
     if taken is None:
         return screened
     is_taken = F.expr(f"sql_state IS NULL AND `{rules.key}` = _taken")
-    return screened.join(_taken_keys(raw, rules, taken).toDF("_taken"), is_taken, "left_anti")
+    compared = screened.join(_taken_keys(raw, rules, taken).toDF("_taken"), is_taken, "left")
+    return compared.withColumn("sql_state", F.expr(f"nvl2(_taken, '{REPEATED_KEY}', sql_state)")).drop("_taken")
 
 
-def rejected_rows(raw: DataFrame, valid: DataFrame, incomplete: DataFrame, rules: RowRules) -> DataFrame:
+def rejected_rows(raw: DataFrame, valid: DataFrame, others: DataFrame, rules: RowRules) -> DataFrame:
     """All rows of `raw` but the valid ones, with FAULT_COLUMNS, given the two parts of `screen_rows`.
 
-    Rows in neither part repeat a key. They are found by row id, which unlike the key is never hot.
+    Repeats are looked for only among the keys that came more than once or were taken, which are usually few.
     """
-    screened_ids = valid.select(rules.row_id).union(incomplete.select(rules.row_id))
-    repeats = raw.select(*rules.arrival, rules.key).join(screened_ids.hint("merge"), rules.row_id, "left_anti")
+    is_taken = F.col("sql_state") == REPEATED_KEY
+    incomplete = others.where(~is_taken)
+    won = valid.where("copies > 1").select(rules.key, "copies", rules.row_id)
+    lost = others.where(is_taken).select(rules.key, "copies", F.lit(None)).distinct()
+    contested = pin_if_large(won.union(lost).toDF("_key", "_copies", "_winner"))
+    keyed = raw.select(*rules.arrival, rules.key, rules.converted(rules.key).alias("_key"))
+    losers = join_unskewed(keyed, contested, ["_key"], "_copies").where(f"`{rules.row_id}` IS DISTINCT FROM _winner")
+    repeats = losers.join(broadcast_if_small(incomplete.select(rules.row_id)), rules.row_id, "left_anti")
     key = F.col(rules.key)
     faults = repeats.select(*rules.arrival, key, F.lit(REPEATED_KEY), F.lit(rules.key), key)
     return incomplete.select(*rules.arrival, *FAULT_COLUMNS).union(faults)

@@ -1,4 +1,4 @@
-"""Whole loads: a full refresh from CSV files that can be resumed, and repeatable batches."""
+"""Loads: a full refresh from CSV files that can be resumed, repeatable batches, and single steps."""
 
 import logging
 from collections.abc import Callable
@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import calendar
 from tillhouse.plans.dimensions import unknown_member
 from tillhouse.plans.landing import land_files
-from tillhouse.plans.mart import MART, in_stored_order, update_mart
+from tillhouse.plans.mart import MART, update_mart
 from tillhouse.plans.normalised import update_normalised
 from tillhouse.plans.staging import update_staging, validate_batch
 from tillhouse.plans.star import DEFAULT_LOAD_DATE, update_star
 from tillhouse.schemas import DIMENSION_TABLES, LOOKUP_KINDS, NORMALISED_TABLES, SALE_TEXTS, STAR_TABLES
 from tillhouse.session import concurrently
-from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
+from tillhouse.sources.warehouse import FINISHED_STEPS, RunStopped, Warehouse, read_table, working_copy
 
 log = logging.getLogger(__name__)
 
-# The mark that lists the finished steps of a full refresh, for as long as some are unfinished.
-_FINISHED_STEPS = "finished refresh steps"
+# The steps of a load in order, each with the table it fills and the one that takes what it refuses.
+STEPS = {
+    "load_csv": ("raw_sales", "refused_files"),
+    "validate_sales": ("valid_sales", "errors"),
+    "load_nds": ("nds_sales", None),
+    "load_dwh": ("fact_sales", "quarantined_sales"),
+    "load_mart": (MART, None),
+}
 
-
-class RunStopped(RuntimeError):
-    """A full refresh has stopped before its end. It can be resumed."""
+Landing = Callable[[Warehouse], DataFrame]
 
 
 def initialise(warehouse: Warehouse) -> None:
@@ -43,7 +47,7 @@ def initialise(warehouse: Warehouse) -> None:
 
 def full_refresh(
     warehouse: Warehouse,
-    land: Callable[[Warehouse], DataFrame],
+    land: Landing,
     load_date: date,
     resume: bool = False,
     should_stop: Callable[[str], bool] = lambda step: False,
@@ -67,7 +71,8 @@ def full_refresh(
         "load_facts": lambda: update_star(warehouse, load_date),
         "load_mart": lambda: update_mart(warehouse),
     }
-    finished = warehouse.marks.get(_FINISHED_STEPS, []) if resume else []
+    warehouse.reload()
+    finished = warehouse.marks.get(FINISHED_STEPS, []) if resume else []
     for name, step in steps.items():
         if name in finished:
             continue
@@ -77,13 +82,12 @@ def full_refresh(
             if should_stop(name):
                 raise RunStopped(f"The refresh of {warehouse.root} was stopped during {name}.")
             finished = [*finished, name]
-            warehouse.marks[_FINISHED_STEPS] = finished if len(finished) < len(steps) else []
+            warehouse.marks[FINISHED_STEPS] = finished if len(finished) < len(steps) else []
 
 
 def catch_up(warehouse: Warehouse, load_date: date, raw: DataFrame | None = None) -> None:
     """Carry whatever waits in any layer, and then the rows `raw`, into the mart. Needs a transaction."""
-    if warehouse.marks.get(_FINISHED_STEPS):
-        raise RunStopped(f"Resume the interrupted refresh of {warehouse.root} before loading more.")
+    warehouse.require_complete()
     initialise(warehouse)
     update_staging(warehouse)
     if raw is not None:
@@ -99,12 +103,26 @@ def load_batch(warehouse: Warehouse, raw: DataFrame, load_date: date) -> None:
         catch_up(warehouse, load_date, raw)
 
 
-def compact(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many small loads have left in many small files."""
+def run_step(warehouse: Warehouse, step: str, load_date: date, land: Landing | None = None) -> None:
+    """Run one of STEPS in a commit of its own, as a scheduler would.
+
+    The first step calls `land`. The others take whatever waits for them, so repeating them adds nothing.
+    """
+
+    def load_star() -> None:
+        initialise(warehouse)
+        update_star(warehouse, load_date)
+
+    work = {
+        "load_csv": lambda: land(warehouse),
+        "validate_sales": lambda: update_staging(warehouse),
+        "load_nds": lambda: update_normalised(warehouse),
+        "load_dwh": load_star,
+        "load_mart": lambda: update_mart(warehouse),
+    }
     with warehouse.transaction():
-        rows = warehouse.read(table)
-        evenly = in_stored_order(rows.repartitionByRange("date", "id")) if table == MART else rows.hint("rebalance")
-        warehouse.rewrite(table, evenly)
+        warehouse.require_complete()
+        work[step]()
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -138,9 +156,32 @@ def etl_restart_after_stop(spark: SparkSession, folder: str, load_date: date = D
 def etl_incremental_load(spark: SparkSession, folder: str, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
     """Load the folder's raw_sales twice into a copy of its warehouse; return the sales that added."""
     warehouse = working_copy(spark, folder, [*NORMALISED_TABLES, *STAR_TABLES])
-    last_stored_id = F.coalesce(warehouse.read("fact_sales").agg(F.max("id")).scalar(), F.lit(0))
+    last_stored_id = warehouse.last_id("fact_sales")
     for _ in range(2):
         load_batch(warehouse, read_table(spark, folder, "raw_sales"), load_date)
     figures = ("unit_price", "quantity", "total", "gross_income", "rating")
     added = warehouse.read(MART).where(F.col("id") > last_stored_id)
     return added.select("id", "invoice_id", "date", "datetime", *SALE_TEXTS, *figures)
+
+
+def etl_single_steps(
+    spark: SparkSession, folder: str, second_from: date = date(2022, 1, 1), load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
+    """Load the folder's sales_files as two deliveries, step by step, and return the log of the ten steps.
+
+    It tells how many rows a step has `written` and `refused`, and how many its table then `stored`.
+    """
+    root, files = working_copy(spark).root, read_table(spark, folder, "sales_files")
+    is_early, entries = F.col("load_date") < second_from, []
+    for delivery, delivered in enumerate([files.where(is_early), files.where(~is_early)], 1):
+        for step, (table, refusals) in STEPS.items():
+            before, after = Warehouse(spark, root), Warehouse(spark, root)
+            run_step(after, step, load_date, partial(land_files, files=delivered))
+            # What each row of a table adds to written, refused and stored.
+            weights = [(spark.range(1), "0, 0, 0"), (after.read(table), "1, 0, 1"), (before.read(table), "-1, 0, 0")]
+            if refusals:
+                weights += [(after.read(refusals), "0, 1, 0"), (before.read(refusals), "0, -1, 0")]
+            entries += [rows.selectExpr(str(delivery), f"'{step}'", *each.split(",")) for rows, each in weights]
+    counts = ("written", "refused", "stored")
+    log_rows = reduce(DataFrame.union, entries).toDF("delivery", "step", *counts)
+    return log_rows.groupBy("delivery", "step").agg(*(F.sum(name).alias(name) for name in counts))

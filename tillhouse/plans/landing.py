@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import csv_text
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.sizing import broadcast_if_small, input_bytes, spread
-from tillhouse.schemas import SALE_FIELDS
+from tillhouse.operators.sizing import broadcast_if_small, spread
+from tillhouse.schemas import SALE_FIELDS, TABLES
 from tillhouse.session import built_once
 from tillhouse.sources.csv_files import read_records
 from tillhouse.sources.scratch import pin
@@ -23,17 +23,15 @@ from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
 # A text value holds at most 2 GB and a record at least 17 bytes, so no file can exceed its range.
 _ROW_IDS_PER_FILE = 1 << 27
 
-# About what such a text takes when compressed. In a batch of less than that per core, one file may
-# outweigh all the others, so the records are dealt out evenly. Larger batches need no shuffle.
-_LARGEST_STORED_FILE = 1 << 29
+# A file of more bytes could hold up its task, so its records are dealt out. Those of others are not shuffled.
+OVERSIZED_FILE = 16 << 20
 
 _FILE_ORDER = ("load_date", "file_id")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's `status`, where it breaks, its `records`, and how many of them load."""
-    records, verdict, details = _inspection()
-    return spread(files, "file_id").withColumn("records", records).withColumns(verdict).withColumns(details)
+    return _inspected(spread(files, "file_id"))
 
 
 def land_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -41,27 +39,15 @@ def land_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     Row ids rise with load_date, file_id and the position in the file. Returns the new raw rows.
     """
-    stored = warehouse.read("raw_sales").selectExpr(f"row_id div {_ROW_IDS_PER_FILE} AS file_no")
-    numbers = number_rows(pin(files.select(*_FILE_ORDER)), _FILE_ORDER, "file_no", stored=stored)
-    inspected = look_up(inspect_files(files), numbers, {"file_id": "file_id"}, {"file_no": "file_no"})
-    # A file without records stays as one row, which carries its verdict.
-    records = inspected.selectExpr(
-        "file_id",
-        "load_date",
-        "file_no",
-        "status",
-        "bad_record_no",
-        "bad_field_count",
-        "posexplode_outer(slice(records, 2, int(loaded_records))) AS (position, record)",
-    ).withColumns(
-        {"record_no": F.expr("position + 1L"), "row_id": F.expr(f"file_no * {_ROW_IDS_PER_FILE} + position + 1")}
-    )
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    if input_bytes(files) < cores * _LARGEST_STORED_FILE:
-        records = records.repartition(cores, "file_id", "position")
+    last_file_no = warehouse.last_id("raw_sales") // _ROW_IDS_PER_FILE
+    numbers = number_rows(pin(files.select(*_FILE_ORDER)), _FILE_ORDER, "file_no")
+    numbers = numbers.withColumn("file_no", F.col("file_no") + last_file_no)
+    is_oversized = F.coalesce(F.octet_length("content") > OVERSIZED_FILE, F.lit(False))
+    dealt_out = _numbered_records(files.where(is_oversized), numbers).repartition("file_id", "record_no")
+    records = _numbered_records(spread(files.where(~is_oversized), "file_id"), numbers).union(dealt_out)
     landed, verdicts = warehouse.append_where("raw_sales", _with_sale_fields(records), F.isnotnull("record_no"))
     warehouse.append("refused_files", verdicts.where("status != 'empty'"))
-    return landed
+    return landed.select(*TABLES["raw_sales"])
 
 
 def land_folder(warehouse: Warehouse, path: str | list[str], load_date: date) -> DataFrame:
@@ -70,8 +56,8 @@ def land_folder(warehouse: Warehouse, path: str | list[str], load_date: date) ->
     The files are taken in the order of their paths. delivered_files tells which id each one got.
     """
     found, records = read_records(warehouse.spark, path)
-    numbered = number_rows(found, ["path"], "file_id", stored=warehouse.read("delivered_files"))
-    files = pin(numbered.withColumn("load_date", F.lit(load_date)))
+    delivery = {"file_id": F.col("file_id") + warehouse.last_id("delivered_files"), "load_date": F.lit(load_date)}
+    files = pin(number_rows(found, ["path"], "file_id").withColumns(delivery))
     warehouse.append("delivered_files", files)
 
     record = F.col("record")
@@ -88,8 +74,8 @@ def land_folder(warehouse: Warehouse, path: str | list[str], load_date: date) ->
     warehouse.append("refused_files", verdicts.where("status IS NOT NULL"))
 
     sound = records.where("record_no > 0").join(broadcast_if_small(verdicts.where("status IS NULL")), "path")
-    last_row_id = F.coalesce(warehouse.read("raw_sales").agg(F.max("row_id")).scalar(), F.lit(0))
-    return warehouse.append("raw_sales", _with_sale_fields(sound.withColumn("row_id", last_row_id + F.col("serial"))))
+    row_id = F.col("serial") + warehouse.last_id("raw_sales")
+    return warehouse.append("raw_sales", _with_sale_fields(sound.withColumn("row_id", row_id)))
 
 
 def landed_records(warehouse: Warehouse) -> DataFrame:
@@ -105,6 +91,25 @@ def load_csv(spark: SparkSession, folder: str) -> DataFrame:
     return landed_records(warehouse)
 
 
+def _inspected(files: DataFrame) -> DataFrame:
+    records, verdict, details = _inspection()
+    return files.withColumn("records", records).withColumns(verdict).withColumns(details)
+
+
+def _numbered_records(files: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each record that loads, with its ids. A file without any stays as one row, which carries its verdict."""
+    records = look_up(_inspected(files), numbers, {"file_id": "file_id"}, {"file_no": "file_no"}).selectExpr(
+        "file_id",
+        "load_date",
+        "file_no",
+        "status",
+        "bad_record_no",
+        "bad_field_count",
+        "posexplode_outer(slice(records, 2, int(loaded_records))) AS (position, record)",
+    )
+    return records.selectExpr("*", "position + 1L AS record_no", f"file_no * {_ROW_IDS_PER_FILE} + record_no AS row_id")
+
+
 def _with_sale_fields(records: DataFrame) -> DataFrame:
     """Replace the column `record` by its 17 text fields."""
     fields = (f"fields[{index}] AS `{name}`" for index, name in enumerate(SALE_FIELDS))

@@ -24,6 +24,12 @@ from tillhouse.sources.warehouse import Warehouse, open_tables, working_copy
 MART = "fact_sales_mart"
 MART_COLUMNS = TABLES[MART]
 
+_PULLED = "mart was pulled"
+
+
+class MartWasPulled(RuntimeError):
+    """The mart holds the sales of an external database, which the warehouse's own facts must not displace."""
+
 
 def as_stored(name: str, amount: Column) -> Column:
     """A double rounded to the type of the mart column `name`."""
@@ -43,7 +49,7 @@ def widen(facts: DataFrame, tables: Tables) -> DataFrame:
 
 
 def flatten(facts: DataFrame, tables: Tables) -> DataFrame:
-    """Like `widen`, with the amounts rounded as in the mart. `facts` may be a stream."""
+    """Like `widen`, with the amounts rounded as in the mart."""
     return widen(facts, tables).withColumns(_rounded_columns())
 
 
@@ -75,6 +81,8 @@ def update_mart(warehouse: Warehouse) -> DataFrame:
     waiting = warehouse.unread("fact_sales", MART)
     if waiting is None:
         return warehouse.read(MART).where("false")
+    if warehouse.marks.get(_PULLED):
+        raise MartWasPulled(f"The mart of {warehouse.root} was pulled. Refresh the warehouse, or load another.")
     # The facts are shuffled while they are still narrow. With id in the range key, even a single
     # busy day is spread over many tasks, and a date filter can still skip whole files.
     rows = flatten(waiting.rows.repartitionByRange("date", "id"), warehouse)
@@ -87,12 +95,14 @@ def pull_mart(warehouse: Warehouse, database: Database, view: str = "dwh.fact_sa
     """Replace the mart by the rows of a wide view in an external database, matching columns by name.
 
     The time of sale is taken from the view's `epoch`, which no connection's time zone can shift.
+    From then on, until a full refresh, loads of the warehouse's own facts are refused.
     """
     types = {name: "double" if name in _rounded_columns() else kind for name, kind in MART_COLUMNS.items()}
     columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items() if name != "datetime")
     # Pinned, because sampling for the date ranges would otherwise query the database a second time.
     wide = pin(database.read(warehouse.spark, view, "id").selectExpr(*columns)).repartitionByRange("date", "id")
     rows = wide.withColumns({"datetime": from_epoch_seconds(F.col("epoch")), **_rounded_columns()})
+    warehouse.marks[_PULLED] = True
     return warehouse.replace(MART, in_stored_order(rows))
 
 

@@ -9,7 +9,7 @@ from tillhouse.functions.conversions import DATE, DOUBLE, INTEGER, TIME, text_ty
 from tillhouse.functions.times import at_time, format_time
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.validation import RowRules, explain_faults, rejected_rows, screen_rows, valid_rows
-from tillhouse.schemas import RAW_ARRIVAL, SALE_FIELDS
+from tillhouse.schemas import RAW_ARRIVAL, SALE_FIELDS, TABLES
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
 
@@ -57,9 +57,9 @@ def validate_batch(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     An invoice that the warehouse has already is an error, so a repeated batch adds only errors.
     """
     screened = screen_rows(raw, SALE_RULES, SALE_VALUES, _known_invoices(warehouse))
-    valid, incomplete = warehouse.append_where("valid_sales", screened, F.isnull("sql_state"))
-    _append_errors(warehouse, rejected_rows(raw, valid, incomplete, SALE_RULES))
-    return valid
+    valid, others = warehouse.append_where("valid_sales", screened, F.isnull("sql_state"))
+    _append_errors(warehouse, rejected_rows(raw, valid, others, SALE_RULES))
+    return valid.select(*TABLES["valid_sales"])
 
 
 def update_staging(warehouse: Warehouse) -> None:
@@ -81,9 +81,9 @@ def validation_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the error table for the folder's raw_sales, without keeping the valid rows."""
     warehouse, raw = working_copy(spark), read_table(spark, folder, "raw_sales")
     with warehouse.transaction():
-        screened = pin(screen_rows(raw, SALE_RULES, fields=()).drop(SALE_RULES.key))
-        valid, incomplete = screened.where("sql_state IS NULL"), screened.where("sql_state IS NOT NULL")
-        errors = _append_errors(warehouse, rejected_rows(raw, valid, incomplete, SALE_RULES))
+        screened = pin(screen_rows(raw, SALE_RULES, fields=()))
+        valid, others = screened.where("sql_state IS NULL"), screened.where("sql_state IS NOT NULL")
+        errors = _append_errors(warehouse, rejected_rows(raw, valid, others, SALE_RULES))
     return errors.drop("load_date")
 
 
@@ -95,5 +95,5 @@ def _known_invoices(warehouse: Warehouse) -> DataFrame:
 
 
 def _append_errors(warehouse: Warehouse, rejected: DataFrame) -> DataFrame:
-    numbered = number_rows(pin(rejected), RAW_ARRIVAL, stored=warehouse.read("errors"))
+    numbered = number_rows(pin(rejected), RAW_ARRIVAL).withColumn("id", F.col("id") + warehouse.last_id("errors"))
     return warehouse.append("errors", explain_faults(numbered, SALE_RULES).withColumnRenamed("raw_key", "invoice_id"))

@@ -25,13 +25,17 @@ from tillhouse.schemas import (
 )
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import pin
-from tillhouse.sources.tables import Tables
+from tillhouse.sources.tables import Tables, no_rows
 from tillhouse.sources.warehouse import Warehouse, open_tables, working_copy
 
 # The day on which the jobs over a folder date new versions, unless they are given another. It is
 # never today's date, so that a job repeats exactly.
 DEFAULT_LOAD_DATE = date(2023, 7, 1)
 
+# Validation has compared a new sale with nds_sales, and so with all facts that were loaded from there.
+# Only the other facts, such as adopted ones, can hold its invoice. They stay unread for this consumer.
+_INVOICE_PROBE = "invoice probe"
+
 
 def with_dimensions(facts: DataFrame, tables: Tables) -> DataFrame:
     """The facts whose five keys resolve, with their versions' texts and `nds_<dimension>_id`."""
@@ -51,6 +55,8 @@ def update_star(warehouse: Warehouse, load_date: date) -> DataFrame:
     if unread is None:
         return warehouse.read("fact_sales").where("false")
     warehouse.mark_read("nds_sales", "fact_sales")
+    if unread.is_whole_table:
+        warehouse.start_over("fact_sales", _INVOICE_PROBE)
     return _load_facts(warehouse, unread.rows, load_date, replace_quarantine=unread.is_whole_table)
 
 
@@ -87,19 +93,21 @@ def _loaded_copy(spark: SparkSession, folder: str, load_date: date) -> tuple[War
 
 
 def _load_facts(warehouse: Warehouse, sales: DataFrame, load_date: date, replace_quarantine: bool) -> DataFrame:
-    stored_facts = warehouse.read("fact_sales")
+    foreign = warehouse.unread("fact_sales", _INVOICE_PROBE)
+    probed = foreign.rows if foreign else no_rows(warehouse.spark, "invoice_id string")
     loaded, keys = concurrently(
-        warehouse.spark, lambda: keys_to_skip(sales, stored_facts, "invoice_id"), lambda: _version_keys(warehouse)
+        warehouse.spark, lambda: keys_to_skip(sales, probed, "invoice_id"), lambda: _version_keys(warehouse)
     )
-    keyed = _as_facts(sales.join(loaded, "invoice_id", "left_anti"), keys, stored_facts)
+    keyed = _as_facts(sales.join(loaded, "invoice_id", "left_anti"), keys, warehouse.last_id("fact_sales"))
     facts, refused = warehouse.append_where("fact_sales", keyed, F.isnull("reason"))
+    warehouse.mark_read("fact_sales", _INVOICE_PROBE, but=foreign.parts if foreign else ())
     quarantine = warehouse.replace if replace_quarantine else warehouse.append
     concurrently(
         warehouse.spark,
         lambda: write_versions(warehouse, _used_versions(keys.where("is_new"), facts, load_date)),
         lambda: quarantine("quarantined_sales", refused.select("refused_sale.*", "reason")),
     )
-    return facts
+    return facts.drop("reason", "refused_sale")
 
 
 def _current_members(tables: Tables) -> DataFrame:
@@ -120,7 +128,7 @@ def _version_keys(tables: Tables) -> DataFrame:
     return pin(get_or_create(members, stored, columns, STACKED.natural_key, STACKED.within))
 
 
-def _as_facts(sales: DataFrame, keys: DataFrame, stored_facts: DataFrame) -> DataFrame:
+def _as_facts(sales: DataFrame, keys: DataFrame, last_id: int) -> DataFrame:
     """Each sale as a fact; one that can't load also has a `reason` and itself as `refused_sale`."""
     keyed = sales
     for name, natural_id in NATURAL_IDS.items():
@@ -129,7 +137,6 @@ def _as_facts(sales: DataFrame, keys: DataFrame, stored_facts: DataFrame) -> Dat
     unresolved = " ".join(f"WHEN {name}_key IS NULL THEN 'unresolved_{name}'" for name in DIMENSIONS)
     reason = F.coalesce(F.expr(f"CASE {unresolved} END"), F.when(~in_calendar(F.col("datetime")), "outside_calendar"))
     # Fact ids only have to be unique and rising from load to load. Gaps spare them a global sort.
-    last_id = F.coalesce(stored_facts.agg(F.max("id")).scalar(), F.lit(0))
     return keyed.withColumn("reason", reason).select(
         (last_id + 1 + F.monotonically_increasing_id()).alias("id"),
         date_key(F.col("datetime")).alias("date"),

@@ -54,7 +54,7 @@ def chart(sales: DataFrame, name: str) -> DataFrame:
 
 
 def weekly_income(sales: DataFrame) -> DataFrame:
-    """Purchases and gross income by week and product line; `sales` may be a stream."""
+    """Purchases and gross income by week and product line."""
     return sales.groupBy("first_day_of_week", "product_line").agg(measure("purchases"), measure("gross_income"))
 
 

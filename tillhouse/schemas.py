@@ -138,6 +138,7 @@ TABLES: dict[str, dict[str, str]] = {
     "nds_lookup": {"id": "bigint", "kind": "string", "value": "string"},
     "nds_branch": {"id": "bigint", "branch": "string", "city_id": "bigint"},
     "nds_sales": _NORMALISED_SALE,
+    "merged_references": {"kind": "string", "id": "bigint", "merged_into": "bigint"},
     # Star
     "dim_calendar": {"id": "int", "date": "date", "epoch": "bigint", **CALENDAR_ATTRIBUTES},
     **{
@@ -192,13 +193,23 @@ TABLES: dict[str, dict[str, str]] = {
         "purchases": "bigint",
         "gross_income": "decimal(28,4)",
     },
+    "counted_sales": {
+        "invoice_id": "string",
+        "load_date": "date",
+        "city": "string",
+        "hour_start": "timestamp_ntz",
+        "quantity": "int",
+    },
     **dict.fromkeys(
         ("open_hours", "closed_hours"),
         {"city": "string", "hour_start": "timestamp_ntz", "purchases": "bigint", "quantity": "bigint"},
     ),
 }
 TABLES["fact_edits"] = TABLES["fact_sales"]
-TABLES["counted_sales"] = TABLES["late_sales"] = TABLES["valid_sales"]
+TABLES["late_sales"] = TABLES["valid_sales"]
+
+# The generated ids that rise from load to load.
+SERIAL_COLUMNS = {"raw_sales": "row_id", "delivered_files": "file_id", "errors": "id", "fact_sales": "id"}
 
 # Tables that are stored as one folder per value of a column.
 PARTITIONED_BY = {"nds_lookup": "kind", "fact_sales_mart": "year_actual"}

@@ -1,8 +1,15 @@
 """Small-file access through Hadoop, so that every file system Spark can read works alike."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """`path` as a pattern that matches only itself; Spark takes several signs in a path for wildcards."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds `root`."""
 
@@ -20,6 +27,15 @@ class FileSystem:
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
 
+    def parquet_files(self, path: str) -> tuple[int, int]:
+        """The number and the bytes of the Parquet files that `path` is, holds, or holds in partition folders."""
+        patterns = (self._path(f"{escape_glob(path)}/{folders}*.parquet") for folders in ("", "*=*/"))
+        count = sum(len(self._fs.globStatus(pattern) or []) for pattern in patterns)
+        return count + self._fs.isFile(self._path(path)), self._fs.getContentSummary(self._path(path)).getLength()
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

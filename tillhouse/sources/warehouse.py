@@ -11,7 +11,8 @@ Parts are named relative to the root, so a warehouse can be moved or copied.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import reduce
@@ -21,11 +22,18 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import PARTITIONED_BY, TABLES, ddl
+from tillhouse.schemas import PARTITIONED_BY, SERIAL_COLUMNS, TABLES, ddl
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.scratch import mark_temporary, new_folder, temporary_tables
 from tillhouse.sources.tables import TableFolder, Tables, no_rows
 
+# The mark that lists the finished steps of a full refresh, for as long as some are unfinished.
+FINISHED_STEPS = "finished refresh steps"
+
+
+class RunStopped(RuntimeError):
+    """A full refresh has stopped before its end, or is still running. It can be resumed."""
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another job committed to the warehouse during this one's transaction."""
@@ -36,6 +44,7 @@ class Unread(NamedTuple):
 
     rows: DataFrame
     is_whole_table: bool
+    parts: list[str]
 
 
 class Warehouse:
@@ -52,21 +61,36 @@ class Warehouse:
         self.commits = 0
         self._parts: dict[str, list[str]] = {}
         self.marks: dict[str, Any] = {}
-        self._read_latest_commit()
+        self.reload()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Start from the latest commit, and commit all that the block does, or nothing if it fails."""
-        self._read_latest_commit()
-        before = deepcopy((self._parts, self.marks))
+        self.reload()
+        before = deepcopy((self.commits, self._parts, self.marks))
         with temporary_tables(self.spark):
             try:
                 yield
                 self._commit()
             except BaseException:
-                self._parts, self.marks = before
+                self.commits, self._parts, self.marks = before
                 raise
 
+    def reload(self) -> None:
+        """Move to the latest commit. Commits are numbered without gaps, so it is found by leaps, not by a listing."""
+        latest, leap = self.commits, 1
+        while leap:
+            is_there = self._files.exists(self._commit_path(latest + leap))
+            latest, leap = (latest + leap, leap * 2) if is_there else (latest, leap // 2)
+        if latest > self.commits:
+            state = json.loads(self._files.read_text(self._commit_path(latest)))
+            self.commits, self._parts, self.marks = latest, state["parts"], state["marks"]
+
+    def require_complete(self) -> None:
+        """Raise RunStopped during a full refresh, when the tables would pass for a warehouse without sales."""
+        if self.marks.get(FINISHED_STEPS):
+            raise RunStopped(f"The refresh of {self.root} has not finished. Wait for it, or resume it.")
+
     def has(self, table: str) -> bool:
         return table in self._parts
 
@@ -80,35 +104,66 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
         part = self._write_part(table, rows)
-        self._parts[table] = [*self._parts_of(table), part]
+        self._add_part(table, part)
         return self._read_parts(table, [part])
 
     def append_where(self, table: str, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
         """Add the rows that meet `condition`, and return them and the others, computing both once.
 
-        The others keep all columns of `rows`, and can be read until the transaction ends.
+        Both keep all columns of `rows`. The others can be read until the transaction ends.
         """
-        part = _new_part(table)
+        part, schema = _new_part(table), ddl(dict(rows.dtypes))
         sorted_out = rows.withColumn("kept", F.coalesce(condition, F.lit(False)))
         sorted_out.write.partitionBy("kept").parquet(self._locate(part))
         # A side without rows gets no folder.
-        kept = [f"{part}/kept=true"] if self._files.exists(self._locate(f"{part}/kept=true")) else []
-        self._parts[table] = [*self._parts_of(table), *kept]
-        others, schema = self._locate(f"{part}/kept=false"), ddl(dict(rows.dtypes))
-        if not self._files.exists(others):
-            return self._read_parts(table, kept), no_rows(self.spark, schema)
-        return self._read_parts(table, kept), self.spark.read.schema(schema).parquet(mark_temporary(others))
+        kept = others = no_rows(self.spark, schema)
+        self._parts.setdefault(table, [])
+        if self._files.exists(path := self._locate(f"{part}/kept=true")):
+            self._add_part(table, f"{part}/kept=true")
+            kept = self.spark.read.schema(schema).parquet(path)
+        if self._files.exists(path := self._locate(f"{part}/kept=false")):
+            others = self.spark.read.schema(schema).parquet(mark_temporary(path))
+        return kept, others
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from the table itself, its whole content."""
         self._parts[table] = [self._write_part(table, rows)]
         return self.read(table)
 
-    def rewrite(self, table: str, same_rows: DataFrame) -> None:
-        """Store a table's rows in new files. Consumers that had read them all don't start over."""
-        last_part = self._parts_of(table)[-1:]
-        self.replace(table, same_rows)
-        self.marks.update({mark: self._parts[table][0] for mark, part in self.marks.items() if [part] == last_part})
+    def rewrite(
+        self, table: str, paths: Collection[str], change: Callable[[DataFrame], DataFrame], same_rows: bool
+    ) -> None:
+        """Replace some of the table's `paths` by what `change` makes of their rows. The others stay untouched.
+
+        Consumers keep their place. With `same_rows`, one that is behind takes its rows from the old files.
+        """
+        chosen = [part for part in self._parts_of(table) if self._locate(part) in paths]
+        if chosen:
+            new = self._write_part(table, change(self._read_parts(table, chosen)))
+            with self._keeping_places(table, () if same_rows else chosen):
+                self._parts[table] = [*(part for part in self._parts[table] if part not in chosen), new]
+
+    def split_by_partition(self, table: str) -> None:
+        """List each partition folder as a path of its own, so that it can be rewritten alone. No file changes."""
+
+        def folders(part: str) -> list[str]:
+            found = [] if _is_adopted(part) else self._files.glob(f"{self._locate(part)}/{PARTITIONED_BY[table]}=*")
+            return [f"{part}/{path.rpartition('/')[2]}" for path in found] or [part]
+
+        with self._keeping_places(table):
+            self._parts[table] = [folder for part in self._parts_of(table) for folder in folders(part)]
+
+    def last_id(self, table: str) -> int:
+        """The largest id that a table of SERIAL_COLUMNS has ever held, or 0.
+
+        It is noted whenever rows are appended, so only adopted or replaced tables are ever searched for it.
+        """
+        mark = f"last id of {table}"
+        if new := self.unread(table, "last id"):
+            largest = new.rows.agg(F.max(SERIAL_COLUMNS[table])).first()[0]
+            self.marks[mark] = max(self.marks.get(mark, 0), largest or 0)
+            self.mark_read(table, "last id")
+        return self.marks.get(mark, 0)
 
     def adopt(self, source: Tables, tables: Iterable[str]) -> None:
         """Start tables from existing files, which are neither copied nor ever changed."""
@@ -124,19 +179,52 @@ class Warehouse:
         This lets a load cost as much as its batch rather than the table's history. After the table
         was replaced, the consumer starts over.
         """
-        parts, last_read = self._parts_of(table), self.marks.get(f"{consumer} read {table}")
-        start = parts.index(last_read) + 1 if last_read in parts else 0
-        return Unread(self._read_parts(table, parts[start:]), start == 0) if parts[start:] else None
+        waiting = self._unread_parts(table, consumer)
+        parts = self._parts_of(table) if waiting is None else waiting
+        return Unread(self._read_parts(table, parts), waiting is None, parts) if parts else None
 
-    def mark_read(self, table: str, consumer: str) -> None:
+    def mark_read(self, table: str, consumer: str, but: Sequence[str] = ()) -> None:
+        """Note that the consumer has had the whole table, `but` for some of the parts that `unread` gave it."""
         if parts := self._parts_of(table):
             self.marks[f"{consumer} read {table}"] = parts[-1]
+            self.marks[f"{consumer} owes {table}"] = list(but)
+
+    def start_over(self, table: str, consumer: str) -> None:
+        """Have `unread` give the consumer the whole table again."""
+        for relation in ("read", "owes"):
+            self.marks.pop(f"{consumer} {relation} {table}", None)
 
     def unused_parts(self) -> list[str]:
         """Parts that were replaced or never committed, for an operator to clear when no job runs."""
-        used = {path.removesuffix("/kept=true") for table in self._parts for path in self.paths(table)}
+        lists = [*self._parts.values(), *(parts for mark, parts in self.marks.items() if " owes " in mark)]
+        used = {self._locate(re.sub(r"(/part=\w+)/.*", r"\1", part)) for parts in lists for part in parts}
         return sorted(set(self._files.glob(f"{self.root}/*/part=*")) - used)
 
+    def _add_part(self, table: str, part: str) -> None:
+        self._parts[table] = [*self._parts_of(table), part]
+        if table in SERIAL_COLUMNS:
+            self.last_id(table)
+
+    def _unread_parts(self, table: str, consumer: str) -> list[str] | None:
+        """The parts that a consumer has yet to read, or None if it has to start over."""
+        parts, last_read = self._parts_of(table), self.marks.get(f"{consumer} read {table}")
+        if last_read not in parts:
+            return None
+        return [*self.marks.get(f"{consumer} owes {table}", []), *parts[parts.index(last_read) + 1 :]]
+
+    @contextmanager
+    def _keeping_places(self, table: str, changed: Collection[str] = ()) -> Iterator[None]:
+        """Let consumers go on after the block rearranges parts, unless they had yet to read a `changed` one."""
+        consumers = [mark.removesuffix(f" read {table}") for mark in self.marks if mark.endswith(f" read {table}")]
+        waiting = {consumer: self._unread_parts(table, consumer) for consumer in consumers}
+        unchanged = set(self._parts_of(table)) - set(changed)
+        yield
+        for consumer, parts in waiting.items():
+            if parts is None or (changed and not unchanged.issuperset(parts)):
+                self.start_over(table, consumer)
+            else:
+                self.mark_read(table, consumer, but=parts)
+
     def _parts_of(self, table: str) -> list[str]:
         return self._parts.get(table, [])
 
@@ -165,16 +253,6 @@ class Warehouse:
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"
 
-    def _read_latest_commit(self) -> None:
-        """Commits are numbered without gaps, so the latest is found by leaps instead of a listing."""
-        latest, leap = self.commits, 1
-        while leap:
-            is_there = self._files.exists(self._commit_path(latest + leap))
-            latest, leap = (latest + leap, leap * 2) if is_there else (latest, leap // 2)
-        if latest > self.commits:
-            state = json.loads(self._files.read_text(self._commit_path(latest)))
-            self.commits, self._parts, self.marks = latest, state["parts"], state["marks"]
-
     def _commit(self) -> None:
         draft = f"{self.root}/_commits/draft-{uuid4().hex}"
         self._files.write_text(draft, json.dumps({"parts": self._parts, "marks": self.marks}, indent=1))
@@ -186,6 +264,7 @@ class Warehouse:
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in `folder`, which is either a warehouse or a plain TableFolder."""
     warehouse = Warehouse(spark, folder)
+    warehouse.require_complete()
     return warehouse if warehouse.commits else TableFolder(spark, folder)
 
 

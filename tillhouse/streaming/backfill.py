@@ -1,42 +1,60 @@
 """Feeding stored history through a streaming job, so that its tables start out complete."""
 
-from collections.abc import Callable
-from itertools import pairwise
-from math import inf
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.sizing import input_bytes
+from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.scratch import mark_temporary, new_folder, temporary_tables
-from tillhouse.sources.warehouse import Warehouse, read_table
-from tillhouse.streaming.runner import read_inbox
+from tillhouse.sources.tables import Tables
+from tillhouse.sources.warehouse import Warehouse, open_tables
+from tillhouse.streaming.runner import batch_bytes, read_inbox
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
-# A number that never falls in the order in which a table's rows arrived.
-_ARRIVAL = {
-    "sales_files": "unix_date(load_date)",
-    "raw_sales": "unix_date(load_date)",
-    "dim_feed": "unix_date(load_date)",
-    "fact_sales": "id",
-}
+_FILE_BYTES = 32 << 20
 
 
-def backfill(job: StreamingJob, warehouse: Warehouse, folder: str, table: str, instalments: int = 2) -> None:
-    """Deliver all rows of the folder's `table` to `job`, in order and in about equal instalments.
+def backfill(job: StreamingJob, warehouse: Warehouse, folder: str, table: str, order: Sequence[str] = ()) -> None:
+    """Deliver all rows of the folder's `table` to `job`, in batches of about `batch_bytes` at most.
 
-    The stream stops after each instalment and resumes from its checkpoint for the next. That
-    checkpoint is its own, so the live stream can start afresh on another inbox afterwards.
+    Without an `order`, the stream reads the table's own files and nothing is copied. The backfill has
+    checkpoints of its own and removes them at its end, so the live stream can start afresh afterwards.
     """
-    spark = warehouse.spark
-    history = read_table(spark, folder, table).withColumn("_arrival", F.expr(f"double({_ARRIVAL[table]})"))
-    cuts = history.approxQuantile("_arrival", [part / instalments for part in range(1, instalments)], 0.01)
-    checkpoint = new_folder(spark, "backfill")
-    with temporary_tables(spark):
-        inbox = mark_temporary(new_folder(spark, "inbox"))
-        for after, until in pairwise([-inf, *cuts, inf]):
-            instalment = history.where((F.col("_arrival") > after) & (F.col("_arrival") <= until))
-            instalment.drop("_arrival").write.mode("append").parquet(inbox)
-            writer = job(read_inbox(spark, inbox, table), warehouse)
-            writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    tables = open_tables(warehouse.spark, folder)
+    with temporary_tables(warehouse.spark):
+        for stream, checkpoint in _in_order(tables, table, order) if order else _in_place(tables, table):
+            job(stream, warehouse).trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+
+
+def _in_place(tables: Tables, table: str) -> Iterator[tuple[DataFrame, str]]:
+    for path in tables.paths(table):
+        parent, _, name = escape_glob(path).rpartition("/")
+        # A stream takes no single file as its source, but it takes a pattern that matches one.
+        stream = read_inbox(tables.spark, f"{parent}/{{{name}}}", table)
+        yield stream, mark_temporary(new_folder(tables.spark, "backfill"))
+
+
+def _in_order(tables: Tables, table: str, order: Sequence[str]) -> Iterator[tuple[DataFrame, str]]:
+    """Sort the table into two or more instalments in one pass, and hand them to an inbox one at a time.
+
+    Each instalment is one batch. The stream stops after it, and resumes from its checkpoint for the next.
+    """
+    spark, history = tables.spark, tables.read(table)
+    instalments = max(input_bytes(history) // batch_bytes(spark) + 1, 2)
+    files_each = input_bytes(history) // instalments // _FILE_BYTES + 1
+    instalment = F.floor(F.spark_partition_id() / files_each)
+    own = mark_temporary(new_folder(spark, "backfill"))
+    in_ranges = history.repartitionByRange(instalments * files_each, *order).withColumn("instalment", instalment)
+    in_ranges.write.partitionBy("instalment").parquet(f"{own}/waiting")
+
+    files = FileSystem(spark, own)
+    files.make_folder(f"{own}/inbox")
+    for number in range(instalments):
+        if files.exists(waiting := f"{own}/waiting/instalment={number}"):
+            if not files.rename(waiting, f"{own}/inbox/{number}"):
+                raise OSError(f"Could not deliver {waiting}.")
+            yield read_inbox(spark, f"{escape_glob(own)}/inbox/*", table, is_bounded=False), f"{own}/checkpoint"

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.money import amounts
 from tillhouse.functions.times import start_of_hour
-from tillhouse.plans.mart import flatten
+from tillhouse.operators.joins import look_up
+from tillhouse.plans.mart import as_stored, calendar_of
 from tillhouse.plans.staging import moment_of_sale, valid_sales
-from tillhouse.reports.dashboard import weekly_income
-from tillhouse.schemas import DIMENSION_TABLES
+from tillhouse.plans.star import with_dimensions
+from tillhouse.reports.dashboard import measure
+from tillhouse.schemas import DIMENSION_TABLES, DIMENSIONS, RAW_ARRIVAL, TABLES
+from tillhouse.sources.tables import Tables
 from tillhouse.sources.warehouse import Warehouse, working_copy
 from tillhouse.streaming.backfill import backfill
 from tillhouse.streaming.runner import exactly_once
@@ -22,12 +26,21 @@ DAYS_OPEN = 7
 def weekly_income_stream(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table weekly_income current from arriving facts.
 
-    There is no watermark, so no fact is too late. The state is the chart itself, which the calendar
-    limits to 2,610 weeks per product line. The dimensions are those at the start of the stream, so
-    restart it before facts arrive that use newer versions.
+    Each batch is added to the stored chart, which the calendar limits to 2,610 weeks per product line.
+    So no fact is too late, and every batch sees the dimensions as they are when it arrives.
     """
-    chart = weekly_income(flatten(facts, warehouse))
-    return exactly_once(chart, warehouse, "weekly_income", _publish_weekly_income).outputMode("complete")
+    return exactly_once(facts, warehouse, "weekly_income", _add_weekly_income)
+
+
+def summed_sales(facts: DataFrame, tables: Tables) -> DataFrame:
+    """The `purchases` and `gross_income` of the facts that reach the mart, by day and versions.
+
+    They are summed before any dimension is joined, so a busy store is no hot key in those joins.
+    """
+    income = as_stored("gross_income", amounts(F.col("unit_price"), F.col("quantity"))["gross_income"])
+    by_keys = facts.withColumn("gross_income", income).groupBy("date", *(f"{name}_id" for name in DIMENSIONS))
+    sums = with_dimensions(by_keys.agg(measure("purchases"), measure("gross_income")), tables)
+    return look_up(sums, calendar_of(tables), {"date": "id"}, {"first_day_of_week": "first_day_of_week"})
 
 
 def hourly_activity_stream(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -54,24 +67,30 @@ def stream_weekly_income(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's raw_sales and return the purchases per city and clock hour."""
     warehouse = working_copy(spark)
-    backfill(hourly_activity_stream, warehouse, folder, "raw_sales")
+    backfill(hourly_activity_stream, warehouse, folder, "raw_sales", RAW_ARRIVAL)
     return hourly_activity(warehouse)
 
 
-def _publish_weekly_income(warehouse: Warehouse, chart: DataFrame) -> None:
-    warehouse.replace("weekly_income", chart)
+def _add_weekly_income(warehouse: Warehouse, facts: DataFrame) -> None:
+    stored = warehouse.read("weekly_income")
+    weeks = stored.union(summed_sales(facts, warehouse).select(stored.columns))
+    sums = F.sum("purchases").alias("purchases"), measure("gross_income")
+    warehouse.replace("weekly_income", weeks.groupBy("first_day_of_week", "product_line").agg(*sums))
 
 
 def _count_hours(warehouse: Warehouse, raw: DataFrame) -> None:
     # The job keeps its own record of invoices, so the loads can take the same rows independently.
-    sales = valid_sales(raw, taken=warehouse.read("counted_sales").union(warehouse.read("late_sales")))
-    is_in_time = F.datediff("load_date", moment_of_sale().cast("date")) <= DAYS_OPEN
-    counted, late = warehouse.append_where("counted_sales", sales, is_in_time)
-    warehouse.append("late_sales", late)
-    today = counted.unionByName(late).agg(F.max("load_date")).first()[0]
+    counted, late = (warehouse.read(table).select("invoice_id") for table in ("counted_sales", "late_sales"))
+    sales = valid_sales(raw, taken=counted.union(late))
+    is_late = F.datediff("load_date", moment_of_sale().cast("date")) > DAYS_OPEN
+    late_sale = F.when(is_late, F.struct(*sales.columns)).alias("late_sale")
+    narrow = sales.withColumn("hour_start", start_of_hour(moment_of_sale())).select(*TABLES["counted_sales"], late_sale)
+    counted, late = warehouse.append_where("counted_sales", narrow, F.isnull("late_sale"))
+    warehouse.append("late_sales", late.select("late_sale.*"))
+    today = counted.select("load_date").union(late.select("load_date")).agg(F.max("load_date")).first()[0]
     if today is None:
         return
-    arrivals = counted.select("city", start_of_hour(moment_of_sale()), F.lit(1), "quantity")
+    arrivals = counted.select("city", "hour_start", F.lit(1), "quantity")
     hours = _sum_hours(warehouse.read("open_hours").union(arrivals))
     is_closed = F.col("hour_start").cast("date") < today - timedelta(DAYS_OPEN)
     _, still_open = warehouse.append_where("closed_hours", hours, is_closed)

@@ -5,8 +5,6 @@ so far, is the warehouse itself, so it never expires and is shared with batch lo
 feed rows must be delivered in their order of arrival; where the batches are cut makes no difference.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,14 +15,12 @@ from tillhouse.plans.landing import land_files, land_folder, landed_records
 from tillhouse.plans.mart import MART
 from tillhouse.plans.staging import validate_batch
 from tillhouse.plans.star import with_dimensions
-from tillhouse.schemas import DIMENSION_TABLES, SALE_TEXTS
+from tillhouse.schemas import DIMENSION_TABLES, FEED_ARRIVAL, RAW_ARRIVAL, SALE_TEXTS
+from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.warehouse import Warehouse, working_copy
 from tillhouse.streaming.backfill import backfill
 from tillhouse.streaming.runner import exactly_once
 
-# Spark takes these for wildcards in a path unless they are escaped.
-_GLOB_SIGNS = re.compile(r"[][{}*?\\]")
-
 
 def csv_stream(listing: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Carry the CSV files that `watch_folder` finds into the mart, dated by the latest of a batch."""
@@ -61,7 +57,7 @@ def stream_load_csv(spark: SparkSession, folder: str) -> DataFrame:
 def stream_validate_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's raw_sales through validation and return the verdict on every row."""
     warehouse = working_copy(spark)
-    backfill(validation_stream, warehouse, folder, "raw_sales")
+    backfill(validation_stream, warehouse, folder, "raw_sales", RAW_ARRIVAL)
     valid = warehouse.read("valid_sales").selectExpr("row_id", "true AS is_valid", "invoice_id")
     errors = warehouse.read("errors").select("row_id", "invoice_id", "sql_state", "column_name")
     return valid.unionByName(errors.withColumn("is_valid", F.lit(False)), allowMissingColumns=True)
@@ -70,7 +66,7 @@ def stream_validate_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's raw_sales into an empty warehouse and return its mart with two natural ids."""
     warehouse = working_copy(spark)
-    backfill(warehouse_stream, warehouse, folder, "raw_sales")
+    backfill(warehouse_stream, warehouse, folder, "raw_sales", RAW_ARRIVAL)
     figures = ("quantity", "total", "gross_income")
     natural_ids = ("nds_branch_id", "nds_product_line_id")
     facts = with_dimensions(warehouse.read("fact_sales"), warehouse).select("id", *natural_ids)
@@ -81,7 +77,7 @@ def stream_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_scd2_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's dim_feed into copies of its dimensions and return all their versions."""
     warehouse = working_copy(spark, folder, DIMENSION_TABLES)
-    backfill(dimension_stream, warehouse, folder, "dim_feed")
+    backfill(dimension_stream, warehouse, folder, "dim_feed", FEED_ARRIVAL)
     return all_versions(warehouse)
 
 
@@ -89,7 +85,7 @@ def _load_listed_files(warehouse: Warehouse, listing: DataFrame) -> None:
     # Only paths are collected, and `watch_folder` puts a fixed number of them into a batch.
     if files := listing.collect():
         load_date = max(file.load_date for file in files)
-        land_folder(warehouse, [_GLOB_SIGNS.sub(r"\\\g<0>", file.path) for file in files], load_date)
+        land_folder(warehouse, [escape_glob(file.path) for file in files], load_date)
         catch_up(warehouse, load_date)
 
 

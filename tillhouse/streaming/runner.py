@@ -8,10 +8,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.schemas import TABLES, ddl
 from tillhouse.sources.warehouse import Warehouse
 
+BATCH_LIMIT = "spark.tillhouse.batchLimitBytes"
+_BATCH_BYTES_PER_CORE = 128 << 20
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that appear in the folder `inbox`, as a stream of rows of `table`."""
-    return spark.readStream.schema(ddl(TABLES[table])).parquet(inbox)
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that go into one batch, unless a single file is larger."""
+    return int(spark.conf.get(BATCH_LIMIT, str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)))
+
+
+def read_inbox(spark: SparkSession, inbox: str, table: str, is_bounded: bool = True) -> DataFrame:
+    """The Parquet files that appear in `inbox`, oldest first, as a stream of rows of `table`.
+
+    A batch holds at most `batch_bytes`, unless whoever fills the inbox bounds it by other means.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes(spark)} if is_bounded else {}
+    return spark.readStream.schema(ddl(TABLES[table])).options(**limit).parquet(inbox)
 
 
 def watch_folder(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -27,18 +39,15 @@ def exactly_once(
     """A writer that applies `load` to each batch in one commit. Give it a trigger and start it.
 
     After a crash Spark repeats the batch that was under way. Its number is committed together with
-    its rows, so a batch that did arrive is recognised and skipped.
+    its rows, so the latest commit tells whether it did arrive, and then it is skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again if the checkpoint is lost; the query then has a new id too.
         position = [warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
-        if warehouse.marks.get(f"stream {name}") == position:
-            # A stateful stream saves its state only while its batch is being computed.
-            batch.write.format("noop").mode("overwrite").save()
-            return
         with warehouse.transaction():
-            load(warehouse, batch)
-            warehouse.marks[f"stream {name}"] = position
+            if warehouse.marks.get(f"stream {name}") != position:
+                load(warehouse, batch)
+                warehouse.marks[f"stream {name}"] = position
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
