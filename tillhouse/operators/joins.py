@@ -1,6 +1,6 @@
 """Joins between a batch and tables that may be far smaller or far larger than it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +24,19 @@ def look_up(
     return rows.join(broadcast_if_small(side), condition, how).drop(*matches)
 
 
-def join_unskewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, how: str = "inner") -> DataFrame:
+def join_unskewed(rows: DataFrame, table: DataFrame, keys: list[str], uses: str, how: str = "inner") -> DataFrame:
+    """Like `shuffle_unskewed`, but a table that is small enough is broadcast as a whole."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how).drop(uses)
+    return shuffle_unskewed(rows, table, keys, uses, how)
+
+
+def shuffle_unskewed(rows: DataFrame, table: DataFrame, keys: list[str], uses: str, how: str = "inner") -> DataFrame:
     """Join `rows` with a written table of narrow rows, whose column `uses` tells how many rows have a key.
 
     Keys with over a ten-thousandth of all uses, of which there can't be ten thousand, are broadcast.
     Only the rows of the other keys are shuffled, so no task gets a large share of them.
     """
-    keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how).drop(uses)
     is_hot = F.col(uses) > (table.agg(F.sum(uses)).first()[0] or 0) // _MOST_HOT_KEYS
     hot = F.broadcast(table.where(is_hot))
     others = rows.join(hot, keys, "left_anti").join(table.where(~is_hot), keys, how)
