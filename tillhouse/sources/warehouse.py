@@ -160,8 +160,8 @@ class Warehouse:
         """
         mark = f"last id of {table}"
         if new := self.unread(table, "last id"):
-            largest = new.rows.agg(F.max(SERIAL_COLUMNS[table])).first()[0]
-            self.marks[mark] = max(self.marks.get(mark, 0), largest or 0)
+            largest = new.rows.select(SERIAL_COLUMNS[table]).dropna().sort(F.desc(SERIAL_COLUMNS[table])).first()
+            self.marks[mark] = max([self.marks.get(mark, 0), *(largest or ())])
             self.mark_read(table, "last id")
         return self.marks.get(mark, 0)
 
