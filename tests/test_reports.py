@@ -164,7 +164,8 @@ def test_tied_product_lines_go_by_code_point_with_null_last(spark, tmp_path):
     facts = [fact(line, datetime(2020, 3, 31), line=line) for line in range(5)]
     facts += [fact(5, datetime(2020, 4, 1), quantity=-1), fact(6, datetime(2020, 4, 1), line=2, quantity=None)]
     top = stores.top_product_lines_per_store(spark, write_tables(tmp_path, fact_sales=facts, **VERSIONS))
-    assert [row[3:] for row in rows_of(top)] == [(1, 1, "Food", 1), (1, 2, "Toys", 1), (1, 3, "Zips", 1), (2, 1, "Food", -1)]
+    expected = [(1, 1, "Food", 1), (1, 2, "Toys", 1), (1, 3, "Zips", 1), (2, 1, "Food", -1)]
+    assert [row[3:] for row in rows_of(top)] == expected
 
 
 def test_a_day_is_compared_with_the_median_of_eight_weeks(spark, tmp_path):
@@ -238,7 +239,8 @@ def test_the_profile_counts_every_fault_of_a_column(spark, delivered):
 def test_each_status_of_the_reconciliation(spark, tmp_path):
     prices = {"waiting": 1.0, "same": nan, "twice": -0.0, "edited": 1.0}
     sales = [{"invoice_id": invoice, "unit_price": price} for invoice, price in prices.items()]
-    stored = [("same", nan), ("twice", 0.0), ("twice", 0.0), ("edited", 1.0), ("edited", None), ("old", 1.0), (None, 1.0)]
+    stored = [("same", nan), ("twice", 0.0), ("twice", 0.0), ("edited", 1.0), ("edited", None)]
+    stored += [("old", 1.0), (None, 1.0)]
     facts = [{"id": no, "invoice_id": invoice, "unit_price": price} for no, (invoice, price) in enumerate(stored)]
     folder = write_tables(tmp_path, nds_sales=sales, fact_sales=facts)
     assert rows_of(integrity.nds_fact_reconciliation(spark, folder)) == [
