@@ -111,7 +111,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (None, shared),
         (None, None),
         (1006, shared),
-        (1007, "ÄÖÜ straße  　\n  x\x00y 漢字😀😀 it's  \n\n  <|endoftext|> \x1f \x85 end  "),
+        (1007, "ÄÖÜ straße\u00a0 \u3000\n\u2003 x\x00y 漢字😀😀 it's  \n\n  <|endoftext|> \x1f \x85 end  "),
         (1008, "z" * 5000),
         (1009, "tick tock " * 700),
         (1 << 40, prose(chance, 220_000)),

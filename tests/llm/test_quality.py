@@ -97,7 +97,7 @@ def test_a_fifth_of_junk_cannot_hide_and_each_source_has_its_own_norm(either_rou
     rows = [(number, prose(chance, 150) if number % 5 else listing(), "en", "news") for number in range(200)]
     rows += [(200 + number, listing() if number % 5 else prose(chance, 150), "en", "tables") for number in range(100)]
     # Sources with one document each are judged together.
-    rows += [(300 + number, prose(chance, 150) if number % 5 else listing(), "en", f"s{number}") for number in range(50)]
+    rows += [(300 + no, prose(chance, 150) if no % 5 else listing(), "en", f"s{no}") for no in range(50)]
     result = records(apply_quality_rules(with_statistics(table(rows, GROUPED))))
     assert not any(row["base_failed"] for row in result)
     assert sorted(row["doc_id"] for row in result if not row["kept"]) == list(range(0, 350, 5))

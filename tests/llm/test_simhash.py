@@ -95,4 +95,5 @@ def test_no_rows_give_no_rows():
 def test_the_report_agrees_with_brute_force(spark):
     found = brute_force(sample_rows("documents", "doc_id", "text"))
     expected = Counter((doc_id, f"{own:016x}", component) for doc_id, own, component in found)
-    assert bag(records(simhash_groups(spark, data_folder("sf0.001"))), "doc_id", "fingerprint", "component_id") == expected
+    report = records(simhash_groups(spark, data_folder("sf0.001")))
+    assert bag(report, "doc_id", "fingerprint", "component_id") == expected

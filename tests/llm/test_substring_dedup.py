@@ -71,7 +71,7 @@ def test_odd_rows_and_passages_at_the_limit():
     assert_like_brute_force(result, rows, 200)
     assert_other_columns_kept(result[0], "removed_spans")
     texts = {row["doc_id"]: row["text"] for row in result}
-    assert [texts[doc_id] for doc_id in (-5, 1, 3, 5)] == [None, f"<>{too_short}<", enough[:100], "�"]
+    assert [texts[doc_id] for doc_id in (-5, 1, 3, 5)] == [None, f"<>{too_short}<", enough[:100], "\ufffd"]
 
 
 def test_crowded_anchors_are_cut_again_without_changing_the_result(spark):

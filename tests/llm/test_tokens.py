@@ -28,7 +28,7 @@ from tillhouse.llm.tokenizer import broadcast_encoder
 EDITED = f"doc_id long, text string, edits {EDITS}"
 
 # Fragments whose tokens depend on their neighbours.
-TRICKY = [*" \n\t\r\x0b\x1c\x85  　'sé漢😀1.", " ", " ", "  ", "'ll", "the", " the", "ing", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000'sé漢😀1.", " ", " ", "  ", "'ll", "the", " the", "ing", "<|endoftext|>"]
 
 
 def tricky_text(chance, most):
@@ -90,7 +90,8 @@ def test_every_id_of_odd_rows_is_packed_exactly_once():
 
 
 def test_the_sample_documents_are_packed_with_little_padding(spark):
-    ids = {doc_id: np.array([*token_ids(text), 1], "<u4") for doc_id, text in sample_rows("documents", "doc_id", "text")}
+    rows = sample_rows("documents", "doc_id", "text")
+    ids = {doc_id: np.array([*token_ids(text), 1], "<u4") for doc_id, text in rows}
     pieces, covered = records(packed_pieces(spark, data_folder("sf0.001"))), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         own, start = ids[piece["doc_id"]], piece["start"]
@@ -105,7 +106,8 @@ def test_stored_trees_stay_exact_through_two_series_of_edits(spark, tmp_path):
     chance = random.Random(4)
 
     def some_edit():
-        return chance.randint(-5, 300), chance.choice([0, 0, 1, 2, 9, 400]), tricky_text(chance, chance.choice([2, 2, 400]))
+        start, length = chance.randint(-5, 300), chance.choice([0, 0, 1, 2, 9, 400])
+        return start, length, tricky_text(chance, chance.choice([2, 2, 400]))
 
     rows = [(number, tricky_text(chance, 200), [some_edit() for _ in range(number % 12)]) for number in range(600)]
     apply_edits(count_tokens(table(rows, EDITED)), F.col("edits")).write.parquet(str(tmp_path / "edited"))
@@ -135,7 +137,8 @@ def test_null_edits_change_nothing_and_missing_or_stale_trees_are_built():
     stale = count_tokens(table([(0, "some other text")])).first().token_tree
     documents = table(rows, EDITED).withColumn("token_tree", F.when(F.col("doc_id") % 2 == 0, F.lit(stale)))
     result = records(apply_edits(documents, F.col("edits")))
-    assert sorted(bag(result, "doc_id", "text", "n_tokens")) == [(1, None, 0), (2, "a b", 2), (3, "a b c", 3), (4, "", 0)]
+    expected = [(1, None, 0), (2, "a b", 2), (3, "a b c", 3), (4, "", 0)]
+    assert bag(result, "doc_id", "text", "n_tokens") == Counter(expected)
 
 
 def test_no_rows_give_no_rows():

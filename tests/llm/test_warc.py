@@ -29,7 +29,8 @@ def expected_index(rows, min_revisit_bytes=0):
 def odd_pages():
     # The addresses are made up, and one page imitates a record to try to confuse the reader.
     rows = [(page_id, f"https://example.org/{page_id}", html) for page_id, html in odd_documents()]
-    rows += [(1, None, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n"), (2, "https://example.org/a b\r\nX: é", "x")]
+    rows += [(1, None, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n")]
+    rows += [(2, "https://example.org/a b\r\nX: é", "x")]
     return rows + [(number, "https://example.org/same", "<p>common</p>" * 99) for number in range(10, 30)]
 
 
