@@ -57,9 +57,9 @@ def test_every_similar_pair_shares_a_signature_that_passes_the_filters(threshold
     lines = [line for line in families_of_lines(random.Random(1), 40, 10) if line]
     levels = np.random.default_rng(1).integers(0, 128, RARITY_SLOTS, np.uint8)
     sets = WordSets([line.encode() for line in lines], levels)
-    values, owners, missed = sets.signatures(threshold)
+    values, owners, missed, sketches = sets.signatures(threshold, sketch_width=4)
     one, other = np.nonzero(values[:, None] == values)
-    fields = {"size": sets.sizes[owners], "missed": missed, "sketch": sets.sketches(4)[owners]}
+    fields = {"size": sets.sizes[owners], "missed": missed, "sketch": sketches}
     sides = ({name: column[side] for name, column in fields.items()} for side in (one, other))
     passes, _ = apply_filters(*sides, threshold)
     candidates = set(zip(owners[one[passes]].tolist(), owners[other[passes]].tolist()))

@@ -90,17 +90,18 @@ def _with_earlier_match(suspects: DataFrame, levels: Broadcast, threshold: Fract
     lists = postings.groupBy("signature").agg(F.count("*").alias("uses")).where("uses > 1")
     lists = pin(lists.withColumn("slices", F.ceil(F.col("uses") / slice_lines)))
     shared = join_unskewed(postings, lists, ["signature"], "uses")
-    members = shared.withColumn("slice", F.pmod(F.xxhash64("signature", "rank"), "slices"))
+    members = pin(shared.withColumn("slice", F.pmod(F.xxhash64("signature", "rank"), "slices")))
 
     closest = _candidates(members, members, threshold, closest_only=True)
-    tried = pin(closest.groupBy("rank").agg(F.min(F.struct("distance", "earlier"))["earlier"].alias("earlier")))
+    tried = pin(closest.groupBy("rank").agg(F.min_by("earlier", "distance").alias("earlier")))
     settled = _verified(tried, suspects, threshold)
 
     # A line without any candidate so far can only have one in the other slices of a split signature.
-    unsettled = shared.join(broadcast_if_small(settled), "rank", "left_anti")
+    unsettled = members.join(broadcast_if_small(settled), "rank", "left_anti")
     still_open = unsettled.join(broadcast_if_small(tried), "rank", "left").where("slices > 1 OR earlier IS NOT NULL")
-    probes = still_open.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)")))
-    remaining = _candidates(probes, members, threshold, closest_only=False).select("rank", "earlier")
+    probes = pin(still_open.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)"))))
+    probed = members.join(broadcast_if_small(probes.select("signature", "slice").distinct()), ["signature", "slice"])
+    remaining = _candidates(probes, probed, threshold, closest_only=False).select("rank", "earlier")
     return settled.union(_verified(pin(remaining.distinct()), suspects, threshold))
 
 
@@ -151,10 +152,10 @@ def _take_census(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
 def _sign(batches: Iterator[pa.RecordBatch], levels: Broadcast, threshold: Fraction) -> Iterator[Columns]:
     for batch in text_slices(batches):
         sets = WordSets(batch["text"].to_pylist(), levels.value)
-        values, lines, missed = sets.signatures(threshold)
+        values, lines, missed, sketches = sets.signatures(threshold, _SKETCH_WIDTH)
         postings, ranks = np.empty(len(values), _POSTING), batch["rank"].to_numpy()[sets.numbers[lines]]
         postings["rank"], postings["missed"] = ranks, missed
-        postings["size"], postings["sketch"] = sets.sizes[lines], sets.sketches(_SKETCH_WIDTH)[lines]
+        postings["size"], postings["sketch"] = sets.sizes[lines], sketches
         borders = np.arange(len(values) + 1) * _POSTING.itemsize
         yield values.view(np.int64), ranks, cut_bytes(postings.tobytes(), borders)
 

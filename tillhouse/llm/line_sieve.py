@@ -44,9 +44,9 @@ def suspect_lines(texts: DataFrame, levels: Broadcast, words: int, threshold: Fr
 def _post(batches: Iterator[pa.RecordBatch], levels: Broadcast, buckets: int, threshold: Fraction) -> Iterator[Columns]:
     for batch in text_slices(batches):
         sets = WordSets(b"\n".join(batch["text"].to_pylist()).split(b"\n"), levels.value)
-        values, lines, missed = sets.signatures(threshold)
+        values, lines, missed, sketches = sets.signatures(threshold, sketch_width=1)
         records = np.empty(len(values), _RECORD)
-        records["line"], records["sketch"] = sets.digests(0)[lines], sets.sketches(1)[lines]
+        records["line"], records["sketch"] = sets.digests(0)[lines], sketches
         records["signature"], records["missed"] = values, missed
         records["size"] = np.where(sets.sizes < 1 << 16, sets.sizes, _CROWDED)[lines]
 

@@ -1,7 +1,7 @@
 """The filters of an exact Jaccard join between the word sets of lines.
 
 Words are ordered from rare to common. Two similar lines must then share words within short
-prefixes; the positional and length filters are those of Xiao et al., "Efficient Similarity Joins for
+prefixes; the positional, length and suffix filters follow Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection" (2008). In a large corpus even rare words are shared by chance, so, as in
 Wang et al., "Local Similarity Search for Unstructured Text" (2016), a *signature* is a pair of prefix
 words from the same one of a few hash classes. Similar lines have more common words than there are
@@ -27,11 +27,16 @@ _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
 
 
 class Signatures(NamedTuple):
-    """Signatures, each with its line and the number of that line's words it shows to be unmatched."""
+    """Signatures with their lines, and what the filters know of the words before and after each.
+
+    If a signature is the first that two lines share, at least `missed` of the words before it are unmatched.
+    Each word after it flips one bit of its sketch, so two sketches differ in no more bits than such words.
+    """
 
     values: np.ndarray
     lines: np.ndarray
     missed: np.ndarray
+    sketches: np.ndarray
 
 
 class WordSets:
@@ -60,19 +65,12 @@ class WordSets:
         """A 64-bit hash of each set, whatever the order of its words."""
         return np.add.reduceat(mix(self.tokens | np.uint64(seed << _HASH_BITS)), self.first).view(np.int64)
 
-    def sketches(self, width: int) -> np.ndarray:
-        """`width` times 64 bits per set, of which each word flips one.
-
-        Two sets differ in at least as many words as their sketches differ in bits.
-        """
-        bits, column = np.uint64(1) << (self.tokens & 63), (self.tokens >> 6) & (width - 1)
-        return np.stack([np.bitwise_xor.reduceat(bits * (column == at), self.first) for at in range(width)], axis=1)
-
-    def signatures(self, threshold: Fraction) -> Signatures:
+    def signatures(self, threshold: Fraction, sketch_width: int) -> Signatures:
         """Signatures such that any two different sets with a similarity of `threshold` share one.
 
         The number of classes goes by the smaller set's size, rounded down to a power of two: its
         *band*. A set that can have partners in the band below its own is signed for both.
+        A sketch has `sketch_width` times 64 bits.
         """
         smallest_partner = -(-self.sizes * threshold.numerator // threshold.denominator)
         own, lowest = _band(self.sizes), _band(smallest_partner)
@@ -83,7 +81,8 @@ class WordSets:
         classes = np.maximum(bands * min(1.5 * float(1 - threshold), 0.5), 1).astype(np.int64)
 
         lengths = np.minimum(sizes, spare + classes + 1)
-        owners, tokens = owners_of(lengths), self.tokens[ranges(self.first[lines], lengths)]
+        prefixes = ranges(self.first[lines], lengths)
+        owners, tokens = owners_of(lengths), self.tokens[prefixes]
         in_class = (tokens >> (_HASH_BITS - 24)).view(np.int64) * classes[owners] >> 24
         packed = np.sort((offsets_of(classes)[owners] + in_class) << 32 | np.arange(len(tokens)))
         places, earlier_mates = packed & 0xFFFFFFFF, ranges(0, runs(packed >> 32)[1])
@@ -97,7 +96,14 @@ class WordSets:
         second = owners_of(pairs)
         first, owners = second - ranges(1, pairs), owners[second]
         values = mix(mix(tokens[places[first]]) + tokens[places[second]] + bands[owners].view(np.uint64) * GOLDEN)
-        return Signatures(values, lines[owners], missed[second])
+        last_words = (self.first + self.sizes - 1)[lines[owners]]
+        sketches = self._sketches(prefixes[places[second]], last_words, sketch_width)
+        return Signatures(values, lines[owners], missed[second], sketches)
+
+    def _sketches(self, after: np.ndarray, until: np.ndarray, width: int) -> np.ndarray:
+        bits, column = np.uint64(1) << (self.tokens & 63), (self.tokens >> 6) & (width - 1)
+        flipped = (np.bitwise_xor.accumulate(bits * (column == at)) for at in range(width))
+        return np.stack([so_far[after] ^ so_far[until] for so_far in flipped], axis=1)
 
 
 def slots_of(tokens: np.ndarray) -> np.ndarray:
@@ -117,14 +123,15 @@ def least_overlap(sizes: np.ndarray, other_sizes: np.ndarray, threshold: Fractio
 
 
 def apply_filters(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Whether pairs of records with one signature may be similar, and how far apart their sketches are.
+    """Whether pairs of records with one signature may be similar, and in how many words they differ at least.
 
     A record has a `size`, a number of `missed` words and a `sketch`. A similar pair passes at least
     for the first signature that it shares.
     """
     sizes, other_sizes = one["size"].astype(np.int64), other["size"].astype(np.int64)
     overlap = least_overlap(sizes, other_sizes, threshold)
-    distance = np.bitwise_count(one["sketch"] ^ other["sketch"]).sum(axis=1, dtype=np.int64)
+    in_suffixes = np.bitwise_count(one["sketch"] ^ other["sketch"]).sum(axis=1, dtype=np.int64)
+    distance = in_suffixes + one["missed"] + other["missed"]
     by_length = np.minimum(sizes, other_sizes) >= overlap
     by_position = (sizes - one["missed"] >= overlap) & (other_sizes - other["missed"] >= overlap)
     return by_length & by_position & (distance <= sizes + other_sizes - 2 * overlap), distance
