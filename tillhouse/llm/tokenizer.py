@@ -1,8 +1,8 @@
 """Encoding with a byte-level BPE tokenizer, one distinct pre-token at a time.
 
-Such a tokenizer never merges across the place where white space follows something else. Texts are cut
-there into *pre-tokens*: a word with the white space before it. Most of them recur, so their ids are
-remembered, and the result is exactly that of encoding each text whole.
+Such a tokenizer never merges across a place where white space follows something else, or a mark follows
+a letter. Texts are cut there into *pre-tokens*, typically a word with the space before it. Most of them
+recur, so their ids are remembered, and the result is exactly that of encoding each text whole.
 """
 
 import json
@@ -27,9 +27,12 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # Texts are best encoded in parts of this size: the larger the part, the more of its pre-tokens recur.
 ENCODED_AT_ONCE = 2 << 20
 
-_MOST_REMEMBERED = 600_000
+_MOST_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
-_PRE_TOKENS_PER_CALL = 256
+_PRE_TOKENS_PER_CALL = 512
+
+_LETTER, _MARK = 1, 2
+_KIND_OF = bytes(_LETTER * bytes([byte]).isalpha() + _MARK * (byte in b".,;:!?#$%&*") for byte in range(256))
 
 
 class Encoded(NamedTuple):
@@ -58,7 +61,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        if not _never_merges_into_spaces(parts):
+        if not _respects_borders(parts):
             raise ValueError("The tokenizer must be byte-level, and must neither add nor absorb white space.")
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
@@ -71,8 +74,10 @@ class Encoder:
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         """Encode texts of valid UTF-8. No special token is added; one that a text spells out is recognised."""
         data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-        borders = _pre_token_borders(np.frombuffer(data, np.uint8), offsets)
-        coded = cut_bytes(data, borders).dictionary_encode()
+        is_border = _is_border(data)
+        is_border[offsets] = True
+        borders = np.flatnonzero(is_border)
+        coded = pc.dictionary_encode(cut_bytes(data, borders), memory_pool=pa.system_memory_pool())
         ids = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         id_offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
         first, kinds = np.searchsorted(borders, offsets), coded.indices.to_numpy()
@@ -101,10 +106,12 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        words = [list(map(bytes.decode, pre_tokens))]
-        (encoding,) = self._tokenizer.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)
+        # Neighbours that the tokenizer will part by itself are given to it as one text, which is twice as fast.
+        data, offsets = b"".join(pre_tokens), offsets_of(list(map(len, pre_tokens)))
+        parts = cut_bytes(data, offsets[~_is_border(data)[offsets]]).cast(pa.large_string()).to_pylist()
+        (encoding,) = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
-        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, pre_tokens))))
+        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return cut_bytes(ids, 4 * borders).to_numpy(zero_copy_only=False).tolist()
 
 
@@ -122,21 +129,24 @@ def valid_text() -> Column:
     return utf8(F.make_valid_utf8("text"))
 
 
-def _never_merges_into_spaces(definition: dict) -> bool:
+def _respects_borders(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     if definition["normalizer"] or splitter.get("type") != "ByteLevel":
         return False
-    added = definition["added_tokens"]
-    absorbs = any(each["lstrip"] or each["rstrip"] or each["content"].split() != [each["content"]] for each in added)
-    return splitter.get("use_regex", True) and not splitter["add_prefix_space"] and not absorbs
+    for added in definition["added_tokens"]:
+        spelling = added["content"].encode()
+        if added["lstrip"] or added["rstrip"] or spelling.split() != [spelling] or _is_border(spelling).any():
+            return False
+    return splitter.get("use_regex", True) and not splitter["add_prefix_space"]
 
 
-def _pre_token_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed after a character that can't be white space."""
-    is_border = np.zeros(len(data) + 1, bool)
+def _is_border(text: bytes) -> np.ndarray:
+    """For each position and the end, whether a pre-token starts there, judged by the characters on both sides."""
+    data, is_border = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
     is_border[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     # White space beyond ASCII starts with the byte C2 and has two bytes, or with E1 to E3 and has three.
     is_border[2:] &= data[:-1] != 0xC2
     is_border[3:] &= data[:-2] - np.uint8(0xE1) > 2
-    is_border[text_offsets] = True
-    return np.flatnonzero(is_border)
+    kinds = np.frombuffer(text.translate(_KIND_OF), np.uint8)
+    is_border[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    return is_border
