@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import join_unskewed, utf8, written
+from tillhouse.llm.frames import utf8, written
 from tillhouse.llm.tasks import Columns, map_groups, private_name, with_computed
 from tillhouse.llm.words import AS_WRITTEN, ByteCounts, Words
+from tillhouse.operators.joins import join_unskewed
 from tillhouse.sources.scratch import pin
 
 STATISTICS = (

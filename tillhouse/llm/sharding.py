@@ -57,6 +57,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _stretches(sizes: DataFrame, shards: int) -> DataFrame:
     """The runs of places that share a partition and a shard: fewer than partitions and shards together."""
+    # This window sees one row per partition, however large the table is.
     in_all_parts = Window.partitionBy(F.isnull("part"))
     totals = sizes.groupBy("part").agg(F.sum("size").alias("size"))
     offsets = totals.select(

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.frames import KEY, attach, document_key, join_unskewed, parts_for, utf8, written
+from tillhouse.llm.frames import KEY, attach, document_key, parts_for, utf8, written
 from tillhouse.llm.tasks import Columns, map_groups, private_name, with_computed
 from tillhouse.llm.words import LOWER_CASE, Words
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import join_unskewed
 from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.sources.scratch import pin
 

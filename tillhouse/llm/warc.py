@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import warc_format
-from tillhouse.llm.frames import join_unskewed, utf8, working_space
+from tillhouse.llm.frames import utf8, working_space
 from tillhouse.llm.tasks import flat_map
 from tillhouse.llm.warc_format import DamagedRecord, number_in
+from tillhouse.operators.joins import join_unskewed
 from tillhouse.sources.scratch import pin
 
 _RECORD = "headers map<string, string>, payload binary, payload_digest string, fault string, path string"
