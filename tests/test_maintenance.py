@@ -51,7 +51,7 @@ def test_compaction_leaves_large_files_alone(warehouse, deliver):
     assert warehouse.paths("raw_sales")[:-1] == [large] and warehouse.read("raw_sales").count() == 5002
 
 
-def test_an_adopted_fact_blocks_its_invoice_in_later_loads_and_after_compaction(spark, warehouse, deliver, tmp_path):
+def test_an_adopted_fact_blocks_its_invoice_after_compaction_and_is_never_withdrawn(spark, warehouse, deliver, tmp_path):
     with warehouse.transaction():
         adopted = write_tables(tmp_path / "old", fact_sales=[(7, 20210105, None, "AC-00000002")])
         warehouse.adopt(open_tables(spark, adopted), ["fact_sales"])
@@ -59,6 +59,9 @@ def test_an_adopted_fact_blocks_its_invoice_in_later_loads_and_after_compaction(
     compact(warehouse, "fact_sales")
     deliver(raw_row(2), raw_row(3))
     assert rows_of(warehouse.read("fact_sales"), "invoice_id") == [(f"AC-0000000{number}",) for number in (1, 2, 3)]
+    with warehouse.transaction():
+        withdraw_loads(warehouse, DAY, DAY, DAY)
+    assert rows_of(warehouse.read("fact_sales"), "id", "invoice_id") == [(7, "AC-00000002")]
 
 
 @pytest.mark.parametrize("was_repaired", [False, True])

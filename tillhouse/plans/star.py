@@ -36,6 +36,9 @@ DEFAULT_LOAD_DATE = date(2023, 7, 1)
 # Only the other facts, such as adopted ones, can hold its invoice. They stay unread for this consumer.
 _INVOICE_PROBE = "invoice probe"
 
+# The mark with the largest fact id from before the first load.
+LAST_ADOPTED_FACT = "last adopted fact"
+
 
 def with_dimensions(facts: DataFrame, tables: Tables) -> DataFrame:
     """The facts whose five keys resolve, with their versions' texts and `nds_<dimension>_id`."""
@@ -93,12 +96,14 @@ def _loaded_copy(spark: SparkSession, folder: str, load_date: date) -> tuple[War
 
 
 def _load_facts(warehouse: Warehouse, sales: DataFrame, load_date: date, replace_quarantine: bool) -> DataFrame:
+    last_id = warehouse.last_id("fact_sales")
+    warehouse.marks.setdefault(LAST_ADOPTED_FACT, last_id)
     foreign = warehouse.unread("fact_sales", _INVOICE_PROBE)
     probed = foreign.rows if foreign else no_rows(warehouse.spark, "invoice_id string")
     loaded, keys = concurrently(
         warehouse.spark, lambda: keys_to_skip(sales, probed, "invoice_id"), lambda: _version_keys(warehouse)
     )
-    keyed = _as_facts(sales.join(loaded, "invoice_id", "left_anti"), keys, warehouse.last_id("fact_sales"))
+    keyed = _as_facts(sales.join(loaded, "invoice_id", "left_anti"), keys, last_id)
     facts, refused = warehouse.append_where("fact_sales", keyed, F.isnull("reason"))
     warehouse.mark_read("fact_sales", _INVOICE_PROBE, but=foreign.parts if foreign else ())
     quarantine = warehouse.replace if replace_quarantine else warehouse.append

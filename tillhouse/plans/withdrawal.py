@@ -18,7 +18,7 @@ from tillhouse.operators.validation import REPEATED_KEY
 from tillhouse.plans.etl import catch_up
 from tillhouse.plans.mart import MART, in_stored_order
 from tillhouse.plans.staging import SALE_RULES
-from tillhouse.plans.star import DEFAULT_LOAD_DATE
+from tillhouse.plans.star import DEFAULT_LOAD_DATE, LAST_ADOPTED_FACT
 from tillhouse.schemas import RAW_ARRIVAL, SALE_TEXTS
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
@@ -48,9 +48,11 @@ def withdraw_loads(warehouse: Warehouse, first_day: date, last_day: date, load_d
         _remove(warehouse, table, partial(_by_condition, is_withdrawn))
     resolved = warehouse.read("errors").where(is_withdrawn).select(*RAW_ARRIVAL).union(promoted.select(*RAW_ARRIVAL))
     _remove(warehouse, "errors", partial(_by_keys, pin(resolved)))
-    warehouse.split_by_partition(MART)
-    for table in ("nds_sales", "quarantined_sales", "fact_sales", MART):
+    for table in ("nds_sales", "quarantined_sales"):
         _remove(warehouse, table, partial(_by_keys, lost))
+    warehouse.split_by_partition(MART)
+    for table in ("fact_sales", MART):
+        _remove(warehouse, table, partial(_loaded_facts, lost, warehouse.marks.get(LAST_ADOPTED_FACT, 0)))
     if not promoted.isEmpty():
         catch_up(warehouse, load_date, promoted)
 
@@ -86,6 +88,12 @@ def _by_keys(keys: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(side, keys.columns, "left_semi"), rows.join(side, keys.columns, "left_anti")
 
 
+def _loaded_facts(invoices: DataFrame, last_adopted_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An adopted fact stays even if a withdrawn row had its invoice, since it did not come from that row."""
+    side, goes = broadcast_if_small(invoices.toDF("lost")), F.expr(f"invoice_id = lost AND id > {last_adopted_id}")
+    return rows.join(side, goes, "left_semi"), rows.join(side, goes, "left_anti")
+
+
 def _remove(warehouse: Warehouse, table: str, split: Split) -> None:
     going, _ = split(warehouse.read(table).withColumn("file", F.input_file_name()))
     # At most one name for each of the table's paths is collected.
