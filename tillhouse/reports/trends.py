@@ -23,6 +23,8 @@ PLACE_LEVELS = {"city": "city", "branch": "branch"}
 # A day is compared with the same weekday of so many earlier weeks.
 BASELINE_WEEKS = 8
 
+_CELLS_PER_TASK = 1_000_000
+
 
 def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Every day of the calendar dimension with its purchases and the number of stores that reported.
@@ -133,9 +135,12 @@ def payment_product_line_association(spark: SparkSession, folder: str) -> DataFr
     """
     sales = mart_sales(spark, folder).dropna(subset=["payment", "product_line"])
     cells = one_task_if_tiny(pin(sales.groupBy("payment", "product_line").agg(measure("purchases"))))
-    width, of_all = cells.agg(F.count_distinct("payment"), F.expr("coalesce(sum(purchases), 0)")).first()
+    sides = F.count_distinct("payment"), F.count_distinct("product_line")
+    width, height, of_all = cells.agg(*sides, F.expr("coalesce(sum(purchases), 0)")).first()
     payments = number_rows(cells.groupBy("payment").agg(F.expr("sum(purchases) AS of_payment")), ["payment"], "column")
     lines = cells.groupBy("product_line").agg(F.expr("sum(purchases) AS of_line"))
+    # Few sales can span a large table, so the lines are dealt out by the cells that they will get.
+    lines = lines.repartition(width * height // _CELLS_PER_TASK + 1, "product_line")
     table = lines.selectExpr("*", f"{of_all}L AS of_all", f"explode(sequence(1, {width})) AS column").join(
         broadcast_if_small(payments), "column"
     )
