@@ -23,7 +23,8 @@ from tillhouse.sources.scratch import new_folder
 # Arrays with an entry per word of so much text still fit the processor's cache.
 SLICE_BYTES = 1 << 20
 
-_OUTPUT_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[Sequence]
 
@@ -48,7 +49,7 @@ def with_computed(
         results = (compute(*(column[part].to_pylist() for column in columns)) for part in parts)
         return pa.concat_arrays([_as_batch(result, layout).to_struct_array() for result in results])
 
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     # Left deterministic, the function would be run a second time by any filter on its results.
     function, name = F.arrow_udf(computed, fields).asNondeterministic(), private_name()
     results = {field: F.col(name)[field] for field in fields.names}
@@ -65,7 +66,7 @@ def map_batches(
         for columns in compute(batches):
             yield _as_batch(columns, layout)
 
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(mapped, schema)
 
 
@@ -76,7 +77,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
     def mapped(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_as_batch(compute(group), layout)])
 
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(mapped, schema)
 
 
@@ -90,7 +91,7 @@ def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: st
                 for result in expand(*values):
                     waiting.append(result)
                     size += sum(len(value) if isinstance(value, bytes) else 64 for value in result)
-                    if size >= _OUTPUT_BATCH_BYTES:
+                    if size >= _BATCH_BYTES:
                         yield list(zip(*waiting))
                         waiting, size = [], 0
         if waiting:
@@ -118,6 +119,13 @@ def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready the executors. Unless the session says otherwise, batches are kept small, as each is held several times."""
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 @lru_cache(maxsize=1)
 def _ship_package(context: SparkContext) -> None:
     """Send this package to the executors, unless it was submitted as an archive already."""
