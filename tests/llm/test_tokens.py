@@ -52,7 +52,9 @@ def assert_sequences_are_gapless(pieces, capacity):
 
 def test_encoding_by_pre_tokens_equals_encoding_whole_texts(spark):
     chance, encoder = random.Random(1), broadcast_encoder(spark).value
-    for texts in ([tricky_text(chance, 25) for _ in range(4000)], [], [""], ["a"], ["é"]):
+    every_character = [f"a{each}'s {each}{each}1  {each} \n{each}." for each in map(chr, range(0x3100))]
+    samples = [text for (text,) in sample_rows("documents", "text", scale="sf0.01")]
+    for texts in ([tricky_text(chance, 25) for _ in range(4000)], every_character, samples, [], [""], [" " * 50_000]):
         ids, offsets = encoder.encode([text.encode() for text in texts]).ids()
         assert [part.tolist() for part in np.split(ids, offsets[1:])[:-1]] == list(map(token_ids, texts))
 

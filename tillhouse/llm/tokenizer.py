@@ -1,19 +1,21 @@
-"""Encoding with a byte-level BPE tokenizer, one distinct pre-token at a time.
+"""Encoding with a byte-level BPE tokenizer, each distinct pre-token only once.
 
 Such a tokenizer never merges across a place where white space follows something else, or a mark follows
 a letter. Texts are cut there into *pre-tokens*, typically a word with the space before it. Most of them
-recur, so their ids are remembered, and the result is exactly that of encoding each text whole.
+recur, and putting their ids together gives exactly the result of encoding each text whole.
 """
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +27,16 @@ from tillhouse.llm.frames import utf8
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Texts are best encoded in parts of this size: the larger the part, the more of its pre-tokens recur.
-ENCODED_AT_ONCE = 2 << 20
+ENCODED_AT_ONCE = 4 << 20
 
-_MOST_REMEMBERED = 500_000
-_LONGEST_REMEMBERED = 64
-_PRE_TOKENS_PER_CALL = 512
+# The pattern by which byte-level tokenizers split a text, and the bytes that their files spell as themselves.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+# Short pre-tokens of characters below U+0500, whose classes no version of Unicode disputes, go to tiktoken.
+# It gives the same ids four times as fast.
+_FIRST_UNUSUAL_BYTE = 0xD4
+_LONGEST_PLAIN = 256
 
 _LETTER, _MARK = 1, 2
 _KIND_OF = bytes(_LETTER * bytes([byte]).isalpha() + _MARK * (byte in b".,;:!?#$%&*") for byte in range(256))
@@ -64,10 +71,10 @@ class Encoder:
         if not _respects_borders(parts):
             raise ValueError("The tokenizer must be byte-level, and must neither add nor absorb white space.")
         self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[bytes, bytes] = {}
+        self._added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        self._ranks = _merge_ranks(parts["model"], self._added)
         lengths = {token_id: len(spelling) for spelling, token_id in parts["model"]["vocab"].items()}
-        lengths |= {token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]}
+        lengths |= {token_id: len(spelling.encode()) for spelling, token_id in self._added.items()}
         self.largest_id = max(lengths)
         self._token_bytes = np.array([lengths.get(token_id, 0) for token_id in range(self.largest_id + 1)])
 
@@ -78,41 +85,32 @@ class Encoder:
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         coded = pc.dictionary_encode(cut_bytes(data, borders), memory_pool=pa.system_memory_pool())
-        ids = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
-        first, kinds = np.searchsorted(borders, offsets), coded.indices.to_numpy()
-        return Encoded(first, kinds, coded.dictionary, id_offsets, np.frombuffer(b"".join(ids), "<u4"))
-
-    def _ids_of(self, pre_tokens: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _MOST_REMEMBERED:
-            # Frequent pre-tokens were met early, so the latest entries are the cheapest to lose.
-            for _ in range(len(self._remembered) - _MOST_REMEMBERED * 3 // 4):
-                self._remembered.popitem()
-        found = list(map(self._remembered.get, pre_tokens))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PRE_TOKENS_PER_CALL):
-            indices = missing[start : start + _PRE_TOKENS_PER_CALL]
-            new = [pre_tokens[index] for index in indices]
-            for index, pre_token, ids in zip(indices, new, self._tokenize(new)):
-                found[index] = ids
-                if len(pre_token) <= _LONGEST_REMEMBERED:
-                    self._remembered[pre_token] = ids
-        return found
-
-    def _tokenize(self, pre_tokens: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark runs a task on every core already.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        # Neighbours that the tokenizer will part by itself are given to it as one text, which is twice as fast.
-        data, offsets = b"".join(pre_tokens), offsets_of(list(map(len, pre_tokens)))
-        parts = cut_bytes(data, offsets[~_is_border(data)[offsets]]).cast(pa.large_string()).to_pylist()
-        (encoding,) = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return cut_bytes(ids, 4 * borders).to_numpy(zero_copy_only=False).tolist()
+
+        is_plain = _is_plain(coded.dictionary) & bool(self._ranks)
+        plain, others = coded.dictionary.filter(is_plain), coded.dictionary.filter(~is_plain)
+        distinct, ids = pa.concat_arrays([plain, others]), np.concatenate([*self._ids(plain, others)])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), _end_to_end(distinct)[1])
+        return Encoded(np.searchsorted(borders, offsets), places.take(coded.indices), distinct, id_offsets, ids)
+
+    def _ids(self, plain: pa.Array, others: pa.Array) -> Iterator[np.ndarray]:
+        added = set(self._added)
+        for part in _joined(plain):
+            yield self._quick.encode_to_numpy(part, allowed_special=added, disallowed_special=())
+        for part in _joined(others):
+            yield np.array(self._general.encode(part, add_special_tokens=False).ids, np.uint32)
+        yield np.zeros(0, np.uint32)
+
+    @cached_property
+    def _quick(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("own", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added)
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
@@ -140,6 +138,16 @@ def _respects_borders(definition: dict) -> bool:
     return splitter.get("use_regex", True) and not splitter["add_prefix_space"]
 
 
+def _merge_ranks(model: dict, added: dict[str, int]) -> dict[bytes, int]:
+    """The id of each token's bytes, if the ids are in the order of the merges as tiktoken requires; else nothing."""
+    vocabulary = {spelling: token_id for spelling, token_id in model["vocab"].items() if spelling not in added}
+    merged = [vocabulary.get("".join(merge).replace(" ", "")) for merge in model.get("merges", ())]
+    if merged != sorted(token_id for spelling, token_id in vocabulary.items() if len(spelling) > 1):
+        return {}
+    unprintable = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 256))
+    return {spelling.translate(unprintable).encode("latin-1"): token_id for spelling, token_id in vocabulary.items()}
+
+
 def _is_border(text: bytes) -> np.ndarray:
     """For each position and the end, whether a pre-token starts there, judged by the characters on both sides."""
     data, is_border = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
@@ -150,3 +158,23 @@ def _is_border(text: bytes) -> np.ndarray:
     kinds = np.frombuffer(text.translate(_KIND_OF), np.uint8)
     is_border[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
     return is_border
+
+
+def _is_plain(pre_tokens: pa.Array) -> np.ndarray:
+    data, offsets = _end_to_end(pre_tokens)
+    is_plain = np.diff(offsets) <= _LONGEST_PLAIN
+    unusual = np.flatnonzero(np.frombuffer(data, np.uint8) >= _FIRST_UNUSUAL_BYTE)
+    is_plain[np.searchsorted(offsets, unusual, "right") - 1] = False
+    return is_plain
+
+
+def _joined(pre_tokens: pa.Array) -> list[str]:
+    """The pre-tokens as few texts: neighbours are joined wherever the tokenizer will part them by itself."""
+    data, offsets = _end_to_end(pre_tokens)
+    return cut_bytes(data, offsets[~_is_border(data)[offsets]]).cast(pa.large_string()).to_pylist()
+
+
+def _end_to_end(pre_tokens: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of an array that is no slice of another, and the offsets of its values among them."""
+    offsets = offsets_of(pc.binary_length(pre_tokens).to_numpy())
+    return bytes(pre_tokens.buffers()[2] or b"")[: offsets[-1]], offsets
