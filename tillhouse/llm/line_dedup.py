@@ -19,11 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import cut_bytes, owners_of, ranges
-from tillhouse.llm.frames import KEY, attach, document_key, join_unskewed, shuffle_partitions, utf8, written
+from tillhouse.llm.frames import KEY, attach, document_key, shuffle_partitions, utf8, written
 from tillhouse.llm.line_sieve import suspect_lines
-from tillhouse.llm.line_signatures import RARITY_SLOTS, WordSets, apply_filters, are_similar, frequency_levels, slots_of
-from tillhouse.llm.tasks import Columns, flat_map, map_batches, text_slices, with_computed
+from tillhouse.llm.line_signatures import (
+    RARITY_SLOTS,
+    WordSets,
+    apply_filters,
+    are_similar,
+    frequency_levels,
+    pack_counts,
+    slots_of,
+    sum_counts,
+)
+from tillhouse.llm.tasks import Columns, flat_map, map_batches, private_name, text_slices, with_computed
 from tillhouse.llm.words import ALPHANUMERIC
+from tillhouse.operators.joins import join_unskewed, shuffle_unskewed
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.sources.scratch import pin
@@ -54,25 +64,27 @@ def remove_similar_lines(
     later = _later_lines(documents, Fraction(threshold).limit_denominator(), min_words, slice_lines)
     marked = attach(documents, later, {"removed_lines": "lines"})
     marked = marked.withColumn("removed_lines", F.coalesce("removed_lines", F.array()))
-    inputs = utf8(), F.isnull("text"), F.col("removed_lines")
-    rewritten = with_computed(marked, _drop_lines, "text binary, is_emptied boolean", *inputs)
-    return rewritten.withColumn("text", F.col("text").cast("string"))
+    has_losses, rest = F.size("removed_lines") > 0, private_name()
+    inputs = utf8(F.when(has_losses, F.col("text"))), F.col("removed_lines")
+    rewritten = with_computed(marked, _drop_lines, f"{rest} binary, is_emptied boolean", *inputs)
+    text = F.when(has_losses, F.col(rest).cast("string")).otherwise(F.col("text"))
+    return rewritten.withColumn("text", text).drop(rest)
 
 
 @written
 def _later_lines(documents: DataFrame, threshold: Fraction, min_words: int, slice_lines: int) -> DataFrame:
     """The numbers of the `lines` to remove, for each KEY that has some."""
-    schema = "key_id long, key_hash long, line_no int, digest long, second_digest long, slot int, count long"
+    schema = "key_id long, key_hash long, line_no int, digest long, second_digest long, stripe int, counts binary"
     keyed = documents.select(*document_key(), utf8().alias("text"))
     census = pin(map_batches(keyed, partial(_take_census, min_words=min_words), schema))
-    tallies = census.where("slot IS NOT NULL").groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-    slots, counts = tallies["slot"].to_numpy(), tallies["count"].to_numpy()
-    levels = documents.sparkSession.sparkContext.broadcast(frequency_levels(slots, counts))
+    stripes = census.where("stripe IS NOT NULL").repartition("stripe").select("counts")
+    counts = sum_counts(map_batches(stripes, _sum_stripes, "stripe int, counts binary").toArrow().to_batches())
+    levels = documents.sparkSession.sparkContext.broadcast(frequency_levels(counts))
     sifted = pin(suspect_lines(keyed.select("text"), levels, int(counts.sum()), threshold).distinct())
 
     lines = census.where("line_no IS NOT NULL").select(*_SET, F.struct(*_PLACE).alias("place"))
     sets = pin(lines.groupBy(*_SET).agg(F.min("place").alias("first"), F.count("*").alias("uses")))
-    equal = join_unskewed(lines, pin(sets.where("uses > 1")), _SET, "uses").where("place != first").select("place.*")
+    equal = shuffle_unskewed(lines, sets.where("uses > 1"), _SET, "uses").where("place != first").select("place.*")
 
     places = pin(sets.join(broadcast_if_small(sifted), "digest", "left_semi").select("first.*"))
     ranked = pin(number_rows(places, _PLACE, "rank"))
@@ -87,12 +99,12 @@ def _with_earlier_match(suspects: DataFrame, levels: Broadcast, threshold: Fract
     """The `rank` of each suspect that is similar to one of a smaller rank."""
     sign = partial(_sign, levels=levels, threshold=threshold)
     postings = pin(map_batches(suspects, sign, "signature long, rank long, posting binary"))
-    lists = postings.groupBy("signature").agg(F.count("*").alias("uses")).where("uses > 1")
-    lists = pin(lists.withColumn("slices", F.ceil(F.col("uses") / slice_lines)))
-    shared = join_unskewed(postings, lists, ["signature"], "uses")
-    members = pin(shared.withColumn("slice", F.pmod(F.xxhash64("signature", "rank"), "slices")))
+    crowded = postings.groupBy("signature").agg(F.count("*").alias("uses")).where(F.col("uses") > slice_lines)
+    crowded = pin(crowded.withColumn("slices", F.ceil(F.col("uses") / slice_lines)))
+    sliced = join_unskewed(postings, crowded, ["signature"], "uses", "left").fillna({"slices": 1})
+    members = sliced.withColumn("slice", F.pmod(F.xxhash64("signature", "rank"), "slices"))
 
-    closest = _candidates(members, members, threshold, closest_only=True)
+    closest = _candidates(_listed(members, is_member=True, is_probe=True), threshold, closest_only=True)
     tried = pin(closest.groupBy("rank").agg(F.min_by("earlier", "distance").alias("earlier")))
     settled = _verified(tried, suspects, threshold)
 
@@ -101,18 +113,19 @@ def _with_earlier_match(suspects: DataFrame, levels: Broadcast, threshold: Fract
     still_open = unsettled.join(broadcast_if_small(tried), "rank", "left").where("slices > 1 OR earlier IS NOT NULL")
     probes = pin(still_open.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)"))))
     probed = members.join(broadcast_if_small(probes.select("signature", "slice").distinct()), ["signature", "slice"])
-    remaining = _candidates(probes, probed, threshold, closest_only=False).select("rank", "earlier")
+    both = _listed(probed, is_member=True, is_probe=False).union(_listed(probes, is_member=False, is_probe=True))
+    remaining = _candidates(both, threshold, closest_only=False).select("rank", "earlier")
     return settled.union(_verified(pin(remaining.distinct()), suspects, threshold))
 
 
-def _candidates(probes: DataFrame, members: DataFrame, threshold: Fraction, closest_only: bool) -> DataFrame:
-    """For each probe, the `earlier` members of its slice that pass the filters, or the closest of them."""
+def _listed(postings: DataFrame, is_member: bool, is_probe: bool) -> DataFrame:
+    roles = f"{is_member} AS is_member", f"{is_probe} AS is_probe"
+    return postings.selectExpr("xxhash64(signature, slice) AS list", *roles, "rank", "posting")
 
-    def listed(postings: DataFrame, is_probe: bool) -> DataFrame:
-        return postings.selectExpr("xxhash64(signature, slice) AS list", f"{is_probe} AS is_probe", "posting")
 
-    both = listed(members, False).union(listed(probes, True))
-    in_turn = both.repartition("list").sortWithinPartitions("list", "is_probe")
+def _candidates(listed: DataFrame, threshold: Fraction, closest_only: bool) -> DataFrame:
+    """For each probe, the `earlier` members of its list that pass the filters, or the closest of them."""
+    in_turn = listed.repartition("list").sortWithinPartitions("list", F.desc("is_member"), "rank").drop("rank")
     probe = partial(_probe, threshold=threshold, closest_only=closest_only)
     return map_batches(in_turn, probe, "rank long, earlier long, distance long")
 
@@ -133,7 +146,7 @@ def _rank_if_similar(rank: int, line: bytes, earlier: bytes, threshold: Fraction
 
 
 def _take_census(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Columns]:
-    """A row with the place and digests of each line, and then a row with the count of each slot of words."""
+    """A row with the place and digests of each line, and then rows with the counts of the words."""
     counts = np.zeros(RARITY_SLOTS, np.int64)
     for batch in text_slices(batches):
         texts = batch["text"].to_pylist()
@@ -145,8 +158,12 @@ def _take_census(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
         keys = (batch[name].to_numpy()[owners_of(lines)[numbers]] for name in KEY)
         digests = (sets.digests(seed)[takes_part] for seed in (0, 1))
         yield *keys, ranges(0, lines)[numbers], *digests, *[pa.nulls(len(numbers))] * 2
-    slots = np.flatnonzero(counts)
-    yield *[pa.nulls(len(slots))] * 5, slots, counts[slots]
+    stripes, packed = pack_counts(counts)
+    yield *[pa.nulls(len(stripes))] * 5, stripes, packed
+
+
+def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    yield pack_counts(sum_counts(batches))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], levels: Broadcast, threshold: Fraction) -> Iterator[Columns]:
@@ -161,14 +178,14 @@ def _sign(batches: Iterator[pa.RecordBatch], levels: Broadcast, threshold: Fract
 
 
 def _probe(batches: Iterator[pa.RecordBatch], threshold: Fraction, closest_only: bool) -> Iterator[Columns]:
-    """Each list brings its members, which are few and are held, and then any number of probes."""
+    """Each list brings its members by rank, which are few and are held, and then any number of further probes."""
     members, member_lists = np.empty(0, _POSTING), np.empty(0, np.int64)
     for batch in batches:
         postings = np.frombuffer(b"".join(batch["posting"].to_numpy(zero_copy_only=False)), _POSTING)
-        lists, is_probe = batch["list"].to_numpy(), batch["is_probe"].to_numpy(zero_copy_only=False)
+        lists, is_member, is_probe = (np.asarray(batch[name]) for name in ("list", "is_member", "is_probe"))
         goes_on = member_lists == lists[0]
-        members = np.append(members[goes_on], postings[~is_probe])
-        member_lists = np.append(member_lists[goes_on], lists[~is_probe])
+        members = np.append(members[goes_on], postings[is_member])
+        member_lists = np.append(member_lists[goes_on], lists[is_member])
         probes = postings[is_probe]
         at, ends = (np.searchsorted(member_lists, lists[is_probe], side) for side in ("left", "right"))
 
@@ -190,11 +207,9 @@ def _probe(batches: Iterator[pa.RecordBatch], threshold: Fraction, closest_only:
             yield probes["rank"][found], closest[found], least[found]
 
 
-def _drop_lines(texts: list[bytes], is_null: list[bool], removed: list[list[int]]) -> Columns:
+def _drop_lines(texts: list[bytes], removed: list[list[int]]) -> Columns:
     kept, emptied = [], []
-    for text, was_null, gone in zip(texts, is_null, map(set, removed)):
-        if gone:
-            text = b"\n".join(line for number, line in enumerate(text.split(b"\n")) if number not in gone)
-        kept.append(None if was_null else text)
-        emptied.append(bool(gone) and not text.translate(ALPHANUMERIC).strip())
+    for text, gone in zip(texts, map(set, removed)):
+        kept.append(b"\n".join(line for number, line in enumerate(text.split(b"\n")) if number not in gone))
+        emptied.append(bool(gone) and not kept[-1].translate(ALPHANUMERIC).strip())
     return kept, emptied

@@ -8,18 +8,20 @@ words from the same one of a few hash classes. Similar lines have more common wo
 classes, so they always share a signature.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from tillhouse.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, runs, starts_run
+from tillhouse.llm.arrays import GOLDEN, cut_bytes, mix, offsets_of, owners_of, ranges, runs, starts_run
 from tillhouse.llm.words import ALPHANUMERIC, Words
 
 # Words are counted in so many hashed slots. Sharing a slot can make a prefix less selective, never wrong.
 RARITY_SLOTS = 1 << 20
+_STRIPE = 1 << 10
 
 # A token is one number that sorts by line, by frequency level and by the hash of its word.
 _HASH_BITS, _LEVEL_BITS, _LINE_BITS = 44, 7, 13
@@ -110,11 +112,25 @@ def slots_of(tokens: np.ndarray) -> np.ndarray:
     return tokens.view(np.int64) & (RARITY_SLOTS - 1)
 
 
-def frequency_levels(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For every slot, its count on a scale of two levels per doubling."""
-    levels = np.zeros(RARITY_SLOTS, np.uint8)
-    levels[slots] = 2 * np.log2(counts)
-    return levels
+def pack_counts(counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The nonzero counts of all slots, as one binary value for each stripe of neighbouring slots."""
+    slots = np.flatnonzero(counts)
+    first, _ = runs(slots // _STRIPE)
+    return slots[first] // _STRIPE, cut_bytes(counts[slots] * RARITY_SLOTS + slots, 8 * np.append(first, len(slots)))
+
+
+def sum_counts(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """The count of every slot, added up over the packed values in the column `counts`."""
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    for batch in batches:
+        packed = np.frombuffer(b"".join(batch["counts"].to_pylist()), np.int64)
+        np.add.at(counts, slots_of(packed), packed // RARITY_SLOTS)
+    return counts
+
+
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """Each count on a scale of two levels per doubling."""
+    return (2 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
 
 
 def least_overlap(sizes: np.ndarray, other_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
