@@ -30,12 +30,17 @@ def document_key() -> list[Column]:
     return [value.alias(name) for value, name in zip(values, KEY)]
 
 
-def attach(documents: DataFrame, findings: DataFrame, fetch: Mapping[str, str], how: str = "left") -> DataFrame:
-    """Join documents with `findings`, which has one row per KEY. `fetch` maps new columns to its columns."""
+def attach(
+    documents: DataFrame, findings: DataFrame, fetch: Mapping[str, str], how: str = "left", is_narrow: bool = True
+) -> DataFrame:
+    """Join documents with `findings`, which has one row per KEY. `fetch` maps new columns to its columns.
+
+    Findings with long lists take many times their stored size in memory, so only narrow ones are broadcast.
+    """
     names = [private_name() for _ in KEY]
     keyed = documents.withColumns(dict(zip(names, document_key())))
     side = findings.select(*(F.col(source).alias(name) for name, source in [*zip(names, KEY), *fetch.items()]))
-    return keyed.drop(*fetch).join(broadcast_if_small(side), names, how).drop(*names)
+    return keyed.drop(*fetch).join(broadcast_if_small(side) if is_narrow else side, names, how).drop(*names)
 
 
 def join_unskewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, how: str = "inner") -> DataFrame:

@@ -6,7 +6,8 @@ windows with one anchor form a *stretch*. Then:
 
 1. Stretches whose anchor occurs only once in the corpus hold no repeat, and go to no shard.
 2. The others are sharded by anchor. Equal stretches travel once, with their number of copies.
-3. Each shard's suffix array and common prefixes tell exactly which of its windows repeat.
+3. Each shard's suffix array and common prefixes tell exactly which of its windows repeat. It leaves
+   out only the anchors all of whose stretches have copies, since those repeat from end to end.
 4. An anchor with more than a shard's worth of different stretches, such as a part of a common
    footer, has them cut again with longer anchors. The last anchors are whole windows.
 """
@@ -19,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, runs, starts_run
-from tillhouse.llm.frames import KEY, attach, document_key, join_unskewed, parts_for, utf8, written
+from tillhouse.llm.arrays import GOLDEN, is_among, offsets_of, owners_of, ranges, runs, starts_run
+from tillhouse.llm.frames import KEY, attach, document_key, parts_for, utf8, written
 from tillhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillhouse.llm.tasks import Columns, map_batches, map_groups, text_slices, with_computed
 from tillhouse.llm.words import merge_spans, without_spans
-from tillhouse.operators.sizing import broadcast_if_small
+from tillhouse.operators.joins import join_unskewed, shuffle_unskewed
 from tillhouse.sources.scratch import pin
 
 # Periodic text keeps one anchor for ever, so its stretches are ended after so many windows.
@@ -48,7 +49,7 @@ def remove_repeated_substrings(documents: DataFrame, min_length: int = 200, shar
     texts = documents.select(*document_key(), utf8().alias("text"), F.lit(1).cast("long").alias("copies"))
     anchor_lengths = sorted({max(min_length // 6, 1), min_length - min_length // 8, min_length})
     spans = _repeated_spans(texts, min_length, anchor_lengths, shard_bytes)
-    marked = attach(documents, spans, {"removed_spans": "spans"})
+    marked = attach(documents, spans, {"removed_spans": "spans"}, is_narrow=False)
     schema = "n_bytes long, removed_spans array<struct<start long, end long>>, kept_bytes binary"
     cut = with_computed(marked, _cut_out, schema, utf8(), F.col("removed_spans.start"), F.col("removed_spans.end"))
     return cut.withColumn("text", F.when(F.isnotnull("text"), F.make_valid_utf8(F.col("kept_bytes").cast("string"))))
@@ -78,7 +79,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
     else:
         found = _search_shards(distinct, window, shards)
 
-    placed = join_unskewed(stretches.drop("text", "copies"), pin(found), ["anchor", "digest"], "copies")
+    placed = shuffle_unskewed(stretches.drop("text", "copies"), pin(found), ["anchor", "digest"], "copies")
     span = F.expr("named_struct('start', offset + start, 'end', offset + `end`)")
     return placed.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
@@ -88,7 +89,7 @@ def _shared_stretches(texts: DataFrame, window: int, anchor_length: int) -> Data
     """The stretches whose anchor occurs more than once, each with its `offset`, `text` and `digest`."""
     wanted = _shared_places(texts, window, anchor_length)
     cut = F.transform("places", lambda at: at.withField("text", F.substring("text", at["offset"] + 1, at["length"])))
-    found = texts.join(broadcast_if_small(wanted), list(KEY)).select(*KEY, "copies", F.inline(cut))
+    found = texts.join(wanted, list(KEY)).select(*KEY, "copies", F.inline(cut))
     return found.drop("length").withColumn("digest", F.xxhash64("text"))
 
 
@@ -98,21 +99,30 @@ def _shared_places(texts: DataFrame, window: int, anchor_length: int) -> DataFra
     schema = "key_id long, key_hash long, offset int, length int, anchor long, uses long"
     located = pin(map_batches(texts, locate, schema))
     shared = pin(located.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1"))
-    wanted = join_unskewed(located.drop("uses"), shared, ["anchor"], "uses")
+    wanted = shuffle_unskewed(located.drop("uses"), shared, ["anchor"], "uses")
     return wanted.groupBy(*KEY).agg(F.collect_set(F.struct("offset", "length", "anchor")).alias("places"))
 
 
 def _search_shards(stretches: DataFrame, window: int, shards: int) -> DataFrame:
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-    sharded = stretches.select(shard, "anchor", "digest", "text", "copies")
+    sharded = stretches.select(shard, "anchor", "digest", "text", "copies", F.length("text").alias("size"))
     schema = "anchor long, digest long, copies long, start int, end int"
     return map_groups(sharded, ["shard"], partial(_search_shard, window=window), schema)
 
 
 def _search_shard(shard: pa.Table, window: int) -> Columns:
     """The spans of each stretch that its repeated windows cover."""
-    texts = shard["text"].to_pylist()
-    anchors, digests, copies = (shard[name].to_numpy() for name in ("anchor", "digest", "copies"))
+    anchors, digests, copies, sizes = (shard[name].to_numpy() for name in ("anchor", "digest", "copies", "size"))
+    is_open = is_among(anchors, anchors[copies == 1])
+    owners, starts, ends = _repeated_windows(shard["text"].filter(is_open).to_pylist(), copies[is_open], window)
+    copied = np.flatnonzero(~is_open)
+    owners = np.append(np.flatnonzero(is_open)[owners], copied)
+    spans = np.append(starts, np.zeros_like(copied)), np.append(ends, sizes[copied])
+    return anchors[owners], digests[owners], copies[owners], *spans
+
+
+def _repeated_windows(texts: list[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of each run of repeated windows."""
     data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
     order = suffix_array(data)
     # Suffixes that begin with the same window are neighbours in the array, and get the same number.
@@ -125,8 +135,7 @@ def _search_shard(shard: pa.Table, window: int) -> Columns:
     repeats = np.bincount(number[starts], copies[owners])[number[starts]] > 1
     owners, starts = owners[repeats], (starts - offsets[owners])[repeats]
     first, lengths = runs(owners, starts - np.arange(len(starts)))
-    owners, starts = owners[first], starts[first]
-    return anchors[owners], digests[owners], copies[owners], starts, starts + lengths + window - 1
+    return owners[first], starts[first], starts[first] + lengths + window - 1
 
 
 def _locate_stretches(batches: Iterator[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[Columns]:
