@@ -1,6 +1,6 @@
 """Keys, joins and intermediate tables that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import wraps
 
@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import private_name
-from tillhouse.operators.sizing import broadcast_if_small, fits_broadcast
+from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.sources.scratch import mark_temporary, new_folder, temporary_tables
 
 # The columns that name a document in intermediate tables, and give the order of documents.
 KEY = ("key_id", "key_hash")
 
 _LARGEST_ID = (1 << 63) - 1
-_MOST_HOT_KEYS = 10_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,21 +42,6 @@ def attach(
     return keyed.drop(*fetch).join(broadcast_if_small(side) if is_narrow else side, names, how).drop(*names)
 
 
-def join_unskewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, how: str = "inner") -> DataFrame:
-    """Join `rows` with a written table of narrow rows, whose column `uses` tells how many rows have a key.
-
-    Keys with over a ten-thousandth of all uses, of which there can't be ten thousand, are broadcast.
-    Only the rows of the other keys are shuffled, so no task gets a large share of them.
-    """
-    keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how).drop(uses)
-    is_hot = F.col(uses) > (table.agg(F.sum(uses)).first()[0] or 0) // _MOST_HOT_KEYS
-    hot = F.broadcast(table.where(is_hot))
-    others = rows.join(hot, keys, "left_anti").join(table.where(~is_hot), keys, how)
-    return rows.join(hot, keys).unionByName(others).drop(uses)
-
-
 def written(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame return its result as a table in the shared folder.
 
