@@ -95,9 +95,8 @@ def table_of(folder: Path, name: str, rows: Iterable[Mapping | Sequence]) -> Dat
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in `folder`."""
     connection = duckdb.connect()
-    for name in TABLES:
-        if (path := Path(folder, f"{name}.parquet")).exists():
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
