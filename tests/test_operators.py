@@ -8,13 +8,13 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import DISTRIBUTED, assert_same_rows, rows_of, settings
 from tillhouse.functions.conversions import INTEGER, text_type
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import join_unskewed, keys_to_skip
+from tillhouse.operators.joins import join_unskewed, keys_to_skip, look_up
 from tillhouse.operators.keys import get_or_create
 from tillhouse.operators.ordering import Running, medians, number_rows, over_earlier_rows, rank_rows
-from tillhouse.operators.sizing import fits_broadcast, fits_one_task
+from tillhouse.operators.sizing import FORCED_SPLIT, fits_broadcast, fits_one_task
 from tillhouse.operators.timelines import index_periods, periods_in_force, version_on_day
 from tillhouse.operators.validation import RowRules, convert_rows, valid_rows
 from tillhouse.sources.scratch import pin
@@ -120,3 +120,20 @@ def test_validation_rules_work_for_any_table(table):
     assert rows_of(valid_rows(raw, rules, ["size"])) == [("ab", 2, 5)]
     faults = rows_of(convert_rows(raw, rules).where("NOT is_complete"), "line", "sql_state", "column_name")
     assert faults == [(1, "22P02", "size"), (4, "23502", "code")]
+
+
+@pytest.mark.parametrize("is_refused", [False, True])
+def test_a_lookup_splits_a_hot_key_unless_the_session_refuses(spark, capsys, is_refused):
+    rows = pin(spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 = 0, id, 0) AS key", "md5(string(id)) AS payload"))
+    names = pin(spark.range(60_000).selectExpr("id", "string(id) AS name"))
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, DISTRIBUTED | small_partitions | {FORCED_SPLIT: "false"}):
+        if not is_refused:
+            spark.conf.unset(FORCED_SPLIT)
+        largest = look_up(rows, names, {"key": "id"}, {"name": "name"}).groupBy("key").agg(F.max("payload"))
+        assert len(largest.collect()) == 6000
+        largest.explain()
+    assert ("skew=true" in capsys.readouterr().out) != is_refused

@@ -11,6 +11,7 @@ from tillhouse.sources.scratch import pin
 
 BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
 SINGLE_TASK_LIMIT = "spark.tillhouse.singleTaskLimitBytes"
+FORCED_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _DEFAULT_LIMITS = {BROADCAST_LIMIT: 8 << 20, SINGLE_TASK_LIMIT: 1 << 20}
 
 # Spark does not cut files into smaller splits than this.
@@ -38,9 +39,14 @@ def fits_one_task(frame: DataFrame) -> bool:
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark `frame` for broadcast if it is small enough.
 
-    Otherwise the join shuffles both sides, and adaptive execution splits any hot key.
+    Otherwise the join shuffles both sides, and adaptive execution splits any hot key. By default Spark skips
+    that split where it costs a further shuffle, so it is forced, unless the session has a setting of its own.
     """
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    if fits_broadcast(frame):
+        return F.broadcast(frame)
+    if frame.sparkSession.conf.get(FORCED_SPLIT, None) is None:
+        frame.sparkSession.conf.set(FORCED_SPLIT, "true")
+    return frame
 
 
 def pin_if_large(frame: DataFrame) -> DataFrame:
