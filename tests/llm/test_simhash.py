@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -22,6 +23,8 @@ from tests.llm.support import (
 from tests.support import DISTRIBUTED, data_folder, settings
 from tillhouse.llm.reports import simhash_groups
 from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from tillhouse.operators.sizing import BROADCAST_LIMIT
+from tillhouse.sources.scratch import pin
 
 
 def fingerprint(text):
@@ -80,7 +83,7 @@ def test_groups_agree_with_brute_force_when_nothing_is_small(spark):
     assert found == Counter(brute_force(rows))
 
 
-def test_exactly_one_row_of_each_group_stays():
+def test_exactly_one_row_of_each_group_stays(either_route):
     rows = near_copies()
     result = records(drop_near_duplicates(with_clashing_columns(table(rows))))
     firsts = {(doc_id, own) for doc_id, own, component in brute_force(rows) if doc_id == component}
@@ -88,6 +91,15 @@ def test_exactly_one_row_of_each_group_stays():
     assert_other_columns_kept(result[0])
 
 
+def test_texts_are_not_shuffled_when_few_of_many_documents_go(spark, capsys):
+    documents = pin(spark.range(20_003).selectExpr("id AS doc_id", "md5(string(id % 20000)) AS text"))
+    with settings(spark, {BROADCAST_LIMIT: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents)
+        kept.explain()
+        assert sorted(row["doc_id"] for row in records(kept)) == list(range(20_000))
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"] * 2
+
+
 def test_no_rows_give_no_rows():
     assert records(drop_near_duplicates(table([]))) == []
 

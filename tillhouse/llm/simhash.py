@@ -23,7 +23,7 @@ from tillhouse.llm.tasks import Columns, map_groups, private_name, with_computed
 from tillhouse.llm.words import LOWER_CASE, Words
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_unskewed
-from tillhouse.operators.sizing import broadcast_if_small
+from tillhouse.operators.sizing import broadcast_if_small, pin_if_large
 from tillhouse.sources.scratch import pin
 
 _SEED = 42
@@ -63,17 +63,21 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the `near_duplicate_groups`: that with the smallest doc_id.
 
     Equal ids are decided by the hash of the text. Of rows with the same id and text, any one stays.
+    However large the corpus, its texts are shuffled only if the rows that go are too many to broadcast.
     """
-    winners = _winners(documents, shingle_words, radius, cell_size)
-    single, repeated = (attach(documents, winners.where(test), {}, "left_semi") for test in ("count = 1", "count > 1"))
+    surplus = _surplus(documents, shingle_words, radius, cell_size)
+    single = attach(documents, surplus, {}, "left_anti")
+    repeated = attach(documents, pin_if_large(surplus.where("one_stays")), {}, "left_semi")
     key = private_name()
     return single.union(repeated.withColumn(key, F.struct(*document_key())).dropDuplicates([key]).drop(key))
 
 
 @written
-def _winners(documents: DataFrame, shingle_words: int, radius: int, cell_size: int) -> DataFrame:
-    groups = _groups(documents, shingle_words, radius, cell_size)
-    return groups.where("key_id = first.key_id AND key_hash = first.key_hash").groupBy(*KEY).count()
+def _surplus(documents: DataFrame, shingle_words: int, radius: int, cell_size: int) -> DataFrame:
+    """Each KEY that loses rows. `one_stays` where it is the first of its group and merely repeated."""
+    one_stays = F.expr("key_id = first.key_id AND key_hash = first.key_hash AS one_stays")
+    counted = _groups(documents, shingle_words, radius, cell_size).groupBy(*KEY, one_stays).count()
+    return counted.where("count > 1 OR NOT one_stays").drop("count")
 
 
 @written
