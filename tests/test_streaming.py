@@ -11,8 +11,8 @@ from tillhouse.operators.sizing import input_bytes
 from tillhouse.plans.dimensions import all_versions
 from tillhouse.plans.landing import landed_records
 from tillhouse.schemas import DIMENSION_TABLES, RAW_ARRIVAL
+from tillhouse.sources import scratch
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.warehouse import Warehouse, open_tables, read_table
 from tillhouse.streaming.backfill import backfill
 from tillhouse.streaming.charts import hourly_activity, hourly_activity_stream, weekly_income_stream
@@ -159,14 +159,15 @@ def test_a_backfill_in_any_order_reads_the_files_in_place(spark, warehouse, odd_
     assert_matches_statement(warehouse.read("weekly_income"), "stream_weekly_income", odd_folder)
 
 
-def test_an_ordered_backfill_has_bounded_batches_and_leaves_nothing_behind(spark, warehouse, odd_folder):
-    def leftovers():
-        return FileSystem(spark, shared_folder(spark)).glob(f"{shared_folder(spark)}/tillhouse/backfill-*")
-
-    before = leftovers()
+def test_an_ordered_backfill_has_bounded_batches_and_leaves_nothing_behind(spark, warehouse, odd_folder, monkeypatch):
+    # Other sessions may be using the shared folder, so this backfill gets a part of it to itself.
+    own = scratch.new_folder(spark, "test")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: own)
     with settings(spark, {BATCH_LIMIT: str(input_bytes(read_table(spark, odd_folder, "raw_sales")) // 3)}):
         backfill(hourly_activity_stream, warehouse, odd_folder, "raw_sales", RAW_ARRIVAL)
-    assert warehouse.commits == 4 and leftovers() == before
+    assert warehouse.commits == 4
+    files = FileSystem(spark, own)
+    assert files.exists(f"{own}/tillhouse") and files.glob(f"{own}/tillhouse/*") == []
     assert_matches_statement(hourly_activity(warehouse), "stream_hourly_activity", odd_folder)
 
 
