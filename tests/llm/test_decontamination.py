@@ -15,8 +15,11 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import data_folder
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import decontaminate
+from tillhouse.llm.frames import utf8
 from tillhouse.llm.reports import benchmark_overlap
+from tillhouse.llm.window_screen import texts_with_window
 
 ITEMS = "item_id long, text string"
 
@@ -43,8 +46,9 @@ def summary(result):
     return Counter((row["doc_id"], row["n_words"], row["n_hit"], ",".join(row["item_ids"])) for row in result)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
-def test_overlapping_items_over_a_tiny_vocabulary(block_bytes):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 400, 200])
+def test_overlapping_items_over_a_tiny_vocabulary(block_bytes, monkeypatch):
+    monkeypatch.setattr(decontamination, "_BLOCKS_PER_SCREEN", 2)
     chance = random.Random(1)
     items = [(number, " ".join(chance.choices("abcd", k=chance.randint(3, 14)))) for number in range(40)]
     items += [(None, "ONE"), (3, "tock, tick!"), (50, None), (51, "..."), items[0], (52, items[0][1])]
@@ -56,6 +60,23 @@ def test_overlapping_items_over_a_tiny_vocabulary(block_bytes):
     assert_other_columns_kept(result[0], "kept", "n_words", "removed_spans")
 
 
+def test_the_screen_leaves_just_the_texts_with_a_window():
+    chance = random.Random(2)
+    items = [(number, " ".join(chance.choices("abcdef", k=chance.randint(4, 12)))) for number in range(30)]
+    items += [(30, "tock, TICK!"), (31, None), (32, "...")]
+    rows = [(number, " ".join(chance.choices("abcdef", k=chance.randint(0, 40)))) for number in range(300)]
+    rows += odd_documents()
+    texts = table(rows).withColumn("text", utf8())
+
+    def left_by(some_items):
+        encoded = table(some_items, ITEMS).withColumn("text", utf8())
+        return bag(records(texts_with_window(texts, encoded, lambda words: min(words, 6))), "doc_id")
+
+    expected = Counter((doc_id,) for doc_id, _, hit, _ in brute_force(rows, items, 6) if hit)
+    assert left_by(items) == expected and 10 < len(expected) < 150
+    assert not left_by(items[-2:])
+
+
 def test_spans_are_cut_out_by_length_or_by_coverage():
     items = table([(1, "a b c d e f g h i j"), (2, "u v w x")], ITEMS)
     rows = [(1, "Né: B, c; D-e f g! 1 2 3 4 5 6"), (2, "b c d e"), (3, "f g"), (4, "so v w x"), (5, "u v"), (6, None)]

@@ -2,10 +2,11 @@
 
 The items are compiled into a suffix automaton, which is broadcast, and the documents' words are
 streamed through it without any shuffle. A benchmark too large for one automaton is taken in blocks
-of a fixed size, with one pass over the documents for each.
+of a fixed size. One pass then screens the documents for many blocks at once, and only the documents
+that it leaves are streamed through those blocks' automata.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial, reduce
 from math import ceil
@@ -22,6 +23,7 @@ from tillhouse.llm.frames import KEY, attach, document_key, parts_for, utf8, wri
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.suffix_automaton import Item, SuffixAutomaton
 from tillhouse.llm.tasks import Columns, map_batches, text_slices, with_computed
+from tillhouse.llm.window_screen import texts_with_window
 from tillhouse.llm.words import ALPHANUMERIC, Span, Words, merge_spans, without_spans
 from tillhouse.sources.scratch import pin
 
@@ -29,6 +31,9 @@ _SPANS = "array<struct<start long, end long>>"
 _FINDING = f"struct<spans {_SPANS}, names array<string>, longest_match long>"
 _RESULTS = f"text binary, n_words long, n_hit long, longest_match long, item_ids array<string>, removed_spans {_SPANS}"
 
+# The hashes of so many blocks never need more memory than the automaton of one.
+_BLOCKS_PER_SCREEN = 32
+
 
 class _Finding(NamedTuple):
     """The spans of a text, counted in words, that lie in windows of the named items."""
@@ -59,13 +64,13 @@ def decontaminate(
     """
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("window must be at least 1, and item_coverage above 0 and at most 1.")
-    limits = window, Fraction(item_coverage).limit_denominator()
+    width_for = partial(_window_width, window=window, coverage=Fraction(item_coverage).limit_denominator())
     *other_blocks, last_block = _blocks(benchmark, block_bytes)
     if other_blocks:
-        marked = attach(documents, _findings(documents, other_blocks, *limits), {"removed_spans": "findings"})
+        marked = attach(documents, _findings(documents, other_blocks, width_for), {"removed_spans": "findings"})
     else:
         marked = documents.withColumn("removed_spans", F.lit(None).cast(f"array<{_FINDING}>"))
-    clean = partial(_clean, matcher=_compile(last_block, *limits))
+    clean = partial(_clean, matcher=_compile(last_block, width_for))
     cleaned = with_computed(marked, clean, _RESULTS, utf8(), F.isnull("text"), F.col("removed_spans"))
     kept = F.col("n_hit") <= document_coverage * F.col("n_words")
     return cleaned.withColumns({"text": F.col("text").cast("string"), "kept": kept})
@@ -74,14 +79,14 @@ def decontaminate(
 class _Matcher:
     """The vocabulary and the automaton of one block of items."""
 
-    def __init__(self, names: Sequence[str | None], texts: Sequence[bytes], window: int, coverage: Fraction):
+    def __init__(self, names: Sequence[str | None], texts: Sequence[bytes], width_for: Callable[[int], int]):
         numbers: dict[bytes, int] = {}
         items = []
         for name, text in zip(names, texts):
             if words := [numbers.setdefault(word, len(numbers)) for word in text.translate(ALPHANUMERIC).split()]:
-                items.append(Item(name, words, min(window, ceil(coverage * len(words)))))
+                items.append(Item(name, words, width_for(len(words))))
         self._vocabulary = pa.array(list(numbers), pa.large_binary())
-        self._shortest_window = min((item.window for item in items), default=window)
+        self._shortest_window = min((item.window for item in items), default=1)
         self._automaton = SuffixAutomaton(items)
 
     def find(self, words: Words) -> Iterator[tuple[int, _Finding]]:
@@ -102,6 +107,11 @@ class _Matcher:
                 yield owner, _Finding(spans, sorted(names), max(hit.matched for hit in hits))
 
 
+def _window_width(item_words: int, window: int, coverage: Fraction) -> int:
+    """How many consecutive words of an item reach the limit of length or that of coverage."""
+    return min(window, ceil(coverage * item_words))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items in blocks that exceed `block_bytes` by at most one item."""
     items = benchmark.select(F.col("item_id").cast("string").alias("name"), utf8().alias("text")).distinct()
@@ -113,21 +123,24 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [sharded.where(F.col("shard") == block) for block in range(count)]
 
 
-def _compile(block: DataFrame, window: int, coverage: Fraction) -> Broadcast:
+def _compile(block: DataFrame, width_for: Callable[[int], int]) -> Broadcast:
     items = block.select("name", "text").toArrow()
-    matcher = _Matcher(items["name"].to_pylist(), items["text"].to_pylist(), window, coverage)
+    matcher = _Matcher(items["name"].to_pylist(), items["text"].to_pylist(), width_for)
     return block.sparkSession.sparkContext.broadcast(matcher)
 
 
 @written
-def _findings(documents: DataFrame, blocks: Sequence[DataFrame], window: int, coverage: Fraction) -> DataFrame:
+def _findings(documents: DataFrame, blocks: Sequence[DataFrame], width_for: Callable[[int], int]) -> DataFrame:
     """The `findings` of all blocks, for each KEY that has some. One automaton is alive at a time."""
     keyed, found = documents.select(*document_key(), utf8().alias("text")), []
-    for block in blocks:
-        matcher = _compile(block, window, coverage)
-        search = partial(_search, matcher=matcher)
-        found.append(pin(map_batches(keyed, search, f"key_id long, key_hash long, finding {_FINDING}")))
-        matcher.destroy()
+    for start in range(0, len(blocks), _BLOCKS_PER_SCREEN):
+        screened = blocks[start : start + _BLOCKS_PER_SCREEN]
+        suspects = texts_with_window(keyed, reduce(DataFrame.union, screened), width_for)
+        for block in screened:
+            matcher = _compile(block, width_for)
+            search = partial(_search, matcher=matcher)
+            found.append(pin(map_batches(suspects, search, f"key_id long, key_hash long, finding {_FINDING}")))
+            matcher.destroy()
     return reduce(DataFrame.union, found).groupBy(*KEY).agg(F.collect_set("finding").alias("findings"))
 
 
