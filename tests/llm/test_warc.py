@@ -104,6 +104,21 @@ def test_shuffled_segments_are_ordered_and_damage_is_reported(spark, tmp_path):
     )
 
 
+def test_segments_of_different_records_are_never_mixed(spark, tmp_path):
+    # These archives are made up: two records claim one id, and two have none.
+    one, other = (b"HTTP/1.1 200 OK\r\n\r\n" + letter * 21 for letter in (b"a", b"b"))
+    for name, block in (("a.warc", one), ("b.warc", other)):
+        parts = *segments("claimed", block, 25), *segments("", block, 25), *segments("copied", one, 25)
+        (tmp_path / name).write_bytes(b"".join(parts))
+    read = records(read_archives(spark, str(tmp_path)))
+    assert bag(read, "record_id", "payload", "fault") == {
+        ("claimed", None, "conflicting_segments"): 2,
+        ("", None, "missing_origin"): 4,
+        ("copied", b"a" * 21, None): 2,
+    }
+    assert all(row["path"].endswith("a.warc") for row in read if row["record_id"] == "copied")
+
+
 def test_the_report_indexes_sample_odd_and_no_pages(spark, tmp_path):
     report = archived_pages(spark, data_folder("sf0.001"))
     assert bag(records(report), *INDEX) == Counter(expected_index(sample_rows("pages", "page_id", "url", "html")))

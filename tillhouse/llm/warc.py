@@ -73,18 +73,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The columns are `record_id`, `record_type`, `url`, `page_id`, `refers_to` (a record id), `headers`, `payload`
     (without HTTP head and chunked framing; null for a revisit), its `payload_digest` as read, `fault` and `path`.
 
-    Damage stops nothing. A record with a missing segment, a wrong total length, bad framing or a wrong digest
-    has that `fault` and no payload. An archive that breaks off gives its sound records and then one row with
-    a fault. Each file, and each record once put together, must fit a task's memory and stay under 2 GB.
+    Damage stops nothing. A record with a missing segment, different segments of one number, a wrong total length,
+    bad framing or a wrong digest has that `fault` and no payload. So has each segment that names no origin.
+    An archive that breaks off gives its sound records and then one row with a fault. Each file, and each record
+    once put together, must fit a task's memory and stay under 2 GB.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     # Copies of a segment are merged first, so a group never holds more than one record.
+    segment = F.expr("min(struct(number, path, total, block, map_entries(headers) AS headers)) AS segment")
+    conflicts = F.expr("min(xxhash64(total, block)) != max(xxhash64(total, block)) AS conflicts")
     groups = (
         flat_map(files, _segments, _SEGMENT)
         .groupBy("origin", "number")
-        .agg(F.expr("first(struct(number, total, headers, block, path)) AS segment"), F.count("*").alias("copies"))
+        .agg(segment, F.count("*").alias("copies"), conflicts)
         .groupBy("origin")
-        .agg(F.collect_list("segment").alias("segments"), F.min("copies").alias("copies"))
+        .agg(F.collect_list("segment"), F.min("copies"), F.bool_or("conflicts"))
     )
     records = flat_map(files, _whole_records, _RECORD).union(flat_map(groups.drop("origin"), _reassemble, _RECORD))
     return records.selectExpr(
@@ -152,6 +155,8 @@ def _whole_records(path: str, content: bytes) -> Iterator[tuple]:
         for headers, block in warc_format.parse_archive(content):
             if "warc-segment-number" not in headers:
                 yield headers, *_unwrap(headers, block), path
+            elif not _origin(headers):
+                yield headers, None, None, "missing_origin", path
     except DamagedRecord as damage:
         yield {}, None, None, str(damage), path
 
@@ -160,17 +165,22 @@ def _segments(path: str, content: bytes) -> Iterator[tuple]:
     """The segments of an archive, as far as it can be read. `_whole_records` reports where it can't."""
     with suppress(DamagedRecord):
         for headers, block in warc_format.parse_archive(content):
-            if "warc-segment-number" in headers:
-                origin = headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
+            if "warc-segment-number" in headers and (origin := _origin(headers)):
                 number = number_in(headers, "warc-segment-number") or 0
                 yield origin, number, number_in(headers, "warc-segment-total-length"), headers, block, path
 
 
-def _reassemble(segments: list[dict], copies: int) -> Iterator[tuple]:
+def _origin(headers: Mapping[str, str]) -> str | None:
+    return headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
+
+
+def _reassemble(segments: list[dict], copies: int, conflicts: bool) -> Iterator[tuple]:
     segments.sort(key=lambda segment: segment["number"])
-    headers, block = dict(segments[0]["headers"]), b"".join(segment["block"] for segment in segments)
-    total = segments[-1]["total"]
-    if total is None or any(segment["number"] != number for number, segment in enumerate(segments, 1)):
+    headers = {entry["key"]: entry["value"] for entry in segments[0]["headers"]}
+    block, total = b"".join(segment["block"] for segment in segments), segments[-1]["total"]
+    if conflicts:
+        content = None, None, "conflicting_segments"
+    elif total is None or any(segment["number"] != number for number, segment in enumerate(segments, 1)):
         content = None, None, "missing_segment"
     elif total != len(block):
         content = None, None, "wrong_total_length"
