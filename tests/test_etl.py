@@ -58,6 +58,21 @@ def test_a_repeated_batch_adds_only_errors(spark, warehouse, odd_folder):
     assert warehouse.read("errors").count() == errors + raw.count()
 
 
+@pytest.mark.parametrize("step", ["staging.explain_faults", "etl.update_mart"])
+def test_a_batch_commits_its_errors_and_its_sales_together_or_not_at_all(spark, warehouse, load, monkeypatch, step):
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    rows = raw_row(1), raw_row(2, quantity="many")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(f"tillhouse.plans.{step}", fail)
+        load(*rows)
+    assert not any(handle.has(table) for handle in (warehouse, Warehouse(spark, warehouse.root)) for table in TABLES)
+    load(*rows)
+    assert rows_of(warehouse.read("errors"), "id", "row_id") == [(1, 2)]
+    assert rows_of(warehouse.read(MART), "invoice_id") == [("AC-00000001",)]
+
+
 def test_a_refresh_accounts_for_every_record_and_replaces_earlier_runs(spark, warehouse, load, land):
     load(raw_row(1, invoice_id="earlier"))
     full_refresh(warehouse, land, DAY)

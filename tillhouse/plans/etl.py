@@ -87,14 +87,18 @@ def full_refresh(
 
 def catch_up(warehouse: Warehouse, load_date: date, raw: DataFrame | None = None) -> None:
     """Carry whatever waits in any layer, and then the rows `raw`, into the mart. Needs a transaction."""
+
+    def load_valid_sales() -> None:
+        concurrently(warehouse.spark, partial(initialise, warehouse), partial(update_normalised, warehouse))
+        update_star(warehouse, load_date)
+        update_mart(warehouse)
+
     warehouse.require_complete()
-    initialise(warehouse)
     update_staging(warehouse)
-    if raw is not None:
-        validate_batch(warehouse, raw)
-    update_normalised(warehouse)
-    update_star(warehouse, load_date)
-    update_mart(warehouse)
+    if raw is None:
+        load_valid_sales()
+    else:
+        validate_batch(warehouse, raw, meanwhile=load_valid_sales)
 
 
 def load_batch(warehouse: Warehouse, raw: DataFrame, load_date: date) -> None:

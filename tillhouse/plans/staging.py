@@ -1,6 +1,6 @@
 """Raw rows into the typed table of valid sales and the error table. No bad row stops a load."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tillhouse.functions.times import at_time, format_time
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.validation import RowRules, explain_faults, rejected_rows, screen_rows, valid_rows
 from tillhouse.schemas import RAW_ARRIVAL, SALE_FIELDS, TABLES
+from tillhouse.session import concurrently
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
 
@@ -51,14 +52,17 @@ def valid_sales(raw: DataFrame, fields: Sequence[str] = SALE_VALUES, taken: Data
     return valid_rows(raw, SALE_RULES, fields, taken)
 
 
-def validate_batch(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def validate_batch(warehouse: Warehouse, raw: DataFrame, meanwhile: Callable[[], None] = lambda: None) -> DataFrame:
     """Append each raw row to valid_sales or to errors, and return the new valid rows.
 
     An invoice that the warehouse has already is an error, so a repeated batch adds only errors.
+    `meanwhile` is called once the valid rows are stored, while the errors are still being written.
     """
     screened = screen_rows(raw, SALE_RULES, SALE_VALUES, _known_invoices(warehouse))
     valid, others = warehouse.append_where("valid_sales", screened, F.isnull("sql_state"))
-    _append_errors(warehouse, rejected_rows(raw, valid, others, SALE_RULES))
+    concurrently(
+        warehouse.spark, lambda: _append_errors(warehouse, rejected_rows(raw, valid, others, SALE_RULES)), meanwhile
+    )
     return valid.select(*TABLES["valid_sales"])
 
 
