@@ -31,7 +31,7 @@ _SPANS = "array<struct<start long, end long>>"
 _FINDING = f"struct<spans {_SPANS}, names array<string>, longest_match long>"
 _RESULTS = f"text binary, n_words long, n_hit long, longest_match long, item_ids array<string>, removed_spans {_SPANS}"
 
-# The hashes of so many blocks never need more memory than the automaton of one.
+# In a task, the hashes of so many blocks need no more memory than the automaton of one.
 _BLOCKS_PER_SCREEN = 32
 
 
