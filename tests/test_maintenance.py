@@ -3,15 +3,17 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import DAY, raw_row, rows_of, table_of, write_tables
-from tillhouse.plans.compaction import GROWING_TABLES, compact
+from tests.support import DAY, raw_row, rows_of, settings, table_of, write_tables
+from tillhouse.operators.sizing import input_bytes
+from tillhouse.plans.compaction import GROWING_TABLES, compact, compact_tables
 from tillhouse.plans.etl import catch_up, run_step
 from tillhouse.plans.fact_repairs import fact_apply_edits, remove_reloaded_facts
 from tillhouse.plans.mart import MART
 from tillhouse.plans.merging import merge_duplicate_references
 from tillhouse.plans.withdrawal import withdraw_loads
-from tillhouse.schemas import NORMALISED_TABLES
+from tillhouse.schemas import NORMALISED_TABLES, SALE_FIELDS, TABLES
 from tillhouse.sources.warehouse import open_tables, working_copy
 
 LATER = DAY + timedelta(1)
@@ -51,6 +53,43 @@ def test_compaction_leaves_large_files_alone(warehouse, deliver):
     assert warehouse.paths("raw_sales")[:-1] == [large] and warehouse.read("raw_sales").count() == 5002
 
 
+def land_noise(warehouse, count, files):
+    # The fields are made-up hashes, which hardly compress.
+    values = {"row_id": "id", **{name: f"md5(id || '{name}')" for name in SALE_FIELDS}}
+    fields = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in TABLES["raw_sales"].items())
+    with warehouse.transaction():
+        return warehouse.append("raw_sales", warehouse.spark.range(count, numPartitions=files).selectExpr(*fields))
+
+
+def test_a_file_that_one_task_wrote_is_read_by_many(spark, warehouse):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert land_noise(warehouse, 40_000, files=1).select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_compaction_shares_a_table_among_cores_and_leaves_nothing_to_compact_again(spark, warehouse):
+    landed = land_noise(warehouse, 4000, files=8)
+    file_bytes = input_bytes(landed) * 5 // 4
+    compact(warehouse, "raw_sales", file_bytes)
+    merged, paths = warehouse.read("raw_sales"), warehouse.paths("raw_sales")
+    assert len(merged.inputFiles()) == min(2, spark.sparkContext.defaultParallelism)
+    assert rows_of(merged) == rows_of(landed)
+    compact(warehouse, "raw_sales", file_bytes)
+    assert warehouse.paths("raw_sales") == paths
+
+
+def test_tables_are_compacted_together_and_a_waiting_delivery_still_loads(warehouse, deliver):
+    deliver(raw_row(1), raw_row(2, city=None))
+    deliver(raw_row(3), raw_row(4, city=None))
+    deliver(raw_row(5), raw_row(6, invoice_id="AC-00000001"), only_land=True)
+    commits = warehouse.commits
+    compact_tables(warehouse, GROWING_TABLES)
+    assert warehouse.commits == commits + 1
+    assert [len(warehouse.read(table).inputFiles()) for table in GROWING_TABLES] == [1] * 6
+    with warehouse.transaction():
+        catch_up(warehouse, DAY)
+    assert [warehouse.read(table).count() for table in GROWING_TABLES] == [6, 3, 3, 3, 3, 3]
+
+
 def test_an_adopted_fact_blocks_its_invoice_after_compaction_and_is_never_withdrawn(spark, warehouse, deliver, tmp_path):
     with warehouse.transaction():
         adopted = write_tables(tmp_path / "old", fact_sales=[(7, 20210105, None, "AC-00000002")])

@@ -1,7 +1,9 @@
 """Merging the small files that repeated loads leave in the growing tables."""
 
+import re
+from collections.abc import Iterable
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +12,28 @@ from tillhouse.operators.sizing import input_bytes
 from tillhouse.plans.etl import catch_up
 from tillhouse.plans.mart import MART, in_stored_order
 from tillhouse.plans.star import DEFAULT_LOAD_DATE
+from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.warehouse import Warehouse, read_table, working_copy
 
 GROWING_TABLES = ("raw_sales", "valid_sales", "errors", "nds_sales", "fact_sales", MART)
+FILE_BYTES = 128 << 20
 
 
-def compact(warehouse: Warehouse, table: str, file_bytes: int = 128 << 20) -> None:
+def compact(warehouse: Warehouse, table: str, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite the table's folders of small files into files of about `file_bytes`, in one commit.
 
     Folders whose files average a quarter of that are left alone, so the cost follows the recent loads and
     not the history. A load that is only half done goes on afterwards as if nothing had happened.
+    One task writes one file, so files get as small as a third of `file_bytes` where cores would else be idle.
     """
+    compact_tables(warehouse, [table], file_bytes)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        count = input_bytes(rows) // file_bytes + 1
-        return in_stored_order(rows.repartitionByRange(count, "date", "id")) if table == MART else rows.coalesce(count)
 
+def compact_tables(warehouse: Warehouse, tables: Iterable[str], file_bytes: int = FILE_BYTES) -> None:
+    """Like `compact` for several tables, side by side and in one commit. A table alone occupies few cores."""
     with warehouse.transaction():
-        sizes = {path: FileSystem(warehouse.spark, path).parquet_files(path) for path in warehouse.paths(table)}
-        small = {path: count for path, (count, size) in sizes.items() if 4 * size <= count * file_bytes}
-        if sum(small.values()) > 1:
-            warehouse.rewrite(table, small, merge, same_rows=True)
+        concurrently(warehouse.spark, *(partial(_merge_files, warehouse, table, file_bytes) for table in set(tables)))
 
 
 def warehouse_compaction(
@@ -54,8 +56,7 @@ def warehouse_compaction(
         warehouse.append("raw_sales", raw.where(day >= third_from))
 
     before = Warehouse(spark, warehouse.root)
-    for table in GROWING_TABLES:
-        compact(warehouse, table)
+    compact_tables(warehouse, GROWING_TABLES)
     compacted = Warehouse(spark, warehouse.root)
     with warehouse.transaction():
         catch_up(warehouse, load_date)
@@ -67,3 +68,21 @@ def warehouse_compaction(
 
     summaries = reduce(DataFrame.union, map(summary, GROWING_TABLES))
     return summaries.toDF("table_name", "rows_compacted", "rows_final", "files_before", "files_after")
+
+
+def _merge_files(warehouse: Warehouse, table: str, file_bytes: int) -> None:
+    sizes = {path: FileSystem(warehouse.spark, path).parquet_files(path) for path in warehouse.paths(table)}
+    small = {path: count for path, (count, size) in sizes.items() if 4 * size <= count * file_bytes}
+    files = sum(small.values())
+
+    def merge(rows: DataFrame) -> DataFrame:
+        size, cores = input_bytes(rows), warehouse.spark.sparkContext.defaultParallelism
+        count = max(size // file_bytes + 1, min(cores, 3 * size // file_bytes))
+        if table != MART:
+            return rows.coalesce(count)
+        # Each turn of the year cuts a range into two files, and there must not be more files than before.
+        years = {year for path in rows.inputFiles() for year in re.findall(r"/year_actual=([^/]*)", path)}
+        return in_stored_order(rows.repartitionByRange(min(count, files - len(years) + 1), "date", "id"))
+
+    if files > 1:
+        warehouse.rewrite(table, small, merge, same_rows=True)

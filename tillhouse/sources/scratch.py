@@ -6,12 +6,15 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A row group is read by one task. Parquet's usual 128 MB hold millions of sales, which leaves most cores idle.
+ROW_GROUP_BYTES = 4 << 20
+
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
@@ -32,6 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{purpose}-{uuid4().hex}"
 
 
+def splittable_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet files that many tasks can share, however few tasks wrote them."""
+    return frame.write.option("parquet.block.size", ROW_GROUP_BYTES)
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return it as a written table.
 

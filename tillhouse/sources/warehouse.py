@@ -16,6 +16,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import reduce
+from threading import Lock
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import PARTITIONED_BY, SERIAL_COLUMNS, TABLES, ddl
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.scratch import mark_temporary, new_folder, temporary_tables
+from tillhouse.sources.scratch import mark_temporary, new_folder, splittable_writer, temporary_tables
 from tillhouse.sources.tables import TableFolder, Tables, no_rows
 
 # The mark that lists the finished steps of a full refresh, for as long as some are unfinished.
@@ -61,6 +62,7 @@ class Warehouse:
         self.commits = 0
         self._parts: dict[str, list[str]] = {}
         self.marks: dict[str, Any] = {}
+        self._rearranging = Lock()
         self.reload()
 
     @contextmanager
@@ -114,7 +116,7 @@ class Warehouse:
         """
         part, schema = _new_part(table), ddl(dict(rows.dtypes))
         sorted_out = rows.withColumn("kept", F.coalesce(condition, F.lit(False)))
-        sorted_out.write.partitionBy("kept").parquet(self._locate(part))
+        splittable_writer(sorted_out).partitionBy("kept").parquet(self._locate(part))
         # A side without rows gets no folder.
         kept = others = no_rows(self.spark, schema)
         self._parts.setdefault(table, [])
@@ -136,11 +138,12 @@ class Warehouse:
         """Replace some of the table's `paths` by what `change` makes of their rows. The others stay untouched.
 
         Consumers keep their place. With `same_rows`, one that is behind takes its rows from the old files.
+        Different tables can be rewritten at the same time.
         """
         chosen = [part for part in self._parts_of(table) if self._locate(part) in paths]
         if chosen:
             new = self._write_part(table, change(self._read_parts(table, chosen)))
-            with self._keeping_places(table, () if same_rows else chosen):
+            with self._rearranging, self._keeping_places(table, () if same_rows else chosen):
                 self._parts[table] = [*(part for part in self._parts[table] if part not in chosen), new]
 
     def split_by_partition(self, table: str) -> None:
@@ -234,7 +237,7 @@ class Warehouse:
     def _write_part(self, table: str, rows: DataFrame) -> str:
         part = _new_part(table)
         columns = rows.selectExpr(*(f"`{name}`" for name in TABLES[table]))
-        columns.write.parquet(self._locate(part), partitionBy=PARTITIONED_BY.get(table))
+        splittable_writer(columns).parquet(self._locate(part), partitionBy=PARTITIONED_BY.get(table))
         return part
 
     def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
