@@ -8,7 +8,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DISTRIBUTED, data_folder, rows_of, settings
+from tests.support import DISTRIBUTED, data_folder, raw_row, rows_of, settings, table_of
 from tillhouse.cli import reports
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import number_rows
@@ -69,6 +69,31 @@ def test_few_repeats_are_found_without_shuffling_the_raw_rows(spark, folder, pla
     assert not re.search(r"SortMergeJoin|hashpartitioning\(row_id", plan(rejected_rows(raw, *parts, SALE_RULES)))
 
 
+def test_a_large_repeated_batch_is_screened_in_one_shuffle_and_rejected_in_one_scan(spark, tmp_path, plan):
+    # Made-up sales: 500 that were loaded before, then repeats, faults and a new invoice.
+    late = [("AC-00000001", "4"), ("AC-00000002", "many"), (None, "4"), ("new", "many"), ("new", "4"), ("new ", "4")]
+    rows = [raw_row(row_id, invoice_id=key, quantity=text) for row_id, (key, text) in enumerate(late, 500)]
+    raw = table_of(tmp_path, "raw_sales", [*map(raw_row, range(500)), *rows])
+    loaded = [None, "other", "AC-00000001", *(f"AC-{number:08d}" for number in range(500))]
+    taken = table_of(tmp_path, "nds_sales", [(invoice,) for invoice in loaded])
+    with settings(spark, DISTRIBUTED):
+        screened = screen_rows(raw, SALE_RULES, ["quantity"], taken)
+        assert plan(screened).count("Exchange hashpartitioning(invoice_id") == 1
+        valid, others = pin(screened.where("sql_state IS NULL")), pin(screened.where("sql_state IS NOT NULL"))
+        rejected = rejected_rows(raw, valid, others, SALE_RULES)
+        assert plan(rejected).count("raw_sales.parquet") == 1
+        assert rows_of(valid, "row_id", "invoice_id", "quantity", "copies") == [(504, "new", 4, 2)]
+        faults = [(501, "22P02"), (502, "23502"), (503, "22P02"), (505, "23505")]
+        assert rows_of(rejected, "row_id", "sql_state") == [*((row_id, "23505") for row_id in range(501)), *faults]
+
+
+def test_sorted_rows_are_numbered_without_a_second_shuffle(spark, plan):
+    with settings(spark, DISTRIBUTED):
+        numbered = number_rows(spark.range(1000).selectExpr("id * 7 % 1000 AS turn"), [F.desc("turn")])
+        assert not re.search(r"Sort \[.*turn", plan(numbered))
+        assert rows_of(numbered) == [(turn, 1000 - turn) for turn in range(1000)]
+
+
 def test_streamed_facts_are_summed_before_any_shuffle_by_store(spark, folder, plan):
     tables = open_tables(spark, folder)
     with settings(spark, DISTRIBUTED):

@@ -63,7 +63,10 @@ def number_rows(
 
     With `stored`, the numbers continue from the largest `name` in that table's group.
     """
-    counted = over_earlier_rows(rows, within, order, {"_earlier": Running(F.sum, F.lit(1))})
+    if within or fits_one_task(rows):
+        counted = over_earlier_rows(rows, within, order, {"_earlier": Running(F.sum, F.lit(1))})
+    else:
+        counted = _count_earlier(rows, order)
     number = F.expr("coalesce(_earlier, 0) + 1")
     if stored is None:
         return counted.select(*rows.columns, number.alias(name))
@@ -92,3 +95,12 @@ def medians(counts: DataFrame, sizes: DataFrame, within: Sequence[str], value: s
     below = F.coalesce("_below", F.lit(0))
     in_the_middle = sized.where(F.col("_size").between(2 * below, 2 * (below + F.col("count"))))
     return in_the_middle.groupBy(*within).agg(((F.min(value) + F.max(value)).cast("double") / 2).alias("median"))
+
+
+def _count_earlier(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add the number of `_earlier` rows with one shuffle: a row's place in its slice plus the slices before."""
+    in_turn = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = pin(in_turn.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("_size"), F.min("_place").alias("_start"))
+    shifts = slices.selectExpr("_slice", "sum(_size) OVER (ORDER BY _slice) - _size - _start AS _shift")
+    return sliced.join(F.broadcast(shifts), "_slice").withColumn("_earlier", F.col("_place") + F.col("_shift"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conversions import FieldType
 from tillhouse.operators.joins import join_unskewed, keys_to_skip
 from tillhouse.operators.keys import first_rows
-from tillhouse.operators.sizing import broadcast_if_small, pin_if_large, spread
+from tillhouse.operators.sizing import broadcast_if_small, fits_broadcast, input_bytes, pin_if_large, spread
 from tillhouse.session import built_once
 
 # SQLSTATE codes of violated constraints.
@@ -25,6 +25,9 @@ REPEATED_KEY = "23505"
 # What is recorded about a rejected row, besides its place in the order of arrival.
 FAULT_COLUMNS = ("raw_key", "sql_state", "column_name", "faulty_text")
 
+# Taken keys from tables over so many times a batch's size are narrowed to the batch's keys before they meet its rows.
+_LONG_HISTORY = 4
+
 
 @dataclass(frozen=True, eq=False)
 class RowRules:
@@ -80,6 +83,8 @@ def screen_rows(
     """
     own_group = F.when(~F.col("is_complete"), F.col(rules.row_id)).alias("_own_group")
     rows = convert_rows(raw, rules).select(rules.key, own_group, *rules.arrival, *fields, *FAULT_COLUMNS)
+    if taken is not None and not fits_broadcast(taken) and input_bytes(taken) <= _LONG_HISTORY * input_bytes(raw):
+        return _screen_among_taken(rows, rules, taken)
     screened = first_rows(rows, [rules.key, "_own_group"], rules.arrival, copies=F.count("*")).drop("_own_group")
     if taken is None:
         return screened
@@ -92,15 +97,21 @@ def rejected_rows(raw: DataFrame, valid: DataFrame, others: DataFrame, rules: Ro
     """All rows of `raw` but the valid ones, with FAULT_COLUMNS, given the two parts of `screen_rows`.
 
     Repeats are looked for only among the keys that came more than once or were taken, which are usually few.
+    Where most rows are rejected, as in a batch that is loaded again, the few valid ones are taken out instead.
     """
     is_taken = F.col("sql_state") == REPEATED_KEY
     incomplete = others.where(~is_taken)
-    won = valid.where("copies > 1").select(rules.key, "copies", rules.row_id)
-    lost = others.where(is_taken).select(rules.key, "copies", F.lit(None)).distinct()
-    contested = pin_if_large(won.union(lost).toDF("_key", "_copies", "_winner"))
     keyed = raw.select(*rules.arrival, rules.key, rules.converted(rules.key).alias("_key"))
-    losers = join_unskewed(keyed, contested, ["_key"], "_copies").where(f"`{rules.row_id}` IS DISTINCT FROM _winner")
-    repeats = losers.join(broadcast_if_small(incomplete.select(rules.row_id)), rules.row_id, "left_anti")
+    if input_bytes(others) > input_bytes(valid):
+        winners = valid.select(rules.key, rules.row_id).toDF("_key", rules.row_id)
+        losers = keyed.join(broadcast_if_small(winners), winners.columns, "left_anti")
+    else:
+        won = valid.where("copies > 1").select(rules.key, "copies", rules.row_id)
+        lost = others.where(is_taken).select(rules.key, "copies", F.lit(None)).distinct()
+        contested = pin_if_large(won.union(lost).toDF("_key", "_copies", "_winner"))
+        rivals = join_unskewed(keyed, contested, ["_key"], "_copies")
+        losers = rivals.where(f"`{rules.row_id}` IS DISTINCT FROM _winner")
+    repeats = losers.join(broadcast_if_small(pin_if_large(incomplete.select(rules.row_id))), rules.row_id, "left_anti")
     key = F.col(rules.key)
     faults = repeats.select(*rules.arrival, key, F.lit(REPEATED_KEY), F.lit(rules.key), key)
     return incomplete.select(*rules.arrival, *FAULT_COLUMNS).union(faults)
@@ -111,6 +122,17 @@ def explain_faults(rejected: DataFrame, rules: RowRules) -> DataFrame:
     return rejected.withColumns(_explanations(rules))
 
 
+def _screen_among_taken(rows: DataFrame, rules: RowRules, taken: DataFrame) -> DataFrame:
+    """Send many taken keys through the shuffle that groups the rows, which spares the rows a second one."""
+    group = [rules.key, "_own_group"]
+    packed = rows.select(*group, F.struct(*rows.drop(*group).columns).alias("_row"))
+    both = packed.unionByName(taken.select(rules.key), allowMissingColumns=True)
+    totals = F.min("_row").alias("_row"), F.count("_row").alias("copies"), F.bool_or(F.isnull("_row")).alias("_taken")
+    screened = both.groupBy(*group).agg(*totals).where("copies > 0").select(rules.key, "_row.*", "copies", "_taken")
+    state = F.coalesce("sql_state", F.when(F.col("_taken"), REPEATED_KEY))
+    return screened.withColumn("sql_state", state).drop("_taken")
+
+
 def _taken_keys(raw: DataFrame, rules: RowRules, taken: DataFrame) -> DataFrame:
     return keys_to_skip(raw.withColumn(rules.key, rules.converted(rules.key)), taken, rules.key)
 

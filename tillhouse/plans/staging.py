@@ -59,7 +59,10 @@ def validate_batch(warehouse: Warehouse, raw: DataFrame, meanwhile: Callable[[],
     `meanwhile` is called once the valid rows are stored, while the errors are still being written.
     """
     screened = screen_rows(raw, SALE_RULES, SALE_VALUES, _known_invoices(warehouse))
-    valid, others = warehouse.append_where("valid_sales", screened, F.isnull("sql_state"))
+    is_valid = F.isnull("sql_state")
+    # Nothing reads the values of a rejected row, so they are not written.
+    values = {name: F.when(is_valid, F.col(name)) for name in SALE_VALUES}
+    valid, others = warehouse.append_where("valid_sales", screened.withColumns(values), is_valid)
     concurrently(
         warehouse.spark, lambda: _append_errors(warehouse, rejected_rows(raw, valid, others, SALE_RULES)), meanwhile
     )
