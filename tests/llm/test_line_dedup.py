@@ -19,9 +19,12 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import DISTRIBUTED, data_folder, settings
+from tillhouse.llm import line_dedup
 from tillhouse.llm.line_dedup import remove_similar_lines
 from tillhouse.llm.line_signatures import RARITY_SLOTS, WordSets, apply_filters
 from tillhouse.llm.reports import deduplicated_lines
+from tillhouse.llm.tasks import map_batches
+from tillhouse.sources.scratch import pin
 
 
 def is_similar(one, other, threshold):
@@ -100,6 +103,24 @@ def test_large_groups_of_near_copies_are_split_without_losing_a_match(spark):
     assert bag(result, "doc_id", "text") == brute_force(rows, Fraction(17, 20), min_words=3)
 
 
+def test_the_pairs_of_a_group_just_below_the_threshold_are_never_listed(monkeypatch):
+    # Made-up lines of 40 common words and some of their own. Only the last ten reach the threshold.
+    common = " ".join(f"w{number}" for number in range(40))
+    own = [" ".join(f"l{line}w{number}" for number in range(6 if line < 290 else 4)) for line in range(300)]
+    rows = [(line, f"{common} {words}") for line, words in enumerate(own)]
+    sizes = Counter()
+
+    def counted(*arguments):
+        result = pin(map_batches(*arguments))
+        sizes[result.columns[0]] += result.count()
+        return result
+
+    monkeypatch.setattr(line_dedup, "map_batches", counted)
+    result = records(remove_similar_lines(table(rows), slice_lines=16))
+    assert bag(result, "doc_id", "text") == brute_force(rows)
+    assert sizes["rank"] <= sizes["signature"] + len(rows)
+
+
 def test_no_rows_give_no_rows():
     assert records(remove_similar_lines(table([]))) == []
     with pytest.raises(ValueError, match="threshold"):

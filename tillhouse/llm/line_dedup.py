@@ -5,12 +5,13 @@
 2. A second pass applies the prefix, positional and length filters, and leaves a few suspects.
 3. Each suspect is verified against its closest earlier candidate. That settles nearly all lines of
    a large group of near copies with one comparison each, so the group's pairs are never listed.
-4. The suspects that are still open are verified against all of their candidates.
+4. The suspects that are still open go to the blocks of lines that hold their candidates. They are
+   filtered and verified there, and stop at their first match, so these pairs are not listed either.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import cut_bytes, owners_of, ranges
+from tillhouse.llm.arrays import cut_bytes, owners_of, ranges, runs
 from tillhouse.llm.frames import KEY, attach, document_key, shuffle_partitions, utf8, written
 from tillhouse.llm.line_sieve import suspect_lines
 from tillhouse.llm.line_signatures import (
@@ -30,17 +31,20 @@ from tillhouse.llm.line_signatures import (
     pack_counts,
     slots_of,
     sum_counts,
+    words_of,
 )
-from tillhouse.llm.tasks import Columns, flat_map, map_batches, private_name, text_slices, with_computed
+from tillhouse.llm.tasks import SLICE_BYTES, Columns, flat_map, map_batches, private_name, text_slices, with_computed
 from tillhouse.llm.words import ALPHANUMERIC
 from tillhouse.operators.joins import join_unskewed, shuffle_unskewed
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.sizing import broadcast_if_small
+from tillhouse.operators.sizing import broadcast_if_small, pin_if_large
 from tillhouse.sources.scratch import pin
 
 _PLACE = [*KEY, "line_no"]
 _SET = ["digest", "second_digest"]
 _SKETCH_WIDTH = 4
+_SLICES_PER_BLOCK = 4
+_WAVE_GROWTH = 4
 _POSTING = np.dtype([("rank", "<i8"), ("size", "<i4"), ("missed", "<i4"), ("sketch", "<u8", (_SKETCH_WIDTH,))])
 
 
@@ -104,30 +108,61 @@ def _with_earlier_match(suspects: DataFrame, levels: Broadcast, threshold: Fract
     sliced = join_unskewed(postings, crowded, ["signature"], "uses", "left").fillna({"slices": 1})
     members = sliced.withColumn("slice", F.pmod(F.xxhash64("signature", "rank"), "slices"))
 
-    closest = _candidates(_listed(members, is_member=True, is_probe=True), threshold, closest_only=True)
+    listed = members.selectExpr("xxhash64(signature, slice) AS list", "rank", "posting")
+    in_turn = listed.repartition("list").sortWithinPartitions("list", "rank").drop("rank")
+    closest = map_batches(in_turn, partial(_closest, threshold=threshold), "rank long, earlier long, distance long")
     tried = pin(closest.groupBy("rank").agg(F.min_by("earlier", "distance").alias("earlier")))
     settled = _verified(tried, suspects, threshold)
 
     # A line without any candidate so far can only have one in the other slices of a split signature.
-    unsettled = members.join(broadcast_if_small(settled), "rank", "left_anti")
+    unsettled = sliced.join(broadcast_if_small(settled), "rank", "left_anti")
     still_open = unsettled.join(broadcast_if_small(tried), "rank", "left").where("slices > 1 OR earlier IS NOT NULL")
-    probes = pin(still_open.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)"))))
-    probed = members.join(broadcast_if_small(probes.select("signature", "slice").distinct()), ["signature", "slice"])
-    both = _listed(probed, is_member=True, is_probe=False).union(_listed(probes, is_member=False, is_probe=True))
-    remaining = _candidates(both, threshold, closest_only=False).select("rank", "earlier")
-    return settled.union(_verified(pin(remaining.distinct()), suspects, threshold))
+    probes = pin(still_open.select("signature", "rank"))
+    housed, visits = _plan_visits(probes, postings, suspects, _SLICES_PER_BLOCK * slice_lines)
+    return reduce(DataFrame.union, _matches_by_wave(housed, visits, suspects, levels, threshold), settled)
 
 
-def _listed(postings: DataFrame, is_member: bool, is_probe: bool) -> DataFrame:
-    roles = f"{is_member} AS is_member", f"{is_probe} AS is_probe"
-    return postings.selectExpr("xxhash64(signature, slice) AS list", *roles, "rank", "posting")
+def _plan_visits(
+    probes: DataFrame, postings: DataFrame, suspects: DataFrame, block_lines: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that share a signature with a probe, each in one `block` of one `home`, and the homes to visit.
 
-
-def _candidates(listed: DataFrame, threshold: Fraction, closest_only: bool) -> DataFrame:
-    """For each probe, the `earlier` members of its list that pass the filters, or the closest of them."""
-    in_turn = listed.repartition("list").sortWithinPartitions("list", F.desc("is_member"), "rank").drop("rank")
-    probe = partial(_probe, threshold=threshold, closest_only=closest_only)
-    return map_batches(in_turn, probe, "rank long, earlier long, distance long")
+    A line's home is its most crowded signature, so near copies lie together however many signatures they
+    share. A probing line has to visit every home in which an earlier line has one of its signatures.
+    """
+    wanted = pin_if_large(probes.select("signature").distinct())
+    mates = pin(postings.select("signature", "rank").join(broadcast_if_small(wanted), "signature", "left_semi"))
+    shared = pin(mates.groupBy("signature").agg(F.count("*").alias("uses")).where("uses > 1"))
+    sized = join_unskewed(mates, shared.withColumn("crowd", F.col("uses")), ["signature"], "uses")
+    chosen = sized.groupBy("rank").agg(F.max(F.struct("crowd", "signature"))["signature"].alias("home"))
+    lines = pin(suspects.join(chosen, "rank"))
+
+    blocks = F.ceil(F.greatest(F.count("*") / block_lines, F.sum(F.length("text")) / SLICE_BYTES))
+    homes = pin(lines.groupBy("home").agg(F.count("*").alias("uses"), blocks.alias("blocks")))
+    housed = join_unskewed(lines, homes, ["home"], "uses").withColumn("block", F.pmod(F.xxhash64("rank"), "blocks"))
+
+    located = mates.join(lines.select("rank", "home"), "rank")
+    directory = pin(located.groupBy("signature", "home").agg(F.min("rank").alias("first")))
+    visits = probes.join(broadcast_if_small(directory), "signature").where("first < rank").select("rank", "home")
+    return housed, pin(visits.distinct().join(broadcast_if_small(homes.drop("uses")), "home"))
+
+
+def _matches_by_wave(
+    housed: DataFrame, visits: DataFrame, suspects: DataFrame, levels: Broadcast, threshold: Fraction
+) -> Iterator[DataFrame]:
+    """The `rank` of the visitors that find a match in ever more blocks. Only the others go on to the next wave."""
+    search, start, end = partial(_search, levels=levels, threshold=threshold), 0, 1
+    while not visits.isEmpty():
+        members = housed.where(F.col("block").between(start, end - 1))
+        blocks = F.explode(F.expr(f"sequence({start}L, least(blocks, {end}) - 1)"))
+        visitors = visits.join(suspects, "rank").withColumn("block", blocks)
+        columns = "xxhash64(home, block) AS block", "rank", "text"
+        both = members.selectExpr(*columns, "true AS is_member").union(visitors.selectExpr(*columns, "false"))
+        in_turn = both.repartition("block").sortWithinPartitions("block", F.desc("is_member"))
+        found = pin(map_batches(in_turn, search, "rank long"))
+        yield found
+        visits = pin(visits.where(F.col("blocks") > end).join(broadcast_if_small(found), "rank", "left_anti"))
+        start, end = end, end * _WAVE_GROWTH
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
@@ -142,7 +177,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, threshold: Fraction) -> Dat
 
 
 def _rank_if_similar(rank: int, line: bytes, earlier: bytes, threshold: Fraction) -> list[tuple[int]]:
-    return [(rank,)] if are_similar(line, earlier, threshold) else []
+    return [(rank,)] if are_similar(words_of(line), words_of(earlier), threshold) else []
 
 
 def _take_census(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Columns]:
@@ -168,43 +203,74 @@ def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _sign(batches: Iterator[pa.RecordBatch], levels: Broadcast, threshold: Fraction) -> Iterator[Columns]:
     for batch in text_slices(batches):
-        sets = WordSets(batch["text"].to_pylist(), levels.value)
-        values, lines, missed, sketches = sets.signatures(threshold, _SKETCH_WIDTH)
-        postings, ranks = np.empty(len(values), _POSTING), batch["rank"].to_numpy()[sets.numbers[lines]]
-        postings["rank"], postings["missed"] = ranks, missed
-        postings["size"], postings["sketch"] = sets.sizes[lines], sketches
-        borders = np.arange(len(values) + 1) * _POSTING.itemsize
-        yield values.view(np.int64), ranks, cut_bytes(postings.tobytes(), borders)
+        signatures, _, postings = _postings_of(batch, levels, threshold)
+        borders = np.arange(len(postings) + 1) * _POSTING.itemsize
+        yield signatures, postings["rank"], cut_bytes(postings.tobytes(), borders)
+
 
+def _postings_of(batch: pa.RecordBatch, levels: Broadcast, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """All signatures of the batch's lines, each with its row in the batch and its posting."""
+    sets = WordSets(batch["text"].to_pylist(), levels.value)
+    values, lines, missed, sketches = sets.signatures(threshold, _SKETCH_WIDTH)
+    postings, rows = np.empty(len(values), _POSTING), sets.numbers[lines]
+    postings["rank"], postings["missed"] = batch["rank"].to_numpy()[rows], missed
+    postings["size"], postings["sketch"] = sets.sizes[lines], sketches
+    return values.view(np.int64), rows, postings
 
-def _probe(batches: Iterator[pa.RecordBatch], threshold: Fraction, closest_only: bool) -> Iterator[Columns]:
-    """Each list brings its members by rank, which are few and are held, and then any number of further probes."""
+
+def _closest(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[Columns]:
+    """For each posting, the closest earlier one of its list that passes the filters. Lists are short and sorted."""
     members, member_lists = np.empty(0, _POSTING), np.empty(0, np.int64)
     for batch in batches:
-        postings = np.frombuffer(b"".join(batch["posting"].to_numpy(zero_copy_only=False)), _POSTING)
-        lists, is_member, is_probe = (np.asarray(batch[name]) for name in ("list", "is_member", "is_probe"))
+        probes = np.frombuffer(b"".join(batch["posting"].to_numpy(zero_copy_only=False)), _POSTING)
+        lists = np.asarray(batch["list"])
         goes_on = member_lists == lists[0]
-        members = np.append(members[goes_on], postings[is_member])
-        member_lists = np.append(member_lists[goes_on], lists[is_member])
-        probes = postings[is_probe]
-        at, ends = (np.searchsorted(member_lists, lists[is_probe], side) for side in ("left", "right"))
+        members, member_lists = np.append(members[goes_on], probes), np.append(member_lists[goes_on], lists)
+        at, ends = (np.searchsorted(member_lists, lists, side) for side in ("left", "right"))
 
         least, closest = np.full(len(probes), np.iinfo(np.int64).max), np.zeros(len(probes), np.int64)
         active = np.flatnonzero(at < ends)
         while len(active):
             later = active[members["rank"][at[active]] < probes["rank"][active]]
             passes, distance = apply_filters(probes.take(later), members.take(at[later]), threshold)
-            if closest_only:
-                passes &= distance < least[later]
+            passes &= distance < least[later]
             found = later[passes]
             least[found], closest[found] = distance[passes], members["rank"][at[found]]
-            if len(found) and not closest_only:
-                yield probes["rank"][found], closest[found], least[found]
-            at[active] += 1
-            active = active[at[active] < ends[active]]
-        if closest_only:
-            found = np.flatnonzero(closest)
-            yield probes["rank"][found], closest[found], least[found]
+            at[later] += 1
+            active = later[at[later] < ends[later]]
+        found = np.flatnonzero(closest)
+        yield probes["rank"][found], closest[found], least[found]
+
+
+def _search(batches: Iterator[pa.RecordBatch], levels: Broadcast, threshold: Fraction) -> Iterator[Columns]:
+    """Each block brings its members, which are few and are held, and then any number of visitors."""
+    members, member_lists, member_blocks = np.empty(0, _POSTING), np.empty(0, np.int64), np.empty(0, np.int64)
+    words: dict[int, set[bytes]] = {}
+    for batch in text_slices(batches):
+        texts, ranks = batch["text"].to_pylist(), batch["rank"].to_pylist()
+        signatures, rows, postings = _postings_of(batch, levels, threshold)
+        blocks, is_member = (np.asarray(batch[name])[rows] for name in ("block", "is_member"))
+        lists, goes_on = signatures ^ blocks, member_blocks == batch["block"][0].as_py()
+        words = {rank: words[rank] for rank in np.unique(members["rank"][goes_on]).tolist()}
+        words |= {ranks[row]: words_of(texts[row]) for row in np.unique(rows[is_member])}
+        member_lists = np.append(member_lists[goes_on], lists[is_member])
+        order = np.argsort(member_lists)
+        members = np.append(members[goes_on], postings[is_member]).take(order)
+        member_lists, member_blocks = member_lists[order], np.append(member_blocks[goes_on], blocks[is_member])[order]
+
+        starts, ends = (np.searchsorted(member_lists, lists, side) for side in ("left", "right"))
+        probes, lengths, found = np.flatnonzero(~is_member & (starts < ends)), ends - starts, []
+        probes = probes[np.argsort(rows[probes])]
+        for first, count in zip(*runs(rows[probes])):
+            own, row = probes[first : first + count], rows[probes[first]]
+            own, mates = np.repeat(own, lengths[own]), ranges(starts[own], lengths[own])
+            is_earlier = members["rank"][mates] < ranks[row]
+            own, mates = own[is_earlier], mates[is_earlier]
+            passes, _ = apply_filters(postings.take(own), members.take(mates), threshold)
+            candidates, line = np.unique(members["rank"][mates[passes]]).tolist(), words_of(texts[row])
+            if any(are_similar(line, words[rank], threshold) for rank in candidates):
+                found.append(ranks[row])
+        yield (found,)
 
 
 def _drop_lines(texts: list[bytes], removed: list[list[int]]) -> Columns:

@@ -153,10 +153,14 @@ def apply_filters(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> tu
     return by_length & by_position & (distance <= sizes + other_sizes - 2 * overlap), distance
 
 
-def are_similar(line: bytes, other: bytes, threshold: Fraction) -> bool:
+def words_of(line: bytes) -> set[bytes]:
+    return set(line.translate(ALPHANUMERIC).split())
+
+
+def are_similar(words: set[bytes], others: set[bytes], threshold: Fraction) -> bool:
     """Whether the Jaccard similarity of two lines reaches the threshold, judged on the words themselves."""
-    words, other_words = (set(text.translate(ALPHANUMERIC).split()) for text in (line, other))
-    return len(words & other_words) * threshold.denominator >= len(words | other_words) * threshold.numerator
+    common = len(words & others)
+    return common * threshold.denominator >= (len(words) + len(others) - common) * threshold.numerator
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
